@@ -41,5 +41,8 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
+    def delete(self) -> None:
+        self._fs.delete(self._path, True)
+
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Text costs far more to process than a file costs to open, so small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Iterations and streaming batches run the same plans again. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,6 +13,7 @@ from moodwire.functions.times import DAY, micros_between, slot_of
 from moodwire.sinks.tables import AppendTable, KeyedTable
 from moodwire.sources.messages import decode
 from moodwire.sources.schemas import Columns
+from moodwire.workspace import scratch_scope
 
 MAX_DELAY = DAY
 
@@ -30,6 +31,12 @@ def is_on_time() -> Column:
     return F.isnotnull("date") & (micros_between("date", "received_at") <= MAX_DELAY)
 
 
+def days_covered(frame: DataFrame, first: str, last: str) -> list[int]:
+    """The distinct UTC days, counted from the epoch, that the rows' stretches from ``first`` to ``last`` touch."""
+    days = frame.select(F.explode(F.sequence(slot_of(first, DAY), slot_of(last, DAY))).alias("day"))
+    return days.agg(F.collect_set("day")).first()[0]
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that goes to several tables from being read and decoded once for each."""
@@ -103,7 +110,8 @@ class FeedJob(ABC):
         if self.table.has_batch(number):
             # Spark's state store advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(self.spark):
             self.write_batch(batch, number)
 
 

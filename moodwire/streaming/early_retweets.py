@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.numbers import floor_divide
-from moodwire.functions.times import DAY, HOUR, slot_of
+from moodwire.functions.times import DAY, HOUR
 from moodwire.operators.relational import lookup
 from moodwire.operators.retweets import count_following, count_following_any, own_key, retweeted_key
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, is_on_time
+from moodwire.streaming.base import DailyState, FeedJob, days_covered, is_on_time
 from moodwire.workspace import materialize
 
 SPAN = HOUR
@@ -52,17 +52,12 @@ class EarlyRetweets(FeedJob):
     def _sum_up(self, ids: DataFrame) -> DataFrame:
         """The totals of ``ids``. Nearly all have one retweeted version, whose counts are their own."""
         versions = self._versions.read(narrow=lambda rows: lookup(rows, ids, ["id"], "left_semi"))
-        per_id = versions.groupBy("id").agg(
-            (F.count("*") > 1).alias("in_conflict"),
-            F.min("date").alias("earliest"),
-            F.max("date").alias("latest"),
-            *[F.min(name).alias(name) for name in _COUNTS],
-        )
-        per_id = materialize(per_id, "retweeted-ids")
-        settled, unsettled = per_id.where("NOT in_conflict").select("id", *_COUNTS), per_id.where("in_conflict")
-        first_day, last_day = unsettled.agg(F.min(slot_of("earliest", DAY)), F.max(slot_of("latest", DAY))).first()
-        if first_day is None:
-            return settled
-        in_conflict = lookup(versions, unsettled.select("id"), ["id"], "left_semi")
-        retweets = self._seen.read_days(range(first_day, last_day + 2)).where("is_retweet")
+        versions = materialize(versions, "retweeted-versions")
+        repeated = versions.groupBy("id").count().where("count > 1")
+        in_conflict = lookup(versions, repeated, ["id"], "left_semi")
+        days = days_covered(in_conflict, "date", "date")
+        if not days:
+            return versions
+        settled = lookup(versions, repeated, ["id"], "left_anti").select("id", *_COUNTS)
+        retweets = self._seen.read_days(days, margin=1).where("is_retweet")
         return settled.unionByName(count_following_any(in_conflict, retweets, SPAN))

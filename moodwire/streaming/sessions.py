@@ -8,7 +8,7 @@ from moodwire.operators.flags import STANDARD_RULES, FlagRules
 from moodwire.operators.relational import lookup
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, is_on_time
+from moodwire.streaming.base import DailyState, FeedJob, days_covered, is_on_time
 from moodwire.workspace import materialize
 
 _SPAN = {"name": "string", "first_date": "timestamp", "last_date": "timestamp"}
@@ -39,8 +39,8 @@ class AuthorSessions(FeedJob):
         if not days:
             return
         changed = materialize(self._changed_sessions(days, number), "sessions")
-        first_day, last_day = changed.agg(F.min(slot_of("first_date", DAY)), F.max(slot_of("last_date", DAY))).first()
-        counted = self._count_posts(changed, self._posts.read_days(range(first_day, last_day + 1)))
+        posts = self._posts.read_days(days_covered(changed, "first_date", "last_date"))
+        counted = self._count_posts(changed, posts)
         superseded = changed.selectExpr("name", "explode(array_remove(stored_starts, first_date))", "last_date")
         changes = counted.unionByName(superseded.toDF(*_SPAN), allowMissingColumns=True)
         self.table.upsert(changes, number, delete_if=F.isnull("n_tweets"))

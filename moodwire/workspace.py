@@ -4,11 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.files import escape_glob
+from moodwire.files import Location, escape_glob
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +45,24 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Later steps then neither recompute it nor lose it with an executor, and the planner knows its size.
     """
     path = new_folder(frame.sparkSession, purpose)
+    _made_in_scope.get([]).append(path)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that the block materialises once it ends. Results must be used within it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            Location(spark, path).delete()
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, purpose: str, cut_every: int = 5
 ) -> DataFrame:

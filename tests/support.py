@@ -6,10 +6,13 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import Lexicon, WatchLists
@@ -159,3 +162,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(table) -> Iterator[None]:
+    """Expect the block to die after writing its files for ``table``, just before they would count."""
+    with patch.object(table, "_finish", side_effect=Stopped("stopped by the test")):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
