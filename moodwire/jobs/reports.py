@@ -32,7 +32,10 @@ class TextExport:
 def export_text(
     tweets: DataFrame, lexicon: Lexicon, output: str, rules: FlagRules = STANDARD_RULES, single_file: bool = False
 ) -> TextExport:
-    """Write the report in the line layout. The file and the stage counts come from one scan of the tweets."""
+    """Write the report in the line layout. The lines and the stage counts come from one scan of the tweets.
+
+    With ``single_file`` the lines are still computed in parallel, but one task has to copy them all into it.
+    """
     require_new(tweets.sparkSession, output)
     line = F.when(F.isnotnull("score"), report_line())
     rows = clean_fields(annotate(tweets, lexicon, rules)).select("id", "keyword_flag", "topic_flag", line.alias("line"))
@@ -40,7 +43,7 @@ def export_text(
     counts = stage_counts(rows, is_scored=F.isnotnull("line")).first().asDict()
     log.info("Stage counts: %s", counts)
     lines = rows.select("line").dropna()
-    write_text(lines, output, single_file)
+    write_text(lines.coalesce(1) if single_file else lines, output)
     return TextExport(lines, counts)
 
 

@@ -31,17 +31,17 @@ def word_associations(wordings: DataFrame, window: int = 5) -> DataFrame:
     not count by mere repetition. A word meets only the ``window`` words after it, which keeps the work linear in
     the length of a text. ``weight`` is their mutual information, ``excess`` the meetings beyond chance.
     """
-    meetings = (
-        wordings.select("words", F.posexplode_outer("words").alias("position", "one"))
-        .select("one", F.explode(F.slice("words", F.col("position") + 2, window)).alias("other"))
-        .groupBy(F.least("one", "other").alias("word"), F.greatest("one", "other").alias("context"))
+    placed = wordings.select("words", F.posexplode_outer("words").alias("position", "word"))
+    n_neighbours = F.expr(f"least(position, {window}) + least(size(words) - 1 - position, {window})")
+    totals = placed.where("word IS NOT NULL").groupBy("word").agg(F.sum(n_neighbours).alias("n_word"))
+    totals = materialize(totals, "word-counts")
+    repeated = (
+        placed.select("word", F.explode(F.slice("words", F.col("position") + 2, window)).alias("other"))
+        .groupBy(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("context"))
         .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= MIN_MEETINGS)
     )
-    meetings = materialize(meetings, "word-pairs")
-    totals = meetings.selectExpr("explode(array(word, context)) AS word", "n").groupBy("word")
-    totals = materialize(totals.agg(F.sum("n").alias("n_word")), "word-counts")
-
-    repeated = lookup(meetings.where(F.col("n") >= MIN_MEETINGS), totals, ["word"])
+    repeated = lookup(repeated, totals, ["word"])
     repeated = lookup(repeated, totals.toDF("context", "n_context"), ["context"])
     n, expected = F.col("n"), F.col("expected")
     associated = (

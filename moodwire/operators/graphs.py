@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.relational import lookup
-from moodwire.workspace import iterate, materialize
+from moodwire.workspace import cached, iterate, materialize
 
 EDGES_PER_SALT = 100_000
 _POOL = -1
@@ -28,16 +28,12 @@ def pagerank(
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("rank"))
 
-    pool = [F.lit(_POOL), F.lit(n_nodes // edges_per_salt + 1), F.lit(n_sinks / n_nodes)]
+    pool_salts = n_nodes // edges_per_salt + 1
+    pool = [F.lit(_POOL), F.lit(pool_salts), F.lit(n_sinks / n_nodes)]
     start = nodes.select("id", "n_salts", F.lit(1 / n_nodes).alias("rank"))
     start = start.union(edges.sparkSession.range(0, 1, 1, 1).select(*pool))
     teleported = start.withColumn("rank", F.col("rank") * (1 - damping))
-    links = (
-        _transitions(edges, nodes, n_nodes, edges_per_salt)
-        .repartition("id", "salt")
-        .sortWithinPartitions("id", "salt")
-        .persist()
-    )
+    links = _transitions(edges, nodes, n_nodes, pool_salts).repartition("id", "salt").sortWithinPartitions("id", "salt")
 
     def step(ranks: DataFrame) -> DataFrame:
         senders = ranks.selectExpr("id", "rank", "explode(IF(n_salts > 0, sequence(0, n_salts - 1), NULL)) AS salt")
@@ -45,13 +41,11 @@ def pagerank(
         received = teleported.union(sent.select("dst", F.lit(0), F.expr("rank * share") * damping))
         return received.groupBy("id").agg(F.max("n_salts").alias("n_salts"), F.sum("rank").alias("rank"))
 
-    try:
+    with cached(links):
         return iterate(start, step, iterations, "ranks").join(nodes, "id").select("node", "rank")
-    finally:
-        links.unpersist()
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame, n_nodes: int, edges_per_salt: int) -> DataFrame:
+def _transitions(edges: DataFrame, nodes: DataFrame, n_nodes: int, pool_salts: int) -> DataFrame:
     """The ``share`` of its rank that each node ``id`` sends to ``dst``, under a ``salt``.
 
     One extra node, the pool, receives a copy of whatever the sinks receive and sends evenly to all nodes. It
@@ -62,7 +56,7 @@ def _transitions(edges: DataFrame, nodes: DataFrame, n_nodes: int, edges_per_sal
     along_edges = lookup(lookup(edges, sources, ["src"]), targets, ["dst"]).selectExpr(
         "id", "n_salts", "receivers", "weight / out_weight AS share"
     )
-    from_pool = targets.select(F.lit(_POOL), F.lit(n_nodes // edges_per_salt + 1), "receivers", F.lit(1 / n_nodes))
+    from_pool = targets.select(F.lit(_POOL), F.lit(pool_salts), "receivers", F.lit(1 / n_nodes))
     return (
         along_edges.union(from_pool)
         .withColumn("dst", F.explode("receivers"))

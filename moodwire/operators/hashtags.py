@@ -9,7 +9,7 @@ from moodwire.operators.cooccurrence import ItemSets
 from moodwire.operators.graphs import connected_components
 from moodwire.operators.relational import lookup, top_k
 from moodwire.operators.watch_lists import WatchLists
-from moodwire.workspace import materialize
+from moodwire.workspace import cached, materialize
 
 
 def _tagged(tweets: DataFrame) -> DataFrame:
@@ -86,28 +86,27 @@ def expand_topics(
     """Grow each topic from the tags that contain one of its terms.
 
     Each step adds the tags of which at least ``min_tweets`` rows, and ``min_share`` of all rows, also have a tag
-    that the topic took earlier. ``added_in`` is that step, 0 for the tags it started with.
+    that the topic took earlier. ``added_in`` is that step, 0 for the tags it started with. The tweets' tag sets
+    are partitioned once and stay in place.
     """
     sets = ItemSets(_tagged(tweets), tags())
     counts = sets.item_counts().toDF("item", "n_tweets")
-    shared = sets.members().where("set_size > 1").drop("set_size")
-    members = materialize(lookup(shared, counts, ["item"]), "tag-sets")
     seeds = watch_lists.matches(counts, ["item"]).selectExpr("topic", "item", "n_tweets", "0 AS added_in")
     taken = materialize(seeds, "topic-tags")
-
-    for step in range(1, steps + 1):
-        if taken.where(F.col("added_in") == step - 1).isEmpty():
-            break
-        reached = lookup(members, taken.select("topic", "item"), ["item"]).select("topic", "set_id").distinct()
-        votes = reached.join(members.where(F.col("n_tweets") >= min_tweets), "set_id")
-        support = F.col("support")
-        grown = (
-            taken.unionByName(votes, allowMissingColumns=True)
-            .groupBy("topic", "item", "n_tweets")
-            .agg(F.min("added_in").alias("added_in"), F.sum("n_rows").alias("support"))
-            .where(F.isnotnull("added_in") | ((support >= min_tweets) & (support / F.col("n_tweets") >= min_share)))
-            .fillna(step, "added_in")
-            .drop("support")
-        )
-        taken = materialize(grown, "topic-tags")
+    members = lookup(sets.members().where("set_size > 1").drop("set_size"), counts, ["item"])
+    support = F.col("support")
+    is_supported = (support >= min_tweets) & (support / F.col("n_tweets") >= min_share)
+
+    with cached(members.repartition("set_id").sortWithinPartitions("set_id")) as members:
+        for step in range(1, steps + 1):
+            reached = lookup(members, taken.select("topic", "item"), ["item"]).select("topic", "set_id").distinct()
+            grown = (
+                taken.unionByName(reached.join(members.hint("merge"), "set_id"), allowMissingColumns=True)
+                .groupBy("topic", "item", "n_tweets")
+                .agg(F.min("added_in").alias("added_in"), F.sum("n_rows").alias("support"))
+                .where(F.isnotnull("added_in") | is_supported)
+            )
+            taken = materialize(grown.fillna(step, "added_in").drop("support"), "topic-tags")
+            if taken.where(F.col("added_in") == step).isEmpty():
+                break
     return taken.selectExpr("topic", "item AS tag", "added_in", "n_tweets")

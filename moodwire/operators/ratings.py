@@ -1,8 +1,12 @@
-"""Hand ratings: one label per tweet, and how the lexicon score compares with it."""
+"""Hand ratings: one label per tweet, and how the lexicon, the term list and the raters themselves fare."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import contains_any
+from moodwire.operators.flags import SEARCHED_COLUMNS
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.relational import lookup
 from moodwire.operators.sentiment import scorable, with_score
@@ -40,3 +44,53 @@ def lexicon_confusion(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon) -
             for side in ("label", "predicted")
         }
     )
+
+
+def term_precision(tweets: DataFrame, ratings: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per lower-cased term: the rated ids that it matches, and how many of them were rated as football.
+
+    ``precision`` is their share of the matched ids, ``recall`` their share of all ids rated as football.
+    """
+    folded = list(dict.fromkeys(term.lower() for term in terms))
+    hits = [F.bool_or(contains_any(SEARCHED_COLUMNS, [term])) for term in folded]
+    per_id = (
+        lookup(tweets, football_labels(ratings), ["id"])
+        .groupBy("id", "label")
+        .agg(F.map_from_arrays(F.lit(folded), F.array(*hits)).alias("hits"))
+    )
+    return (
+        per_id.select("label", F.explode("hits").alias("term", "hit"))
+        .groupBy("term")
+        .agg(
+            F.expr("count_if(hit) AS n_matched"),
+            F.expr("count_if(hit AND label) AS n_football"),
+            F.expr("try_divide(count_if(hit AND label), count_if(hit)) AS precision"),
+            F.expr("try_divide(count_if(hit AND label), count_if(label)) AS recall"),
+        )
+    )
+
+
+def rater_agreement(ratings: DataFrame) -> DataFrame:
+    """Per rater: how their sentiment ratings compare with other raters' ratings of the same tweets.
+
+    ``agreement`` is the share of such comparisons that are equal, and ``lean`` their mean difference: above
+    zero for a rater who is more positive than the others. Comparisons are counted from each tweet's totals, never
+    listed.
+    """
+    sides = {"negative": -1, "neutral": 0, "positive": 1}
+    counts = [F.count_if(F.col("sentiment") == value).alias(side) for side, value in sides.items()]
+    rated = ratings.where(F.col("sentiment").isin(*sides.values()))
+    everyone = rated.groupBy("id").agg(F.struct(*counts).alias("everyone"))
+    both = lookup(rated.groupBy("id", "rater").agg(*counts), everyone, ["id"])
+
+    own = [F.col(side) for side in sides]
+    others = [F.col(f"everyone.{side}") - F.col(side) for side in sides]
+    n_comparisons = F.sum(sum(own) * sum(others))
+    n_equal = F.sum(sum(mine * theirs for mine, theirs in zip(own, others)))
+    difference = F.sum((own[-1] - own[0]) * sum(others) - (others[-1] - others[0]) * sum(own))
+    return both.groupBy("rater").agg(
+        F.sum(sum(own)).alias("n_ratings"),
+        n_comparisons.alias("n_comparisons"),
+        F.try_divide(n_equal, n_comparisons).alias("agreement"),
+        F.try_divide(difference, n_comparisons).alias("lean"),
+    )

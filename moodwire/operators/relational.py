@@ -32,7 +32,7 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
 
 def fetch_if_small(entries: DataFrame, limit: int) -> list[tuple] | None:
     """All rows of a list of settings, or None if it has more than ``limit``. No entry may hold a null."""
-    table = entries.limit(limit + 1).toArrow()
+    table = entries.coalesce(1).limit(limit + 1).toArrow()
     for name in table.column_names:
         if table[name].null_count:
             raise SchemaError(f"Column {name} is missing or holds nulls")

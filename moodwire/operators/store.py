@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.times import utc_day
 from moodwire.operators.relational import lookup
 from moodwire.sources.schemas import TWEET
 
@@ -57,3 +58,29 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select("id", *merged, outcome.alias("outcome")).unionByName(
         inserted.withColumn("outcome", F.lit("inserted"))
     )
+
+
+def coverage(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per day, the ids in the store, in the valid ``messages`` and in both. An id's day is that of its first date.
+
+    ``missed_share`` is the part of the feed's ids that the store lacks.
+    """
+    sightings = stored.selectExpr("id", "date", "true AS stored").union(messages.selectExpr("id", "date", "false"))
+    ids = sightings.groupBy("id").agg(
+        utc_day(F.min("date")).alias("tweet_day"),
+        F.expr("bool_or(stored) AS in_store"),
+        F.expr("bool_or(NOT stored) AS in_feed"),
+    )
+    counts = ids.groupBy("tweet_day").agg(
+        F.expr("count_if(in_store) AS n_stored"),
+        F.expr("count_if(in_feed) AS n_delivered"),
+        F.expr("count_if(in_store AND in_feed) AS n_both"),
+    )
+    return counts.withColumn("missed_share", F.expr("try_divide(n_delivered - n_both, n_delivered)"))
+
+
+def reject_summary(quarantined: DataFrame) -> DataFrame:
+    """Per day of arrival and reason, the number of rejected messages and the first of them, to look up."""
+    return quarantined.groupBy(utc_day("received_at").alias("arrival_day"), "reason").agg(
+        F.count("*").alias("n_messages"), F.min("msg_id").alias("first_msg_id")
+    )

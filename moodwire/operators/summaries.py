@@ -76,18 +76,17 @@ def score_histogram(annotated: DataFrame, bins_per_unit: int = 20) -> DataFrame:
     )
 
 
-def score_quantiles(scored: DataFrame, quantiles: Mapping[str, float] = BOX_PLOT, accuracy: int = 2_000) -> DataFrame:
-    """Per country, scores whose rank is within ``1 / accuracy`` of each named quantile, from mergeable sketches."""
-    sketched = (
-        scorable(scored)
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("n_tweets"),
-            F.percentile_approx("score", list(quantiles.values()), accuracy).alias("estimates"),
-        )
-    )
-    estimates = [F.col("estimates")[place].alias(name) for place, name in enumerate(quantiles)]
-    return sketched.select("country", "n_tweets", *estimates)
+def score_quantiles(scored: DataFrame, quantiles: Mapping[str, float] = BOX_PLOT) -> DataFrame:
+    """Per country, the lowest score that each named share of its rows does not exceed.
+
+    Scores are ratios of small integers, so few distinct ones occur. Counting those is cheaper than merging
+    quantile sketches, spreads a large country over many tasks, and is exact.
+    """
+    country = Window.partitionBy("country")
+    histogram = scorable(scored).groupBy("country", "score").count()
+    reached = F.sum("count").over(country.orderBy("score")) / F.sum("count").over(country)
+    picks = [F.min(F.when(F.col("reached") >= share, F.col("score"))).alias(name) for name, share in quantiles.items()]
+    return histogram.withColumn("reached", reached).groupBy("country").agg(F.sum("count").alias("n_tweets"), *picks)
 
 
 def daily_extremes(annotated: DataFrame, k: int = 10) -> DataFrame:

@@ -1,12 +1,19 @@
 """What the words of the tweets say about the keyword and about the lexicon."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import tokens, words
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.relational import broadcast_if_small, lookup
-from moodwire.workspace import iterate, materialize
+from moodwire.workspace import cached, iterate, materialize
+
+# A frequent-items sketch of n counters errs by at most this many n-ths of all that it has counted.
+_SKETCH_ERROR_FACTOR = 3.5
+# The tasks' sketches are merged in this many groups first, lest one task has to merge them all.
+_SKETCH_MERGERS = 1024
 
 
 def smoothed_log_odds(hits_a: Column, total_a: Column, hits_b: Column, total_b: Column) -> Column:
@@ -43,12 +50,27 @@ def lexicon_usage(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.table.join(counts, "word", "left").fillna(0)
 
 
-def frequent_unlisted(tweets: DataFrame, lexicon: Lexicon, min_share: float = 0.001) -> DataFrame:
-    """The words outside the lexicon that make up at least ``min_share`` of all word occurrences."""
-    counts = tweets.select(F.explode(words()).alias("word")).groupBy("word").agg(F.count("*").alias("n_estimate"))
-    counts = materialize(counts, "word-counts")
-    total = counts.agg(F.sum("n_estimate")).scalar()
-    return lexicon.unlisted(counts.where(F.col("n_estimate") / total >= min_share))
+def frequent_unlisted(
+    tweets: DataFrame, lexicon: Lexicon, min_share: float = 0.001, max_error: float = 0.0002
+) -> DataFrame:
+    """The words outside the lexicon that make up at least ``min_share`` of all word occurrences.
+
+    Each task keeps one frequent-items sketch of a fixed size, so the long tail of words is never shuffled. An
+    estimate is never too low, and too high by at most ``max_error`` of all occurrences.
+    """
+    if not 0 < max_error < min_share:
+        raise ValueError("max_error must be above 0 and below min_share")
+    n_reported = math.ceil(1 / (min_share - max_error))
+    n_tracked = max(n_reported, math.ceil(_SKETCH_ERROR_FACTOR / max_error))
+    merged = (
+        tweets.select((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"), F.explode(words()).alias("word"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {n_tracked}) AS sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))  # Without any words this gives no row, where a global aggregate would fail.
+        .agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("total").alias("total"))
+    )
+    estimates = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (word, n_estimate)")
+    return lexicon.unlisted(estimates.where(F.expr("n_estimate / total") >= min_share).drop("total"))
 
 
 def propagate_polarity(tweets: DataFrame, lexicon: Lexicon, iterations: int = 10, min_texts: int = 5) -> DataFrame:
@@ -73,7 +95,6 @@ def propagate_polarity(tweets: DataFrame, lexicon: Lexicon, iterations: int = 10
         .withColumns({"listed_sum": F.sum("polarity").over(text), "n_words": F.count("*").over(text)})
         .where("polarity = 0")
         .select("text_id", "word_id", "listed_sum", "n_words")
-        .persist()
     )
     text_mean = (F.col("listed_sum") + F.sum("leaning").over(text)) / F.col("n_words")
 
@@ -81,8 +102,6 @@ def propagate_polarity(tweets: DataFrame, lexicon: Lexicon, iterations: int = 10
         valued = lookup(links, broadcast_if_small(leanings, n_unlisted), ["word_id"])
         return valued.withColumn("text_mean", text_mean).groupBy("word_id").agg(F.avg("text_mean").alias("leaning"))
 
-    try:
+    with cached(links):
         leanings = iterate(unlisted.select("word_id", F.lit(0.0).alias("leaning")), step, iterations, "leanings")
-    finally:
-        links.unpersist()
     return unlisted.join(leanings, "word_id").select("word", "n_texts", "leaning")

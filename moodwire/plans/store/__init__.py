@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import store
+from moodwire.operators.store import coverage, reject_summary
 from moodwire.sources.folder import DataFolder
+from moodwire.sources.messages import accepted, decode, rejected
 from moodwire.sources.tweets import scan_table
 from moodwire.workspace import new_folder
 
@@ -41,3 +43,14 @@ def merge_feed_into_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     copy.create(data.tweets())
     copy.merge(data.messages())
     return copy.tweets.read()
+
+
+def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's delivered tweets the store has missed."""
+    data = DataFolder(spark, data_dir)
+    return coverage(data.tweets(), accepted(decode(data.messages())))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages could not be decoded, day by day."""
+    return reject_summary(rejected(decode(DataFolder(spark, data_dir).messages())))

@@ -1,8 +1,9 @@
-"""The words of the tweets, and how well the lexicon covers them."""
+"""The words of the tweets, and how well the word lists and the hand ratings do."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import ratings, sentiment, vocabulary
+from moodwire.operators.flags import FOOTBALL_TERMS
 from moodwire.sources.folder import DataFolder
 
 
@@ -29,6 +30,17 @@ def lexicon_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.lexicon_confusion(data.tweets(), data.ratings(), data.lexicon())
 
 
+def football_terms_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each football term against hand ratings."""
+    data = DataFolder(spark, data_dir)
+    return ratings.term_precision(data.tweets(), data.ratings(), FOOTBALL_TERMS)
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rater agrees with the others, for finding careless or biased ones."""
+    return ratings.rater_agreement(DataFolder(spark, data_dir).ratings())
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words that the lexicon does not know."""
     data = DataFolder(spark, data_dir)

@@ -24,12 +24,9 @@ def require_new(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"Output exists already: {path}")
 
 
-def write_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a one-column frame as UTF-8 lines that end in LF.
-
-    For a single file the lines are still computed in parallel, but one task has to write them all.
-    """
-    (lines.repartition(1) if single_file else lines).write.text(path, lineSep="\n")
+def write_text(lines: DataFrame, path: str) -> None:
+    """Write a one-column frame as UTF-8 lines that end in LF, one file per partition."""
+    lines.write.text(path, lineSep="\n")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

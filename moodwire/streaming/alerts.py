@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import DAY, HOUR, MINUTE, slot_of, slot_start
+from moodwire.functions.times import HOUR, MINUTE, slot_of, slot_start
 from moodwire.operators.flags import STANDARD_RULES, FlagRules
-from moodwire.operators.relational import broadcast_if_small, lookup
+from moodwire.operators.relational import lookup
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
 from moodwire.streaming.base import DailyState, FeedJob, is_on_time
@@ -16,7 +16,8 @@ WINDOW, SLIDE = HOUR, 15 * MINUTE
 class KeywordAlerts(FeedJob):
     """One alert per sliding hour in which enough distinct tweets, and a large enough share, match the keyword.
 
-    A batch recounts the windows that it touches. An alert is withdrawn if later messages dilute its share.
+    A batch looks its own ids up among those seen on nearby days, and adds the new ones to their windows' counts.
+    An alert is withdrawn if later messages dilute its share.
     """
 
     def __init__(
@@ -27,8 +28,10 @@ class KeywordAlerts(FeedJob):
         min_matches: int = 5,
         min_share: float = 1 / 3,
     ):
-        columns = {"window_start": "timestamp", "n_tweets": "bigint", "n_keyword": "bigint", "share": "double"}
-        super().__init__(spark, root, KeyedTable(spark, f"{root}/alerts", columns, ["window_start"]))
+        counts = {"window_start": "timestamp", "n_tweets": "bigint", "n_keyword": "bigint"}
+        alerts = KeyedTable(spark, f"{root}/alerts", {**counts, "share": "double"}, ["window_start"])
+        super().__init__(spark, root, alerts)
+        self._counts = KeyedTable(spark, f"{root}/counts", counts, ["window_start"])
         self._seen = DailyState(spark, f"{root}/seen", {"id": "bigint", "date": "timestamp", "keyword_hit": "boolean"})
         self._rules = rules
         self._is_alert = (F.col("n_keyword") >= min_matches) & (F.col("share") >= min_share)
@@ -37,18 +40,17 @@ class KeywordAlerts(FeedJob):
         return accepted(decoded).where(is_on_time()).withColumn("keyword_hit", self._rules.keyword_hit())
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        days = self._seen.add(batch, number)
+        fresh, days = self._seen.add(batch, number)
+        sightings = lookup(self._seen.read_days(days, margin=1), fresh.select("id").distinct(), ["id"], "left_semi")
         last_window = slot_of("date", SLIDE)
-        windows = F.sequence(last_window - (WINDOW // SLIDE - 1), last_window)
-        windowed = self._seen.read_days(days, margin=1).withColumn("window", F.explode(windows))
-        touched = windowed.where(F.col("batch") == number).select("window").distinct()
-        touched = broadcast_if_small(touched, n_rows=len(days) * (DAY + WINDOW) // SLIDE)
-        counts = (
-            lookup(windowed, touched, ["window"], "left_semi")
-            .groupBy("window", "id")
-            .agg(F.bool_or("keyword_hit").alias("keyword_hit"))
-            .groupBy(slot_start(F.col("window"), SLIDE).alias("window_start"))
-            .agg(F.count("*").alias("n_tweets"), F.count_if("keyword_hit").alias("n_keyword"))
-            .withColumn("share", F.expr("n_keyword / n_tweets"))
+        increments = (
+            sightings.withColumn("window", F.explode(F.sequence(last_window - (WINDOW // SLIDE - 1), last_window)))
+            .groupBy(slot_start(F.col("window"), SLIDE).alias("window_start"), "id")
+            .agg(
+                F.expr(f"int(min(batch) = {number}) AS n_tweets"),
+                F.expr(f"int(min(batch) FILTER (WHERE keyword_hit) <=> {number}) AS n_keyword"),
+            )
         )
-        self.table.upsert(counts, number, delete_if=~self._is_alert)
+        self._counts.add_to_totals(increments, number)
+        changed = self._counts.read_batch(number).withColumn("share", F.expr("n_keyword / n_tweets"))
+        self.table.upsert(changed, number, delete_if=~self._is_alert)

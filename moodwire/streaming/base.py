@@ -31,21 +31,6 @@ def is_on_time() -> Column:
     return F.isnotnull("date") & (micros_between("date", "received_at") <= MAX_DELAY)
 
 
-def days_covered(frame: DataFrame, first: str, last: str) -> list[int]:
-    """The distinct UTC days, counted from the epoch, that the rows' stretches from ``first`` to ``last`` touch."""
-    days = frame.select(F.explode(F.sequence(slot_of(first, DAY), slot_of(last, DAY))).alias("day"))
-    return days.agg(F.collect_set("day")).first()[0]
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that goes to several tables from being read and decoded once for each."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the duration of the block, apply those ``settings`` that the session has not chosen itself."""
@@ -124,11 +109,12 @@ class DailyState(AppendTable):
     def __init__(self, spark: SparkSession, root: str, columns: Columns):
         super().__init__(spark, root, {**columns, "batch": "bigint", "day": "bigint"}, partition_by="day")
 
-    def add(self, rows: DataFrame, number: int) -> set[int]:
-        """Append batch ``number`` and return the days on which it has rows."""
+    def add(self, rows: DataFrame, number: int) -> tuple[DataFrame, set[int]]:
+        """Append batch ``number``. Returns its rows as stored, so that their size is known, and their days."""
         self.append(rows.withColumns({"batch": F.lit(number).cast("bigint"), "day": slot_of("date", DAY)}), number)
-        folders = Location(self.spark, self.root).glob(f"day=*/commit={number}_*")
-        return {int(folder.split("/")[-2].removeprefix("day=")) for folder in folders}
+        folders = self._finished(Location(self.spark, self.root).glob(f"day=*/commit={number}_*"))
+        days = {int(folder.split("/")[-2].removeprefix("day=")) for folder in folders}
+        return self._scan(folders, self.columns), days
 
     def read_days(self, days: Iterable[int], margin: int = 0) -> DataFrame:
         """The rows of ``days``, and of ``margin`` days before and after each."""

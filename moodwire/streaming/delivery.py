@@ -12,7 +12,8 @@ from moodwire.operators.watch_lists import WatchLists
 from moodwire.sinks.tables import AppendTable, KeyedTable
 from moodwire.sources.messages import accepted, rejected
 from moodwire.sources.schemas import REJECTED_MESSAGE, TWEET
-from moodwire.streaming.base import STATE_ON_DISK, FeedJob, cached
+from moodwire.streaming.base import STATE_ON_DISK, FeedJob
+from moodwire.workspace import cached
 
 
 class ReportStream(FeedJob):

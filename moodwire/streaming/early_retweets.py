@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.numbers import floor_divide
-from moodwire.functions.times import DAY, HOUR
+from moodwire.functions.times import DAY, HOUR, slot_of
 from moodwire.operators.relational import lookup
 from moodwire.operators.retweets import count_following, count_following_any, own_key, retweeted_key
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, days_covered, is_on_time
+from moodwire.streaming.base import DailyState, FeedJob, is_on_time
 from moodwire.workspace import materialize
 
 SPAN = HOUR
@@ -35,15 +35,14 @@ class EarlyRetweets(FeedJob):
         return accepted(decoded).where(is_on_time()).select("id", "date", roles.alias("is_retweet", "key")).dropna()
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        days = self._seen.add(batch, number)
-        self._versions.upsert(self._recount_versions(days, number), number)
+        fresh, days = self._seen.add(batch, number)
+        self._versions.upsert(self._recount_versions(fresh, days), number)
         self.table.upsert(self._sum_up(self._versions.read_batch(number).select("id").distinct()), number)
 
-    def _recount_versions(self, days: set[int], number: int) -> DataFrame:
-        nearby = self._seen.read_days(days, margin=1)
-        concerned = f"bool_or(batch = {number}) AND bool_or(is_retweet) AND NOT bool_and(is_retweet)"
-        keys = nearby.groupBy("key").agg(F.expr(concerned).alias("concerned")).where("concerned")
-        events = materialize(lookup(nearby, keys, ["key"], "left_semi").drop("batch").distinct(), "retweet-events")
+    def _recount_versions(self, fresh: DataFrame, days: set[int]) -> DataFrame:
+        nearby = self._seen.read_days(days, margin=1).drop("batch")
+        keys = fresh.select("key").distinct().join(nearby.where("is_retweet").select("key").distinct(), "key", "left_semi")
+        events = materialize(lookup(nearby, keys, ["key"], "left_semi").distinct(), "retweet-events")
         # These are the posts whose hour touches the batch's days, and which the margin therefore covers whole.
         last_day = floor_divide(F.unix_micros("date") + SPAN, DAY)
         posts = events.where(~F.col("is_retweet") & (F.col("day").isin(*days) | last_day.isin(*days)))
@@ -55,7 +54,7 @@ class EarlyRetweets(FeedJob):
         versions = materialize(versions, "retweeted-versions")
         repeated = versions.groupBy("id").count().where("count > 1")
         in_conflict = lookup(versions, repeated, ["id"], "left_semi")
-        days = days_covered(in_conflict, "date", "date")
+        days = in_conflict.agg(F.collect_set(slot_of("date", DAY))).first()[0]
         if not days:
             return versions
         settled = lookup(versions, repeated, ["id"], "left_anti").select("id", *_COUNTS)

@@ -8,7 +8,7 @@ from moodwire.operators.flags import STANDARD_RULES, FlagRules
 from moodwire.operators.relational import lookup
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, days_covered, is_on_time
+from moodwire.streaming.base import DailyState, FeedJob, is_on_time
 from moodwire.workspace import materialize
 
 _SPAN = {"name": "string", "first_date": "timestamp", "last_date": "timestamp"}
@@ -35,52 +35,71 @@ class AuthorSessions(FeedJob):
         return posts.withColumn("keyword_hit", self._rules.keyword_hit())
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        days = self._posts.add(batch, number)
+        fresh, days = self._posts.add(batch, number)
         if not days:
             return
-        changed = materialize(self._changed_sessions(days, number), "sessions")
-        posts = self._posts.read_days(days_covered(changed, "first_date", "last_date"))
-        counted = self._count_posts(changed, posts)
+        changed = materialize(self._changed_sessions(fresh, min(days)), "sessions")
         superseded = changed.selectExpr("name", "explode(array_remove(stored_starts, first_date))", "last_date")
-        changes = counted.unionByName(superseded.toDF(*_SPAN), allowMissingColumns=True)
+        changes = self._recount(changed, number).unionByName(superseded.toDF(*_SPAN), allowMissingColumns=True)
         self.table.upsert(changes, number, delete_if=F.isnull("n_tweets"))
 
-    def _changed_sessions(self, days: set[int], number: int) -> DataFrame:
-        """The sessions that hold a post of the batch, each with the starts of the stored ones that it covers."""
-        fresh = (
-            self._posts.read_days(days)
-            .where(F.col("batch") == number)
-            .groupBy("name", slot_of("date", self._gap))
-            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-            .select(*_SPAN, F.lit(True).alias("fresh"))
+    def _changed_sessions(self, fresh: DataFrame, first_day: int) -> DataFrame:
+        """The sessions that hold fresh posts, with the range of those posts' ids and the stored sessions covered."""
+        slots = fresh.groupBy("name", slot_of("date", self._gap).alias("slot")).agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
         )
-        within_reach = F.col("last_date") >= F.timestamp_micros(F.lit(min(days) * DAY - self._gap))
-        stored = self.table.read(narrow=lambda sessions: sessions.where(within_reach)).select(*_SPAN, F.lit(False))
+        within_reach = F.col("last_date") >= F.timestamp_micros(F.lit(first_day * DAY - self._gap))
+        stored = self.table.read(narrow=lambda sessions: sessions.where(within_reach))
 
-        in_order = Window.partitionBy("name").orderBy("first_date", "fresh")
+        in_order = Window.partitionBy("name").orderBy("first_date", "slot")
         reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            fresh.union(stored)
+            slots.unionByName(stored, allowMissingColumns=True)
             .withColumn("after_pause", micros_between(reached, "first_date") >= self._gap)
             .withColumn("session", F.count_if("after_pause").over(in_order))
             .groupBy("name", "session")
             .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-                F.bool_or("fresh").alias("changed"),
-                F.collect_list(F.when(~F.col("fresh"), F.col("first_date"))).alias("stored_starts"),
+                *[F.min(name).alias(name) for name in ("first_date", "min_id")],
+                *[F.max(name).alias(name) for name in ("last_date", "max_id")],
+                F.expr("collect_list(first_date) FILTER (WHERE slot IS NULL) AS stored_starts"),
+                F.sum("n_tweets").alias("stored_tweets"),
+                F.sum("n_keyword").alias("stored_keyword"),
             )
-            .where("changed")
-            .select(*_SPAN, "stored_starts")
+            .where("min_id IS NOT NULL")
+            .withColumn("extends", F.size("stored_starts") == 1)
         )
 
-    def _count_posts(self, sessions: DataFrame, posts: DataFrame) -> DataFrame:
+    def _recount(self, changed: DataFrame, number: int) -> DataFrame:
+        """Count each changed session's distinct ids.
+
+        One that extends a single stored session only adds the ids that this batch brought first, so a session
+        that never ends is not counted from its start every time. New and joined sessions are counted in full.
+        """
         slots = F.sequence(slot_of("first_date", self._gap), slot_of("last_date", self._gap))
-        session_of_slot = sessions.select(*_SPAN, F.explode(slots).alias("slot"))
+        session_of_slot = changed.drop("stored_starts").withColumn("slot", F.explode(slots))
+        posts = self._posts_to_check(changed).withColumn("slot", slot_of("date", self._gap))
+        session = [*_SPAN, "extends", "stored_tweets", "stored_keyword"]
         return (
-            lookup(posts.withColumn("slot", slot_of("date", self._gap)), session_of_slot, ["name", "slot"])
-            .groupBy(*_SPAN, "id")
-            .agg(F.bool_or("keyword_hit").alias("keyword_hit"))
-            .groupBy(*_SPAN)
-            .agg(F.count("*").alias("n_tweets"), F.count_if("keyword_hit").alias("n_keyword"))
+            lookup(posts, session_of_slot, ["name", "slot"])
+            .where("NOT extends OR id BETWEEN min_id AND max_id")
+            .groupBy(*session, "id")
+            .agg(F.expr("min(batch) AS seen_in"), F.expr("min(batch) FILTER (WHERE keyword_hit) AS matched_in"))
+            .groupBy(*session)
+            .agg(
+                F.expr(f"IF(extends, stored_tweets + count_if(seen_in = {number}), count(seen_in)) AS n_tweets"),
+                F.expr(f"IF(extends, stored_keyword + count_if(matched_in = {number}), count(matched_in)) AS n_keyword"),
+            )
+            .select(*self.table.columns)
         )
+
+    def _posts_to_check(self, changed: DataFrame) -> DataFrame:
+        """The days of the changed sessions. As ids rise with time, the id range lets Parquet skip most old files."""
+        covered = changed.withColumn("day", F.explode(F.sequence(slot_of("first_date", DAY), slot_of("last_date", DAY))))
+        days, whole_days, min_id, max_id = covered.selectExpr(
+            "collect_set(day)", "collect_set(day) FILTER (WHERE NOT extends)", "min(min_id)", "max(max_id)"
+        ).first()
+        other_days = self._posts.read_days(set(days) - set(whole_days))
+        return self._posts.read_days(whole_days).union(other_days.where(F.col("id").between(min_id, max_id)))

@@ -15,7 +15,8 @@ from moodwire.operators.store import DELIVERY_ORDER
 from moodwire.sinks.tables import AppendTable, KeyedTable
 from moodwire.sources.messages import accepted
 from moodwire.sources.schemas import TWEET
-from moodwire.streaming.base import STATE_ON_DISK, FeedJob, cached, is_on_time
+from moodwire.streaming.base import STATE_ON_DISK, FeedJob, is_on_time
+from moodwire.workspace import cached
 
 
 class RunningAggregate(FeedJob):

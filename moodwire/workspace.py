@@ -63,6 +63,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, path).delete()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors during the block. Partitions that are lost are rebuilt from its lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, purpose: str, cut_every: int = 5
 ) -> DataFrame:
