@@ -4,8 +4,10 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime, time
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.jobs import reports
 from moodwire.jobs.daily_refresh import DailyRefresh
@@ -92,7 +94,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     job = DailyRefresh(spark, args.root, _lexicon(spark, args), _rules(spark, args))
-    messages = conform(scan_table(spark, args.messages), MESSAGE)
+    # Today is left for a later run: a day is processed only once, and its messages are still arriving.
+    midnight = datetime.combine(datetime.now(UTC).date(), time(), UTC)
+    messages = conform(scan_table(spark, args.messages), MESSAGE).where(F.col("received_at") < midnight)
     if args.all_days:
         job.catch_up(messages)
     else:

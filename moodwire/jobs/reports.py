@@ -1,6 +1,7 @@
 """Publishing the report as text, as CSV and as a table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from moodwire.functions.layout import report_line
 from moodwire.functions.text import has_tokens
 from moodwire.functions.times import utc_day
 from moodwire.operators.counts import stage_counts
-from moodwire.operators.flags import STANDARD_RULES, FlagRules
+from moodwire.operators.flags import FOOTBALL_TERMS, KEYWORD, STANDARD_RULES, FlagRules
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.report import REPORT, annotate, build_report, clean_fields
 from moodwire.sinks.exports import read_csv, require_new, write_csv, write_text
 from moodwire.sinks.tables import SnapshotTable
+from moodwire.sources.tweets import read_tweets
+from moodwire.sources.word_lists import read_lexicon
 from moodwire.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -47,6 +50,21 @@ def export_text(
     return TextExport(lines, counts)
 
 
+def run_text_report(
+    spark: SparkSession,
+    tweets_path: str,
+    output: str,
+    positive_path: str | None,
+    negative_path: str | None = None,
+    keyword: str = KEYWORD,
+    topic_terms: Sequence[str] = FOOTBALL_TERMS,
+) -> TextExport:
+    """The main job in one call: from a Parquet table and word-list files to one text file."""
+    lexicon = read_lexicon(spark, positive_path, negative_path)
+    rules = FlagRules(keyword, tuple(topic_terms))
+    return export_text(read_tweets(spark, tweets_path), lexicon, output, rules, single_file=True)
+
+
 def export_csv(tweets: DataFrame, lexicon: Lexicon, output: str, rules: FlagRules = STANDARD_RULES) -> DataFrame:
     """Write the report as well-formed CSV and return it as read back."""
     require_new(tweets.sparkSession, output)

@@ -28,11 +28,13 @@ class ScoreStore:
             self.scores.replace(scored.selectExpr("id", "text", "score", "double(NULL) AS previous_score"))
 
     def backfill(self, lexicon: Lexicon) -> DataFrame:
-        """Score the store with ``lexicon`` and return the whole log. Repeating this moves no score."""
+        """Score the store with ``lexicon`` and return the whole log. If no score moves, nothing is written."""
         self._log_current_version()
         stored = self.scores.read().selectExpr("id", "text", "score AS previous_score")
-        self.scores.replace(with_score(stored, lexicon).select(*_SCORE))
-        self._log_current_version()
+        rescored = with_score(stored, lexicon).select(*_SCORE)
+        if not rescored.where("score != previous_score").isEmpty():
+            self.scores.replace(rescored)
+            self._log_current_version()
         return self.changes.read()
 
     def _log_current_version(self) -> None:

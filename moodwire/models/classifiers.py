@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 
 MIN_EXAMPLES_PER_TERM = 3
 MAX_TERMS = 2**18
-_CONTENT = ("text", "hashtags", "name", "date", "country")
 
 
 @dataclass(frozen=True)
@@ -43,26 +42,28 @@ class Classification:
 
 def classify_sentiment(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon, model_path: str) -> Classification:
     """Give every id with a text a ``predicted`` sentiment of -1, 0 or 1, learned from hand ratings."""
-    labelled = _one_row_per_id(tweets.dropna(subset="text")).join(sentiment_labels(ratings), "id", "left")
+    labelled = _one_row_per_id(tweets.dropna(subset="text"), ["text"], sentiment_labels(ratings))
     applied = _fit_and_apply(features.sentiment_terms(labelled, lexicon), [-1, 0, 1], model_path)
     return _assess(applied.selectExpr("id", "split", "label", "int(prediction) - 1 AS predicted"), accuracy)
 
 
 def classify_football(tweets: DataFrame, ratings: DataFrame, model_path: str) -> Classification:
     """Give every id with a text the ``probability`` that it is about football, learned from hand ratings."""
-    labelled = _one_row_per_id(tweets.dropna(subset="text")).join(football_labels(ratings), "id", "left")
+    labelled = _one_row_per_id(tweets.dropna(subset="text"), ["text", "hashtags"], football_labels(ratings))
     return _classify_binary(features.topic_terms(labelled), model_path)
 
 
 def predict_retweets(tweets: DataFrame, model_path: str, min_retweets: int = 10) -> Classification:
     """Give every id the ``probability`` of reaching ``min_retweets``. Retweet counts serve only as labels."""
     labels = tweets.where("retweets >= 0").groupBy("id").agg((F.max("retweets") >= min_retweets).alias("label"))
-    return _classify_binary(features.popularity_terms(_one_row_per_id(tweets).join(labels, "id", "left")), model_path)
+    labelled = _one_row_per_id(tweets, ["text", "hashtags", "name", "date", "country"], labels)
+    return _classify_binary(features.popularity_terms(labelled), model_path)
 
 
-def _one_row_per_id(tweets: DataFrame) -> DataFrame:
-    """One row's content for each id, chosen without regard to retweets, so that repeats carry no extra weight."""
-    return tweets.groupBy("id").agg(F.max(F.struct(*_CONTENT)).alias("content")).select("id", "content.*")
+def _one_row_per_id(tweets: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
+    """Each id's ``label``, if any, and ``columns`` from one of its rows, so that repeats carry no extra weight."""
+    content = tweets.groupBy("id").agg(F.max(F.struct(*columns)).alias("content")).select("id", "content.*")
+    return content.join(labels, "id", "left")
 
 
 def _classify_binary(examples: DataFrame, model_path: str) -> Classification:
@@ -85,7 +86,9 @@ def _fit(train: DataFrame, n_classes: int) -> PipelineModel:
     # A few blank examples of each class smooth the priors, and keep the model defined where ratings are few.
     blanks = train.sparkSession.range(0, n_classes * MIN_EXAMPLES_PER_TERM, 1, 1)
     blanks = blanks.select(F.col("id") % n_classes, F.array(F.lit("")))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_EXAMPLES_PER_TERM, vocabSize=MAX_TERMS)
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", minDF=MIN_EXAMPLES_PER_TERM, vocabSize=MAX_TERMS
+    )
     return Pipeline(stages=[vectorizer, NaiveBayes(labelCol="target")]).fit(train.union(blanks))
 
 

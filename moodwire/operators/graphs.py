@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.relational import lookup
-from moodwire.workspace import cached, iterate, materialize
+from moodwire.workspace import iterate, materialize, pinned
 
 EDGES_PER_SALT = 100_000
 _POOL = -1
@@ -20,28 +20,27 @@ def pagerank(
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("src AS node", "weight").union(edges.selectExpr("dst", "NULL"))
-    degrees = ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("weight") / edges_per_salt).alias("n_salts")
-    )
-    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    n_nodes, n_sinks = nodes.agg(F.count("*"), F.expr("count_if(n_salts = 0)")).first()
+    degrees = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.count("weight").alias("n_out"))
+    numbering = {"id": F.monotonically_increasing_id(), "n_salts": F.ceil(F.col("n_out") / edges_per_salt)}
+    nodes = materialize(degrees.withColumns(numbering), "nodes")
+    n_nodes, n_sinks = nodes.selectExpr("count(*)", "count_if(n_out = 0)").first()
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("rank"))
 
     pool_salts = n_nodes // edges_per_salt + 1
     pool = [F.lit(_POOL), F.lit(pool_salts), F.lit(n_sinks / n_nodes)]
     start = nodes.select("id", "n_salts", F.lit(1 / n_nodes).alias("rank"))
-    start = start.union(edges.sparkSession.range(0, 1, 1, 1).select(*pool))
+    start = materialize(start.union(edges.sparkSession.range(0, 1, 1, 1).select(*pool)), "ranks")
     teleported = start.withColumn("rank", F.col("rank") * (1 - damping))
-    links = _transitions(edges, nodes, n_nodes, pool_salts).repartition("id", "salt").sortWithinPartitions("id", "salt")
 
-    def step(ranks: DataFrame) -> DataFrame:
-        senders = ranks.selectExpr("id", "rank", "explode(IF(n_salts > 0, sequence(0, n_salts - 1), NULL)) AS salt")
-        sent = links.join(senders.hint("merge"), ["id", "salt"])
-        received = teleported.union(sent.select("dst", F.lit(0), F.expr("rank * share") * damping))
-        return received.groupBy("id").agg(F.max("n_salts").alias("n_salts"), F.sum("rank").alias("rank"))
+    with pinned(_transitions(edges, nodes, n_nodes, pool_salts), ["id", "salt"], "transitions") as links:
+
+        def step(ranks: DataFrame) -> DataFrame:
+            senders = ranks.selectExpr("id", "rank", "explode(IF(n_salts > 0, sequence(0, n_salts - 1), NULL)) AS salt")
+            sent = links.join(senders.hint("merge"), ["id", "salt"])
+            received = teleported.union(sent.select("dst", F.lit(0), F.expr("rank * share") * damping))
+            return received.groupBy("id").agg(F.max("n_salts").alias("n_salts"), F.sum("rank").alias("rank"))
 
-    with cached(links):
         return iterate(start, step, iterations, "ranks").join(nodes, "id").select("node", "rank")
 
 

@@ -9,7 +9,7 @@ from moodwire.operators.cooccurrence import ItemSets
 from moodwire.operators.graphs import connected_components
 from moodwire.operators.relational import lookup, top_k
 from moodwire.operators.watch_lists import WatchLists
-from moodwire.workspace import cached, materialize
+from moodwire.workspace import materialize, pinned
 
 
 def _tagged(tweets: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def expand_topics(
     support = F.col("support")
     is_supported = (support >= min_tweets) & (support / F.col("n_tweets") >= min_share)
 
-    with cached(members.repartition("set_id").sortWithinPartitions("set_id")) as members:
+    with pinned(members, ["set_id"], "tag-sets") as members:
         for step in range(1, steps + 1):
             reached = lookup(members, taken.select("topic", "item"), ["item"]).select("topic", "set_id").distinct()
             grown = (

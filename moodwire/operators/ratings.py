@@ -9,7 +9,7 @@ from moodwire.functions.text import contains_any
 from moodwire.operators.flags import SEARCHED_COLUMNS
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.relational import lookup
-from moodwire.operators.sentiment import scorable, with_score
+from moodwire.operators.sentiment import score_by_id
 
 
 def sentiment_labels(ratings: DataFrame) -> DataFrame:
@@ -25,19 +25,11 @@ def football_labels(ratings: DataFrame) -> DataFrame:
 
 
 def lexicon_confusion(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The nine cells of hand ``label`` against the ``predicted`` sign of the id's score.
-
-    Labels are joined first, so that only rated tweets are scored.
-    """
-    rated = lookup(scorable(tweets).select("id", "text"), sentiment_labels(ratings), ["id"])
-    judged = (
-        with_score(rated, lexicon)
-        .groupBy("id", "label")
-        .agg(F.signum(F.sum("polarity_sum")).cast("int").alias("predicted"))
-        .select("label", "predicted", F.lit(1).alias("n_ids"))
-    )
+    """The nine cells of hand ``label`` against the ``predicted`` sign of the id's score."""
+    both = score_by_id(tweets, lexicon).join(sentiment_labels(ratings), "id")
+    outcomes = both.selectExpr("label", "int(sign(score)) AS predicted", "1 AS n_ids")
     empty_cells = tweets.sparkSession.range(0, 9, 1, 1).selectExpr("int(id div 3 - 1)", "int(id % 3 - 1)", "0")
-    cells = judged.union(empty_cells).groupBy("label", "predicted").agg(F.sum("n_ids").alias("n_ids"))
+    cells = outcomes.union(empty_cells).groupBy("label", "predicted").agg(F.sum("n_ids").alias("n_ids"))
     return cells.withColumns(
         {
             f"{side}_share": F.try_divide("n_ids", F.sum("n_ids").over(Window.partitionBy(side)))
@@ -53,13 +45,9 @@ def term_precision(tweets: DataFrame, ratings: DataFrame, terms: Sequence[str])
     """
     folded = list(dict.fromkeys(term.lower() for term in terms))
     hits = [F.bool_or(contains_any(SEARCHED_COLUMNS, [term])) for term in folded]
-    per_id = (
-        lookup(tweets, football_labels(ratings), ["id"])
-        .groupBy("id", "label")
-        .agg(F.map_from_arrays(F.lit(folded), F.array(*hits)).alias("hits"))
-    )
+    per_id = tweets.groupBy("id").agg(F.array(*hits).alias("hits")).join(football_labels(ratings), "id")
     return (
-        per_id.select("label", F.explode("hits").alias("term", "hit"))
+        per_id.select("label", F.explode(F.map_from_arrays(F.lit(folded), "hits")).alias("term", "hit"))
         .groupBy("term")
         .agg(
             F.expr("count_if(hit) AS n_matched"),

@@ -12,7 +12,7 @@ from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.relational import lookup
 from moodwire.operators.sentiment import scorable, with_score
 
-FIELDS = {"id": "bigint", "date": "string", "text": "string", "name": "string", "country": "string", "hashtags": "string"}
+FIELDS = {"id": "bigint", **dict.fromkeys(("date", "text", "name", "country", "hashtags"), "string")}
 REPORT = {**FIELDS, "topic_flag": "string", "keyword_flag": "string", "score": "double"}
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.numbers import floor_divide
 from moodwire.functions.times import utc_day
-from moodwire.operators.relational import top_k
+from moodwire.operators.relational import broadcast_if_small, lookup, top_k
 from moodwire.operators.sentiment import scorable
+from moodwire.workspace import materialize
 
 CUBE_DIMENSIONS = ("tweet_day", "country", "topic_flag", "keyword_flag")
 BOX_PLOT = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+# Two keyword flags times three signs of the score.
+_N_STRATA = 6
 
 
 def by_country(annotated: DataFrame) -> DataFrame:
@@ -102,16 +105,27 @@ def daily_extremes(annotated: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("tweet_day", "side", "place", "id", "text", "score")
 
 
-def review_sample(annotated: DataFrame, per_stratum: int = 50) -> DataFrame:
+def review_sample(annotated: DataFrame, per_stratum: int = 50, first_pass_rows: int = 250_000) -> DataFrame:
     """Equally many distinct texts per keyword flag and score sign.
 
-    Those with the lowest SHA-256 digest are drawn, so the sample does not depend on row order or a seed.
+    Those with the lowest SHA-256 digest are drawn, so the sample does not depend on row order or a seed. To avoid
+    shuffling every text, about ``first_pass_rows`` with the lowest digests are ranked first. A stratum that those
+    fill is final; all the remaining rows of the others are ranked as well. The result is the same either way.
     """
-    texts = (
-        scorable(annotated)
-        .groupBy("keyword_flag", "text")
-        .agg(F.min("id").alias("id"), F.min("score").alias("score"))
-        .withColumns({"score_sign": F.signum("score").cast("int"), "digest": F.sha2("text", 256)})
-    )
-    ranked = top_k(texts, ["keyword_flag", "score_sign"], ["digest"], per_stratum)
-    return ranked.select("keyword_flag", "score_sign", "place", "id", "text", "score")
+    strata = ["keyword_flag", "score_sign"]
+
+    def distinct_texts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*strata, "digest", "text", "score").agg(F.min("id").alias("id"))
+
+    rows = scorable(annotated).withColumns({"score_sign": F.signum("score").cast("int"), "digest": F.sha2("text", 256)})
+    n_rows = annotated.count()
+    if n_rows <= first_pass_rows:
+        texts = distinct_texts(rows)
+    else:
+        is_low = F.col("digest") < f"{2**256 * first_pass_rows // n_rows:064x}"
+        texts = materialize(distinct_texts(rows.where(is_low)), "low-digests")
+        filled = texts.groupBy(*strata).count().where(F.col("count") >= per_stratum)
+        if (n_filled := filled.count()) < _N_STRATA:
+            remaining = lookup(rows.where(~is_low), broadcast_if_small(filled, n_filled), strata, "left_anti")
+            texts = texts.union(distinct_texts(remaining))
+    return top_k(texts, strata, ["digest"], per_stratum).select(*strata, "place", "id", "text", "score")

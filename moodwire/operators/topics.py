@@ -54,11 +54,16 @@ def term_audit(tweets: DataFrame, watch_lists: WatchLists) -> DataFrame:
 
 
 def most_retweeted(tweets: DataFrame, watch_lists: WatchLists, k: int = 20) -> DataFrame:
-    """Per topic, the ``k`` ids with the most retweets, each shown by its most retweeted matching row."""
-    matches = watch_lists.matches(tweets.where("retweets >= 0"))
-    best = matches.groupBy("topic", "id").agg(F.max(F.struct("retweets", "text")).alias("best"))
-    ranked = top_k(best.select("topic", "id", "best.*"), ["topic"], [F.desc("retweets"), "id"], k)
-    return ranked.select("topic", "place", "id", "retweets", "text")
+    """Per topic, the ``k`` ids with the most retweets, each shown by its most retweeted matching row.
+
+    The ids are ranked without their texts. A second scan fetches those of the winners, so no other is shuffled.
+    """
+    best = watch_lists.matches(tweets.where("retweets >= 0")).groupBy("topic", "id")
+    ranked = top_k(best.agg(F.max("retweets").alias("retweets")), ["topic"], [F.desc("retweets"), "id"], k)
+    winners = materialize(ranked, "winners")
+    their_rows = watch_lists.matches(lookup(tweets, winners, ["id", "retweets"], "left_semi"))
+    texts = their_rows.groupBy("topic", "id", "retweets").agg(F.max("text").alias("text"))
+    return winners.join(texts, ["topic", "id", "retweets"]).select("topic", "place", "id", "retweets", "text")
 
 
 def sentiment_words(tweets: DataFrame, watch_lists: WatchLists, lexicon: Lexicon, k: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import tokens, words
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.relational import broadcast_if_small, lookup
-from moodwire.workspace import cached, iterate, materialize
+from moodwire.workspace import iterate, materialize, pinned
 
 # A frequent-items sketch of n counters errs by at most this many n-ths of all that it has counted.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -77,8 +77,8 @@ def propagate_polarity(tweets: DataFrame, lexicon: Lexicon, iterations: int = 10
     """The ``leaning`` of each unlisted word that is in at least ``min_texts`` distinct texts.
 
     In each iteration a text takes the mean of its listed and frequent words, and then each frequent unlisted
-    word takes the mean of its texts. Listed words keep their polarity, so a text's sum of them is worked out
-    once. The links between texts and words stay partitioned by text, and only the words' values move.
+    word takes the mean of its texts. Listed words keep their polarity. The links between texts and words stay
+    partitioned by text, and as long as the vocabulary is small enough to broadcast, only its values move.
     """
     texts = tweets.select("text").distinct().select(F.array_distinct(words()).alias("words"))
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
@@ -89,19 +89,15 @@ def propagate_polarity(tweets: DataFrame, lexicon: Lexicon, iterations: int = 10
     unlisted = vocabulary.where("polarity = 0")
     n_unlisted = unlisted.count()
 
-    text = Window.partitionBy("text_id")
-    links = (
-        lookup(occurrences, vocabulary, ["word"])
-        .withColumns({"listed_sum": F.sum("polarity").over(text), "n_words": F.count("*").over(text)})
-        .where("polarity = 0")
-        .select("text_id", "word_id", "listed_sum", "n_words")
-    )
-    text_mean = (F.col("listed_sum") + F.sum("leaning").over(text)) / F.col("n_words")
+    links = lookup(occurrences, vocabulary, ["word"]).select("text_id", "word_id", "polarity")
+    text_mean = F.avg(F.coalesce("leaning", "polarity")).over(Window.partitionBy("text_id"))
+
+    with pinned(links, ["text_id"], "word-links") as links:
 
-    def step(leanings: DataFrame) -> DataFrame:
-        valued = lookup(links, broadcast_if_small(leanings, n_unlisted), ["word_id"])
-        return valued.withColumn("text_mean", text_mean).groupBy("word_id").agg(F.avg("text_mean").alias("leaning"))
+        def step(leanings: DataFrame) -> DataFrame:
+            valued = lookup(links, broadcast_if_small(leanings, n_unlisted), ["word_id"], "left")
+            means = valued.withColumn("text_mean", text_mean).where("polarity = 0")
+            return means.groupBy("word_id").agg(F.avg("text_mean").alias("leaning"))
 
-    with cached(links):
         leanings = iterate(unlisted.select("word_id", F.lit(0.0).alias("leaning")), step, iterations, "leanings")
     return unlisted.join(leanings, "word_id").select("word", "n_texts", "leaning")

@@ -4,7 +4,8 @@ WITH earliest AS (
     QUALIFY row_number() OVER (PARTITION BY name, id ORDER BY date, text) = 1
 ), spaced AS (
     SELECT *, (micros - lag(micros) OVER (PARTITION BY name ORDER BY micros)) / 1e6 AS gap,
-           count(*) OVER (PARTITION BY name ORDER BY micros RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS in_hour
+           count(*) OVER (PARTITION BY name ORDER BY micros
+                          RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS in_hour
     FROM earliest
 )
 SELECT name, count(*) AS n_posts, 1 - count(DISTINCT text) / count(*) AS repeat_share,

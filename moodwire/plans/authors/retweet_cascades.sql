@@ -5,4 +5,5 @@ WITH spread AS (
     FROM v_posts WHERE regexp_matches(text, '^RT @\w+: ') GROUP BY ALL
 )
 SELECT * FROM spread
-LEFT JOIN (SELECT lower(name) AS handle, text AS body, min(id) AS original_id FROM v_posts GROUP BY ALL) USING (handle, body)
+LEFT JOIN (SELECT lower(name) AS handle, text AS body, min(id) AS original_id FROM v_posts GROUP BY ALL)
+USING (handle, body)

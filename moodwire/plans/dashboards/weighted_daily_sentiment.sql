@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, if(retweets >= 0, retweets::BIGINT + 1, 1) AS weight FROM v_scored WHERE date IS NOT NULL AND score IS NOT NULL
+    SELECT *, if(retweets >= 0, retweets::BIGINT + 1, 1) AS weight
+    FROM v_scored WHERE date IS NOT NULL AND score IS NOT NULL
 ), authors AS (
     SELECT tweet_day, avg(score) AS score FROM dated WHERE name IS NOT NULL GROUP BY tweet_day, name
 )

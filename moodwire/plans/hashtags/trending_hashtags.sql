@@ -6,6 +6,7 @@ WITH daily AS (
     FROM daily d LEFT JOIN daily e ON e.tag = d.tag AND d.tweet_day - e.tweet_day BETWEEN 1 AND 7
     WHERE d.n >= 3 GROUP BY d.tweet_day, d.tag, d.n
 )
-SELECT tweet_day, (row_number() OVER (PARTITION BY tweet_day ORDER BY growth DESC, n_tweets DESC, tag))::INTEGER AS place,
+SELECT tweet_day,
+       (row_number() OVER (PARTITION BY tweet_day ORDER BY growth DESC, n_tweets DESC, tag))::INTEGER AS place,
        tag, n_tweets, n_before, growth
 FROM grown QUALIFY place <= 10

@@ -27,7 +27,7 @@ def report_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as one text file, scored with word-list files, and log the stage counts."""
     data = DataFolder(spark, data_dir)
     output = new_folder(spark, "report-text")
-    return reports.export_text(data.tweets(), _lexicon_from_files(data), output, single_file=True).lines
+    return reports.run_text_report(spark, data.path("tweets"), output, *_word_list_files(data)).lines
 
 
 def report_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def report_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the two word-list files into one table of words and polarities."""
-    return write_parquet(_lexicon_from_files(DataFolder(spark, data_dir)).table, new_folder(spark, "lexicon"))
+    lexicon = read_lexicon(spark, *_word_list_files(DataFolder(spark, data_dir)))
+    return write_parquet(lexicon.table, new_folder(spark, "lexicon"))
 
 
 def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +165,12 @@ def export_damage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.layout_damage(DataFolder(spark, data_dir).tweets())
 
 
-def _lexicon_from_files(data: DataFolder) -> Lexicon:
-    """Export the word tables as word-list files, and load the lexicon from those."""
-    folder = new_folder(data.spark, "word-lists")
-    write_text(data.positive_words(), f"{folder}/positive")
-    write_text(data.negative_words(), f"{folder}/negative")
-    return read_lexicon(data.spark, f"{folder}/positive", f"{folder}/negative")
+def _word_list_files(data: DataFolder) -> tuple[str, str]:
+    """Export the positive and the negative word table as text, and give the two locations."""
+    positive, negative = new_folder(data.spark, "positive"), new_folder(data.spark, "negative")
+    write_text(data.positive_words(), positive)
+    write_text(data.negative_words(), negative)
+    return positive, negative
 
 
 def _flag_tables(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:

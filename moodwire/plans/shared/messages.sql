@@ -8,7 +8,7 @@ WITH parsed AS (
            CASE WHEN regexp_full_match(doc ->> 'date', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
                 THEN make_timestamp(epoch_us(try_cast(doc ->> 'date' AS TIMESTAMPTZ))) END AS date
     FROM parsed
-), judged AS (
+), checked AS (
     SELECT *, id IS NOT NULL AND json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT')
               AND (date IS NOT NULL OR (doc ->> 'date') IS NULL)
               AND (retweets IS NOT NULL AND json_type(doc, '$.retweets') IN ('BIGINT', 'UBIGINT')
@@ -21,4 +21,4 @@ SELECT msg_id, received_at, valid, if(valid, id, NULL) AS id, if(valid, date, NU
        if(valid, doc ->> 'name', NULL) AS name, if(valid, doc ->> 'text', NULL) AS text,
        if(valid, retweets, NULL) AS retweets, if(valid, doc ->> 'country', NULL) AS country,
        if(valid, doc ->> 'hashtags', NULL) AS hashtags
-FROM judged
+FROM checked

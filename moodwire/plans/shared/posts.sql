@@ -5,7 +5,8 @@ FROM (
            id, make_timestamp(epoch_us(date)) AS date, name, text, retweets, country, hashtags,
            regexp_matches(lower(concat(text, ' ', hashtags)), 'manchester') AS keyword_hit,
            regexp_matches(lower(concat(text, ' ', hashtags)),
-               'soccer|football|cristiano|messi|champions|bench|goal|derby|penalty|league|bayern|juventus') AS topic_hit,
+               'soccer|football|cristiano|messi|champions|bench|goal|derby|penalty|league|bayern|juventus'
+           ) AS topic_hit,
            if(text = '' OR rtrim(text, ' ') <> '', string_split(rtrim(text, ' '), ' '), []) AS tokens,
            list_filter(
                list_transform(regexp_split_to_array(lower(coalesce(text, '')), '[ \t\n\v\f\r]'),

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT keyword_hit, words, count(*) FILTER (keyword_hit) OVER () AS k, count(*) FILTER (NOT keyword_hit) OVER () AS m
+    SELECT keyword_hit, words,
+           count(*) FILTER (keyword_hit) OVER () AS k, count(*) FILTER (NOT keyword_hit) OVER () AS m
     FROM v_posts
 )
 SELECT word, count(*) FILTER (keyword_hit) AS n_keyword, count(*) FILTER (NOT keyword_hit) AS n_other,

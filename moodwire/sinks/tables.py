@@ -52,9 +52,13 @@ class _CommittedTable:
         return bool(Location(self.spark, self.root).glob(f"_commits/commit={number}_*"))
 
     def unused_folders(self) -> list[str]:
-        """Folders of failed or superseded writes. They may be deleted while no job uses the table."""
-        live = set(self._live())
-        return [folder for folder in self._folders() if Commit.of_path(folder) not in live]
+        """Folders of failed or superseded writes, which may be deleted while nothing writes to the table.
+
+        The version before the current one counts as used: readers, and a job that resumes, may still need it.
+        """
+        current = self._live()
+        used = {*current, *self._live(before=current[0].number)} if current else set()
+        return [folder for folder in self._folders() if Commit.of_path(folder) not in used]
 
     def _live(self, before: int | None = None) -> list[Commit]:
         """The commits that no later one stands in for, newest first."""
@@ -76,7 +80,8 @@ class _CommittedTable:
 
     def _scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
         if not folders:
-            return self.spark.range(1).limit(0).selectExpr(*[f"NULL::{kind} AS {name}" for name, kind in columns.items()])
+            typed_nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+            return self.spark.range(1).limit(0).selectExpr(*typed_nulls)
         reader = self.spark.read.schema(ddl({**columns, "commit": "string"})).option("basePath", self.root)
         return reader.parquet(*map(escape_glob, folders)).selectExpr(*columns)
 

@@ -57,7 +57,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(F.col("corrupt").isNotNull() | F.expr(mistyped) | bad_date, "bad_field")
         .when(F.col("id").isNull(), "no_id")
     )
-    judged = (
+    checked = (
         _parse(messages)
         .withColumns(fields)
         .withColumn("instant", _parse_instant(F.col("date")))
@@ -65,7 +65,7 @@ def decode(messages: DataFrame) -> DataFrame:
     )
     kept = ", ".join(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in TWEET)
     # A filter cannot be pushed through a generator. Pushed further, it would parse every message again.
-    return judged.selectExpr(*MESSAGE, f"inline(array(struct(reason IS NULL AS valid, reason, {kept})))")
+    return checked.selectExpr(*MESSAGE, f"inline(array(struct(reason IS NULL AS valid, reason, {kept})))")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -73,10 +73,14 @@ class FeedJob(ABC):
 
     def start(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        checkpoint = f"{self.root}/checkpoint"
+        if not Location(self.spark, checkpoint).exists() and self.table.commits():
+            # Batches would be numbered from 0 again, and the tables would skip them as repeats.
+            raise FileNotFoundError(f"{self.root} has tables but no checkpoint; restore it or use a new folder")
         writer = (
             self.transform(decode(messages))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._write_once)
         )
         with _defaults(self.spark, self.query_settings):

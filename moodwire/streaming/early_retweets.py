@@ -41,7 +41,8 @@ class EarlyRetweets(FeedJob):
 
     def _recount_versions(self, fresh: DataFrame, days: set[int]) -> DataFrame:
         nearby = self._seen.read_days(days, margin=1).drop("batch")
-        keys = fresh.select("key").distinct().join(nearby.where("is_retweet").select("key").distinct(), "key", "left_semi")
+        retweeted = nearby.where("is_retweet").select("key").distinct()
+        keys = fresh.select("key").distinct().join(retweeted, "key", "left_semi")
         events = materialize(lookup(nearby, keys, ["key"], "left_semi").distinct(), "retweet-events")
         # These are the posts whose hour touches the batch's days, and which the margin therefore covers whole.
         last_day = floor_divide(F.unix_micros("date") + SPAN, DAY)

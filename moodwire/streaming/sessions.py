@@ -1,6 +1,6 @@
 """Authors' posting sprees."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import DAY, MINUTE, micros_between, slot_of
@@ -78,6 +78,10 @@ class AuthorSessions(FeedJob):
         One that extends a single stored session only adds the ids that this batch brought first, so a session
         that never ends is not counted from its start every time. New and joined sessions are counted in full.
         """
+
+        def total(stored: str, first_batch: str) -> Column:
+            return F.expr(f"IF(extends, {stored} + count_if({first_batch} = {number}), count({first_batch}))")
+
         slots = F.sequence(slot_of("first_date", self._gap), slot_of("last_date", self._gap))
         session_of_slot = changed.drop("stored_starts").withColumn("slot", F.explode(slots))
         posts = self._posts_to_check(changed).withColumn("slot", slot_of("date", self._gap))
@@ -88,16 +92,15 @@ class AuthorSessions(FeedJob):
             .groupBy(*session, "id")
             .agg(F.expr("min(batch) AS seen_in"), F.expr("min(batch) FILTER (WHERE keyword_hit) AS matched_in"))
             .groupBy(*session)
-            .agg(
-                F.expr(f"IF(extends, stored_tweets + count_if(seen_in = {number}), count(seen_in)) AS n_tweets"),
-                F.expr(f"IF(extends, stored_keyword + count_if(matched_in = {number}), count(matched_in)) AS n_keyword"),
-            )
-            .select(*self.table.columns)
+            .agg(total("stored_tweets", "seen_in"), total("stored_keyword", "matched_in"))
+            .drop("extends", "stored_tweets", "stored_keyword")
+            .toDF(*self.table.columns)
         )
 
     def _posts_to_check(self, changed: DataFrame) -> DataFrame:
         """The days of the changed sessions. As ids rise with time, the id range lets Parquet skip most old files."""
-        covered = changed.withColumn("day", F.explode(F.sequence(slot_of("first_date", DAY), slot_of("last_date", DAY))))
+        each_day = F.explode(F.sequence(slot_of("first_date", DAY), slot_of("last_date", DAY)))
+        covered = changed.withColumn("day", each_day)
         days, whole_days, min_id, max_id = covered.selectExpr(
             "collect_set(day)", "collect_set(day) FILTER (WHERE NOT extends)", "min(min_id)", "max(max_id)"
         ).first()

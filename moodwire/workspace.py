@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.files import Location, escape_glob
 
+_MIN_ROWS_PER_PARTITION = 50_000
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -72,6 +73,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def pinned(frame: DataFrame, keys: Sequence[str], purpose: str) -> Iterator[DataFrame]:
+    """Cache ``frame`` partitioned and sorted by ``keys``, so that iterations join and group on them in place.
+
+    It is materialised first, which keeps its lineage short. Adaptive execution leaves a cached frame's
+    partitions as they are, so a small one is given fewer here.
+    """
+    stored = materialize(frame, purpose)
+    most = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = min(stored.count() // _MIN_ROWS_PER_PARTITION + 1, most)
+    with cached(stored.repartition(n_partitions, *keys).sortWithinPartitions(*keys)) as clustered:
+        # Filled now, or each of several uses in one plan would set about filling it at the same time.
+        clustered.count()
+        yield clustered
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, purpose: str, cut_every: int = 5
 ) -> DataFrame:

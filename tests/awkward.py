@@ -1,4 +1,4 @@
-"""A small set of tables that is dense in ties, repeats, nulls and boundary times. All of it is made up for the tests."""
+"""Small tables that are dense in ties, repeats, nulls and boundary times. All rows are made up for the tests."""
 
 import json
 import random

@@ -41,7 +41,8 @@ def test_the_text_file_holds_exactly_the_returned_lines(data, tmp_path):
     expected = "".join(f"{line}\n" for (line,) in rows_of(export.lines))
     assert sorted(file.read_bytes().decode().split("\n")) == sorted(expected.split("\n"))
     n_rows, n_scored = tweets.count(), build_report(tweets, data.lexicon()).select("id").distinct().count()
-    assert export.counts == {"n_total": n_rows, "n_keyword_stage": n_rows, "n_topic_stage": n_rows, "n_scored": n_scored}
+    every_row = dict.fromkeys(("n_total", "n_keyword_stage", "n_topic_stage"), n_rows)
+    assert export.counts == {**every_row, "n_scored": n_scored}
 
 
 def test_another_csv_reader_finds_every_value_in_its_column(data, tmp_path):

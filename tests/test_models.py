@@ -1,4 +1,4 @@
-"""The models, judged on ids that they did not learn from."""
+"""The models, measured on ids that they did not learn from."""
 
 import random
 from collections import Counter, defaultdict
@@ -119,7 +119,9 @@ def test_changing_test_labels_changes_no_outcome(awkward, tmp_path, model):
 
     tweets, ratings = awkward.tweets(), awkward.ratings()
     other_tweets = tweets.withColumn("retweets", F.expr("IF(id % 5 = 0, int(id % 23), retweets)"))
-    other_ratings = ratings.selectExpr("id", "IF(id % 5 = 0, -1, sentiment) AS sentiment", "id % 5 = 0 OR football AS football")
+    other_ratings = ratings.selectExpr(
+        "id", "IF(id % 5 = 0, -1, sentiment) AS sentiment", "id % 5 = 0 OR football AS football"
+    )
     assert_same_rows(outcomes(other_tweets, other_ratings, f"{tmp_path}/a"), outcomes(tweets, ratings, f"{tmp_path}/b"))
 
 

@@ -63,7 +63,9 @@ def test_a_score_is_computed_once(plan_of, name):
     assert len(re.findall(r"\baggregate\(", plan_of(name))) == 1
 
 
-@pytest.mark.parametrize("name", ["topic_term_audit", "most_retweeted_by_topic", "sentiment_drivers", "approx_topic_reach"])
+@pytest.mark.parametrize(
+    "name", ["topic_term_audit", "most_retweeted_by_topic", "sentiment_drivers", "approx_topic_reach"]
+)
 def test_watch_lists_are_searched_once(plan_of, name):
     assert plan_of(name).count("find_hits(") == 1
 
@@ -79,11 +81,17 @@ def test_the_hours_around_the_peak_are_picked_at_the_scan(plan_of):
     assert "GreaterThanOrEqual(date" in plan_of("keyword_peak_impact")
 
 
-@pytest.mark.parametrize("name", ["daily_extreme_tweets", "review_sample", "trending_hashtags", "most_retweeted_by_topic"])
+@pytest.mark.parametrize(
+    "name", ["daily_extreme_tweets", "review_sample", "trending_hashtags"]
+)
 def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
+def test_only_the_winners_texts_are_fetched_and_shuffled(plan_of):
+    assert re.search(r"(?s)find_hits\(.*BroadcastHashJoin .*LeftSemi", plan_of("most_retweeted_by_topic"))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     facts = spark.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     totals = facts.groupBy("key").agg(F.count("*").alias("n"))

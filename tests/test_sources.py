@@ -135,7 +135,7 @@ def test_a_word_list_may_be_left_out_but_a_named_one_must_exist(spark, tmp_path)
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(partition, offset, START, b"{}") for partition in (0, 1) for offset in (0, 1, 2**40)]
-    messages = from_kafka(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary"))
+    messages = from_kafka(spark.createDataFrame(records, ["partition", "offset", "timestamp", "value"]))
     assert dict(messages.dtypes) == MESSAGE
     assert messages.select("msg_id").distinct().count() == len(records)
 

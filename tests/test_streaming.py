@@ -24,6 +24,7 @@ from tests.support import (
     settings,
     stopping_before_commit,
     tweet,
+    tweets_of,
     watch_lists_of,
 )
 
@@ -105,6 +106,13 @@ def test_a_stored_batch_that_spark_repeats_counts_once(spark, feed, root, job_ty
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, feed, root):
+    job = RedeliveryFilter(spark, root)
+    job.table.append(tweets_of(spark, tweet(1)), 0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.catch_up(feed.deliver(tweet(2)))
+
+
 def test_invalid_messages_are_quarantined_once_with_their_raw_value(spark, feed, root):
     messages = feed.deliver(b"{", tweet(1), None)
     for job in (ReportStream(spark, f"{root}/a", lexicon_of(spark)), TweetIngest(spark, f"{root}/b")):
@@ -150,7 +158,8 @@ def test_a_late_message_joins_two_sessions(spark, feed, root):
 def test_a_session_may_last_for_days(spark, feed, root):
     job = AuthorSessions(spark, root)
     job.catch_up(feed.deliver(*[tweet(n, date=at(minutes=20 * n)) for n in range(300)]))
-    result = job.catch_up(feed.deliver(tweet(0, "manchester", date=at(minutes=6000)), tweet(300, date=at(minutes=6001))))
+    recaptured, new = tweet(0, "manchester", date=at(minutes=6000)), tweet(300, date=at(minutes=6001))
+    result = job.catch_up(feed.deliver(recaptured, new))
     assert rows_of(result) == [("ana", at(), at(minutes=6001), 301, 1)]
 
 
@@ -158,8 +167,8 @@ def test_retweets_wait_for_their_original_across_restarts(spark, feed, root):
     def retweet(tweet_id, **offset):
         return tweet(tweet_id, "RT @ANA: hi\nall", name="bo", date=at(**offset))
 
-    early = [retweet(2, minutes=150), retweet(3, minutes=210), retweet(4, minutes=210, microseconds=1), retweet(5, days=5)]
-    assert rows_of(EarlyRetweets(spark, root).catch_up(feed.deliver(*early))) == []
+    early = [retweet(2, minutes=150), retweet(3, minutes=210), retweet(4, minutes=210, microseconds=1)]
+    assert rows_of(EarlyRetweets(spark, root).catch_up(feed.deliver(*early, retweet(5, days=5)))) == []
     found = EarlyRetweets(spark, root).catch_up(feed.deliver(tweet(1, "hi\nall", date=at(minutes=150))))
     assert rows_of(found) == [(1, 2, at(minutes=150))]
     recaptured = EarlyRetweets(spark, root).catch_up(feed.deliver(tweet(1, "hi\nall", date=at(days=5))))

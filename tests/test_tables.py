@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.files import Location, escape_glob
 from moodwire.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from moodwire.workspace import materialize, scratch_scope, shared_folder
 from tests.support import Stopped, rows_of, stopping_before_commit
@@ -35,7 +36,8 @@ def test_a_snapshot_is_replaced_only_by_a_write_that_passes_its_check(spark, roo
 
     table.replace(pairs(spark, ("c", 4)))
     assert rows_of(table.read()) == [("c", 4)]
-    assert len(table.unused_folders()) == 2
+    [refused] = table.unused_folders()
+    assert rows_of(spark.read.parquet(escape_glob(refused))) == [(3, "b")]
 
 
 @pytest.mark.parametrize("partition_by", [None, "key"])
@@ -62,8 +64,11 @@ def test_a_keyed_table_behaves_like_a_dictionary_while_its_batches_are_merged(sp
         assert rows_of(table.read()) == rows_of(expected.items())
         assert rows_of(table.read(before=number)) == before
         assert rows_of(table.read_batch(number)) == rows_of(item for item in changes.items() if item[1])
-    # Ten batches are read from two folders: one of eight batches and one of two.
-    assert len(table.unused_folders()) == 8
+        for folder in table.unused_folders():
+            Location(spark, folder).delete()
+        assert rows_of(table.read(before=number)) == before
+    # One folder holds the first eight batches and one the last two. The ninth's is kept for the previous version.
+    assert len(list(Path(root).glob("commit=*"))) == 3
 
 
 def test_a_keyed_table_can_rank_rows_by_their_own_values(spark, root):
