@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +35,10 @@ class Location:
         wrap = getattr(self._spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
         return sorted(wrap(self._hadoop("FileUtil").stat2Paths(found)).mkString("\0").split("\0"))
 
-    def create_empty(self) -> None:
-        """Create an empty file here; fails if one exists."""
-        self._fs.create(self._path, False).close()
+    def create(self, text: str = "") -> None:
+        """Create a small text file here; fails if one exists."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
 
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)

@@ -4,7 +4,6 @@ All are naive Bayes models over sets of terms. Fitting is counting: it takes a f
 same training ids always give the same model. Its probabilities rank well but lean towards 0 and 1.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,14 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.models import features
-from moodwire.models.evaluation import Quality, accuracy, ranking_quality, split
+from moodwire.models.evaluation import Quality, accuracy, ranking_quality, record_quality, split
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.ratings import football_labels, sentiment_labels
 from moodwire.sinks.exports import require_new
 from moodwire.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 MIN_EXAMPLES_PER_TERM = 3
 MAX_TERMS = 2**18
 
@@ -44,7 +41,7 @@ def classify_sentiment(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon,
     """Give every id with a text a ``predicted`` sentiment of -1, 0 or 1, learned from hand ratings."""
     labelled = _one_row_per_id(tweets.dropna(subset="text"), ["text"], sentiment_labels(ratings))
     applied = _fit_and_apply(features.sentiment_terms(labelled, lexicon), [-1, 0, 1], model_path)
-    return _assess(applied.selectExpr("id", "split", "label", "int(prediction) - 1 AS predicted"), accuracy)
+    return _assess(applied.selectExpr("id", "split", "label", "int(prediction) - 1 AS predicted"), accuracy, model_path)
 
 
 def classify_football(tweets: DataFrame, ratings: DataFrame, model_path: str) -> Classification:
@@ -69,7 +66,7 @@ def _one_row_per_id(tweets: DataFrame, columns: list[str], labels: DataFrame) ->
 def _classify_binary(examples: DataFrame, model_path: str) -> Classification:
     applied = _fit_and_apply(examples, [False, True], model_path)
     predictions = applied.select("id", "split", "label", vector_to_array("probability")[1].alias("probability"))
-    return _assess(predictions, lambda test: ranking_quality(test, "probability"))
+    return _assess(predictions, lambda test: ranking_quality(test, "probability"), model_path)
 
 
 def _fit_and_apply(examples: DataFrame, classes: list[int] | list[bool], model_path: str) -> DataFrame:
@@ -92,8 +89,8 @@ def _fit(train: DataFrame, n_classes: int) -> PipelineModel:
     return Pipeline(stages=[vectorizer, NaiveBayes(labelCol="target")]).fit(train.union(blanks))
 
 
-def _assess(predictions: DataFrame, measure: Callable[[DataFrame], Quality]) -> Classification:
+def _assess(predictions: DataFrame, measure: Callable[[DataFrame], Quality], model_path: str) -> Classification:
     stored = materialize(predictions, "predictions")
     quality = measure(stored.where("split = 'test'"))
-    log.info("Quality on the test ids: %s", quality)
+    record_quality(stored.sparkSession, quality, model_path)
     return Classification(stored, quality)

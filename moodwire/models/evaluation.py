@@ -1,9 +1,16 @@
 """The split into training and test ids, and measures of quality on the latter."""
 
+import json
+import logging
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.files import Location
+
+log = logging.getLogger(__name__)
+
 TEST_ONE_IN = 5
 
 Quality = dict[str, float | int | None]
@@ -31,3 +38,9 @@ def ranking_quality(test: DataFrame, score: str) -> Quality:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
         area = evaluator.evaluate(test.selectExpr(score, "double(label) AS label"))
     return {"n_test": n_test, "n_true": n_true, "area_under_roc": area}
+
+
+def record_quality(spark: SparkSession, quality: Quality, folder: str) -> None:
+    """Log a model's quality, and keep it as ``_quality.json`` in the folder where the model is saved."""
+    log.info("Quality of %s on the test ids: %s", folder, quality)
+    Location(spark, f"{folder}/_quality.json").create(json.dumps(quality))

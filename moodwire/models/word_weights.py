@@ -1,21 +1,18 @@
 """Sentiment weights, learned from hand ratings, for words that the lexicon lacks."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
-from moodwire.models.evaluation import Quality, ranking_quality, split
+from moodwire.models.evaluation import Quality, ranking_quality, record_quality, split
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.ratings import sentiment_labels
 from moodwire.operators.relational import lookup
 from moodwire.sinks.exports import require_new, write_parquet
 from moodwire.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 PRIOR_IDS = 4
 # A word whose lean is this many standard errors from none keeps half of its weight.
 HALF_TRUST_Z = 2.5
@@ -56,7 +53,7 @@ def learn_word_weights(
     weighed = lookup(uses.where("split = 'test'"), table, ["word"], "left").fillna(0.0, "weight")
     sums = materialize(weighed.groupBy("id", "label").agg(F.sum("weight").alias("weight")), "test-sums")
     quality = ranking_quality(sums, "weight")
-    log.info("Word weights on the test ids: %s", quality)
+    record_quality(tweets.sparkSession, quality, output)
     return WordWeights(table, quality)
 
 

@@ -76,7 +76,7 @@ class _CommittedTable:
         return f"{self.root}/commit={commit.name}"
 
     def _finish(self, commit: Commit) -> None:
-        Location(self.spark, f"{self.root}/_commits/commit={commit.name}").create_empty()
+        Location(self.spark, f"{self.root}/_commits/commit={commit.name}").create()
 
     def _scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
         if not folders:

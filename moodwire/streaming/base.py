@@ -1,9 +1,11 @@
 """What all feed jobs share: a checkpoint, batches that are safe to repeat, and tables that hold state."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so jobs that adjust them start one at a time.
+_starting = threading.Lock()
 
 
 def is_on_time() -> Column:
@@ -31,6 +35,20 @@ def is_on_time() -> Column:
     return F.isnotnull("date") & (micros_between("date", "received_at") <= MAX_DELAY)
 
 
+def thin_repeats(frame: DataFrame) -> DataFrame:
+    """Drop the rows that repeat within one Arrow batch of a task, without a shuffle.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` combines nothing before it shuffles. Without this, all
+    copies of a message that floods the feed would go to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return frame.mapInArrow(distinct_rows, frame.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the duration of the block, apply those ``settings`` that the session has not chosen itself."""
@@ -77,14 +95,11 @@ class FeedJob(ABC):
         if not Location(self.spark, checkpoint).exists() and self.table.commits():
             # Batches would be numbered from 0 again, and the tables would skip them as repeats.
             raise FileNotFoundError(f"{self.root} has tables but no checkpoint; restore it or use a new folder")
-        writer = (
-            self.transform(decode(messages))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(self._write_once)
-        )
-        with _defaults(self.spark, self.query_settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.transform(decode(messages)).writeStream.outputMode(self.output_mode)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _starting, _defaults(self.spark, self.query_settings):
+            return writer.foreachBatch(self._write_once).start(checkpointLocation=checkpoint)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process every message available now, stop, and return the result."""

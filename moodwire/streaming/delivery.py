@@ -12,7 +12,7 @@ from moodwire.operators.watch_lists import WatchLists
 from moodwire.sinks.tables import AppendTable, KeyedTable
 from moodwire.sources.messages import accepted, rejected
 from moodwire.sources.schemas import REJECTED_MESSAGE, TWEET
-from moodwire.streaming.base import STATE_ON_DISK, FeedJob
+from moodwire.streaming.base import STATE_ON_DISK, FeedJob, thin_repeats
 from moodwire.workspace import cached
 
 
@@ -62,7 +62,7 @@ class RedeliveryFilter(FeedJob):
 
     def transform(self, decoded: DataFrame) -> DataFrame:
         version = fingerprint(*[F.unix_micros(name) if name == "date" else name for name in TWEET])
-        return accepted(decoded).select(*TWEET, version.alias("version")).dropDuplicates(["version"])
+        return thin_repeats(accepted(decoded).select(*TWEET)).withColumn("version", version).dropDuplicates(["version"])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.table.append(batch, number)

@@ -15,7 +15,7 @@ from moodwire.operators.store import DELIVERY_ORDER
 from moodwire.sinks.tables import AppendTable, KeyedTable
 from moodwire.sources.messages import accepted
 from moodwire.sources.schemas import TWEET
-from moodwire.streaming.base import STATE_ON_DISK, FeedJob, is_on_time
+from moodwire.streaming.base import STATE_ON_DISK, FeedJob, is_on_time, thin_repeats
 from moodwire.workspace import cached
 
 
@@ -114,7 +114,7 @@ class TopHashtags(RunningAggregate):
 
     def transform(self, decoded: DataFrame) -> DataFrame:
         uses = explode_tags(accepted(decoded).where("date IS NOT NULL"))
-        distinct_uses = uses.select(utc_day("date").alias("tweet_day"), "tag", "id").dropDuplicates()
+        distinct_uses = thin_repeats(uses.select(utc_day("date").alias("tweet_day"), "tag", "id")).dropDuplicates()
         return distinct_uses.groupBy("tweet_day", "tag").agg(F.count("*").alias("n_tweets"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:

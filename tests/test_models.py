@@ -1,5 +1,6 @@
 """The models, measured on ids that they did not learn from."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -67,6 +68,7 @@ def test_sentiment_classifier_beats_the_commonest_label(data, tmp_path):
     accuracy = sum(predicted == label for predicted, label in test) / len(test)
     majority = max(Counter(label for _, label in test).values()) / len(test)
     assert result.quality == pytest.approx({"n_test": len(test), "accuracy": accuracy, "majority_share": majority})
+    assert json.loads((tmp_path / "model" / "_quality.json").read_text()) == result.quality
     assert accuracy >= majority + 0.2
 
 

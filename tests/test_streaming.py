@@ -8,7 +8,7 @@ from moodwire import DataFolder
 from moodwire.plans import feed as queries
 from moodwire.sources.feed import read_feed
 from moodwire.streaming.alerts import KeywordAlerts
-from moodwire.streaming.base import STATE_ON_DISK
+from moodwire.streaming.base import STATE_ON_DISK, thin_repeats
 from moodwire.streaming.delivery import RedeliveryFilter, ReportStream, TopicRouter, TweetIngest
 from moodwire.streaming.early_retweets import EarlyRetweets
 from moodwire.streaming.sessions import AuthorSessions
@@ -138,6 +138,24 @@ def test_each_topic_has_one_folder(spark, feed, root):
     assert rows_of(spark.read.parquet(f"{root}/topics/topic=weather").select("id")) == [(1,), (2,)]
 
 
+def test_a_hot_topic_is_written_by_several_tasks(spark, feed, root, tmp_path):
+    for _ in range(4):
+        feed.deliver(*[tweet(n, f"rain {n}") for n in range(200)])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        job = TopicRouter(spark, root, watch_lists_of(spark, {"weather": ["rain"]}))
+        routed = job.catch_up(read_feed(spark, str(tmp_path / "feed")))
+    assert routed.count() == 800
+    assert len(job.table.commits()) == 1
+    assert len(routed.inputFiles()) > 1
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("IF(id % 10000 < 5, id, NULL) AS id", "string(NULL) AS text")
+    thinned = rows_of(thin_repeats(rows))
+    assert set(thinned) == set(rows_of(rows))
+    assert thinned.count((None, None)) == 3
+
+
 def test_an_alert_is_withdrawn_when_later_messages_dilute_it(spark, feed, root):
     job = KeywordAlerts(spark, root)
     a_third = [tweet(n, "manchester" if n < 5 else "other") for n in range(15)]
