@@ -1,13 +1,14 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+"""Joins, rankings and running totals that stay balanced when one key holds a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodwire.errors import SchemaError
+from moodwire.functions.numbers import floor_divide
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -46,3 +47,33 @@ def top_k(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= k)
+
+
+def accumulate(
+    frame: DataFrame,
+    groups: Sequence[str],
+    position: str,
+    block_width: int,
+    aggregates: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Replace each column named in ``aggregates`` by its running sum, minimum or maximum up to the row's position.
+
+    A plain window would sort a whole group in one task. Here the integer ``position`` is cut into blocks, and
+    each block is sorted alone, headed by one extra row that carries in the totals of the blocks before it.
+    """
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
+
+    blocked = frame.withColumn("_block", floor_divide(F.col(position), block_width))
+    carried_in = (
+        blocked.groupBy(*groups, "_block")
+        .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+        .withColumns(over(Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    return (
+        blocked.unionByName(carried_in, allowMissingColumns=True)
+        .withColumns(over(Window.partitionBy(*groups, "_block").orderBy(F.asc_nulls_first(position))))
+        .dropna(subset=position)
+        .drop("_block")
+    )

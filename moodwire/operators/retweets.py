@@ -3,12 +3,12 @@
 A retweet names its original only by author and text. Both sides are matched on a fingerprint of the two.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import fingerprint, retweeted_body, retweeted_handle
-from moodwire.functions.times import micros_between, slot_of
-from moodwire.operators.relational import lookup
+from moodwire.functions.times import SECOND, micros_between, slot_of
+from moodwire.operators.relational import accumulate, lookup
 
 
 def own_key() -> Column:
@@ -23,12 +23,12 @@ def retweeted_key() -> Column:
 
 def cascades(tweets: DataFrame) -> DataFrame:
     """Per retweeted handle and body: how far and how long it spread, and its original if that is stored."""
-    per_id = (
+    retweets = (
         tweets.where(F.col("text").startswith("RT @"))
         .withColumns({"handle": retweeted_handle(), "body": retweeted_body()})
         .where("handle IS NOT NULL")
     )
-    spread = per_id.groupBy("handle", "body").agg(
+    spread = retweets.groupBy("handle", "body").agg(
         F.count_distinct("id").alias("n_retweets"),
         F.count_distinct("name").alias("n_authors"),
         F.min("date").alias("first_date"),
@@ -56,24 +56,19 @@ def count_following(posts: DataFrame, retweets: DataFrame, span: int) -> DataFra
     )
     out_of_sight = f"IF(next IS NULL, NULL, greatest(next - {span} - 1, last))"
     steps = visible.selectExpr("key", "slot", f"stack(3, next, 1, {out_of_sight}, -1, last, 1) AS (at, step)")
-    sightings = nearby.selectExpr("key", "slot", "at", "at AS retweet_at")
+    sightings = nearby.selectExpr("key", "slot", "at", "timestamp_micros(at) AS retweeted")
     probes = posts.select("key", slot_of("date", span).alias("slot"), F.unix_micros("date").alias("at"), "date")
 
-    from_the_end = Window.partitionBy("key", "slot").orderBy(F.desc("at"))
-    swept = (
+    instants = (
         steps.where("at IS NOT NULL")
         .unionByName(sightings, allowMissingColumns=True)
         .unionByName(probes, allowMissingColumns=True)
-        .groupBy("key", "slot", "at")
-        .agg(F.sum("step").alias("step"), F.min("retweet_at").alias("retweet_at"), F.min("date").alias("date"))
-        .select(
-            "key",
-            "date",
-            F.sum("step").over(from_the_end).alias("n_retweets"),
-            F.timestamp_micros(F.min("retweet_at").over(from_the_end)).alias("first_retweet"),
-        )
+        .groupBy("key", "slot", (-F.col("at")).alias("backwards"))
+        .agg(F.sum("step").alias("n_retweets"), F.min("retweeted").alias("first_retweet"), F.min("date").alias("date"))
     )
-    return lookup(posts, swept.where("date IS NOT NULL AND n_retweets > 0"), ["key", "date"])
+    swept = accumulate(instants, ["key", "slot"], "backwards", SECOND, {"n_retweets": F.sum, "first_retweet": F.min})
+    seen = swept.where("date IS NOT NULL AND n_retweets > 0").select("key", "date", "n_retweets", "first_retweet")
+    return lookup(posts, seen, ["key", "date"])
 
 
 def count_following_any(versions: DataFrame, retweets: DataFrame, span: int) -> DataFrame:

@@ -4,11 +4,14 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from moodwire import DataFolder, annotate
 from moodwire.functions.times import HOUR
 from moodwire.operators import authors, retweets, summaries, timelines
 from moodwire.operators.flags import with_flags
+from moodwire.operators.relational import accumulate
 from tests.support import START, assert_same_rows, at, lexicon_of, rows_of, tweet, tweets_of
 
 FIRST_HOUR = START.replace(minute=0, second=0)
@@ -62,6 +65,15 @@ def test_cadence_counts_spans_across_clock_hours_and_excludes_their_end(spark):
     assert_same_rows(authors.cadence(tweets_of(spark, *posts, *others)), [("ana", 7, 5 / 7, 29.5 * 60, 4)])
 
 
+def test_running_totals_in_blocks_equal_those_of_one_window(spark):
+    rows = spark.range(400).selectExpr(
+        "id % 3 AS key", "pmod(hash(id), 90) - 45 AS place", "nullif(id % 7, 0) AS added", "nullif(id % 101, 1) AS low"
+    )
+    whole = Window.partitionBy("key").orderBy("place")
+    expected = rows.withColumns({"added": F.sum("added").over(whole), "low": F.min("low").over(whole)})
+    assert_same_rows(accumulate(rows, ["key"], "place", 8, {"added": F.sum, "low": F.min}), expected)
+
+
 def test_following_retweets_are_counted_as_if_every_pair_were_tried(spark):
     draw = random.Random(4)
 
