@@ -30,9 +30,7 @@ class ItemSets:
 
     def members(self) -> DataFrame:
         """One row of ``set_id``, ``set_size``, ``n_rows`` and ``item`` per item of each set."""
-        return self.table.selectExpr("set_id", "size(items) AS set_size", "n_rows", "items").select(
-            "set_id", "set_size", "n_rows", F.explode("items").alias("item")
-        )
+        return self.table.selectExpr("set_id", "size(items) AS set_size", "n_rows", "explode(items) AS item")
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number ``n`` of rows that have it."""
@@ -44,30 +42,24 @@ class ItemSets:
 
     def pair_counts(self, min_rows: int = 1) -> DataFrame:
         """The pairs ``item_a`` < ``item_b`` that share at least ``min_rows`` rows: ``n_both``, ``n_a``, ``n_b``."""
-        pairs = (
-            self._blocks(min_rows)
-            .select("items", "n_rows", F.explode(F.sequence("first", "last")).alias("place"))
-            .selectExpr("n_rows", "items[place - 1] AS item_a", "slice(items, place + 1, size(items)) AS later")
-            .select("n_rows", "item_a", F.explode("later").alias("item_b"))
-            .groupBy("item_a", "item_b")
-            .agg(F.sum("n_rows").alias("n_both"))
-            .where(F.col("n_both") >= min_rows)
-        )
-        with_a = lookup(pairs, self.item_counts().toDF("item_a", "n_a"), ["item_a"])
+        narrow = self.table.where(F.size("items").between(2, self._wide_set))
+        blocks = narrow.selectExpr("items", "n_rows", "1 AS first", "size(items) - 1 AS last")
+        wide = self.members().where(F.col("set_size") > self._wide_set)
+        pairs = _count_pairs(blocks) if wide.isEmpty() else self._count_with_wide_sets(blocks, wide, min_rows)
+        with_a = lookup(pairs.where(F.col("n_both") >= min_rows), self.item_counts().toDF("item_a", "n_a"), ["item_a"])
         return lookup(with_a, self.item_counts().toDF("item_b", "n_b"), ["item_b"])
 
-    def _blocks(self, min_rows: int) -> DataFrame:
-        """Units of work: a set, and the places ``first`` to ``last`` whose items are paired with later ones.
+    def _count_with_wide_sets(self, narrow_blocks: DataFrame, wide: DataFrame, min_rows: int) -> DataFrame:
+        """Exact counts of every pair that can reach ``min_rows``, without listing all pairs of the wide sets.
 
-        A wide set first loses the items too rare to be in any pair, and is then shared out among many tasks.
+        A pair with an item that only one wide row has must also occur in a narrow row to be seen twice. Such
+        pairs are taken from the narrow rows and looked up in that wide row. Only the remaining items of a wide
+        set are paired, in blocks that are shared out among many tasks.
         """
-        narrow = self.table.where(F.size("items").between(2, self._wide_set))
-        whole = narrow.selectExpr("items", "n_rows", "1 AS first", "size(items) - 1 AS last")
-        if self.table.where(F.size("items") > self._wide_set).isEmpty():
-            return whole
-        frequent = self.item_counts().where(F.col("n") >= min_rows)
-        shared_out = (
-            lookup(self.members().where(F.col("set_size") > self._wide_set), frequent, ["item"], "left_semi")
+        homes = wide.groupBy("item").agg(F.sum("n_rows").alias("n"), F.min("set_id").alias("home"))
+        lone = materialize(homes.where(F.col("n") < min(min_rows, 2)).drop("n"), "lone-items")
+        wide_blocks = (
+            lookup(wide, lone, ["item"], "left_anti")
             .groupBy("set_id", "n_rows")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .where("size(items) > 1")
@@ -75,4 +67,19 @@ class ItemSets:
             .withColumn("last", F.least(F.col("first") + self._wide_set, F.size("items")) - 1)
             .repartition(int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id", "first")
         )
-        return whole.unionByName(shared_out.drop("set_id"))
+        pairs = _count_pairs(narrow_blocks.unionByName(wide_blocks.drop("set_id")))
+        for side in ("a", "b"):
+            pairs = lookup(pairs, lone.toDF(f"item_{side}", f"home_{side}"), [f"item_{side}"], "left")
+        partner_at_home = {"set_id": F.coalesce("home_a", "home_b"), "item": F.nvl2("home_a", "item_b", "item_a")}
+        found = lookup(pairs.withColumns(partner_at_home), wide, ["set_id", "item"], "left")
+        return found.selectExpr("item_a", "item_b", "n_both + coalesce(n_rows, 0) AS n_both")
+
+
+def _count_pairs(blocks: DataFrame) -> DataFrame:
+    """Pair the ``items`` at the places ``first`` to ``last`` of each block with those after them."""
+    return (
+        blocks.select("items", "n_rows", F.explode(F.sequence("first", "last")).alias("place"))
+        .selectExpr("n_rows", "items[place - 1] AS item_a", "explode(slice(items, place + 1, size(items))) AS item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("n_rows").alias("n_both"))
+    )
