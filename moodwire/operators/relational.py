@@ -11,6 +11,7 @@ from moodwire.errors import SchemaError
 from moodwire.functions.numbers import floor_divide
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_ENTRY_BYTES = 512
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits the hot
     partitions, but only if each side comes straight from a shuffle of its own. A plain equi-join would share
     its shuffle with an aggregation on the same keys before or after it, and leave a hot key in one task.
-    A null-safe join is partitioned differently, so it never does.
+    A null-safe join is partitioned differently, so it never does. Null keys therefore match each other.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
@@ -32,12 +33,20 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
 
 
 def fetch_if_small(entries: DataFrame, limit: int) -> list[tuple] | None:
-    """All rows of a list of settings, or None if it has more than ``limit``. No entry may hold a null."""
-    table = entries.coalesce(1).limit(limit + 1).toArrow()
-    for name in table.column_names:
-        if table[name].null_count:
+    """All rows of a list of settings, or None if it has more than ``limit`` or one is over ``MAX_ENTRY_BYTES``.
+
+    No entry may hold a null.
+    """
+    strings = [name for name, kind in entries.dtypes if kind == "string"]
+    oversized = F.octet_length(F.concat(*strings)) > MAX_ENTRY_BYTES
+    withheld = {name: F.when(oversized, "").otherwise(F.col(name)) for name in strings}
+    bounded = entries.withColumns({**withheld, "oversized": oversized}).coalesce(1).limit(limit + 1)
+    columns = bounded.toArrow().to_pydict()
+    too_long = columns.pop("oversized")
+    for name, values in columns.items():
+        if None in values:
             raise SchemaError(f"Column {name} is missing or holds nulls")
-    return list(zip(*table.to_pydict().values())) if table.num_rows <= limit else None
+    return None if len(too_long) > limit or any(too_long) else list(zip(*columns.values()))
 
 
 def top_k(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

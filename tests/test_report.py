@@ -7,9 +7,10 @@ from moodwire.errors import SchemaError
 from moodwire.functions.text import has_tokens
 from moodwire.operators import counts, sentiment
 from moodwire.operators.flags import with_flags
+from moodwire.operators.relational import MAX_ENTRY_BYTES
 from moodwire.operators.report import attach_by_id, report_fields, report_lines
 from tests import brute_force
-from tests.support import NEGATIVE, POSITIVE, assert_same_rows, lexicon_of, rows_of, tweet, tweets_of
+from tests.support import NEGATIVE, POSITIVE, assert_same_rows, lexicon_of, physical_plan, rows_of, tweet, tweets_of
 
 # Tweets made up for the tests, each with its topic flag, keyword flag and score.
 CASES = [
@@ -120,6 +121,13 @@ def test_scores_equal_a_brute_force_count(spark, lexicon, texts):
     assert_same_rows(scores, enumerate(brute_force.score(text, polarities) for text in texts))
 
 
+def test_an_entry_too_long_to_inline_still_counts(spark):
+    long_word = "o" * (MAX_ENTRY_BYTES + 1)
+    scored = sentiment.with_score(tweets_of(spark, tweet(1, f" {long_word}")), lexicon_of(spark, positive=[long_word]))
+    assert rows_of(scored.select("score")) == [(0.5,)]
+    assert "Join" in physical_plan(scored)
+
+
 def test_a_word_list_with_nulls_is_refused(spark, tweets):
     with pytest.raises(SchemaError, match="word"):
         sentiment.with_score(tweets, Lexicon(spark.createDataFrame([(None,)], "word string")))
