@@ -35,10 +35,10 @@ class Location:
         wrap = getattr(self._spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
         return sorted(wrap(self._hadoop("FileUtil").stat2Paths(found)).mkString("\0").split("\0"))
 
-    def create(self, text: str = "") -> None:
-        """Create a small text file here; fails if one exists."""
+    def create(self, content: str | bytes = "") -> None:
+        """Create a small file here; fails if one exists."""
         with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
