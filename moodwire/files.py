@@ -22,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
