@@ -210,6 +210,9 @@ class Tagger:
         left, right = field.graph.edges[0]
         continues[right] = labels[left] == labels[right]
         firsts, lasts = (np.flatnonzero((labels > 0) & ~joined) for joined in (continues[:-1], continues[1:]))
-        runs = zip(labels[firsts], field.starts[firsts].tolist(), field.ends[lasts].tolist())
-        spans = [(span, True) for span in field.base] + [(Span(LABELS[at], start, end), False) for at, start, end in runs]
+        spans = [(span, True) for span in field.base]
+        for label, start, end in zip(labels[firsts], field.starts[firsts].tolist(), field.ends[lasts].tolist()):
+            # A span that closes a bracket also takes the opening one, as in (555) 010-2233.
+            in_brackets = field.data[start - 1] == ord("(") and ord(")") in field.data[start:end]
+            spans.append((Span(LABELS[label], start - int(in_brackets and start not in field.offsets), end), False))
         return field, sorted(spans, key=lambda entry: entry[0].start)
