@@ -1,36 +1,30 @@
 """Classifiers of tweets: their sentiment, whether they are about football, and whether they will spread.
 
-All are naive Bayes models over sets of terms. Fitting is counting: it takes a fixed number of passes, and the
-same training ids always give the same model. Its probabilities rank well but lean towards 0 and 1.
+All are naive Bayes models over the terms of all rows of an id. Fitting is counting, so the same training ids always
+give the same model. Its probabilities rank well but lean towards 0 and 1.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.models import features
 from moodwire.models.evaluation import Quality, accuracy, ranking_quality, record_quality, split
+from moodwire.models.naive_bayes import NaiveBayes, terms_by_id
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.ratings import football_labels, sentiment_labels
 from moodwire.sinks.exports import require_new
 from moodwire.workspace import materialize
 
-MIN_EXAMPLES_PER_TERM = 3
-MAX_TERMS = 2**18
-
 
 @dataclass(frozen=True)
 class Classification:
     """One row of ``predictions`` per id, and the quality on the test ids.
 
-    The saved ``PipelineModel`` applies to any tweets that were given ``terms`` by the same function of
-    :mod:`moodwire.models.features`.
+    The saved model, loaded as a ``NaiveBayes``, applies to any tweets that were given ``terms`` by the same function
+    of :mod:`moodwire.models.features`.
     """
 
     predictions: DataFrame
@@ -39,54 +33,40 @@ class Classification:
 
 def classify_sentiment(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon, model_path: str) -> Classification:
     """Give every id with a text a ``predicted`` sentiment of -1, 0 or 1, learned from hand ratings."""
-    labelled = _one_row_per_id(tweets.dropna(subset="text"), ["text"], sentiment_labels(ratings))
-    applied = _fit_and_apply(features.sentiment_terms(labelled, lexicon), [-1, 0, 1], model_path)
-    return _assess(applied.selectExpr("id", "split", "label", "int(prediction) - 1 AS predicted"), accuracy, model_path)
+    rows = features.sentiment_terms(tweets.dropna(subset="text"), lexicon)
+    applied = _fit_and_apply(rows, sentiment_labels(ratings), [-1, 0, 1], model_path)
+    predicted = "int(array_position(probabilities, array_max(probabilities))) - 2 AS predicted"
+    return _assess(applied.selectExpr("id", "split", "label", predicted), accuracy, model_path)
 
 
 def classify_football(tweets: DataFrame, ratings: DataFrame, model_path: str) -> Classification:
     """Give every id with a text the ``probability`` that it is about football, learned from hand ratings."""
-    labelled = _one_row_per_id(tweets.dropna(subset="text"), ["text", "hashtags"], football_labels(ratings))
-    return _classify_binary(features.topic_terms(labelled), model_path)
+    return _classify_binary(features.topic_terms(tweets), football_labels(ratings), model_path, F.isnotnull("text"))
 
 
 def predict_retweets(tweets: DataFrame, model_path: str, min_retweets: int = 10) -> Classification:
     """Give every id the ``probability`` of reaching ``min_retweets``. Retweet counts serve only as labels."""
     labels = tweets.where("retweets >= 0").groupBy("id").agg((F.max("retweets") >= min_retweets).alias("label"))
-    labelled = _one_row_per_id(tweets, ["text", "hashtags", "name", "date", "country"], labels)
-    return _classify_binary(features.popularity_terms(labelled), model_path)
-
-
-def _one_row_per_id(tweets: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
-    """Each id's ``label``, if any, and ``columns`` from one of its rows, so that repeats carry no extra weight."""
-    content = tweets.groupBy("id").agg(F.max(F.struct(*columns)).alias("content")).select("id", "content.*")
-    return content.join(labels, "id", "left")
+    return _classify_binary(features.popularity_terms(tweets), labels, model_path)
 
 
-def _classify_binary(examples: DataFrame, model_path: str) -> Classification:
-    applied = _fit_and_apply(examples, [False, True], model_path)
-    predictions = applied.select("id", "split", "label", vector_to_array("probability")[1].alias("probability"))
+def _classify_binary(rows: DataFrame, labels: DataFrame, model_path: str, wanted: Column | bool = True) -> Classification:
+    applied = _fit_and_apply(rows, labels, [False, True], model_path, wanted)
+    predictions = applied.selectExpr("id", "split", "label", "probabilities[1] AS probability")
     return _assess(predictions, lambda test: ranking_quality(test, "probability"), model_path)
 
 
-def _fit_and_apply(examples: DataFrame, classes: list[int] | list[bool], model_path: str) -> DataFrame:
-    """Fit to the training ids among ``examples``, save the model, and apply it to all of them."""
-    require_new(examples.sparkSession, model_path)
-    examples = materialize(examples.select("id", split().alias("split"), "label", "terms"), "examples")
+def _fit_and_apply(
+    rows: DataFrame, labels: DataFrame, classes: list[int] | list[bool], model_path: str, wanted: Column | bool = True
+) -> DataFrame:
+    """Fit to the training ids, save the model, and apply it to every id that has a ``wanted`` row."""
+    require_new(rows.sparkSession, model_path)
+    ids = rows.where(F.lit(wanted)).select("id").distinct().join(labels, "id", "left")
+    ids = materialize(ids.withColumn("split", split()), "ids")
+    terms = materialize(terms_by_id(rows), "terms")
     target = F.array_position(F.lit(classes), F.col("label")) - 1
-    model = _fit(examples.where("split = 'train'").select(target.alias("target"), "terms"), len(classes))
-    model.save(model_path)
-    return model.transform(examples)
-
-
-def _fit(train: DataFrame, n_classes: int) -> PipelineModel:
-    # A few blank examples of each class smooth the priors, and keep the model defined where ratings are few.
-    blanks = train.sparkSession.range(0, n_classes * MIN_EXAMPLES_PER_TERM, 1, 1)
-    blanks = blanks.select(F.col("id") % n_classes, F.array(F.lit("")))
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=MIN_EXAMPLES_PER_TERM, vocabSize=MAX_TERMS
-    )
-    return Pipeline(stages=[vectorizer, NaiveBayes(labelCol="target")]).fit(train.union(blanks))
+    targets = ids.where("split = 'train'").select("id", target.alias("target"))
+    return ids.join(NaiveBayes.fit(terms, targets, len(classes), model_path).probabilities(terms), "id")
 
 
 def _assess(predictions: DataFrame, measure: Callable[[DataFrame], Quality], model_path: str) -> Classification:
