@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import words
 from moodwire.models.associations import word_associations, wording
 from moodwire.operators.relational import lookup, top_k
 from moodwire.operators.watch_lists import WatchLists
@@ -12,7 +13,8 @@ from moodwire.workspace import materialize
 def suggest_terms(tweets: DataFrame, watch_lists: WatchLists, k: int = 10) -> DataFrame:
     """Per topic, the ``k`` words whose vectors are closest, by cosine, to the mean vector of its terms.
 
-    Words that the topic catches already are left out. A topic none of whose terms occurs as a word gets none.
+    Words that the topic catches already are left out, and so is what remains of a term without its punctuation, such
+    as the ``c`` of ``c++``. A topic none of whose terms occurs as a word gets none.
     """
     associations = word_associations(tweets.select(wording().alias("words")).distinct())
     vectors = materialize(_unit_length(associations, "word"), "word-vectors")
@@ -24,7 +26,8 @@ def suggest_terms(tweets: DataFrame, watch_lists: WatchLists, k: int = 10) -> Da
         .groupBy("topic", "word")
         .agg(F.expr("round(sum(weight * topic_weight), 9) AS similarity"))
     )
-    caught = watch_lists.matches(vectors.select("word").distinct(), ["word"])
+    stripped = watch_lists.terms.select("topic", F.array_join(words("term"), " ").alias("word"))
+    caught = watch_lists.matches(vectors.select("word").distinct(), ["word"]).select("topic", "word").union(stripped)
     ranked = top_k(similar.join(caught, ["topic", "word"], "left_anti"), ["topic"], [F.desc("similarity"), "word"], k)
     return ranked.selectExpr("topic", "place", "word AS term", "similarity")
 

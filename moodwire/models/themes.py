@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.models.associations import word_associations, wording
-from moodwire.operators.graphs import label_communities
+from moodwire.operators.graphs import fold_weak_communities, label_communities, with_communities
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.relational import lookup, top_k
 from moodwire.operators.sentiment import scorable, with_score
@@ -13,12 +13,17 @@ from moodwire.workspace import materialize
 _VOTES_PER_UNIT = 1000
 
 
-def discover_themes(tweets: DataFrame, lexicon: Lexicon, min_words: int = 5, n_leading_words: int = 10) -> DataFrame:
+def discover_themes(
+    tweets: DataFrame, lexicon: Lexicon, min_words: int = 5, min_strength: float = 0.005, n_leading_words: int = 10
+) -> DataFrame:
     """One row per theme: its name, leading words, number of words, tweets, share of all tweets and mean score.
 
     A theme is a community of at least ``min_words`` associated words, so their number follows from the data. Mood
     words are left out of it. It is named after its first leading word. Each tweet counts for the theme in which
     its words weigh most, or for none if it has no theme word.
+
+    More tweets make ever fainter associations significant. A community that holds less than ``min_strength`` of all
+    communities' associations is therefore folded into the strong one to which it is tied most.
     """
     wordings = (
         with_score(scorable(tweets), lexicon)
@@ -27,7 +32,7 @@ def discover_themes(tweets: DataFrame, lexicon: Lexicon, min_words: int = 5, n_l
         .withColumn("wording_id", F.monotonically_increasing_id())
     )
     wordings = materialize(wordings, "wordings")
-    members = _theme_words(word_associations(wordings), lexicon, min_words)
+    members = _theme_words(word_associations(wordings), lexicon, min_words, min_strength)
 
     uses = wordings.select("wording_id", "n_tweets", "score_sum", F.explode("words").alias("word"))
     sizes = (
@@ -50,15 +55,15 @@ def discover_themes(tweets: DataFrame, lexicon: Lexicon, min_words: int = 5, n_l
     )
 
 
-def _theme_words(associations: DataFrame, lexicon: Lexicon, min_words: int) -> DataFrame:
+def _theme_words(associations: DataFrame, lexicon: Lexicon, min_words: int, min_strength: float) -> DataFrame:
     """Each theme ``word`` with its ``community``, and its ``strength``: its excess meetings inside that."""
     links = lexicon.unlisted(lexicon.unlisted(associations).withColumnsRenamed({"word": "src", "context": "word"}))
     links = links.selectExpr("src", "word AS dst", f"bigint(weight * {_VOTES_PER_UNIT}) AS weight", "excess")
     links = materialize(links, "edges")
-    labels = label_communities(links)
-    labelled = lookup(lookup(links, labels.toDF("src", "community"), ["src"]), labels.toDF("dst", "other"), ["dst"])
+    labels = fold_weak_communities(links.withColumn("weight", F.ceil("excess")), label_communities(links), min_strength)
     members = (
-        labelled.where("community = other")
+        with_communities(links, labels)
+        .where("community = other")
         .groupBy("community", F.col("src").alias("word"))
         .agg(F.sum(F.ceil("excess")).alias("strength"))
         .withColumn("vote", F.ceil(F.log1p("strength") * _VOTES_PER_UNIT))

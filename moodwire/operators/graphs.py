@@ -109,3 +109,26 @@ def label_communities(edges: DataFrame, iterations: int = 6) -> DataFrame:
 
     own_labels = ballots.where("src = dst").selectExpr("src AS node", "src AS community")
     return iterate(own_labels, step, iterations, "labels", cut_every=3)
+
+
+def with_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``community`` of each edge's source, and that of its target as ``other``."""
+    return lookup(lookup(edges, labels.toDF("src", "community"), ["src"]), labels.toDF("dst", "other"), ["dst"])
+
+
+def fold_weak_communities(edges: DataFrame, labels: DataFrame, min_share: float) -> DataFrame:
+    """Move the nodes of each weak community into the strong one to which it is tied with the most ``weight``.
+
+    A strong community holds at least ``min_share`` of the weight that lies inside communities. The nodes of a weak
+    one that is tied to no strong one are left out.
+    """
+    ties = with_communities(edges, labels).groupBy("community", "other").agg(F.sum("weight").alias("weight"))
+    ties = materialize(ties, "ties")
+    inner = ties.where("community = other")
+    strong = inner.where(F.col("weight") >= min_share * inner.agg(F.sum("weight")).scalar())
+    homes = (
+        lookup(ties, strong.select("other"), ["other"], "left_semi")
+        .groupBy("community")
+        .agg(F.max(F.struct(F.expr("community = other"), "weight", "other"))["other"].alias("home"))
+    )
+    return materialize(lookup(labels, homes, ["community"]).selectExpr("node", "home AS community"), "labels")

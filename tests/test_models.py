@@ -5,14 +5,15 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from moodwire import DataFolder
 from moodwire.models import classifiers, features
+from moodwire.models.naive_bayes import NaiveBayes, terms_by_id
 from moodwire.models.term_suggestions import suggest_terms
 from moodwire.models.themes import discover_themes
 from moodwire.models.word_weights import learn_word_weights
+from moodwire.operators.graphs import fold_weak_communities
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -79,8 +80,25 @@ def test_football_classifier_ranks_well_and_its_saved_model_applies_to_new_tweet
     assert result.quality["area_under_roc"] == pytest.approx(area, abs=0.002)
 
     new = features.topic_terms(tweets_of(spark, tweet(1, "derby goal striker"), tweet(2, "colleague meeting deadline")))
-    applied = PipelineModel.load(str(tmp_path / "model")).transform(new)
-    assert rows_of(applied.select("id", "prediction")) == [(1, 1.0), (2, 0.0)]
+    applied = NaiveBayes.load(spark, str(tmp_path / "model")).probabilities(terms_by_id(new))
+    assert rows_of(applied.selectExpr("id", "probabilities[1] > 0.5")) == [(1, True), (2, False)]
+
+
+def test_a_rare_telling_term_counts_among_very_many_commoner_ones(spark, tmp_path):
+    common = "transform(sequence(1, 300000), n -> string(n))"
+    rows = spark.range(6).selectExpr("id", f"IF(id < 3, {common}, array_append({common}, 'offside')) AS terms")
+    model = NaiveBayes.fit(terms_by_id(rows), rows.selectExpr("id", "int(id >= 3) AS target"), 2, str(tmp_path / "model"))
+    assert model.weights.count() == 300_002
+    [row] = model.probabilities(terms_by_id(spark.range(1).selectExpr("id", "array('offside') AS terms"))).collect()
+    assert row.probabilities == pytest.approx([0.2, 0.8], abs=1e-4)
+
+
+def test_all_rows_of_an_id_count_towards_its_probability(spark, tmp_path):
+    rated = [tweet(n, "offside" if n % 2 else "lunch") for n in range(1, 30)]
+    ratings = frame(spark, "tweet_labels", [{"id": row["id"], "football": row["text"] == "offside"} for row in rated])
+    tweets = tweets_of(spark, *rated, tweet(31, "zzz"), tweet(31, None, hashtags="#Offside"), tweet(32, "zzz"))
+    found = dict(rows_of(classifiers.classify_football(tweets, ratings, f"{tmp_path}/m").predictions.select("id", "probability")))
+    assert found[31] > 0.9 > found[32]
 
 
 def test_retweet_prediction_ranks_well(data, tmp_path):
@@ -160,6 +178,15 @@ def test_themes_are_the_subjects_of_the_conversation(spark, conversation):
     assert_same_rows(found, expected)
 
 
+def test_a_weak_community_is_folded_into_the_strong_one_it_is_tied_to_most(spark):
+    ties = [("a1", "a2", 100), ("b1", "b2", 50), ("a1", "b1", 200), ("c1", "c2", 2), ("d1", "d2", 3)]
+    ties += [("c1", "a1", 3), ("c1", "b1", 2), ("c2", "b2", 2)]
+    edges = spark.createDataFrame(ties + [(dst, src, weight) for src, dst, weight in ties], ["src", "dst", "weight"])
+    labels = edges.selectExpr("src AS node", "left(src, 1) AS community").distinct()
+    folded = dict(rows_of(fold_weak_communities(edges, labels, min_share=0.1)))
+    assert folded == {"a1": "a", "a2": "a", "b1": "b", "b2": "b", "c1": "b", "c2": "b"}
+
+
 def test_themes_of_the_sample_recover_most_watch_lists(data):
     themes = discover_themes(data.tweets(), data.lexicon()).collect()
     lists = brute_force.watch_lists(data.root).values()
@@ -171,3 +198,8 @@ def test_suggestions_are_the_terms_that_were_held_back(spark, conversation):
     suggested = suggest_terms(conversation, watch_lists_of(spark, lists), k=4)
     expected = [("sport", word) for word in SUBJECTS["good"][2:]] + [("weather", word) for word in SUBJECTS["bad"][2:]]
     assert_same_rows(suggested.select("topic", "term"), expected)
+
+
+def test_what_is_left_of_a_term_without_its_punctuation_is_not_suggested(spark, conversation):
+    lists = watch_lists_of(spark, {"sport": ["goal", "derby", "good", "striker++", "(keeper)"]})
+    assert rows_of(suggest_terms(conversation, lists, k=2).select("term")) == [("penalty",), ("referee",)]
