@@ -2,6 +2,7 @@
 
 import json
 from functools import cached_property
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +10,23 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import fingerprint
 from moodwire.operators.relational import fetch_if_small, lookup
 
-MAX_INLINE_ENTRIES = 50_000
+MAX_INLINE_BYTES = 16 * 1024 * 1024
 _WORDS_PER_BUCKET = 3
 
 
 class Lexicon:
     """Lower-cased, untrimmed entries with polarity +1 or -1. An entry in both lists is positive.
 
-    Each list is a DataFrame with a ``word`` column. Up to ``inline_limit`` entries travel with the query
-    plan, so that scoring needs no shuffle. A larger lexicon is joined instead, with the same results.
+    Each list is a DataFrame with a ``word`` column. A lexicon of up to ``inline_bytes`` in all, by default some
+    200,000 entries, travels with the query plan, so that scoring needs no shuffle. A larger one is joined instead,
+    with the same results.
     """
 
-    def __init__(self, positive: DataFrame, negative: DataFrame | None = None, inline_limit: int = MAX_INLINE_ENTRIES):
+    def __init__(self, positive: DataFrame, negative: DataFrame | None = None, inline_bytes: int = MAX_INLINE_BYTES):
         self._entries = positive.selectExpr("lower(word) AS word", "1 AS polarity")
         if negative is not None:
             self._entries = self._entries.union(negative.selectExpr("lower(word)", "-1"))
-        self._inline_limit = inline_limit
+        self._inline_bytes = inline_bytes
 
     @cached_property
     def table(self) -> DataFrame:
@@ -52,20 +54,22 @@ class Lexicon:
         return lookup(keyed, sums, ["_words_key"], "left").fillna(0, output).drop("_words_key")
 
     def _inline_polarity(self, word: Column) -> Column:
-        buckets, n_buckets = self._buckets
-        return F.coalesce(F.get(buckets, F.pmod(F.hash(word), F.lit(n_buckets)))[word], F.lit(0))
+        buckets, n_buckets, width = self._buckets
+        place = F.array_position(F.get(buckets, F.pmod(F.hash(word), F.lit(n_buckets))), word)
+        return F.get(F.expr(f"array(0{', 1, -1' * (width // 2)})"), place.cast("int"))
 
     @cached_property
-    def _buckets(self) -> tuple[Column, int] | None:
-        """A constant array of small maps, indexed by a word's hash, and its length; None if over the limit.
+    def _buckets(self) -> tuple[Column, int, int] | None:
+        """A constant hash table, its length and that of its longest bucket; None if over the limit.
 
-        Spark searches one large map entry by entry, and is slow to plan an ``IN`` list of thousands.
+        In a bucket, positive and negative words take turns, so a word's place gives its polarity. Spark searches a
+        map entry by entry, and is slow to plan an ``IN`` list of thousands.
         """
-        entries = fetch_if_small(self._entries.withColumn("hash", F.hash("word")), self._inline_limit)
+        entries = fetch_if_small(self._entries.withColumn("hash", F.hash("word")), self._inline_bytes)
         if entries is None:
             return None
-        buckets = [{} for _ in range(len(entries) // _WORDS_PER_BUCKET + 1)]
+        sides = [{1: set(), -1: set()} for _ in range(len(entries) // _WORDS_PER_BUCKET + 1)]
         for word, polarity, word_hash in entries:
-            bucket = buckets[word_hash % len(buckets)]
-            bucket[word] = max(polarity, bucket.get(word, polarity))
-        return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>"), len(buckets)
+            sides[word_hash % len(sides)][polarity].add(word)
+        buckets = [list(chain(*zip_longest(sorted(side[1]), sorted(side[-1] - side[1])))) for side in sides]
+        return F.from_json(F.lit(json.dumps(buckets)), "array<array<string>>"), len(buckets), max(map(len, buckets))

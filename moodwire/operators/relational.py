@@ -11,7 +11,8 @@ from moodwire.errors import SchemaError
 from moodwire.functions.numbers import floor_divide
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_ENTRY_BYTES = 512
+# What an entry of a list costs in memory besides its text.
+ENTRY_BYTES = 64
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,21 +33,28 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
 
 
-def fetch_if_small(entries: DataFrame, limit: int) -> list[tuple] | None:
-    """All rows of a list of settings, or None if it has more than ``limit`` or one is over ``MAX_ENTRY_BYTES``.
+def entry_bytes(entries: DataFrame) -> Column:
+    """The size of each row of a list of settings."""
+    strings = [name for name, kind in entries.dtypes if kind == "string"]
+    return F.octet_length(F.concat_ws("", *strings)) + ENTRY_BYTES
+
 
-    No entry may hold a null.
+def fetch_if_small(entries: DataFrame, max_bytes: int) -> list[tuple] | None:
+    """All rows of a list of settings, or None if together they are over ``max_bytes``. No entry may hold a null.
+
+    One task reads no more rows than could fit, and sends their text only if it does.
     """
+    bounded = entries.coalesce(1).limit(max_bytes // ENTRY_BYTES + 1)
+    oversized = F.sum(entry_bytes(entries)).over(Window.partitionBy(F.spark_partition_id())) > max_bytes
     strings = [name for name, kind in entries.dtypes if kind == "string"]
-    oversized = F.octet_length(F.concat(*strings)) > MAX_ENTRY_BYTES
-    withheld = {name: F.when(oversized, "").otherwise(F.col(name)) for name in strings}
-    bounded = entries.withColumns({**withheld, "oversized": oversized}).coalesce(1).limit(limit + 1)
-    columns = bounded.toArrow().to_pydict()
-    too_long = columns.pop("oversized")
+    withheld = {name: F.when(F.col("oversized"), "").otherwise(F.col(name)) for name in strings}
+    columns = bounded.withColumn("oversized", oversized).withColumns(withheld).toArrow().to_pydict()
+    if any(columns.pop("oversized")):
+        return None
     for name, values in columns.items():
         if None in values:
             raise SchemaError(f"Column {name} is missing or holds nulls")
-    return None if len(too_long) > limit or any(too_long) else list(zip(*columns.values()))
+    return list(zip(*columns.values()))
 
 
 def top_k(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -64,9 +72,14 @@ def accumulate(
     position: str,
     block_width: int,
     aggregates: Mapping[str, Callable[[str], Column]],
+    then_by: Sequence[str] = (),
+    exclusive: bool = False,
 ) -> DataFrame:
     """Replace each column named in ``aggregates`` by its running sum, minimum or maximum up to the row's position.
 
+    Rows of one position count together, unless ``then_by`` orders them. With ``exclusive``, a row gets the value
+    before its own is taken in, which is null for the first.
+
     A plain window would sort a whole group in one task. Here the integer ``position`` is cut into blocks, and
     each block is sorted alone, headed by one extra row that carries in the totals of the blocks before it.
     """
@@ -80,9 +93,10 @@ def accumulate(
         .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
         .withColumns(over(Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
     )
+    in_block = Window.partitionBy(*groups, "_block").orderBy(F.asc_nulls_first(position), *then_by)
     return (
         blocked.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns(over(Window.partitionBy(*groups, "_block").orderBy(F.asc_nulls_first(position))))
+        .withColumns(over(in_block.rowsBetween(Window.unboundedPreceding, -1) if exclusive else in_block))
         .dropna(subset=position)
         .drop("_block")
     )

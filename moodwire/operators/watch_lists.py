@@ -12,24 +12,23 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import fingerprint, searchable
 from moodwire.operators.flags import SEARCHED_COLUMNS
-from moodwire.operators.relational import fetch_if_small, lookup
+from moodwire.operators.relational import entry_bytes, fetch_if_small, lookup
 
-MAX_INLINE_TERMS = 200_000
+MAX_AUTOMATON_BYTES = 16 * 1024 * 1024
 _HITS_TYPE = "array<struct<topic: string, terms: array<string>>>"
-_ANCHOR_LENGTH = 6
 
 
 class WatchLists:
     """Topics and their literal search terms, from a DataFrame of ``topic`` and ``term``.
 
-    Terms are lower-cased but not trimmed, match inside longer words, and are ignored if empty. Up to
-    ``inline_limit`` terms are sent to every task, so that matching needs no shuffle. More are joined instead,
-    with the same results.
+    Terms are lower-cased but not trimmed, match inside longer words, and are ignored if empty. Lists of up to
+    ``automaton_bytes`` in all, by default some 200,000 terms, are sent to every task, so that matching needs no
+    shuffle. Larger ones are divided among several automatons of that size, with the same results.
     """
 
-    def __init__(self, entries: DataFrame, inline_limit: int = MAX_INLINE_TERMS):
+    def __init__(self, entries: DataFrame, automaton_bytes: int = MAX_AUTOMATON_BYTES):
         self._entries = entries.selectExpr("topic", "lower(term) AS term")
-        self._inline_limit = inline_limit
+        self._automaton_bytes = automaton_bytes
 
     @cached_property
     def topics(self) -> DataFrame:
@@ -44,7 +43,7 @@ class WatchLists:
     def with_hits(self, frame: DataFrame, columns: Sequence[str] = SEARCHED_COLUMNS) -> DataFrame:
         """Add ``hits``: each topic that the row matches, with the terms found. Both are in ascending order."""
         if self._inline_terms is None:
-            return self._join_hits(frame, columns)
+            return self._hits_by_shard(frame, columns)
         if not self._inline_terms:
             return frame.withColumn("hits", F.array().cast(_HITS_TYPE))
         haystack = searchable(columns, (term for _, term in self._inline_terms))
@@ -58,22 +57,24 @@ class WatchLists:
 
     @cached_property
     def _inline_terms(self) -> list[tuple[str, str]] | None:
-        entries = fetch_if_small(self._entries, self._inline_limit)
+        entries = fetch_if_small(self._entries, self._automaton_bytes)
         return None if entries is None else sorted({(topic, term) for topic, term in entries if term})
 
-    def _join_hits(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Join every position of each distinct value to the terms that begin alike, then compare in full."""
-        anchored = self.terms.withColumn("anchor", F.substring("term", 1, _ANCHOR_LENGTH))
-        longest, anchor_lengths = anchored.agg(F.max(F.length("term")), F.collect_set(F.length("anchor"))).first()
+    def _hits_by_shard(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Bring each shard of the terms together with each block of the distinct values, and join the hits back."""
+        n_shards = self._entries.agg(F.sum(entry_bytes(self._entries))).first()[0] // self._automaton_bytes + 1
+        n_blocks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keyed = frame.withColumn("_row_key", fingerprint(*columns))
-        values = keyed.select("_row_key", *columns).distinct()
-        values = values.select("_row_key", F.explode(F.array(*map(F.lower, columns))).alias("value"))
-        from_each_position = F.regexp_extract_all("value", F.lit(f"(?s)(?=(.{{1,{longest or 1}}}))."), 1)
-        stretches = values.select("_row_key", F.explode(from_each_position).alias("stretch"))
-        anchors = F.array(*[F.substring("stretch", 1, length) for length in anchor_lengths or [1]])
+        values = keyed.select("_row_key", F.explode(F.array(*map(F.lower, columns))).alias("value")).dropna().distinct()
+        values = values.selectExpr(
+            f"explode(sequence(0, {n_shards - 1})) AS shard", f"pmod(hash(_row_key), {n_blocks}) AS block", "*"
+        )
+        terms = self.terms.selectExpr(
+            f"pmod(hash(term), {n_shards})", f"explode(sequence(0, {n_blocks - 1}))", "binary(NULL)", "term"
+        )
+        tiles = values.union(terms).repartition("shard", "block").sortWithinPartitions("shard", "block", "_row_key")
         hits = (
-            lookup(stretches.withColumn("anchor", F.explode(anchors)), anchored, ["anchor"])
-            .where(F.col("stretch").startswith(F.col("term")))
+            lookup(_search_tiles(tiles), self.terms, ["term"])
             .groupBy("_row_key", "topic")
             .agg(F.sort_array(F.collect_set("term")).alias("terms"))
             .groupBy("_row_key")
@@ -83,6 +84,27 @@ class WatchLists:
         return joined.withColumn("hits", F.coalesce("hits", F.array()))
 
 
+def _search_tiles(tiles: DataFrame) -> DataFrame:
+    """The terms in each value. A tile starts with its terms, which have no row key, and goes on with its values."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = automaton = None
+        for batch in batches:
+            found = set()
+            for shard, block, row_key, value in zip(*batch.to_pydict().values()):
+                if tile != (shard, block):
+                    tile, automaton = (shard, block), ahocorasick.Automaton()
+                if row_key is None:
+                    automaton.add_word(value, value)
+                elif len(automaton):
+                    automaton.make_automaton()
+                    found.update((row_key, term) for _, term in automaton.iter(value))
+            if found:
+                yield pa.record_batch(list(zip(*found)), ["_row_key", "term"])
+
+    return tiles.mapInArrow(search, "_row_key binary, term string")
+
+
 def _hit_finder(entries: Sequence[tuple[str, str]]) -> Callable[[Column], Column]:
     """An Arrow UDF that finds the sorted ``(topic, term)`` entries in a string with one Aho-Corasick pass.
 

@@ -3,9 +3,9 @@ import pytest
 from moodwire import DataFolder
 from tests import brute_force
 from tests.awkward import WATCH_LISTS
-from tests.support import assert_same_rows, read_rows, rows_of, settings, tweet, tweets_of, watch_lists_of
+from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, settings, tweet, tweets_of, watch_lists_of
 
-both_ways = pytest.mark.parametrize("options", [{}, {"inline_limit": 0}], ids=["inline", "joined"])
+both_ways = pytest.mark.parametrize("options", [{}, {"automaton_bytes": 60}], ids=["inline", "sharded"])
 
 
 @both_ways
@@ -34,3 +34,9 @@ def test_a_list_without_usable_terms_matches_nothing(spark, options):
     lists = watch_lists_of(spark, {"blank": [""]}, **options)
     assert rows_of(lists.matches(tweets_of(spark, tweet(1, "anything")))) == []
     assert rows_of(lists.topics) == [("blank",)]
+
+
+def test_one_long_term_does_not_make_matching_shuffle(spark):
+    matches = watch_lists_of(spark, {"long": ["o" * 100_000]}).matches(tweets_of(spark, tweet(1, "O" * 100_001)))
+    assert matches.count() == 1
+    assert "Exchange" not in physical_plan(matches)
