@@ -1,6 +1,7 @@
 """The report: every tweet with its topic flag, keyword flag and sentiment score."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -67,6 +68,39 @@ def attach_by_id(rows: DataFrame, *annotations: DataFrame) -> DataFrame:
     return lookup(distinct_rows, combined, ["id"]).withColumn("copies", copies).drop(*counts)
 
 
+def join_own_annotations(
+    annotated: DataFrame,
+    fields: Sequence[str],
+    flags: Sequence[str] = ("topic", "keyword"),
+    scored: bool = True,
+    rules: FlagRules = STANDARD_RULES,
+) -> DataFrame:
+    """What :func:`attach_by_id` gives for ``fields`` and the rows' own ``flags`` and score, from one scan.
+
+    Equal rows are counted together with their matches and tokens. Nearly every id is then one row that holds all
+    its totals, and only those of the others have to be joined back. With ``scored``, ids without tokens drop out.
+    """
+    measures = {"n_rows": F.count("*")} | {f"n_{flag}": F.count_if(f"{flag}_hit") for flag in flags}
+    if scored:
+        measures |= {name: F.sum(name) for name in ("polarity_sum", "n_tokens")}
+    rows = annotated.groupBy(*fields).agg(*[measure.alias(name) for name, measure in measures.items()])
+    totals = F.struct(*[F.sum(name).alias(name) for name in measures])
+    repeated = rows.groupBy("id").agg(totals.alias("of_id"), F.count("*").alias("n_distinct")).where("n_distinct > 1")
+    rows = lookup(rows, repeated, ["id"], "left").withColumn("of_id", F.coalesce("of_id", F.struct(*measures)))
+
+    copies = F.col("n_rows")
+    for flag in flags:
+        n_hits = F.col(f"of_id.n_{flag}")
+        outcomes = [F.lit(rules.match_label), n_hits, F.lit(rules.no_match_label), F.col("of_id.n_rows") - n_hits]
+        rows = rows.select("*", F.stack(F.lit(2), *outcomes).alias(f"{flag}_flag", f"{flag}_copies"))
+        rows, copies = rows.where(f"{flag}_copies > 0"), copies * F.col(f"{flag}_copies")
+    columns = [*fields, *[f"{flag}_flag" for flag in flags]]
+    if scored:
+        rows = rows.where("of_id.n_tokens > 0")
+        columns.append(F.expr("of_id.polarity_sum / of_id.n_tokens AS score"))
+    return rows.select(*columns, copies.alias("copies"))
+
+
 def layout_damage(tweets: DataFrame) -> DataFrame:
     """The exported rows whose line would shift columns, break in two or lose characters on import."""
     exported = F.concat_ws(" ", sanitize("text"), sanitize("name"), "country", "hashtags")

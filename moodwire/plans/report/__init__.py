@@ -9,7 +9,7 @@ from moodwire.jobs.daily_refresh import DailyRefresh
 from moodwire.jobs.rescore import ScoreStore
 from moodwire.operators import counts, sentiment
 from moodwire.operators import report as stages
-from moodwire.operators.flags import FlagRules, with_flags
+from moodwire.operators.flags import FlagRules
 from moodwire.operators.lexicon import Lexicon
 from moodwire.sinks.exports import write_parquet, write_text
 from moodwire.sources.folder import DataFolder
@@ -120,29 +120,25 @@ def format_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report fields joined by id to the topic flags, with the number of copies of each result."""
-    tweets = DataFolder(spark, data_dir).tweets()
-    topic, _ = _flag_tables(tweets)
-    return stages.attach_by_id(stages.report_fields(tweets), topic)
+    cleaned = stages.clean_fields(DataFolder(spark, data_dir).flagged_tweets())
+    return stages.join_own_annotations(cleaned, stages.FIELDS, flags=["topic"], scored=False)
 
 
 def join_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report fields joined by id to the topic flags and the keyword flags."""
-    tweets = DataFolder(spark, data_dir).tweets()
-    return stages.attach_by_id(stages.report_fields(tweets), *_flag_tables(tweets))
+    cleaned = stages.clean_fields(DataFolder(spark, data_dir).flagged_tweets())
+    return stages.join_own_annotations(cleaned, stages.FIELDS, scored=False)
 
 
 def join_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report fields joined by id to both flags and the score. With unique ids this is the report."""
-    data = DataFolder(spark, data_dir)
-    tweets = data.tweets()
-    return stages.attach_by_id(stages.report_fields(tweets), *_flag_tables(tweets), _score_table(tweets, data))
+    cleaned = stages.clean_fields(DataFolder(spark, data_dir).annotated_tweets())
+    return stages.join_own_annotations(cleaned, stages.FIELDS)
 
 
 def join_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw texts joined by id to both flags and the score, showing how repeated ids multiply."""
-    data = DataFolder(spark, data_dir)
-    tweets = data.tweets()
-    return stages.attach_by_id(tweets.select("id", "text"), *_flag_tables(tweets), _score_table(tweets, data))
+    return stages.join_own_annotations(DataFolder(spark, data_dir).annotated_tweets(), ["id", "text"])
 
 
 def total_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +167,3 @@ def _word_list_files(data: DataFolder) -> tuple[str, str]:
     write_text(data.positive_words(), positive)
     write_text(data.negative_words(), negative)
     return positive, negative
-
-
-def _flag_tables(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    flagged = with_flags(tweets)
-    return flagged.select("id", "topic_flag"), flagged.select("id", "keyword_flag")
-
-
-def _score_table(tweets: DataFrame, data: DataFolder) -> DataFrame:
-    return sentiment.score_by_id(tweets, data.lexicon()).select("id", "score")

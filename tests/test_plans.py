@@ -70,6 +70,15 @@ def test_watch_lists_are_searched_once(plan_of, name):
     assert plan_of(name).count("find_hits(") == 1
 
 
+@pytest.mark.parametrize("name", ["join_topic", "join_keyword", "join_sentiment", "join_annotations"])
+def test_the_joins_read_the_tweets_once_and_shuffle_at_most_four_times(spark, small_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = all_queries()[name](spark, small_dir)
+        result.collect()
+    assert physical_plan(result).count("FileScan") == 1
+    assert len(re.findall(r"- Exchange ", physical_plan(result))) <= 4
+
+
 def test_a_message_is_parsed_once_and_arrival_filters_reach_the_scan(spark, small_dir):
     decoded = accepted(decode(DataFolder(spark, small_dir).messages()))
     plan = physical_plan(decoded.where("retweets > 0 AND text IS NOT NULL AND received_at > '2024-04-01'"))

@@ -2,13 +2,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodwire import FlagRules, Lexicon, annotate, build_report
+from moodwire import DataFolder, FlagRules, Lexicon, annotate, build_report
 from moodwire.errors import SchemaError
 from moodwire.functions.text import has_tokens
 from moodwire.operators import counts, sentiment
 from moodwire.operators.flags import with_flags
-from moodwire.operators.relational import MAX_ENTRY_BYTES
-from moodwire.operators.report import attach_by_id, report_fields, report_lines
+from moodwire.operators.report import (
+    FIELDS,
+    attach_by_id,
+    clean_fields,
+    join_own_annotations,
+    report_fields,
+    report_lines,
+)
 from tests import brute_force
 from tests.support import NEGATIVE, POSITIVE, assert_same_rows, lexicon_of, physical_plan, rows_of, tweet, tweets_of
 
@@ -39,7 +45,7 @@ def tweets(spark):
 
 @pytest.fixture(scope="module", params=["inline", "joined"])
 def lexicon(spark, request):
-    return lexicon_of(spark) if request.param == "inline" else lexicon_of(spark, inline_limit=2)
+    return lexicon_of(spark) if request.param == "inline" else lexicon_of(spark, inline_bytes=200)
 
 
 def test_flags_and_scores(tweets, lexicon):
@@ -101,6 +107,11 @@ def test_a_repeated_id_multiplies_in_the_joins_but_not_in_the_report(spark, lexi
     assert_same_rows(build_report(repeated, lexicon).select("score"), [(1.0,), (-1 / 3,)])
 
 
+def test_joining_from_one_scan_equals_joining_separate_annotations(spark, awkward_dir, lexicon):
+    tweets = DataFolder(spark, awkward_dir).tweets()
+    assert_same_rows(join_own_annotations(clean_fields(annotate(tweets, lexicon)), FIELDS), join_all(tweets, lexicon))
+
+
 def test_refined_scores_ignore_case_and_heed_negation(spark, lexicon):
     rows = tweets_of(spark, tweet(1, "NOT... good! never never bad"), tweet(2, "Good, no"), tweet(3, "42"))
     assert_same_rows(
@@ -121,11 +132,12 @@ def test_scores_equal_a_brute_force_count(spark, lexicon, texts):
     assert_same_rows(scores, enumerate(brute_force.score(text, polarities) for text in texts))
 
 
-def test_an_entry_too_long_to_inline_still_counts(spark):
-    long_word = "o" * (MAX_ENTRY_BYTES + 1)
-    scored = sentiment.with_score(tweets_of(spark, tweet(1, f" {long_word}")), lexicon_of(spark, positive=[long_word]))
+@pytest.mark.parametrize(("options", "is_joined"), [({}, False), ({"inline_bytes": 50_000}, True)])
+def test_a_long_entry_counts_and_only_the_total_size_decides_the_plan(spark, options, is_joined):
+    long_word = "o" * 100_000
+    scored = sentiment.with_score(tweets_of(spark, tweet(1, f" {long_word}")), lexicon_of(spark, [long_word], **options))
     assert rows_of(scored.select("score")) == [(0.5,)]
-    assert "Join" in physical_plan(scored)
+    assert ("Join" in physical_plan(scored)) == is_joined
 
 
 def test_a_word_list_with_nulls_is_refused(spark, tweets):
