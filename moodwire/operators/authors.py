@@ -1,13 +1,16 @@
 """Authors and the accounts that they mention."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import fingerprint, mentions
-from moodwire.functions.times import HOUR, SECOND, slot_of
+from moodwire.functions.times import HOUR, MINUTE, SECOND
 from moodwire.operators.graphs import pagerank
+from moodwire.operators.relational import accumulate, lookup
 from moodwire.workspace import materialize
 
+_GAPS_PER_BLOCK = 10_000
+
 
 def summary(annotated: DataFrame) -> DataFrame:
     """Per author: activity, keyword interest, most frequent country and mean score."""
@@ -60,59 +63,41 @@ def cadence(tweets: DataFrame) -> DataFrame:
     """How repetitively and how fast each author with at least two posts writes.
 
     A post is the earliest row of an author's id. No step sorts all posts of one author: posts at the same
-    instant are counted together, and windows cover one author's hour, or one row per hour.
+    instant are counted together, and running totals are taken in blocks of a minute.
     """
     earliest = (
         tweets.dropna(subset=["name", "date", "text"])
         .groupBy("name", "id")
         .agg(F.min(F.struct("date", "text")).alias("post"))
-        .select(
-            "name",
-            F.unix_micros("post.date").alias("at"),
-            slot_of("post.date", HOUR).alias("hour"),
-            fingerprint("post.text").alias("text_key"),
-        )
+        .select("name", F.unix_micros("post.date").alias("at"), fingerprint("post.text").alias("text_key"))
     )
     posts = materialize(earliest, "posts")
     volume = posts.groupBy("name").agg(
         F.count("*").alias("n_posts"), (1 - F.count_distinct("text_key") / F.count("*")).alias("repeat_share")
     )
-    instants = posts.groupBy("name", "hour", "at").agg(F.count("*").alias("n"))
+    instants = posts.groupBy("name", "at").agg(F.count("*").alias("n"))
     return volume.where("n_posts >= 2").join(_median_gap(instants), "name").join(_busiest_hour(instants), "name")
 
 
 def _median_gap(instants: DataFrame) -> DataFrame:
     """The exact median of the seconds between an author's consecutive posts."""
-    previous = F.lag("at").over(Window.partitionBy("name", "hour").orderBy("at"))
-    within_hours = instants.withColumn("previous", previous).selectExpr(
-        "name", "stack(2, at - previous, 1L, 0L, n - 1) AS (gap, n)"
-    )
-    hours = instants.groupBy("name", "hour").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    previous_hour = F.lag("last").over(Window.partitionBy("name").orderBy("hour"))
-    between_hours = hours.select("name", F.col("first") - previous_hour, F.lit(1))
-    gaps = within_hours.union(between_hours).where("gap IS NOT NULL AND n > 0")
-
-    # Distinct gaps add up to at most the time covered, so there are at most sqrt(2 * microseconds) of them.
-    author = Window.partitionBy("name")
-    ranked = (
-        gaps.groupBy("name", "gap")
+    instants = instants.withColumn("previous", F.col("at"))
+    gaps = (
+        accumulate(instants, ["name"], "at", MINUTE, {"previous": F.max}, exclusive=True)
+        .selectExpr("name", "stack(2, at - previous, 1L, 0L, n - 1) AS (gap, n)")
+        .where("gap IS NOT NULL AND n > 0")
+        .groupBy("name", "gap")
         .agg(F.sum("n").alias("n"))
-        .withColumns({"up_to": F.sum("n").over(author.orderBy("gap")), "total": F.sum("n").over(author)})
     )
+    gaps = materialize(gaps, "gaps")
+    ranked = accumulate(gaps.withColumn("up_to", F.col("n")), ["name"], "gap", _GAPS_PER_BLOCK, {"up_to": F.sum})
+    ranked = lookup(ranked, gaps.groupBy("name").agg(F.sum("n").alias("total")), ["name"])
     middle = ranked.where("2 * up_to >= total AND 2 * (up_to - n) <= total")
     return middle.groupBy("name").agg((F.avg("gap") / SECOND).alias("median_gap_s"))
 
 
 def _busiest_hour(instants: DataFrame) -> DataFrame:
-    """The greatest number of an author's posts in any 60 minutes.
-
-    A span that starts in a clock hour holds that hour's posts from its start on, plus the next hour's posts
-    before the same minute. Moved back an hour, the latter line up with the former for one running sum.
-    """
-    overlaid = instants.selectExpr(
-        "name", f"stack(2, hour, at, n, 0L, hour - 1, at - {HOUR}, 0L, n) AS (hour, at, own, next)"
-    )
-    hour = Window.partitionBy("name", "hour")
-    earlier = hour.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    in_span = F.sum("own").over(hour) + F.coalesce(F.sum(F.expr("next - own")).over(earlier), F.lit(0))
-    return overlaid.withColumn("in_span", in_span).groupBy("name").agg(F.max("in_span").alias("max_per_hour"))
+    """The greatest number of an author's posts in any 60 minutes: each is counted in, and out again an hour later."""
+    steps = instants.selectExpr("name", f"stack(2, at, n, at + {HOUR}, -n) AS (at, in_span)")
+    running = accumulate(steps, ["name"], "at", MINUTE, {"in_span": F.sum})
+    return running.groupBy("name").agg(F.max("in_span").alias("max_per_hour"))

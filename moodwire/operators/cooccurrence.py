@@ -13,15 +13,15 @@ class ItemSets:
     """The distinct non-empty sets in an array column, each stored once with the number of rows that have it.
 
     ``table`` has ``set_id``, the sorted ``items`` and ``n_rows``. However often a set is repeated, later steps
-    handle it once. The arrays must be free of repeats and nulls.
+    handle it once. The arrays must be free of repeats and nulls. Each row of ``frame`` stands for ``weight`` rows.
     """
 
-    def __init__(self, frame: DataFrame, items: Column, wide_set: int = WIDE_SET):
+    def __init__(self, frame: DataFrame, items: Column, wide_set: int = WIDE_SET, weight: Column | int = 1):
         # Sets are dropped by their count: a filter on the items would be pushed down and compute them twice.
         sets = (
-            frame.select(F.sort_array(items).alias("items"))
+            frame.select(F.sort_array(items).alias("items"), F.lit(weight).alias("weight"))
             .groupBy("items")
-            .agg(F.count_if(F.size("items") > 0).alias("n_rows"))
+            .agg(F.expr("sum(weight) FILTER (WHERE size(items) > 0) AS n_rows"))
             .where("n_rows > 0")
             .withColumn("set_id", F.monotonically_increasing_id())
         )
@@ -36,6 +36,23 @@ class ItemSets:
         """Each ``item`` with the number ``n`` of rows that have it."""
         return self.members().groupBy("item").agg(F.sum("n_rows").alias("n"))
 
+    def twins(self, min_rows: int) -> DataFrame:
+        """Each ``item`` of at least ``min_rows`` rows, with the ``first`` of the items that are in just the same rows.
+
+        An item's rows are summed up in a 128-bit hash of its sets, so they are never listed.
+        """
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "set_id")) for half in (0, 1)]
+        homes = self.members().groupBy("item").agg(F.sum("n_rows").alias("n"), F.array(halves).alias("home"))
+        homes = homes.where(F.col("n") >= min_rows)
+        firsts = homes.groupBy("home").agg(F.min("item").alias("first"))
+        return materialize(lookup(homes, firsts, ["home"]).select("item", "first"), "twins")
+
+    def restricted_to(self, kept: DataFrame) -> "ItemSets":
+        """The same rows with only the items that are an ``item`` of ``kept``."""
+        members = lookup(self.members(), kept, ["item"], "left_semi")
+        sets = members.groupBy("set_id", "n_rows").agg(F.collect_list("item").alias("items"))
+        return ItemSets(sets, F.col("items"), self._wide_set, weight=F.col("n_rows"))
+
     def n_rows(self) -> Column:
         """The number of rows that have any item."""
         return self.table.agg(F.sum("n_rows")).scalar()

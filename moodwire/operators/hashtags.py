@@ -68,11 +68,18 @@ def pairs(tweets: DataFrame, min_tweets: int = 2) -> DataFrame:
 
 
 def communities(tweets: DataFrame, min_tweets: int = 2, min_jaccard: float = 0.1) -> DataFrame:
-    """Each tag with the lowest tag, and the size, of the group that strong links connect it to."""
+    """Each tag with the lowest tag, and the size, of the group that strong links connect it to.
+
+    Tags that occur in exactly the same rows are linked to each other and to the same other tags. Only one of them is
+    paired, so a long list of tags that is posted again and again costs no more than one tag.
+    """
     sets = ItemSets(_tagged(tweets), tags())
-    links = sets.pair_counts(min_tweets).where(F.expr("n_both / (n_a + n_b - n_both)") >= min_jaccard)
-    linked = connected_components(links.selectExpr("item_a AS src", "item_b AS dst"))
-    linked = materialize(linked.toDF("tag", "component"), "components")
+    twins = sets.twins(min_tweets)
+    links = sets.restricted_to(twins.where("item = first")).pair_counts(min_tweets)
+    links = links.where(F.expr("n_both / (n_a + n_b - n_both)") >= min_jaccard)
+    components = connected_components(links.selectExpr("item_a AS src", "item_b AS dst")).toDF("first", "component")
+    linked = lookup(twins, components, ["first"], "left")
+    linked = materialize(linked.selectExpr("item AS tag", "coalesce(component, first) AS component"), "components")
     named = linked.groupBy("component").agg(F.min("tag").alias("community"), F.count("*").alias("n_tags"))
     every_tag = sets.item_counts().selectExpr("item AS tag")
     return every_tag.join(lookup(linked, named, ["component"]), "tag", "left").selectExpr(

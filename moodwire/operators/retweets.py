@@ -3,12 +3,14 @@
 A retweet names its original only by author and text. Both sides are matched on a fingerprint of the two.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.numbers import floor_divide
 from moodwire.functions.text import fingerprint, retweeted_body, retweeted_handle
-from moodwire.functions.times import SECOND, micros_between, slot_of
+from moodwire.functions.times import SECOND, slot_of
 from moodwire.operators.relational import accumulate, lookup
+from moodwire.workspace import materialize
 
 
 def own_key() -> Column:
@@ -74,18 +76,50 @@ def count_following(posts: DataFrame, retweets: DataFrame, span: int) -> DataFra
 def count_following_any(versions: DataFrame, retweets: DataFrame, span: int) -> DataFrame:
     """Per id, the distinct retweets that follow any of its ``versions`` within ``span`` microseconds.
 
-    Counts of single versions cannot be added, since a retweet may follow several. This lists each id's
-    retweets instead, and is meant for the few ids that were retweeted under conflicting dates or texts.
+    Counts of single versions cannot be added, since a retweet may follow several. Each id's windows are therefore cut
+    into disjoint intervals, in at most one of which a retweet with one key and date can lie. Such retweets are counted
+    by running sums. Only a retweet that has several keys or dates itself is matched with the intervals one by one.
     """
+    intervals = materialize(_disjoint_intervals(versions, span), "intervals")
+    sightings = retweets.select("key", F.col("id").alias("retweet_id"), F.unix_micros("date").alias("at")).distinct()
+    sightings = materialize(lookup(sightings, sightings.groupBy("retweet_id").count(), ["retweet_id"]), "retweets")
+    return (
+        _count_by_sums(intervals, sightings.where("count = 1"))
+        .unionByName(_count_by_matching(intervals, sightings.where("count > 1"), span))
+        .groupBy("id")
+        .agg(F.sum("n").alias("n_retweets"), F.timestamp_micros(F.min("first")).alias("first_retweet"))
+    )
+
+
+def _disjoint_intervals(versions: DataFrame, span: int) -> DataFrame:
+    """Per id and key, the times from ``start`` up to ``end`` in which a retweet follows one of its versions."""
     # Dates in one slot are less than a span apart, so together they see one unbroken stretch of time.
-    stretches = versions.groupBy("id", "key", slot_of("date", span).alias("home")).agg(
-        F.min("date").alias("first"), F.max("date").alias("last")
+    at = F.unix_micros("date")
+    stretches = versions.groupBy("id", "key", slot_of("date", span).alias("home"))
+    stretches = stretches.agg(F.min(at).alias("start"), (F.max(at) + span + 1).alias("end"))
+    previous_end = F.lag("end").over(Window.partitionBy("id", "key").orderBy("home"))
+    return stretches.withColumn("start", F.greatest("start", previous_end))
+
+
+def _count_by_sums(intervals: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each interval holds the retweets from its start on, less those from its end on."""
+    edges = intervals.selectExpr("id", "key", "home", "stack(2, -start, 1, -end, -1) AS (backwards, sign)")
+    instants = (
+        sightings.selectExpr("key", "-at AS backwards", "at")
+        .unionByName(edges.select("key", "backwards"), allowMissingColumns=True)
+        .groupBy("key", "backwards")
+        .agg(F.count("at").alias("n"), F.min("at").alias("first"))
     )
-    stretches = stretches.withColumn("slot", F.explode(F.array("home", F.col("home") + 1)))
-    slotted = retweets.select("key", slot_of("date", span).alias("slot"), F.col("id").alias("retweet_id"), "date")
+    from_then_on = accumulate(instants, ["key"], "backwards", SECOND, {"n": F.sum, "first": F.min})
+    counted = lookup(edges, from_then_on, ["key", "backwards"]).groupBy("id", "key", "home")
+    return counted.agg(F.expr("sum(sign * n) AS n"), F.min("first").alias("first")).where("n > 0").drop("key", "home")
+
+
+def _count_by_matching(intervals: DataFrame, sightings: DataFrame, span: int) -> DataFrame:
+    reach = intervals.withColumn("slot", F.explode(F.array("home", F.col("home") + 1)))
     return (
-        lookup(slotted, stretches, ["key", "slot"])
-        .where((F.col("date") >= F.col("first")) & (micros_between("last", "date") <= span))
+        lookup(sightings.withColumn("slot", floor_divide(F.col("at"), span)), reach, ["key", "slot"])
+        .where("at >= start AND at < end")
         .groupBy("id")
-        .agg(F.count_distinct("retweet_id").alias("n_retweets"), F.min("date").alias("first_retweet"))
+        .agg(F.count_distinct("retweet_id").alias("n"), F.min("at").alias("first"))
     )

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.numbers import floor_divide
 from moodwire.functions.times import utc_day
-from moodwire.operators.relational import broadcast_if_small, lookup, top_k
+from moodwire.operators.relational import lookup, top_k
 from moodwire.operators.sentiment import scorable
-from moodwire.workspace import materialize
 
 CUBE_DIMENSIONS = ("tweet_day", "country", "topic_flag", "keyword_flag")
 BOX_PLOT = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-# Two keyword flags times three signs of the score.
-_N_STRATA = 6
 
 
 def by_country(annotated: DataFrame) -> DataFrame:
@@ -30,6 +27,38 @@ def by_country(annotated: DataFrame) -> DataFrame:
     )
 
 
+def by_resolved_country(annotated: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Volume, keyword matches and sentiment per country, with its spellings mapped to one name by ``aliases``.
+
+    Spellings are compared without outer spaces and in lower case, and each country's name is also a spelling of it.
+    ``status`` is ``mapped``, ``missing`` (no country given), or ``unresolved`` for a spelling that belongs to no
+    country or to several, and which is then shown itself. Only the totals per spelling meet the aliases.
+    """
+    names = (
+        aliases.selectExpr("country", "explode(array(spelling, country)) AS written")
+        .groupBy(F.lower(F.trim("written")).alias("folded"))
+        .agg(F.expr("IF(min(country) = max(country), min(country), NULL) AS name"))
+    )
+    spellings = annotated.groupBy("country").agg(
+        F.nullif(F.lower(F.trim("country")), F.lit("")).alias("folded"),
+        F.count("*").alias("n_tweets"),
+        F.count_if("keyword_hit").alias("n_keyword"),
+        F.count("score").alias("n_scored"),
+        F.sum("score").alias("score_sum"),
+    )
+    status = F.when(F.isnull("folded"), "missing").when(F.isnull("name"), "unresolved").otherwise("mapped")
+    return (
+        lookup(spellings.withColumnRenamed("country", "spelling"), names, ["folded"], "left")
+        .groupBy(status.alias("status"), F.coalesce("name", "folded").alias("country"))
+        .agg(
+            F.sum("n_tweets").alias("n_tweets"),
+            F.count("spelling").alias("n_spellings"),
+            F.sum("n_keyword").alias("n_keyword"),
+            F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("mean_score"),
+        )
+    )
+
+
 def cube(annotated: DataFrame) -> DataFrame:
     """Totals for every subset of day, country and both flags.
 
@@ -105,27 +134,12 @@ def daily_extremes(annotated: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("tweet_day", "side", "place", "id", "text", "score")
 
 
-def review_sample(annotated: DataFrame, per_stratum: int = 50, first_pass_rows: int = 250_000) -> DataFrame:
+def review_sample(annotated: DataFrame, per_stratum: int = 50) -> DataFrame:
     """Equally many distinct texts per keyword flag and score sign.
 
-    Those with the lowest SHA-256 digest are drawn, so the sample does not depend on row order or a seed. To avoid
-    shuffling every text, about ``first_pass_rows`` with the lowest digests are ranked first. A stratum that those
-    fill is final; all the remaining rows of the others are ranked as well. The result is the same either way.
+    Those with the lowest SHA-256 digest are drawn, so the sample does not depend on row order or a seed.
     """
     strata = ["keyword_flag", "score_sign"]
-
-    def distinct_texts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*strata, "digest", "text", "score").agg(F.min("id").alias("id"))
-
-    rows = scorable(annotated).withColumns({"score_sign": F.signum("score").cast("int"), "digest": F.sha2("text", 256)})
-    n_rows = annotated.count()
-    if n_rows <= first_pass_rows:
-        texts = distinct_texts(rows)
-    else:
-        is_low = F.col("digest") < f"{2**256 * first_pass_rows // n_rows:064x}"
-        texts = materialize(distinct_texts(rows.where(is_low)), "low-digests")
-        filled = texts.groupBy(*strata).count().where(F.col("count") >= per_stratum)
-        if (n_filled := filled.count()) < _N_STRATA:
-            remaining = lookup(rows.where(~is_low), broadcast_if_small(filled, n_filled), strata, "left_anti")
-            texts = texts.union(distinct_texts(remaining))
+    rows = scorable(annotated).withColumn("score_sign", F.signum("score").cast("int"))
+    texts = rows.groupBy(*strata, "text", "score").agg(F.min("id").alias("id"), F.sha2("text", 256).alias("digest"))
     return top_k(texts, strata, ["digest"], per_stratum).select(*strata, "place", "id", "text", "score")

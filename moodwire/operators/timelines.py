@@ -32,8 +32,9 @@ def hourly(annotated: DataFrame) -> DataFrame:
         )
         .withColumn("until", F.coalesce(F.lead("hour").over(Window.orderBy("hour")) - 1, "hour"))
     )
-    # Each busy hour also yields the empty ones after it: in blocks, lest a stray date make one huge array.
+    # Each busy hour also yields the empty ones after it: in blocks, lest a stray date fill one array or one task.
     blocks = busy.withColumn("block", F.explode(F.sequence("hour", "until", F.lit(_HOURS_PER_BLOCK))))
+    blocks = blocks.repartition(annotated.sparkSession.sparkContext.defaultParallelism, "block")
     block_end = F.least("until", F.col("block") + (_HOURS_PER_BLOCK - 1))
     is_busy = F.col("filled") == F.col("hour")
     return blocks.withColumn("filled", F.explode(F.sequence("block", block_end))).select(

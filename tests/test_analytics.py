@@ -2,14 +2,14 @@
 
 import random
 from datetime import timedelta
+from hashlib import sha256
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from moodwire import DataFolder, annotate
+from moodwire import annotate
 from moodwire.functions.times import HOUR
-from moodwire.operators import authors, retweets, summaries, timelines
+from moodwire.operators import authors, hashtags, retweets, summaries, timelines
 from moodwire.operators.flags import with_flags
 from moodwire.operators.relational import accumulate
 from tests.support import START, assert_same_rows, at, lexicon_of, rows_of, tweet, tweets_of
@@ -21,13 +21,13 @@ def hour(number):
     return FIRST_HOUR + timedelta(hours=number)
 
 
-@pytest.mark.parametrize(("per_stratum", "first_pass_rows"), [(2, 700), (10, 100), (10, 0)])
-def test_the_sample_is_the_same_however_many_strata_the_first_pass_fills(
-    spark, awkward_dir, per_stratum, first_pass_rows
-):
-    annotated = DataFolder(spark, awkward_dir).annotated_tweets()
-    in_two_passes = summaries.review_sample(annotated, per_stratum, first_pass_rows)
-    assert rows_of(in_two_passes) == rows_of(summaries.review_sample(annotated, per_stratum))
+def test_the_sample_is_the_distinct_texts_with_the_lowest_digests(spark):
+    texts = [f"good {n}" for n in range(30)]
+    rows = tweets_of(spark, *[tweet(n, text) for n, text in enumerate(texts * 2)], tweet(99, "bad"))
+    lowest = sorted(texts, key=lambda text: sha256(text.encode()).digest())[:3]
+    expected = [("NO", 1, place, texts.index(text), text, 0.5) for place, text in enumerate(lowest, 1)]
+    sample = summaries.review_sample(annotate(rows, lexicon_of(spark)), per_stratum=3)
+    assert_same_rows(sample, [*expected, ("NO", -1, 1, 99, "bad", -1.0)])
 
 
 def test_bursts_need_a_full_baseline_and_more_than_three_times_its_mean(spark):
@@ -46,6 +46,12 @@ def test_the_timeline_fills_a_gap_of_years(spark):
     assert timeline == [(hour(0), 1, 0, 0, 1.0), *empty, (hour(25_000), 1, 0, 0, None)]
 
 
+def test_a_long_gap_is_filled_by_several_tasks(spark):
+    rows = tweets_of(spark, tweet(1), tweet(2, date=hour(-475_000)))
+    per_task = timelines.hourly(annotate(rows, lexicon_of(spark))).groupBy(F.spark_partition_id()).count()
+    assert per_task.count() > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_without_a_keyword_match_there_is_no_peak(spark):
     assert rows_of(timelines.peak_impact(annotate(tweets_of(spark, tweet(1, "good")), lexicon_of(spark)))) == []
 
@@ -77,9 +83,9 @@ def test_running_totals_in_blocks_equal_those_of_one_window(spark):
 def test_following_retweets_are_counted_as_if_every_pair_were_tried(spark):
     draw = random.Random(4)
 
-    def events(n):
+    def events(n, n_ids=25):
         times = [hour(draw.randrange(30) / 4) + timedelta(microseconds=draw.randrange(-1, 2)) for _ in range(n)]
-        return {(draw.choice("ab"), draw.randrange(25), time) for time in times}
+        return {(draw.choice("ab"), draw.randrange(n_ids), time) for time in times}
 
     def following(versions):
         seen = [
@@ -90,9 +96,25 @@ def test_following_retweets_are_counted_as_if_every_pair_were_tried(spark):
         ]
         return (len(dict(seen)), min(time for _, time in seen)) if seen else ()
 
-    posts, shares = events(120), events(90)
+    posts, shares = events(120), events(90) | events(90, n_ids=10_000)
     frames = [spark.createDataFrame(list(rows), "key string, id long, date timestamp") for rows in (posts, shares)]
     per_version = [(*post, *counts) for post in posts if (counts := following([post]))]
     assert_same_rows(retweets.count_following(*frames, HOUR), per_version)
     per_id = [(n, *counts) for n in range(25) if (counts := following([post for post in posts if post[1] == n]))]
     assert_same_rows(retweets.count_following_any(*frames, HOUR), per_id)
+
+
+def test_many_twice_dated_posts_and_many_retweets_of_one_text_are_not_paired(spark):
+    n = 50_000
+    posts = spark.range(n).selectExpr("'k' AS key", "id", "explode(array(id, id + 7)) AS at")
+    shares = spark.range(n).selectExpr("'k' AS key", "id", "id AS at")
+    frames = [rows.withColumn("date", F.timestamp_millis("at")).drop("at") for rows in (posts, shares)]
+    counted = retweets.count_following_any(*frames, HOUR)
+    assert counted.where(f"n_retweets = {n} - id AND unix_millis(first_retweet) = id").count() == n
+
+
+def test_a_huge_list_of_tags_posted_twice_is_one_community_without_being_paired(spark):
+    many = " ".join(f"t{n:05}" for n in range(50_000))
+    rows = [tweet(1, hashtags=tags) for tags in (many, many, "t00007 a", "t00007 a", "once only")]
+    communities = hashtags.communities(tweets_of(spark, *rows)).groupBy("community", "n_tags").count()
+    assert rows_of(communities) == [("a", 50_001, 50_001), ("once", 1, 1), ("only", 1, 1)]
