@@ -47,6 +47,13 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a ``path`` that does not exist yet."""
+        target = self._hadoop("Path")(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"Cannot move {self._path.toString()} to {path}")
+
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -11,7 +11,7 @@ from moodwire.functions.times import DAY, date_of_day, slot_of, slot_start, utc_
 from moodwire.operators.flags import STANDARD_RULES, FlagRules
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.report import annotate
-from moodwire.operators.store import DELIVERY_ORDER, last_delivered
+from moodwire.operators.store import DELIVERY_ORDER, id_range, id_ranges, last_delivered
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted, decode
 
@@ -32,11 +32,13 @@ class DailyRefresh:
 
     A run decodes and scores the messages of one UTC day of arrival, which must be complete. It takes the old
     versions of their tweets out of the totals and puts the new ones in, which also revises earlier days. Both
-    tables number their batches by the arrival day, and a day is finished once the totals have its batch.
+    tables number their batches by the arrival day, and a day is finished once the totals have its batch. The report
+    is partitioned by ranges of ids, so a run reads only those that its own tweets fall into.
     """
 
     def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon, rules: FlagRules = STANDARD_RULES):
-        self.report = KeyedTable(spark, f"{root}/report", _REPORT, keys=["id"])
+        columns = {**_REPORT, "id_range": "bigint"}
+        self.report = KeyedTable(spark, f"{root}/report", columns, keys=["id"], partition_by="id_range")
         self.totals = KeyedTable(spark, f"{root}/totals", _TOTALS, keys=["tweet_day"])
         self._lexicon = lexicon
         self._rules = rules
@@ -76,10 +78,11 @@ class DailyRefresh:
     def _run(self, scored: DataFrame, day: int) -> None:
         received = F.col("received_at")
         arrivals = scored.where((received >= slot_start(day, DAY)) & (received < slot_start(day + 1, DAY)))
-        self.report.upsert(last_delivered(arrivals), day)
+        self.report.upsert(last_delivered(arrivals).withColumn("id_range", id_range()), day)
 
         entering = self.report.read_batch(day)
-        leaving = self.report.read(before=day, narrow=lambda rows: rows.join(entering, "id", "left_semi"))
+        touched = F.col("id_range").isin(id_ranges(entering))
+        leaving = self.report.read(before=day, narrow=lambda rows: rows.where(touched).join(entering, "id", "left_semi"))
         moves = entering.withColumn("sign", F.lit(1)).union(leaving.withColumn("sign", F.lit(-1)))
         increments = moves.select(
             "tweet_day",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.errors import reconcile
-from moodwire.operators.store import last_known_fields, mark_missing, merge_updates, one_row_per_id
+from moodwire.operators.store import id_range, id_ranges, last_known_fields, mark_missing, merge_updates, one_row_per_id
 from moodwire.sinks.exports import require_new, write_parquet
-from moodwire.sinks.tables import AppendTable, SnapshotTable
-from moodwire.sources.messages import accepted, decode, rejected
+from moodwire.sinks.tables import AppendTable, PartitionedTable
+from moodwire.sources.messages import accepted, decode, drop_valid_values, rejected
 from moodwire.sources.schemas import REJECTED_MESSAGE, TWEET, conform
 from moodwire.workspace import materialize
 
@@ -47,32 +47,44 @@ def decode_archive(messages: DataFrame, quarantine: str) -> DataFrame:
 
 
 def _decode_once(messages: DataFrame) -> DataFrame:
-    """Store the decoded messages for several uses. Only invalid ones keep their raw value."""
-    return materialize(decode(messages).withColumn("value", F.expr("IF(valid, NULL, value)")), "decoded")
+    """Store the decoded messages for several uses."""
+    return materialize(drop_valid_values(decode(messages)), "decoded")
 
 
 class TweetStore:
     """A writable table of ``tweets``, and the ``quarantine`` of feed messages that could not be applied.
 
-    Each row records in ``outcome`` what the last merge did to it.
+    The table is partitioned by ranges of ids, and a merge reads and rewrites only those in which it has messages.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.tweets = SnapshotTable(spark, f"{root}/tweets", {**TWEET, "outcome": "string"})
+        columns = {**TWEET, "outcome": "string"}
+        self.tweets = PartitionedTable(spark, f"{root}/tweets", columns, "id_range", replacing=True)
         self.quarantine = AppendTable(spark, f"{root}/quarantine", REJECTED_MESSAGE)
 
     def create(self, tweets: DataFrame) -> None:
         """Copy ``tweets`` into a store that has none yet. One that has is left as it is."""
-        if not self.tweets.commits():
-            self.tweets.replace(conform(tweets, TWEET).withColumn("outcome", F.lit("inserted")))
+        self.tweets.write(conform(tweets, TWEET).withColumns({"outcome": F.lit("inserted"), "id_range": id_range()}), 0)
+
+    def read(self) -> DataFrame:
+        """Every tweet, with what the last merge did to it in ``outcome``."""
+        is_recent = F.col("batch") == len(self.tweets.commits()) - 1
+        outcome = F.when(is_recent, F.col("outcome")).otherwise("unchanged")
+        return self.tweets.read().select(*TWEET, outcome.alias("outcome"))
 
     def merge(self, messages: DataFrame) -> dict[str, int]:
-        """Apply an archive of messages as one new version of the table; return the rows per outcome."""
+        """Apply an archive of messages, to all partitions or to none; return the rows per outcome."""
         decoded = _decode_once(messages)
+        self.quarantine.complete(len(self.quarantine.commits()))
         unseen = rejected(decoded).join(self.quarantine.read(), "msg_id", "left_anti")
         self.quarantine.append(unseen, len(self.quarantine.commits()))
-        merged = self.tweets.replace(merge_updates(self.tweets.read(), last_known_fields(accepted(decoded))))
-        outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated", "unchanged")]
-        counts = merged.agg(*outcomes).first().asDict()
+
+        number, touched = len(self.tweets.commits()), self.tweets.read(id_ranges(accepted(decoded)))
+        merged = merge_updates(touched, last_known_fields(accepted(decoded)))
+        self.tweets.write(merged.withColumn("id_range", id_range()), number)
+
+        outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated")]
+        counts = self.tweets.read_batch(number)[0].agg(*outcomes).first().asDict()
+        counts["unchanged"] = self.tweets.read().count() - sum(counts.values())
         log.info("Merged the feed: %s", counts)
         return counts

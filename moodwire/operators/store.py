@@ -1,19 +1,31 @@
 """Upkeep of the stored tweets: validation, one row per id, and updates from the feed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import utc_day
-from moodwire.operators.relational import lookup
+from moodwire.functions.times import MINUTE, utc_day
+from moodwire.operators.relational import accumulate, lookup
 from moodwire.sources.schemas import TWEET
+from moodwire.workspace import materialize
 
 REQUIRED_FIELDS = ("date", "name", "text", "retweets", "hashtags")
 # Among the rows of one id, the greatest in this order is kept.
 PREFERENCE = ("retweets", "date", "text", "name", "country", "hashtags")
 DELIVERY_ORDER = ("received_at", "msg_id")
 _FIELDS = [name for name in TWEET if name != "id"]
+_ID_RANGE_BITS = 49
+
+
+def id_range() -> Column:
+    """One of 32,768 ranges of ``id``. Tweet ids rise with time, so the tweets of a day fall into very few."""
+    return F.shiftright("id", _ID_RANGE_BITS)
+
+
+def id_ranges(rows: DataFrame) -> list[int]:
+    """The values of :func:`id_range` that occur among ``rows``."""
+    return rows.agg(F.collect_set(id_range())).first()[0]
 
 
 def mark_missing(tweets: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -60,6 +72,33 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def versions(messages: DataFrame) -> DataFrame:
+    """Each state that an id's valid messages went through, numbered from 1 in ``version``.
+
+    A state holds from the arrival of its first message (``valid_from``) to that of the next state's (``valid_to``).
+    ``changed`` names the fields in which it differs from the one before. An id's messages are sorted minute by
+    minute, so one that floods the feed does not fill a task.
+    """
+
+    def running(frame: DataFrame, name: str, aggregate: Callable[[str], Column], **options: bool) -> DataFrame:
+        return accumulate(frame, ["id"], "at", MINUTE, {name: aggregate}, then_by=["msg_id"], **options)
+
+    delivered = messages.select(*TWEET, "msg_id", F.unix_micros("received_at").alias("at"))
+    delivered = delivered.withColumn("previous", F.struct("at", "msg_id", *_FIELDS))
+    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in _FIELDS]
+    starts = (
+        running(delivered, "previous", F.max, exclusive=True)
+        .withColumn("changed", F.when(F.isnull("previous"), "").otherwise(F.concat_ws(",", *differing)))
+        .where("previous IS NULL OR changed != ''")
+        .drop("previous")
+    )
+    numbered = running(materialize(starts, "versions").withColumn("version", F.lit(1)), "version", F.sum)
+    ends = numbered.selectExpr("id", "version - 1 AS version", "timestamp_micros(at) AS valid_to")
+    return numbered.join(ends, ["id", "version"], "left").selectExpr(
+        "id", "int(version) AS version", *_FIELDS, "timestamp_micros(at) AS valid_from", "valid_to", "changed"
+    )
+
+
 def coverage(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day, the ids in the store, in the valid ``messages`` and in both. An id's day is that of its first date.
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from moodwire.files import Location, escape_glob
 from moodwire.sources.schemas import Columns, ddl
@@ -41,11 +41,12 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return reader.schema(ddl(columns)).csv(escape_glob(path))
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table and return it as read back.
+def partitioned(frame: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    """A writer that gives a small partition one file, and splits a hot one over several tasks."""
+    return frame.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else frame.write
+
 
-    Rows are rebalanced by partition: a small one gets one file, and a hot one is split over several tasks.
-    """
-    writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else frame.write
-    writer.parquet(path)
+def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a Parquet table and return it as read back."""
+    partitioned(frame, partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path)).select(*frame.columns)

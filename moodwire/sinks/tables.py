@@ -3,17 +3,20 @@
 Each write goes to a folder of its own and counts only once an empty marker file of the same name is in
 ``_commits``. Readers never see half a write, a repeated batch is skipped, and nothing is overwritten or
 deleted. A table has one writer at a time.
+
+Snapshot and append tables are also right for any plain Parquet reader: failed and superseded writes stay in folders
+whose names start with an underscore, which such readers pass over.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.files import Location, escape_glob
-from moodwire.sinks.exports import write_parquet
+from moodwire.sinks.exports import partitioned, write_parquet
 from moodwire.sources.schemas import Columns, ddl
 
 
@@ -87,7 +90,7 @@ class _CommittedTable:
 
 
 class SnapshotTable(_CommittedTable):
-    """A table that each run replaces as a whole."""
+    """A table that each run replaces as a whole. Its current version is always at :meth:`location`."""
 
     def __init__(self, spark: SparkSession, root: str, columns: Columns, partition_by: str | None = None):
         super().__init__(spark, root, columns)
@@ -95,55 +98,147 @@ class SnapshotTable(_CommittedTable):
 
     def replace(self, frame: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Publish ``frame`` and return it as read back. If ``check`` raises on that, the old version stays."""
+        self._publish()
         commit = Commit.new(len(self.commits()), since=0)
         written = write_parquet(frame, self._folder(commit), self.partition_by)
         if check:
             check(written)
         self._finish(commit)
-        return written
+        self._publish()
+        return self.read()
 
     def location(self) -> str:
-        """The current version: a plain Parquet folder that any tool can read."""
-        live = self._live()
-        if not live:
-            raise FileNotFoundError(f"Nothing has been published at {self.root}")
-        return self._folder(live[0])
+        """A plain Parquet folder that any tool can read. It is the same for every version."""
+        return f"{self.root}/current"
 
     def read(self) -> DataFrame:
-        return self._scan([self.location()], self.columns)
+        if not self.commits():
+            raise FileNotFoundError(f"Nothing has been published at {self.root}")
+        folder = self._unpublished() or self.location()
+        return self.spark.read.schema(ddl(self.columns)).parquet(escape_glob(folder)).select(*self.columns)
 
+    def _unpublished(self) -> str | None:
+        """The folder of the last finished write, if it has not yet been moved into place."""
+        folders = [self._folder(commit) for commit in self.commits()[-1:]]
+        return next((folder for folder in folders if Location(self.spark, folder).exists()), None)
 
-class AppendTable(_CommittedTable):
-    """A table that grows by numbered batches, optionally with one folder per value of ``partition_by``."""
+    def _publish(self) -> None:
+        """Swap the last finished write in by two renames. After a stop between them, this does the second."""
+        if folder := self._unpublished():
+            if (superseded := Location(self.spark, self.location())).exists():
+                superseded.move_to(self._folder(self.commits()[-2]))
+            Location(self.spark, folder).move_to(self.location())
+
+    def _folders(self) -> list[str]:
+        return Location(self.spark, self.root).glob("_versions/commit=*")
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.root}/_versions/commit={commit.name}"
+
+
+class _BatchedTable(_CommittedTable):
+    """Numbered batches in the folders ``commit=<name>``, or ``<partition_by>=<value>/commit=<name>``."""
 
     def __init__(self, spark: SparkSession, root: str, columns: Columns, partition_by: str | None = None):
         super().__init__(spark, root, columns)
         self.partition_by = partition_by
+        self._pattern = f"{partition_by}=*/commit=*" if partition_by else "commit=*"
 
-    def append(self, frame: DataFrame, number: int) -> None:
-        """Add the rows of batch ``number``, unless that batch is in the table already."""
-        if self.has_batch(number):
-            return
-        commit = Commit.new(number, since=number)
+    def _write(self, frame: DataFrame, commit: Commit, root: str) -> None:
         rows = frame.select(*self.columns)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by).withColumn("commit", F.lit(commit.name))
-            rows.write.partitionBy(self.partition_by, "commit").parquet(self.root, mode="append")
+            rows.write.partitionBy(self.partition_by, "commit").parquet(root, mode="append")
         else:
-            rows.write.parquet(self._folder(commit))
-        self._finish(commit)
-
-    def read(self) -> DataFrame:
-        return self._scan(self._finished(self._folders()), self.columns)
+            rows.write.parquet(f"{root}/commit={commit.name}")
 
     def _folders(self) -> list[str]:
-        if not self.partition_by:
-            return super()._folders()
-        return Location(self.spark, self.root).glob(f"{self.partition_by}=*/commit=*")
+        return Location(self.spark, self.root).glob(self._pattern)
 
-    def _finished(self, folders: Sequence[str]) -> list[str]:
+    def _finished(self, pattern: str) -> list[str]:
         commits = set(self.commits())
-        return [folder for folder in folders if Commit.of_path(folder) in commits]
+        return [folder for folder in Location(self.spark, self.root).glob(pattern) if Commit.of_path(folder) in commits]
+
+
+class AppendTable(_BatchedTable):
+    """A table that grows by numbered batches, optionally with one folder per value of ``partition_by``.
+
+    A batch is written below ``_staging`` and moved into view once it is whole. If a job stops while moving it, the
+    next try moves the rest instead of writing it again, so no row is ever in view twice.
+    """
+
+    def append(self, frame: DataFrame, number: int) -> None:
+        """Add the rows of batch ``number``, unless that batch is in the table already."""
+        if self.has_batch(number) or self.complete(number):
+            return
+        commit = Commit.new(number, since=number)
+        self._write(frame, commit, self._staging(commit))
+        Location(self.spark, f"{self._staging(commit)}/_whole").create()
+        self._move_into_view(commit)
+
+    def complete(self, number: int) -> bool:
+        """Finish batch ``number`` if an earlier try has written all of it. Returns whether one has."""
+        whole = Location(self.spark, self.root).glob(f"_staging/commit={number}_*/_whole")
+        if whole and not self.has_batch(number):
+            self._move_into_view(Commit.of_path(whole[0].removesuffix("/_whole")))
+        return bool(whole)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._finished(self._pattern), self.columns)
+
+    def unused_folders(self) -> list[str]:
+        """What finished batches, and the failed tries at them, have left in the staging area."""
+        finished = {commit.number for commit in self.commits()}
+        staged = Location(self.spark, self.root).glob("_staging/commit=*")
+        return [folder for folder in staged if Commit.of_path(folder).number in finished]
+
+    def _staging(self, commit: Commit) -> str:
+        return f"{self.root}/_staging/commit={commit.name}"
+
+    def _move_into_view(self, commit: Commit) -> None:
+        depth = self._pattern.count("/") + 1
+        for folder in Location(self.spark, self._staging(commit)).glob(self._pattern):
+            Location(self.spark, folder).move_to("/".join([self.root, *folder.split("/")[-depth:]]))
+        self._finish(commit)
+
+
+class PartitionedTable(_BatchedTable):
+    """A job's own rows by an integer partition, so that a batch can read and write only those that it touches.
+
+    A batch adds to each partition for which it has rows or, with ``replacing``, takes the place of what that held.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: Columns, partition_by: str, replacing: bool = False):
+        super().__init__(spark, root, {**columns, "batch": "bigint", partition_by: "bigint"}, partition_by)
+        self.replacing = replacing
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store batch ``number``, unless it is stored already. Each row records it as its ``batch``."""
+        if not self.has_batch(number):
+            commit = Commit.new(number, since=number)
+            self._write(rows.withColumn("batch", F.lit(number).cast("bigint")), commit, self.root)
+            self._finish(commit)
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of ``partitions``. No other partition's files are even listed."""
+        wanted = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        return self._scan(self._in_use(wanted), self.columns)
+
+    def read_batch(self, number: int) -> tuple[DataFrame, set[int]]:
+        """The rows of batch ``number``, and their partitions."""
+        folders = self._finished(f"{self.partition_by}=*/commit={number}_*")
+        return self._scan(folders, self.columns), set(map(self._partition_of, folders))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of failed writes and of replaced partitions."""
+        return sorted(set(self._folders()) - set(self._in_use("*")))
+
+    def _in_use(self, partitions: str) -> list[str]:
+        folders = sorted(self._finished(f"{self.partition_by}={partitions}/commit=*"), key=Commit.of_path)
+        return list({self._partition_of(folder): folder for folder in folders}.values()) if self.replacing else folders
+
+    def _partition_of(self, folder: str) -> int:
+        return int(folder.split("/")[-2].removeprefix(f"{self.partition_by}="))
 
 
 class KeyedTable(_CommittedTable):
@@ -151,7 +246,8 @@ class KeyedTable(_CommittedTable):
 
     A batch writes only its own rows, and reading picks each key's newest: the greatest by ``newest_by``, then
     the one written last. So that reading stays cheap, every ``fan_in``-th batch also takes in the ``fan_in``
-    before it, every ``fan_in``²-th the ``fan_in``² before it, and so on.
+    before it, every ``fan_in``²-th the ``fan_in``² before it, and so on. A ``partition_by`` column, which must
+    follow from the keys, lets a filter on it skip files.
     """
 
     def __init__(
@@ -162,6 +258,7 @@ class KeyedTable(_CommittedTable):
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         fan_in: int = 16,
+        partition_by: str | None = None,
     ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
@@ -169,6 +266,7 @@ class KeyedTable(_CommittedTable):
         self.keys = keys
         self.newest_by = newest_by
         self.fan_in = fan_in
+        self.partition_by = partition_by
 
     def upsert(self, changes: DataFrame, number: int, delete_if: Column | None = None) -> None:
         """Apply batch ``number``, which has one row per key, unless it has been applied already."""
@@ -188,7 +286,7 @@ class KeyedTable(_CommittedTable):
         if span > 1:
             earlier = self._versions([other for other in self._live() if other.number >= commit.since])
             rows = self._newest(earlier.unionByName(rows))
-        rows.write.parquet(self._folder(commit))
+        partitioned(rows, self.partition_by).parquet(self._folder(commit))
         self._finish(commit)
 
     def add_to_totals(self, increments: DataFrame, number: int, delete_if: Column | None = None) -> None:

@@ -2,43 +2,71 @@
 
 import math
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.files import Location
-from moodwire.sources.schemas import MESSAGE, conform, ddl
+from moodwire.sources.schemas import BROKER_RECORD, MESSAGE, conform, ddl
 from moodwire.workspace import new_folder
 
+# File sources have to be told their schema. Others, such as Kafka, bring their own and refuse one.
+_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro", "xml")
 _KAFKA_OFFSET_BITS = 48
 _MIN_REPLAY_FILE_BYTES = 256 * 1024
 
 
+def open_feed(
+    spark: SparkSession, source_format: str, options: Mapping[str, object], broker_records: bool = False
+) -> DataFrame:
+    """Follow any streaming source, named by its Spark format and options. Options that are None are left out.
+
+    Its rows are messages or, with ``broker_records``, records as :func:`from_kafka` takes them. A source other than
+    files needs its connector on the class path.
+    """
+    reader = spark.readStream.format(source_format)
+    reader = reader.options(**{key: value for key, value in options.items() if value is not None})
+    if source_format in _FILE_FORMATS:
+        reader = reader.schema(ddl(BROKER_RECORD if broker_records else MESSAGE))
+    return from_kafka(reader.load()) if broker_records or source_format == "kafka" else conform(reader.load(), MESSAGE)
+
+
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of messages are delivered."""
-    reader = spark.readStream.schema(ddl(MESSAGE))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*MESSAGE)
+    return open_feed(spark, "parquet", {"path": folder, "maxFilesPerTrigger": files_per_batch})
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka source, from one topic, as messages. Partition and offset make ``msg_id``."""
-    place = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS) + F.col("offset")
-    return records.select(place.alias("msg_id"), F.col("timestamp").alias("received_at"), "value")
+    """Broker records of one topic as messages. Their ``feed_partition`` and ``feed_offset`` also make ``msg_id``."""
+    return conform(records, BROKER_RECORD).selectExpr(
+        f"shiftleft(bigint(partition), {_KAFKA_OFFSET_BITS}) + offset AS msg_id",
+        "timestamp AS received_at",
+        "value",
+        "partition AS feed_partition",
+        "offset AS feed_offset",
+    )
 
 
 def replay_archive(spark: SparkSession, archive: str, n_batches: int = 3) -> DataFrame:
     """Stream a Parquet archive of messages in about ``n_batches`` batches, as for a backfill.
 
-    A stream reads whole files, so an archive of too few files is first copied into more, in arrival order.
+    The files are read with their own schema and then typed. A stream takes whole files, so an archive of too few
+    is first copied into more. No feed job's result depends on the order or the size of its batches.
     """
-    messages = conform(spark.read.parquet(archive), MESSAGE)
-    n_files = len(messages.inputFiles())
-    if n_files >= n_batches:
-        return read_feed(spark, archive, math.ceil(n_files / n_batches))
+    stored = spark.read.parquet(archive)
+    if len(stored.inputFiles()) < n_batches:
+        archive = _split_archive(conform(stored, MESSAGE), Location(spark, archive).size(), n_batches)
+        stored = spark.read.schema(ddl(MESSAGE)).parquet(archive)
+    files_per_batch = max(1, len(stored.inputFiles()) // n_batches)
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+    return conform(reader.parquet(archive), MESSAGE)
+
 
-    worth_having = math.ceil(Location(spark, archive).size() / (n_batches * _MIN_REPLAY_FILE_BYTES))
+def _split_archive(messages: DataFrame, n_bytes: int, n_batches: int) -> str:
+    """Copy an archive into a new folder with files for ``n_batches``, in arrival order."""
+    spark = messages.sparkSession
+    worth_having = math.ceil(n_bytes / (n_batches * _MIN_REPLAY_FILE_BYTES))
     files_per_batch = min(worth_having, spark.sparkContext.defaultParallelism)
     folder = new_folder(spark, "replay")
     messages.repartitionByRange(n_batches * files_per_batch, "received_at", "msg_id").write.parquet(folder)
@@ -46,4 +74,4 @@ def replay_archive(spark: SparkSession, archive: str, n_batches: int = 3) -> Dat
     now = int(time.time() * 1000)
     for age, path in enumerate(reversed(Location(spark, folder).glob("part-*"))):
         Location(spark, path).set_modified(now - age * 1000)
-    return read_feed(spark, folder, files_per_batch)
+    return folder

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.schemas import MESSAGE, REJECTED_MESSAGE, TWEET
+from moodwire.sources.schemas import REJECTED_MESSAGE, TWEET
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -15,6 +15,14 @@ _JSON_STRINGS = [name for name, kind in TWEET.items() if kind in ("string", "tim
 _FIELDS = ", ".join(f"{name}: {'variant' if name in _JSON_STRINGS else kind}" for name, kind in TWEET.items())
 _ENVELOPE = f"items array<struct<{_FIELDS}>>, corrupt string"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_BASIC_FORM = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)"
+
+
+def _extended_form(text: Column) -> Column:
+    """A date and time in the basic form of ISO 8601, as in ``20240329T1200Z``, with its separators put in."""
+    with_seconds = F.regexp_replace(text, rf"{_BASIC_FORM}(?=\d)", "$1-$2-$3T$4:$5:")
+    is_basic = F.substring(text, 9, 1) == "T"
+    return F.when(is_basic, F.regexp_replace(with_seconds, _BASIC_FORM, "$1-$2-$3T$4:$5")).otherwise(text)
 
 
 def _parse_instant(text: Column) -> Column:
@@ -35,8 +43,8 @@ def _parse(messages: DataFrame) -> DataFrame:
     envelope = F.concat(F.lit('{"items":['), guard, F.lit(","), payload, F.lit(","), guard, F.lit("]}"))
     items = F.col("parsed.items")
     intact = (F.size(items) == 3) & (F.get(items, 0)["id"] == seal) & (F.get(items, 2)["id"] == seal)
-    parsed = messages.select(*MESSAGE, F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS).alias("parsed"))
-    return parsed.select(*MESSAGE, F.when(intact, F.get(items, 1)).alias("tweet"), "parsed.corrupt")
+    parsed = messages.select("*", F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS).alias("parsed"))
+    return parsed.select(*messages.columns, F.when(intact, F.get(items, 1)).alias("tweet"), "parsed.corrupt")
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -60,12 +68,18 @@ def decode(messages: DataFrame) -> DataFrame:
     checked = (
         _parse(messages)
         .withColumns(fields)
+        .withColumn("date", _extended_form(F.col("date")))
         .withColumn("instant", _parse_instant(F.col("date")))
         .withColumns({"reason": reason, "date": F.col("instant")})
     )
     kept = ", ".join(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in TWEET)
     # A filter cannot be pushed through a generator. Pushed further, it would parse every message again.
-    return checked.selectExpr(*MESSAGE, f"inline(array(struct(reason IS NULL AS valid, reason, {kept})))")
+    return checked.selectExpr(*messages.columns, f"inline(array(struct(reason IS NULL AS valid, reason, {kept})))")
+
+
+def drop_valid_values(decoded: DataFrame) -> DataFrame:
+    """Keep the raw value only where it is still needed, so that cached or stored messages take half the room."""
+    return decoded.withColumn("value", F.expr("IF(valid, NULL, value)"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ TWEET = {
     "hashtags": "string",
 }
 MESSAGE = {"msg_id": "bigint", "received_at": "timestamp", "value": "binary"}
+BROKER_RECORD = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
 REJECTED_MESSAGE = {**MESSAGE, "reason": "string"}
 RATING = {"id": "bigint", "rater": "string", "sentiment": "int", "football": "boolean"}
+COUNTRY_ALIAS = {"spelling": "string", "country": "string"}
 WORD_LIST = {"word": "string"}
 WATCH_LIST = {"topic": "string", "term": "string"}
 

@@ -2,6 +2,6 @@
 
 Their results do not depend on how the feed is cut into batches or in which order it is read. That rules out
 watermarks, which drop whatever is read too late. State therefore lives in one of two places: in Spark's state
-store, where a message touches a few keys, or in tables partitioned by day, of which a batch reads only the days
+store, where a message touches a few keys, or in tables partitioned by hour, of which a batch reads only the hours
 around its own messages.
 """

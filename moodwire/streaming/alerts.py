@@ -8,7 +8,7 @@ from moodwire.operators.flags import STANDARD_RULES, FlagRules
 from moodwire.operators.relational import lookup
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, is_on_time
+from moodwire.streaming.base import FeedJob, HourlyState, is_on_time
 
 WINDOW, SLIDE = HOUR, 15 * MINUTE
 
@@ -16,7 +16,7 @@ WINDOW, SLIDE = HOUR, 15 * MINUTE
 class KeywordAlerts(FeedJob):
     """One alert per sliding hour in which enough distinct tweets, and a large enough share, match the keyword.
 
-    A batch looks its own ids up among those seen on nearby days, and adds the new ones to their windows' counts.
+    A batch looks its own ids up among those seen in nearby hours, and adds the new ones to their windows' counts.
     An alert is withdrawn if later messages dilute its share.
     """
 
@@ -32,7 +32,7 @@ class KeywordAlerts(FeedJob):
         alerts = KeyedTable(spark, f"{root}/alerts", {**counts, "share": "double"}, ["window_start"])
         super().__init__(spark, root, alerts)
         self._counts = KeyedTable(spark, f"{root}/counts", counts, ["window_start"])
-        self._seen = DailyState(spark, f"{root}/seen", {"id": "bigint", "date": "timestamp", "keyword_hit": "boolean"})
+        self._seen = HourlyState(spark, f"{root}/seen", {"id": "bigint", "date": "timestamp", "keyword_hit": "boolean"})
         self._rules = rules
         self._is_alert = (F.col("n_keyword") >= min_matches) & (F.col("share") >= min_share)
 
@@ -40,8 +40,8 @@ class KeywordAlerts(FeedJob):
         return accepted(decoded).where(is_on_time()).withColumn("keyword_hit", self._rules.keyword_hit())
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        fresh, days = self._seen.add(batch, number)
-        sightings = lookup(self._seen.read_days(days, margin=1), fresh.select("id").distinct(), ["id"], "left_semi")
+        fresh, hours = self._seen.add(batch, number)
+        sightings = lookup(self._seen.read_around(hours), fresh.select("id").distinct(), ["id"], "left_semi")
         last_window = slot_of("date", SLIDE)
         increments = (
             sightings.withColumn("window", F.explode(F.sequence(last_window - (WINDOW // SLIDE - 1), last_window)))

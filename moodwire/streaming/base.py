@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.files import Location
-from moodwire.functions.times import DAY, micros_between, slot_of
-from moodwire.sinks.tables import AppendTable, KeyedTable
+from moodwire.functions.times import DAY, HOUR, micros_between, slot_of
+from moodwire.sinks.tables import AppendTable, KeyedTable, PartitionedTable
 from moodwire.sources.messages import decode
 from moodwire.sources.schemas import Columns
 from moodwire.workspace import scratch_scope
@@ -119,24 +119,17 @@ class FeedJob(ABC):
             self.write_batch(batch, number)
 
 
-class DailyState(AppendTable):
-    """Dated rows in one folder per UTC day, so that a batch can read just the days that concern it.
-
-    Days are counted from the epoch. Each row records the ``batch`` that brought it.
-    """
+class HourlyState(PartitionedTable):
+    """Dated rows in one folder per hour since the epoch, so that a batch can read just the hours that concern it."""
 
     def __init__(self, spark: SparkSession, root: str, columns: Columns):
-        super().__init__(spark, root, {**columns, "batch": "bigint", "day": "bigint"}, partition_by="day")
+        super().__init__(spark, root, columns, partition_by="hour")
 
     def add(self, rows: DataFrame, number: int) -> tuple[DataFrame, set[int]]:
-        """Append batch ``number``. Returns its rows as stored, so that their size is known, and their days."""
-        self.append(rows.withColumns({"batch": F.lit(number).cast("bigint"), "day": slot_of("date", DAY)}), number)
-        folders = self._finished(Location(self.spark, self.root).glob(f"day=*/commit={number}_*"))
-        days = {int(folder.split("/")[-2].removeprefix("day=")) for folder in folders}
-        return self._scan(folders, self.columns), days
-
-    def read_days(self, days: Iterable[int], margin: int = 0) -> DataFrame:
-        """The rows of ``days``, and of ``margin`` days before and after each."""
-        wanted = {str(day + shift) for day in days for shift in range(-margin, margin + 1)}
-        folders = Location(self.spark, self.root).glob(f"day={{{','.join(wanted)}}}/commit=*")
-        return self._scan(self._finished(folders), self.columns)
+        """Append batch ``number``. Returns its rows as stored, so that their size is known, and their hours."""
+        self.write(rows.withColumn("hour", slot_of("date", HOUR)), number)
+        return self.read_batch(number)
+
+    def read_around(self, hours: Iterable[int]) -> DataFrame:
+        """The rows of ``hours``, and of the hour before and after each."""
+        return self.read({hour + shift for hour in hours for shift in (-1, 0, 1)})

@@ -1,17 +1,18 @@
-"""Feed jobs that pass tweets on: into the report, the store, or a folder per topic."""
+"""Feed jobs that pass tweets on: into the report, the store, an archive or a folder per topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import fingerprint
+from moodwire.functions.times import utc_day
 from moodwire.operators.flags import STANDARD_RULES, FlagRules
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.report import REPORT, build_report
 from moodwire.operators.store import DELIVERY_ORDER, last_delivered
 from moodwire.operators.watch_lists import WatchLists
 from moodwire.sinks.tables import AppendTable, KeyedTable
-from moodwire.sources.messages import accepted, rejected
-from moodwire.sources.schemas import REJECTED_MESSAGE, TWEET
+from moodwire.sources.messages import accepted, drop_valid_values, rejected
+from moodwire.sources.schemas import MESSAGE, REJECTED_MESSAGE, TWEET
 from moodwire.streaming.base import STATE_ON_DISK, FeedJob, thin_repeats
 from moodwire.workspace import cached
 
@@ -26,7 +27,7 @@ class ReportStream(FeedJob):
         self._rules = rules
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as decoded:
+        with cached(drop_valid_values(batch)) as decoded:
             self.quarantine.append(rejected(decoded), number)
             self.table.append(build_report(accepted(decoded), self._lexicon, self._rules, keep=("msg_id",)), number)
 
@@ -44,7 +45,7 @@ class TweetIngest(FeedJob):
         self.quarantine = AppendTable(spark, f"{root}/quarantine", REJECTED_MESSAGE)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as decoded:
+        with cached(drop_valid_values(batch)) as decoded:
             self.quarantine.append(rejected(decoded), number)
             self.table.upsert(last_delivered(accepted(decoded)), number)
 
@@ -83,3 +84,23 @@ class TopicRouter(FeedJob):
     def result(self) -> DataFrame:
         # The folder of a topic named by the empty string reads back as null.
         return self.table.read().fillna("", "topic")
+
+
+class FeedArchive(FeedJob):
+    """Keeps every message byte for byte, in one folder per UTC day of arrival, for ``replay_archive`` to read.
+
+    Beside each are its tweet's ``id``, if it is valid, and its place at the broker. A feed that comes from no broker
+    counts as one partition with ``msg_id`` as the offset.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        columns = {**MESSAGE, "feed_partition": "int", "feed_offset": "bigint", "id": "bigint", "arrival_day": "date"}
+        super().__init__(spark, root, AppendTable(spark, f"{root}/archive", columns, partition_by="arrival_day"))
+
+    def transform(self, decoded: DataFrame) -> DataFrame:
+        if "feed_partition" not in decoded.columns:
+            decoded = decoded.withColumns({"feed_partition": F.lit(0), "feed_offset": F.col("msg_id")})
+        return decoded.withColumn("arrival_day", utc_day("received_at")).select(*self.table.columns)
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        self.table.append(batch, number)

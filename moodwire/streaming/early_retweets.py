@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.numbers import floor_divide
-from moodwire.functions.times import DAY, HOUR, slot_of
+from moodwire.functions.times import HOUR, slot_of
 from moodwire.operators.relational import lookup
 from moodwire.operators.retweets import count_following, count_following_any, own_key, retweeted_key
+from moodwire.operators.store import id_range, id_ranges
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, is_on_time
+from moodwire.streaming.base import FeedJob, HourlyState, is_on_time
 from moodwire.workspace import materialize
 
 SPAN = HOUR
@@ -27,37 +27,39 @@ class EarlyRetweets(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, KeyedTable(spark, f"{root}/counts", {"id": "bigint", **_COUNTS}, ["id"]))
-        self._seen = DailyState(spark, f"{root}/seen", {**_VERSION, "is_retweet": "boolean"})
-        self._versions = KeyedTable(spark, f"{root}/versions", {**_VERSION, **_COUNTS}, list(_VERSION))
+        self._seen = HourlyState(spark, f"{root}/seen", {**_VERSION, "is_retweet": "boolean"})
+        columns = {**_VERSION, **_COUNTS, "id_range": "bigint"}
+        self._versions = KeyedTable(spark, f"{root}/versions", columns, list(_VERSION), partition_by="id_range")
 
     def transform(self, decoded: DataFrame) -> DataFrame:
         roles = F.explode(F.create_map(F.lit(False), own_key(), F.lit(True), retweeted_key()))
         return accepted(decoded).where(is_on_time()).select("id", "date", roles.alias("is_retweet", "key")).dropna()
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        fresh, days = self._seen.add(batch, number)
-        self._versions.upsert(self._recount_versions(fresh, days), number)
+        fresh, hours = self._seen.add(batch, number)
+        self._versions.upsert(self._recount_versions(fresh, hours).withColumn("id_range", id_range()), number)
         self.table.upsert(self._sum_up(self._versions.read_batch(number).select("id").distinct()), number)
 
-    def _recount_versions(self, fresh: DataFrame, days: set[int]) -> DataFrame:
-        nearby = self._seen.read_days(days, margin=1).drop("batch")
+    def _recount_versions(self, fresh: DataFrame, hours: set[int]) -> DataFrame:
+        nearby = self._seen.read_around(hours).drop("batch")
         retweeted = nearby.where("is_retweet").select("key").distinct()
         keys = fresh.select("key").distinct().join(retweeted, "key", "left_semi")
         events = materialize(lookup(nearby, keys, ["key"], "left_semi").distinct(), "retweet-events")
-        # These are the posts whose hour touches the batch's days, and which the margin therefore covers whole.
-        last_day = floor_divide(F.unix_micros("date") + SPAN, DAY)
-        posts = events.where(~F.col("is_retweet") & (F.col("day").isin(*days) | last_day.isin(*days)))
+        # These are the posts whose span touches the batch's hours, and which the hours around them cover whole.
+        is_affected = F.col("hour").isin(hours | {hour - 1 for hour in hours})
+        posts = events.where(~F.col("is_retweet") & is_affected)
         return count_following(posts.select(*_VERSION), events.where("is_retweet"), SPAN)
 
     def _sum_up(self, ids: DataFrame) -> DataFrame:
         """The totals of ``ids``. Nearly all have one retweeted version, whose counts are their own."""
-        versions = self._versions.read(narrow=lambda rows: lookup(rows, ids, ["id"], "left_semi"))
+        touched = F.col("id_range").isin(id_ranges(ids))
+        versions = self._versions.read(narrow=lambda rows: lookup(rows.where(touched), ids, ["id"], "left_semi"))
         versions = materialize(versions, "retweeted-versions")
         repeated = versions.groupBy("id").count().where("count > 1")
         in_conflict = lookup(versions, repeated, ["id"], "left_semi")
-        days = in_conflict.agg(F.collect_set(slot_of("date", DAY))).first()[0]
-        if not days:
+        hours = in_conflict.agg(F.collect_set(slot_of("date", HOUR))).first()[0]
+        if not hours:
             return versions
         settled = lookup(versions, repeated, ["id"], "left_anti").select("id", *_COUNTS)
-        retweets = self._seen.read_days(days, margin=1).where("is_retweet")
+        retweets = self._seen.read_around(hours).where("is_retweet")
         return settled.unionByName(count_following_any(in_conflict, retweets, SPAN))

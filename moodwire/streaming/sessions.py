@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import DAY, MINUTE, micros_between, slot_of
+from moodwire.functions.times import HOUR, MINUTE, micros_between, slot_of
 from moodwire.operators.flags import STANDARD_RULES, FlagRules
 from moodwire.operators.relational import lookup
 from moodwire.sinks.tables import KeyedTable
 from moodwire.sources.messages import accepted
-from moodwire.streaming.base import DailyState, FeedJob, is_on_time
+from moodwire.streaming.base import FeedJob, HourlyState, is_on_time
 from moodwire.workspace import materialize
 
 _SPAN = {"name": "string", "first_date": "timestamp", "last_date": "timestamp"}
@@ -26,7 +26,7 @@ class AuthorSessions(FeedJob):
     def __init__(self, spark: SparkSession, root: str, rules: FlagRules = STANDARD_RULES, gap: int = 30 * MINUTE):
         columns = {**_SPAN, "n_tweets": "bigint", "n_keyword": "bigint"}
         super().__init__(spark, root, KeyedTable(spark, f"{root}/sessions", columns, ["name", "first_date"]))
-        self._posts = DailyState(spark, f"{root}/posts", _POST)
+        self._posts = HourlyState(spark, f"{root}/posts", _POST)
         self._rules = rules
         self._gap = gap
 
@@ -35,15 +35,15 @@ class AuthorSessions(FeedJob):
         return posts.withColumn("keyword_hit", self._rules.keyword_hit())
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        fresh, days = self._posts.add(batch, number)
-        if not days:
+        fresh, hours = self._posts.add(batch, number)
+        if not hours:
             return
-        changed = materialize(self._changed_sessions(fresh, min(days)), "sessions")
+        changed = materialize(self._changed_sessions(fresh, min(hours)), "sessions")
         superseded = changed.selectExpr("name", "explode(array_remove(stored_starts, first_date))", "last_date")
         changes = self._recount(changed, number).unionByName(superseded.toDF(*_SPAN), allowMissingColumns=True)
         self.table.upsert(changes, number, delete_if=F.isnull("n_tweets"))
 
-    def _changed_sessions(self, fresh: DataFrame, first_day: int) -> DataFrame:
+    def _changed_sessions(self, fresh: DataFrame, first_hour: int) -> DataFrame:
         """The sessions that hold fresh posts, with the range of those posts' ids and the stored sessions covered."""
         slots = fresh.groupBy("name", slot_of("date", self._gap).alias("slot")).agg(
             F.min("date").alias("first_date"),
@@ -51,8 +51,9 @@ class AuthorSessions(FeedJob):
             F.min("id").alias("min_id"),
             F.max("id").alias("max_id"),
         )
-        within_reach = F.col("last_date") >= F.timestamp_micros(F.lit(first_day * DAY - self._gap))
-        stored = self.table.read(narrow=lambda sessions: sessions.where(within_reach))
+        within_reach = F.col("last_date") >= F.timestamp_micros(F.lit(first_hour * HOUR - self._gap))
+        authors = fresh.select("name").distinct()
+        stored = self.table.read(narrow=lambda rows: lookup(rows.where(within_reach), authors, ["name"], "left_semi"))
 
         in_order = Window.partitionBy("name").orderBy("first_date", "slot")
         reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -98,11 +99,11 @@ class AuthorSessions(FeedJob):
         )
 
     def _posts_to_check(self, changed: DataFrame) -> DataFrame:
-        """The days of the changed sessions. As ids rise with time, the id range lets Parquet skip most old files."""
-        each_day = F.explode(F.sequence(slot_of("first_date", DAY), slot_of("last_date", DAY)))
-        covered = changed.withColumn("day", each_day)
-        days, whole_days, min_id, max_id = covered.selectExpr(
-            "collect_set(day)", "collect_set(day) FILTER (WHERE NOT extends)", "min(min_id)", "max(max_id)"
+        """The hours of the changed sessions. As ids rise with time, the id range lets Parquet skip most old files."""
+        each_hour = F.explode(F.sequence(slot_of("first_date", HOUR), slot_of("last_date", HOUR)))
+        covered = changed.withColumn("hour", each_hour)
+        hours, whole_hours, min_id, max_id = covered.selectExpr(
+            "collect_set(hour)", "collect_set(hour) FILTER (WHERE NOT extends)", "min(min_id)", "max(max_id)"
         ).first()
-        other_days = self._posts.read_days(set(days) - set(whole_days))
-        return self._posts.read_days(whole_days).union(other_days.where(F.col("id").between(min_id, max_id)))
+        other_hours = self._posts.read(set(hours) - set(whole_hours))
+        return self._posts.read(whole_hours).union(other_hours.where(F.col("id").between(min_id, max_id)))

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write")
+    return _private_folder()
+
+
+@cache
+def _private_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="moodwire-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(f"file://{temporary}")
-    return context.getCheckpointDir()
+    return f"file://{temporary}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

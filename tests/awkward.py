@@ -30,6 +30,7 @@ WATCH_LISTS = {
     "unused": ["nothing matches this"],
     "blank": [""],
 }
+ALIASES = [("Uk ", "Britain"), ("uk", "Britain"), ("Spain", "ESPAÑA"), ("(X)", "A"), ("(x)", "B"), ("", "Nowhere")]
 BROKEN_VALUES = [None, b"", b"null", b"[1]", b"{}", b'{"id":1', b'{"id":"7"}', b'{"id":7,"name":5}', b"\xff\xfe{}"]
 FIRST_HOUR = datetime(2024, 3, 8, 22, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
@@ -45,6 +46,7 @@ def write_awkward_tables(folder: Path, seed: int = 0, n_rows: int = 900) -> str:
         positive_words=word_rows([*POSITIVE, "GOOD", "ÉCLAIR", " win", "two words", "c++"]),
         negative_words=word_rows([*NEGATIVE, "bad", "", "\\e"]),
         topic_terms=term_rows(WATCH_LISTS),
+        country_aliases=[{"spelling": spelling, "country": country} for spelling, country in ALIASES],
     )
 
 

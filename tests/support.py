@@ -30,6 +30,7 @@ TABLES = {
     "positive_words": schemas.WORD_LIST,
     "negative_words": schemas.WORD_LIST,
     "topic_terms": schemas.WATCH_LIST,
+    "country_aliases": schemas.COUNTRY_ALIAS,
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -85,7 +86,7 @@ def watch_lists_of(spark: SparkSession, lists: Mapping[str, Sequence[str]], **op
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """A data folder with all six tables. Those that are not given are empty."""
+    """A data folder with all tables. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -98,8 +99,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
@@ -174,3 +175,20 @@ def stopping_before_commit(table) -> Iterator[None]:
     with patch.object(table, "_finish", side_effect=Stopped("stopped by the test")):
         with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
             yield
+
+
+@contextmanager
+def folders_read(table) -> Iterator[set[str]]:
+    """Collects the names of the partition folders of ``table`` that the block scans."""
+    found = set()
+    with patch.object(table, "_scan", wraps=table._scan) as scan:
+        yield found
+    found.update(folder.split("/")[-2] for call in scan.call_args_list for folder in call.args[0])
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Overwrite the data files that match ``pattern``, so that any job which reads them fails."""
+    files = list(folder.glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")

@@ -18,6 +18,7 @@ from tests.support import (
     lexicon_of,
     message,
     rows_of,
+    spoil,
     stopping_before_commit,
     tweet,
     tweets_of,
@@ -75,7 +76,7 @@ def test_the_report_table_is_split_by_day_and_replaced_by_a_rerun(spark, lexicon
     assert len(list(tmp_path.glob("*/tweet_day=*"))) == 3
 
     reports.publish_table(tweets_of(spark, tweet(5)), lexicon, str(tmp_path))
-    assert rows_of(table.read().select("id")) == [(5,)]
+    assert rows_of(table.read().select("id")) == rows_of(spark.read.parquet(str(tmp_path)).select("id")) == [(5,)]
 
 
 def test_a_report_that_lost_rows_is_not_published(spark, lexicon, tmp_path, monkeypatch):
@@ -130,11 +131,28 @@ def test_a_merge_that_stopped_halfway_can_be_repeated(spark, tmp_path):
 
     assert tweets.merge(messages) == {"inserted": 1, "updated": 1, "unchanged": 2}
     assert tweets.merge(messages) == {"inserted": 0, "updated": 0, "unchanged": 4}
-    merged = rows_of(tweets.tweets.read().select("id", "text", "retweets"))
+    merged = rows_of(tweets.read().select("id", "text", "retweets"))
     assert merged == [(1, "new", -1), (1, "new", -1), (2, "kept", 0), (3, None, None)]
     assert rows_of(tweets.quarantine.read().select("msg_id", "value")) == [(5, b"{")]
 
 
+def test_a_merge_rewrites_only_the_ranges_of_ids_that_it_touches(spark, tmp_path):
+    tweets = store.TweetStore(spark, str(tmp_path))
+    tweets.create(tweets_of(spark, *[tweet(n << 55) for n in range(10)]))
+    counts = tweets.merge(frame(spark, "tweet_messages", [message(1, {"id": 3 << 55, "text": "new"})]))
+    assert counts == {"inserted": 0, "updated": 1, "unchanged": 9}
+    assert rows_of(tweets.read().groupBy("outcome").count()) == [("unchanged", 9), ("updated", 1)]
+    assert len(list(tmp_path.glob("tweets/id_range=*/commit=1_*"))) == len(tweets.tweets.unused_folders()) == 1
+
+
+def test_a_daily_run_reads_only_the_ranges_of_ids_that_it_touches(spark, lexicon, tmp_path):
+    deliveries = [message(1, tweet(1, "good")), message(2, tweet(1 << 60, "good")), message(3, tweet(1 << 60, "bad"), at(days=1))]
+    job, messages = DailyRefresh(spark, str(tmp_path), lexicon), frame(spark, "tweet_messages", deliveries)
+    job.run_next(messages)
+    spoil(tmp_path, "report/*/id_range=0/part-*")
+    assert rows_of(job.catch_up(messages)) == [(date(2024, 3, 4), 2, 0, 0.0)]
+
+
 def test_a_backfill_equals_a_fresh_run_and_is_logged_once(spark, lexicon, tmp_path):
     tweets = tweets_of(spark, *[tweet(1, "good bad bad")] * 2, tweet(2, "good good bad x"), tweet(3, "envious"))
     scores, fresh = ScoreStore(spark, str(tmp_path / "old")), ScoreStore(spark, str(tmp_path / "fresh"))

@@ -49,6 +49,9 @@ INVALID = {
         b'{"id":1,"date":1711670507}',
         b'{"id":1,"date":""}',
         b'{"id":1,"date":"2024-03-29"}',
+        b'{"id":1,"date":"20240329T120000"}',
+        b'{"id":1,"date":"20240329T12000Z"}',
+        b'{"id":1,"date":"20240230T120000Z"}',
         b'{"id":1,"date":"2024-03-29T00:01:47"}',
         b'{"id":1,"date":"2024-02-30T00:01:47Z"}',
         b'{"id":1,"date":"2024-03-29T00:01:47Z\\n"}',
@@ -92,6 +95,9 @@ def test_dates_are_the_instants_that_they_name(spark):
         "2024-03-29T17:30:00.000+05:30": noon,
         "2024-03-29T09:00:00-0300": noon,
         "2024-03-29T13:00+01": noon,
+        "20240329T120000Z": noon,
+        "20240329T1730+0530": noon,
+        "20240329T090000,25-03": noon.replace(microsecond=250_000),
         "2024-03-29T12:00:00,5Z": noon.replace(microsecond=500_000),
         "2024-03-29T12:00:00.123456789Z": noon.replace(microsecond=123_456),
     }
@@ -136,7 +142,7 @@ def test_a_word_list_may_be_left_out_but_a_named_one_must_exist(spark, tmp_path)
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(partition, offset, START, b"{}") for partition in (0, 1) for offset in (0, 1, 2**40)]
     messages = from_kafka(spark.createDataFrame(records, ["partition", "offset", "timestamp", "value"]))
-    assert dict(messages.dtypes) == MESSAGE
+    assert dict(messages.dtypes) == {**MESSAGE, "feed_partition": "int", "feed_offset": "bigint"}
     assert messages.select("msg_id").distinct().count() == len(records)
 
 
@@ -148,3 +154,15 @@ def test_a_replay_gives_every_message_once_in_several_batches_in_arrival_order(s
     assert len(batches) == 4
     archived = sorted((row["received_at"], row["msg_id"]) for row in read_rows(small_dir, "tweet_messages"))
     assert [delivery for batch in batches for delivery in batch] == archived
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3, 10])
+def test_a_replay_types_the_messages_however_many_files_hold_them(spark, tmp_path, n_files):
+    untyped = ["int(id) AS msg_id", f"'{START.isoformat()}' AS received_at", "'{}' AS value", "1 AS extra"]
+    spark.range(0, 30, 1, n_files).selectExpr(*untyped).write.parquet(str(tmp_path / "archive"))
+    batches = []
+    writer = replay_archive(spark, str(tmp_path / "archive")).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(batches) >= 3
+    assert sorted(sum(batches, [])) == [(n, START, b"{}") for n in range(30)]

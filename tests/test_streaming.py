@@ -6,10 +6,10 @@ import pytest
 
 from moodwire import DataFolder
 from moodwire.plans import feed as queries
-from moodwire.sources.feed import read_feed
+from moodwire.sources.feed import read_feed, replay_archive
 from moodwire.streaming.alerts import KeywordAlerts
 from moodwire.streaming.base import STATE_ON_DISK, thin_repeats
-from moodwire.streaming.delivery import RedeliveryFilter, ReportStream, TopicRouter, TweetIngest
+from moodwire.streaming.delivery import FeedArchive, RedeliveryFilter, ReportStream, TopicRouter, TweetIngest
 from moodwire.streaming.early_retweets import EarlyRetweets
 from moodwire.streaming.sessions import AuthorSessions
 from moodwire.streaming.totals import FeedHealth, HourlySentiment, MatchTotals, RetweetGrowth, TopHashtags
@@ -17,6 +17,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
+    folders_read,
     lexicon_of,
     message,
     read_rows,
@@ -123,16 +124,17 @@ def test_invalid_messages_are_quarantined_once_with_their_raw_value(spark, feed,
 
 
 def test_undated_and_too_late_messages_are_set_aside(spark, feed, root):
-    job = HourlySentiment(spark, root, lexicon_of(spark, inline_limit=1))
+    job = HourlySentiment(spark, root, lexicon_of(spark, inline_bytes=100))
     dates = [at(hours=-24), at(hours=-24, microseconds=-1), None]
     result = job.catch_up(feed.deliver(*[tweet(n, "good", date=date) for n, date in enumerate(dates)]))
     assert rows_of(result.drop("hour_start")) == [("NO", 1, 1.0)]
     assert rows_of(job.set_aside.read().select("id")) == [(1,), (2,)]
 
 
-def test_each_topic_has_one_folder(spark, feed, root):
-    job = TopicRouter(spark, root, watch_lists_of(spark, {"rail": ["train"], "weather": ["rain"]}, inline_limit=1))
-    feed.deliver(tweet(1, "Train"))
+def test_each_topic_has_one_folder_that_holds_each_message_once_after_a_crash(spark, feed, root):
+    job = TopicRouter(spark, root, watch_lists_of(spark, {"rail": ["train"], "weather": ["rain"]}, automaton_bytes=100))
+    with stopping_before_commit(job.table):
+        job.catch_up(feed.deliver(tweet(1, "Train")))
     job.catch_up(feed.deliver(tweet(2, "rain"), tweet(3, "sun")))
     assert sorted(folder.name for folder in Path(root).glob("topics/topic=*")) == ["topic=rail", "topic=weather"]
     assert rows_of(spark.read.parquet(f"{root}/topics/topic=weather").select("id")) == [(1,), (2,)]
@@ -191,3 +193,24 @@ def test_retweets_wait_for_their_original_across_restarts(spark, feed, root):
     assert rows_of(found) == [(1, 2, at(minutes=150))]
     recaptured = EarlyRetweets(spark, root).catch_up(feed.deliver(tweet(1, "hi\nall", date=at(days=5))))
     assert rows_of(recaptured) == [(1, 3, at(minutes=150))]
+
+
+@pytest.mark.parametrize(("job_type", "state"), [(KeywordAlerts, "_seen"), (AuthorSessions, "_posts"), (EarlyRetweets, "_seen")])
+def test_a_small_batch_after_a_long_history_reads_only_the_hours_around_it(spark, feed, root, job_type, state):
+    job = job_type(spark, root)
+    job.catch_up(feed.deliver(*[tweet(n, "hi", date=at(hours=n)) for n in range(30)]))
+    with folders_read(getattr(job, state)) as hours:
+        job.catch_up(feed.deliver(tweet(99, "RT @ana: hi", date=at(hours=15, minutes=1))))
+    assert 1 <= len(hours) <= 3
+
+
+def test_an_archive_replays_every_message_once_after_a_crash(spark, feed, root):
+    values = [b"\xff", b"", None, b'{"id":1}', b'{"id":1}']
+    rows = [message(n, value, at(days=n % 2)) for n, value in enumerate(values)]
+    job = FeedArchive(spark, f"{root}/live")
+    with stopping_before_commit(job.table):
+        job.catch_up(feed.deliver_rows(rows[:3]))
+    job.catch_up(feed.deliver_rows(rows[3:]))
+    copy = FeedArchive(spark, f"{root}/copy").catch_up(replay_archive(spark, job.table.root))
+    assert rows_of(copy.select("msg_id", "received_at", "value")) == [tuple(row.values()) for row in rows]
+    assert len(list(Path(job.table.root).glob("arrival_day=*"))) == 2

@@ -1,6 +1,9 @@
 import random
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +20,23 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key string, value bigint")
 
 
+def plain(spark, folder):
+    return spark.read.parquet(escape_glob(folder)).select(*COLUMNS)
+
+
+@contextmanager
+def stopping_after_moves(n_moves):
+    move, tries = Location.move_to, count()
+
+    def move_or_stop(location, path):
+        if next(tries) == n_moves:
+            raise Stopped
+        move(location, path)
+
+    with patch.object(Location, "move_to", move_or_stop), pytest.raises(Stopped):
+        yield
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "a table [1]")
@@ -50,7 +70,27 @@ def test_an_appended_batch_counts_once_however_often_it_is_tried(spark, root, pa
     assert rows_of(table.read()) == [("a", 1)]
     for _ in range(2):
         table.append(pairs(spark, ("a", 2), ("b", 3)), 1)
-    assert rows_of(table.read()) == [("a", 1), ("a", 2), ("b", 3)]
+    assert rows_of(table.read()) == rows_of(plain(spark, root)) == [("a", 1), ("a", 2), ("b", 3)]
+
+
+@pytest.mark.parametrize("n_moves", [0, 1])
+def test_a_batch_that_was_partly_moved_into_view_is_completed_and_not_repeated(spark, root, n_moves):
+    table, rows = AppendTable(spark, root, COLUMNS, "key"), [("a", 1), ("b", 2)]
+    with stopping_after_moves(n_moves):
+        table.append(pairs(spark, *rows), 0)
+    table.append(pairs(spark, *rows), 0)
+    assert rows_of(plain(spark, root)) == rows
+
+
+@pytest.mark.parametrize("n_moves", [0, 1])
+def test_a_snapshot_stays_at_one_path_across_stops_and_reruns(spark, root, n_moves):
+    table = SnapshotTable(spark, root, COLUMNS, partition_by="key")
+    table.replace(pairs(spark, ("a", 1)))
+    with stopping_after_moves(n_moves):
+        table.replace(pairs(spark, ("b", 2)))
+    assert rows_of(table.read()) == [("b", 2)]
+    table.replace(pairs(spark, ("c", 3)))
+    assert rows_of(plain(spark, f"{root}/current")) == rows_of(plain(spark, root)) == [("c", 3)]
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_while_its_batches_are_merged(spark, root):
