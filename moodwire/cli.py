@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 
 from moodwire.jobs import reports
 from moodwire.jobs.daily_refresh import DailyRefresh
+from moodwire.jobs.history import TweetHistory
+from moodwire.jobs.report_import import import_report
 from moodwire.operators.flags import FOOTBALL_TERMS, KEYWORD, FlagRules
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.watch_lists import WatchLists
 from moodwire.plans.catalog import all_queries
 from moodwire.session import build_session
 from moodwire.sinks.exports import require_new, write_parquet
-from moodwire.sources.feed import read_feed
+from moodwire.sources.feed import open_feed
 from moodwire.sources.schemas import MESSAGE, WATCH_LIST, conform
 from moodwire.sources.tweets import read_tweets, scan_table
 from moodwire.sources.word_lists import read_lexicon
 from moodwire.streaming.alerts import KeywordAlerts
-from moodwire.streaming.delivery import RedeliveryFilter, ReportStream, TopicRouter, TweetIngest
+from moodwire.streaming.delivery import FeedArchive, RedeliveryFilter, ReportStream, TopicRouter, TweetIngest
 from moodwire.streaming.early_retweets import EarlyRetweets
 from moodwire.streaming.sessions import AuthorSessions
 from moodwire.streaming.totals import FeedHealth, HourlySentiment, MatchTotals, RetweetGrowth, TopHashtags
@@ -48,6 +50,7 @@ def _watch_lists(spark: SparkSession, args: argparse.Namespace) -> WatchLists:
 # Each feed job, followed by the readers of the arguments that it takes after its root folder.
 STREAMS = {
     "report": (ReportStream, _lexicon, _rules),
+    "archive": (FeedArchive,),
     "ingest": (TweetIngest,),
     "drop-redeliveries": (RedeliveryFilter,),
     "route-topics": (TopicRouter, _watch_lists),
@@ -66,7 +69,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     tweets = read_tweets(spark, args.tweets, args.source_format, dict(args.source_option))
     inputs = (tweets, _lexicon(spark, args), args.output, _rules(spark, args))
     if args.format == "text":
-        print(json.dumps(reports.export_text(*inputs, single_file=not args.many_files).counts))
+        print(json.dumps(reports.export_text(*inputs, single_file=args.single_file).counts))
     elif args.format == "csv":
         reports.export_csv(*inputs)
     else:
@@ -85,7 +88,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type, *readers = STREAMS[args.job]
     job = job_type(spark, args.root, *[read(spark, args) for read in readers])
-    messages = read_feed(spark, args.feed, args.files_per_batch)
+    options = {"path": args.feed, "maxFilesPerTrigger": args.files_per_batch, **dict(args.source_option)}
+    messages = open_feed(spark, args.source_format, options, args.broker_records)
     if args.every:
         job.start(messages, processingTime=args.every).awaitTermination()
     else:
@@ -104,6 +108,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     job.summary().orderBy("tweet_day", ascending=False).show()
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    n_loaded = TweetHistory(spark, args.root).load(conform(scan_table(spark, args.messages), MESSAGE))
+    print(json.dumps({"n_loaded": n_loaded}))
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    imported = import_report(spark, args.report, args.output, args.quarantine)
+    print(json.dumps({"n_imported": imported.table.count(), "n_quarantined": imported.quarantine.count()}))
+
+
 def _key_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -119,18 +133,20 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--topic-terms", nargs="*", default=FOOTBALL_TERMS, metavar="TERM", help="default: football")
     scoring.add_argument("--fold-terms", action="store_true", help="lower-case the topic terms, so that all can match")
 
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--source-format", default="parquet", help="any Spark data source")
+    source.add_argument("--source-option", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
+
     parser = argparse.ArgumentParser("moodwire", description="Keyword, topic and sentiment analytics for tweets.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, else all local cores")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    report = commands.add_parser("report", parents=[scoring], help="flag and score stored tweets and export them")
+    report = commands.add_parser("report", parents=[scoring, source], help="flag, score and export stored tweets")
     report.add_argument("--tweets", help="path of the tweet table; leave out for a database source")
-    report.add_argument("--source-format", default="parquet", help="any Spark data source")
-    report.add_argument("--source-option", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
     report.add_argument("--output", required=True)
     report.add_argument("--format", choices=("text", "csv", "table"), default="text")
-    report.add_argument("--many-files", action="store_true", help="write text in parallel, not as one file")
+    report.add_argument("--single-file", action="store_true", help="write text as one file, which takes one task")
     report.set_defaults(run=_report)
 
     query = commands.add_parser("query", help="run a named query on a folder of tables")
@@ -139,9 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
     query.set_defaults(run=_query)
 
-    stream = commands.add_parser("stream", parents=[scoring], help="start or resume a job on the message feed")
+    stream = commands.add_parser("stream", parents=[scoring, source], help="start or resume a job on the feed")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--feed", required=True, help="folder into which Parquet files of messages arrive")
+    stream.add_argument("--feed", help="folder into which files of messages arrive; leave out for a broker")
+    stream.add_argument("--broker-records", action="store_true", help="rows are partition, offset, timestamp, value")
     stream.add_argument("--root", required=True, help="folder for the job's checkpoint and tables")
     stream.add_argument("--watch-lists", help="Parquet table of topic and term")
     stream.add_argument("--files-per-batch", type=int)
@@ -153,6 +170,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--root", required=True, help="folder for the stored report and totals")
     refresh.add_argument("--all-days", action="store_true", help="go on until no day is pending")
     refresh.set_defaults(run=_refresh)
+
+    history = commands.add_parser("history", help="add the messages not yet loaded to the history of tweets")
+    history.add_argument("--messages", required=True, help="Parquet archive of messages")
+    history.add_argument("--root", required=True, help="folder for the history and its log")
+    history.set_defaults(run=_history)
+
+    importing = commands.add_parser("import", help="load report files in the line layout into a typed table")
+    importing.add_argument("--report", required=True, help="a report file, or a folder of them")
+    importing.add_argument("--output", required=True)
+    importing.add_argument("--quarantine", required=True, help="folder for what does not fit the layout")
+    importing.set_defaults(run=_import)
     return parser
 
 

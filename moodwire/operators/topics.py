@@ -34,6 +34,23 @@ def daily_share(scored: DataFrame, watch_lists: WatchLists) -> DataFrame:
     )
 
 
+def retention(tweets: DataFrame, watch_lists: WatchLists) -> DataFrame:
+    """Per topic, of the authors who first matched it on ``cohort_day``, how many did so ``days_after`` that day.
+
+    Tweets are first reduced to one row per topic, author and day, so no window is longer than the calendar.
+    """
+    matches = watch_lists.matches(tweets.where("date IS NOT NULL AND name IS NOT NULL"))
+    return (
+        matches.select("topic", "name", utc_day("date").alias("tweet_day"))
+        .distinct()
+        .withColumn("cohort_day", F.min("tweet_day").over(Window.partitionBy("topic", "name")))
+        .groupBy("topic", "cohort_day", F.datediff("tweet_day", "cohort_day").alias("days_after"))
+        .agg(F.count("*").alias("n_active"))
+        .withColumn("n_cohort", F.max("n_active").over(Window.partitionBy("topic", "cohort_day")))
+        .selectExpr("topic", "cohort_day", "days_after", "n_cohort", "n_active", "n_active / n_cohort AS retention")
+    )
+
+
 def overlap(tweets: DataFrame, watch_lists: WatchLists) -> DataFrame:
     """The pairs of topics that catch the same rows, with their Jaccard similarity."""
     sets = ItemSets(watch_lists.with_hits(tweets), F.col("hits.topic"))

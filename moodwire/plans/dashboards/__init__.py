@@ -13,6 +13,12 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.by_country(DataFolder(spark, data_dir).annotated_tweets())
 
 
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and sentiment per country, with its many spellings mapped to one name."""
+    data = DataFolder(spark, data_dir)
+    return summaries.by_resolved_country(data.annotated_tweets(), data.country_aliases())
+
+
 def report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report's totals for every combination of day, country and flags."""
     return write_parquet(summaries.cube(DataFolder(spark, data_dir).annotated_tweets()), new_folder(spark, "cube"))

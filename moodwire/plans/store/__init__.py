@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import store
+from moodwire.jobs.history import TweetHistory
 from moodwire.operators.store import coverage, reject_summary
 from moodwire.sources.folder import DataFolder
 from moodwire.sources.messages import accepted, decode, rejected
@@ -42,7 +43,12 @@ def merge_feed_into_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = store.TweetStore(spark, new_folder(spark, "tweet-store"))
     copy.create(data.tweets())
     copy.merge(data.messages())
-    return copy.tweets.read()
+    return copy.read()
+
+
+def tweet_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each tweet in the feed, with the period in which it held."""
+    return TweetHistory(spark, new_folder(spark, "history")).backfill(DataFolder(spark, data_dir).messages())
 
 
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ def topic_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.daily_share(data.scored_tweets(), data.watch_lists())
 
 
+def topic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the authors who took a topic up on one day return to it on each later day."""
+    data = DataFolder(spark, data_dir)
+    return topics.retention(data.tweets(), data.watch_lists())
+
+
 def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch lists that catch the same tweets."""
     data = DataFolder(spark, data_dir)

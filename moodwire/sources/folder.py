@@ -42,6 +42,9 @@ class DataFolder:
     def ratings(self) -> DataFrame:
         return schemas.conform(scan_table(self.spark, self.path("tweet_labels")), schemas.RATING)
 
+    def country_aliases(self) -> DataFrame:
+        return schemas.conform(scan_table(self.spark, self.path("country_aliases")), schemas.COUNTRY_ALIAS)
+
     def positive_words(self) -> DataFrame:
         return self._list("positive_words", schemas.WORD_LIST)
 
