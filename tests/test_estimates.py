@@ -7,9 +7,10 @@ from datetime import timedelta
 import pytest
 
 from moodwire.operators.summaries import BOX_PLOT
+from moodwire.operators.vocabulary import frequent_unlisted
 from moodwire.plans import dashboards, topics, vocabulary
 from tests import brute_force
-from tests.support import read_rows, rows_of
+from tests.support import lexicon_of, read_rows, rows_of
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -59,3 +60,14 @@ def test_frequent_words(spark, data_dir):
         assert word not in lexicon
         assert counts[word] >= 0.0008 * total
         assert abs(estimate - counts[word]) <= 0.0002 * total
+
+
+def test_frequent_words_keep_their_error_bound_when_a_long_tail_overflows_the_sketch(spark):
+    rare = "translate(string(id), '0123456789', 'abcdefghij')"
+    late = "CASE WHEN id % 5 = 0 THEN 'often' WHEN id % 40 = 1 THEN 'enough' WHEN id % 100 = 2 THEN 'seldom' END"
+    word = f"coalesce(IF(id % 50000 >= 25000, {late}, NULL), {rare})"
+    tweets = spark.range(0, 200_000, 1, 4).selectExpr(f"{word} AS text")
+    found = dict(rows_of(frequent_unlisted(tweets, lexicon_of(spark), min_share=0.01, max_error=0.004)))
+    assert found.keys() == {"often", "enough"}
+    # The excess shows that counters were evicted.
+    assert 0 < found["often"] - 20_000 <= 800 and 0 < found["enough"] - 2_500 <= 800
