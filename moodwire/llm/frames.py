@@ -25,6 +25,11 @@ def unwrap_rows(frame: DataFrame, added: Mapping[str, Column] | None = None) ->
     return frame.select(*[column.alias(name) for name, column in columns.items()])
 
 
+def valid_text(text: Column | str) -> Column:
+    """A text as tasks get it: empty if it is null, and with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def text_digest(text: str = "text") -> Column:
     """The SHA-256 of a text as 32 bytes. A null text counts as empty."""
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))

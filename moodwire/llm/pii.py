@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.frames import bounded_sample
+from moodwire.llm.frames import bounded_sample, valid_text
 from moodwire.llm.pii_examples import plant_examples
 from moodwire.llm.pii_tagger import Tagger
 from moodwire.llm.tasks import map_texts
@@ -19,7 +19,7 @@ def train_tagger(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> Tagg
     With annotated texts at hand, call ``Tagger.fit`` instead. A table without text gives a tagger too, which then
     knows only the planted wording.
     """
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    texts = docs.select(valid_text("text").alias("text"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passages = texts.select("draw", F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
     hosts = sorted({row.passage for row in bounded_sample(passages, n_examples, F.col("draw")).collect()})

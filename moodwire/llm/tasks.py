@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from threading import Lock
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.files import Location
 from moodwire.llm.arrays import slices_by_bytes
+from moodwire.llm.frames import valid_text
 from moodwire.workspace import new_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,9 +39,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _sources(files("moodwire"), "moodwire"):
                 archive.writestr(name, source)
-        path = f"{new_folder(spark, 'library')}.zip"
-        Location(spark, path).create(content.getvalue())
-        context.addPyFile(path)
+        file = Location(spark, f"{new_folder(spark, 'library')}.zip")
+        file.create(content.getvalue())
+        context.addPyFile(quote(file.qualified(), "/:@"))
         _shipped_to.add(context.applicationId)
 
 
@@ -56,10 +58,9 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     ship_library(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
         return pa.concat_arrays([function(texts[rows]) for rows in slices_by_bytes(texts, SLICE_BYTES, _ROW_BYTES)])
 
-    return F.arrow_udf(in_slices, result_type)(text)
+    return F.arrow_udf(in_slices, result_type)(valid_text(text))
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Iterator[dict]], schema: str) -> DataFrame:

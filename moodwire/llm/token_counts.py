@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm.encoding import BATCH_BYTES, encoder_for
+from moodwire.llm.frames import valid_text
 from moodwire.llm.tasks import ship_library
 
 
@@ -20,7 +21,7 @@ def token_count(text: Column | str, tokenizer: str, batch_bytes: int = BATCH_BYT
     def count_tokens(texts: pa.Array) -> pa.Array:
         return pa.array(encoder_for(tokenizer, batch_bytes).count(texts))
 
-    return F.arrow_udf(count_tokens, "bigint")(text)
+    return F.arrow_udf(count_tokens, "bigint")(valid_text(text))
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, batch_bytes: int = BATCH_BYTES) -> DataFrame:
