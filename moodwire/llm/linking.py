@@ -1,6 +1,8 @@
 """Finding which members of groups of any size are linked, directly or not, without listing their pairs."""
 
+import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,25 @@ FindRoots = Callable[[pa.Array, np.ndarray], np.ndarray]
 _TILE = ["group", "block", "stray_block"]
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, find_roots: FindRoots, block_cost: int) -> DataFrame:
-    """Edges from ``node`` to a lower ``root`` that connect exactly what comparing all pairs in each group would.
+class Links(NamedTuple):
+    # From ``node`` to a lower ``root``.
+    edges: DataFrame
+    # Each ``node`` of the groups that were left unfinished, with its group's ``anchor``; None if there are none.
+    crowded: DataFrame | None
+
+
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, find_roots: FindRoots, block_cost: int, max_stray_blocks: float = math.inf
+) -> Links:
+    """Edges that connect exactly what comparing all pairs in each group would.
 
     ``members`` has ``group``, ``node`` and ``cost``; ``payloads`` has one ``payload`` per ``node``. Tasks compare
     tiles of about ``block_cost``, and give one edge per member at most.
 
     A group is hashed into blocks, and each block is a tile together with the group's lowest node, its anchor. Members
     that reach the anchor are connected with each other and need no more comparing, which settles a huge group of near
-    copies in linear time. Only the others, the strays, then meet every block of their group.
+    copies in linear time. Only the others, the strays, then meet every block of their group. Where they fill
+    more than ``max_stray_blocks``, that would be quadratic work, and the group is handed back to be divided otherwise.
     """
     groups = (
         members.groupBy("group")
@@ -44,17 +56,25 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, find_roots: Find
     divided = compared.where("n_blocks > 1 AND node != anchor")
     strays = divided.where("root != anchor")
     if strays.isEmpty():
-        return edges
+        return Links(edges, None)
 
     stray_blocks = strays.groupBy("group").agg(_n_blocks(block_cost).alias("n_stray_blocks"))
+    is_crowded = F.col("n_stray_blocks") > max_stray_blocks
     tiles = (
-        lookup(divided, stray_blocks, ["group"])
+        lookup(divided, stray_blocks.where(~is_crowded), ["group"])
         .join(payloads, "node")
         .withColumn("as_stray", F.expr("explode(IF(root = anchor, array(false), array(false, true)))"))
         .withColumn("block", _blocks("n_blocks", every=F.col("as_stray")))
         .withColumn("stray_block", _blocks("n_stray_blocks", every=~F.col("as_stray")))
     )
-    return edges.union(_compare(tiles, find_roots).where("node != root").select("node", "root"))
+    edges = edges.union(_compare(tiles, find_roots).where("node != root").select("node", "root"))
+    crowds = stray_blocks.where(is_crowded)
+    return Links(edges, lookup(divided, crowds, ["group"]).select("node", "anchor") if crowds.count() else None)
+
+
+def groups_of(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges with its connected component as its ``group``."""
+    return flatten_links(edges).selectExpr("root AS `group`", "explode(array(node, root)) AS node").distinct()
 
 
 def _n_blocks(block_cost: int) -> Column:

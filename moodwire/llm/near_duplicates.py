@@ -7,13 +7,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import binaries, bytes_of, ranges, run_offsets
+from moodwire.llm.arrays import binaries, bytes_of, combine, ranges, run_offsets
 from moodwire.llm.dart_minhash import count_shingles, dart_minhash
-from moodwire.llm.frames import stored_for_join, text_digest, unwrap_rows, wrap_rows
-from moodwire.llm.linking import flatten_links, link_within_groups
+from moodwire.llm.frames import stored_for_join, text_digest, unwrap_rows, valid_text, wrap_rows
+from moodwire.llm.linking import flatten_links, groups_of, link_within_groups
 from moodwire.llm.tasks import map_texts
 from moodwire.operators.relational import lookup
 from moodwire.workspace import materialize
@@ -22,6 +22,7 @@ from moodwire.workspace import materialize
 _DEVIATIONS = 4.75
 # What a document adds to a block besides its text. It bounds the number of documents in a block.
 _ROW_BYTES = 2048
+_MAX_STRAY_BLOCKS = 2
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -81,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of each row, and per digest its ``class_id``, ``class_digest`` and ``class_size``."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_digest().alias("digest"))
+    docs = docs.select("doc_id", valid_text("text").alias("text"), text_digest().alias("digest"))
     signed = docs.withColumns(
         {"cost": F.octet_length("text") + _ROW_BYTES, "signature": map_texts("text", similarity.sign, "binary")}
     )
@@ -106,14 +107,46 @@ def _clusters(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bands = [f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(similarity.n_bands)]
     buckets = texts.selectExpr(f"explode(array({', '.join(bands)})) AS `group`", "node", f"{_ROW_BYTES} AS cost")
     signatures = texts.selectExpr("node", "signature AS payload")
-    edges = link_within_groups(buckets, signatures, partial(_roots_by_signature, similarity), similarity.block_bytes)
-    return flatten_links(edges).selectExpr("root AS `group`", "explode(array(node, root)) AS node").distinct()
+    find_roots = partial(_roots_by_signature, similarity)
+    edges, crowded = link_within_groups(buckets, signatures, find_roots, similarity.block_bytes, _MAX_STRAY_BLOCKS)
+    return groups_of(edges if crowded is None else edges.union(crowded))
 
 
 def _exact_links(docs: DataFrame, clustered: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``root`` of each ``node`` that has a near duplicate with a lower number."""
     texts = lookup(docs, clustered, ["doc_id", "digest"]).selectExpr("node", "text AS payload").dropDuplicates(["node"])
-    members, find_roots = clustered.select("group", "node", "cost"), partial(_roots_by_shingles, similarity)
-    return flatten_links(link_within_groups(members, materialize(texts, "texts"), find_roots, similarity.block_bytes))
+    texts, costs = materialize(texts, "texts"), clustered.select("node", "cost")
+    comparison = (texts, partial(_roots_by_shingles, similarity), similarity.block_bytes)
+    edges, crowded = link_within_groups(clustered.select("group", "node", "cost"), *comparison, _MAX_STRAY_BLOCKS)
+    if crowded is not None:
+        crowd = texts.join(crowded.selectExpr("explode(array(node, anchor)) AS node").distinct(), "node")
+        regrouped = groups_of(_share_rare_shingles(crowd, similarity)).join(costs, "node")
+        edges = edges.union(link_within_groups(regrouped, *comparison).edges)
+    return flatten_links(edges)
+
+
+def _share_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that keep all near duplicates together, but break up a crowd that merely shares a passage.
+
+    With shingles ordered from common to rare, the rarest one that two near duplicates share lies beyond a share of
+    ``t`` of either text, and beyond ``2t / (1 + t)`` of the shorter (the prefix filter; Xiao and others, WWW 2008).
+    """
+
+    def list_shingles(batch: pa.Array) -> pa.Array:
+        rows, shingles = _occurrences(batch, similarity.shingle_words)
+        return pa.ListArray.from_arrays(run_offsets(rows), shingles.view(np.int64))
+
+    def lies_beyond(share: float) -> Column:
+        return F.col("place") >= F.floor(share * F.col("size"))
+
+    listed = texts.select("node", map_texts("payload", list_shingles, "array<bigint>").alias("shingles"))
+    shingles = listed.selectExpr("node", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+    shared = lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
+    placed = shared.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(-F.col("count"), "shingle")))
+    rare = materialize(placed.where(lies_beyond(similarity.threshold)), "shingles")
+    is_telling = F.bool_or(lies_beyond(2 * similarity.threshold / (1 + similarity.threshold)))
+    roots = rare.groupBy("shingle").agg(F.when(is_telling, F.min("node")).alias("root"))
+    return lookup(rare, roots, ["shingle"]).where("node != root").select("node", "root")
 
 
 def _roots_by_signature(similarity: Similarity, signatures: pa.Array, offsets: np.ndarray) -> np.ndarray:
@@ -152,16 +185,20 @@ def _roots_by_shingles(similarity: Similarity, texts: pa.Array, offsets: np.ndar
     return roots
 
 
+def _occurrences(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the first, second, ... occurrence of each shingle. As sets, these have the weighted similarity."""
+    rows, elements, counts = count_shingles(texts, n_words)
+    return np.repeat(rows, counts), combine(np.repeat(elements, counts), ranges(0, counts))
+
+
 def _shared_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of shingles, with repeats, that any two of the texts have in common, and that of each text.
 
-    The n-th occurrence of a shingle is a column of a 0/1 matrix, which is multiplied with itself piece by piece.
+    Each occurrence is a column of a 0/1 matrix, which is multiplied with itself piece by piece.
     """
-    rows, elements, counts = count_shingles(texts, n_words)
-    rows, elements, occurrences = np.repeat(rows, counts), np.repeat(elements, counts), ranges(0, counts)
-    sizes = np.bincount(rows)
-    order = np.lexsort((elements, occurrences))
-    n_holders = np.diff(run_offsets(elements[order], occurrences[order]))
+    rows, occurrences = _occurrences(texts, n_words)
+    sizes, order = np.bincount(rows), np.argsort(occurrences)
+    n_holders = np.diff(run_offsets(occurrences[order]))
     rows, n_holders = rows[order][np.repeat(n_holders > 1, n_holders)], n_holders[n_holders > 1]
     columns = np.repeat(np.arange(len(n_holders)), n_holders)
 
