@@ -1,4 +1,4 @@
-"""FTRL-proximal logistic regression on binary features (McMahan and others, KDD 2013)."""
+"""FTRL-proximal logistic regression on sparse features (McMahan and others, KDD 2013)."""
 
 from dataclasses import dataclass
 
@@ -18,20 +18,20 @@ class Ftrl:
     first is within ``l1`` of zero.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.1
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         sums, squares = state.T
         return (np.clip(sums, -self.l1, self.l1) - sums) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, label: int) -> None:
-        """Update ``state`` with one example, given as the distinct coordinates at which it is 1."""
+    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+        """Update ``state`` with one example, given as distinct coordinates and its values there."""
         touched = state.take(features, axis=0)
         weights = self.weights(touched)
-        gradient = float(sigmoid(weights.sum())) - label
+        gradient = (float(sigmoid((weights * values).sum())) - label) * values
         sums, squares = touched.T
         rate_change = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.alpha
         sums += gradient - rate_change * weights

@@ -1,15 +1,18 @@
 """A sparse toxicity classifier over hashed word n-grams and skip-grams, trained by FTRL-proximal."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import alphanumeric, binaries, bytes_of, combine, hash_words, run_offsets, slices_by_bytes
-from moodwire.llm.frames import bounded_sample, stored_for_join
+from moodwire.llm.frames import bounded_sample, stored_for_join, valid_text
 from moodwire.llm.ftrl import Ftrl, sigmoid
 from moodwire.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts
 from moodwire.workspace import cached
@@ -17,7 +20,9 @@ from moodwire.workspace import cached
 # A pair of words this far apart is a feature: 1 gives the bigrams, more gives skip-grams.
 _DISTANCES = (1, 2, 3)
 _BIAS = 0
-_STATE_BLOCKS = 16
+# A log-count ratio is shrunk as if its feature had also been seen this often without any leaning.
+_PRIOR_EXAMPLES = 20
+_BLOCKS = 16
 
 
 def hashed_grams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,6 +82,8 @@ def train_toxicity(
 
     At most ``max_examples`` labels are used, chosen by a hash of their id. The examples are dealt into shards of about
     ``shard_examples``. In each epoch every shard runs FTRL from the common state, and Spark averages what they reach.
+    A feature that is present has the size of its log-count ratio as its value (Wang and Manning, ACL 2012), so that a
+    rare insult is learnt faster than the noise in common words. The model's weights include that factor.
 
     Labels without an id, a value or a document are ignored. An id with several labels takes the highest, and one with
     several texts the greatest of them. Without examples every text scores 0.5.
@@ -89,47 +96,77 @@ def train_toxicity(
         .join(labels, "doc_id")
         .repartition(max(1, -(-labels.count() // shard_examples)), "doc_id")
         .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
+        .agg(F.max(valid_text("text")).alias("text"))
         .sortWithinPartitions(F.xxhash64("doc_id", "toxic"))
     )
-    state = np.zeros((1 << bits, 2), np.float32)
+    state, context = np.zeros((1 << bits, 2), np.float32), docs.sparkSession.sparkContext
     with cached(examples.select("text", "toxic")) as examples:
-        for _ in range(epochs):
-            state = _run_epoch(examples, state, bits, optimiser)
-    weights = optimiser.weights(state)
+        counts, n_shards = _sum_over_shards(examples, partial(_count_by_label, bits))
+        values = _log_count_ratios(state + counts)
+        for _ in range(epochs if n_shards else 0):
+            shared = context.broadcast((state, values))
+            change, _ = _sum_over_shards(examples, partial(_run_epoch, bits, optimiser, shared))
+            state += change / n_shards
+            shared.unpersist()
+    weights = optimiser.weights(state) * values
     return ToxicityModel(bits, np.flatnonzero(weights), weights[weights != 0])
 
 
-def learn_batch(state: np.ndarray, examples: pa.RecordBatch, bits: int, optimiser: Ftrl) -> None:
-    """Update ``state`` with each row of ``text`` and ``toxic`` in turn."""
-    for chunk in slices_by_bytes(examples["text"], SLICE_BYTES):
-        rows, features = _distinct(hashed_grams(examples["text"][chunk], bits), bits)
-        for own, label in zip(np.split(features, run_offsets(rows)[1:-1]), examples["toxic"][chunk].to_pylist()):
-            optimiser.learn(state, own, label)
-
-
-def _run_epoch(examples: DataFrame, state: np.ndarray, bits: int, optimiser: Ftrl) -> np.ndarray:
-    """The mean of the states that the shards reach from ``state``, whose size ``bits`` fixes."""
-    shared = examples.sparkSession.sparkContext.broadcast(state)
-
-    def train_shard(batches: Batches) -> Iterator[dict]:
-        own = None
-        for batch in batches:
-            own = shared.value.copy() if own is None else own
-            learn_batch(own, batch, bits, optimiser)
-        if own is not None:
-            edges = np.linspace(0, own.size, _STATE_BLOCKS + 1, dtype=np.int64)
-            yield {"block": np.arange(_STATE_BLOCKS), "change": binaries((own - shared.value).ravel(), edges)}
-
-    def average(block: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(change.as_buffer(), np.float32).astype(float) for change in block["change"])
-        return pa.table({"block": block["block"][:1], "change": [(total / len(block)).astype(np.float32).tobytes()]})
-
-    schema = "block bigint, change binary"
-    changes = map_batches(examples, train_shard, schema).groupBy("block").applyInArrow(average, schema).toArrow()
-    shared.unpersist()
-    change, _ = bytes_of(changes.sort_by("block")["change"].combine_chunks())
-    return state + change.view(np.float32).reshape(state.shape) if len(change) else state
+def _each_example(batches: Batches, bits: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The distinct coordinates and the label of each row of ``text`` and ``toxic``."""
+    for batch in batches:
+        for chunk in slices_by_bytes(batch["text"], SLICE_BYTES):
+            rows, features = _distinct(hashed_grams(batch["text"][chunk], bits), bits)
+            yield from zip(np.split(features, run_offsets(rows)[1:-1]), batch["toxic"][chunk].to_pylist())
+
+
+def _count_by_label(bits: int, batches: Batches) -> np.ndarray:
+    counts = np.zeros((1 << bits, 2), np.float32)
+    for features, label in _each_example(batches, bits):
+        counts[features, label] += 1
+    return counts
+
+
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """How much likelier each feature is under one label than under the other, as an absolute logarithm."""
+    shares = (counts[_BIAS] + 1) / (counts[_BIAS] + 1).sum()
+    clean, toxic = (counts / shares + _PRIOR_EXAMPLES).T
+    ratios = np.abs(np.log(toxic / clean))
+    ratios[_BIAS] = 1
+    return ratios
+
+
+def _run_epoch(bits: int, optimiser: Ftrl, shared: Broadcast, batches: Batches) -> np.ndarray:
+    """How one pass over a shard changes the common state."""
+    common, values = shared.value
+    state = common.copy()
+    for features, label in _each_example(batches, bits):
+        optimiser.learn(state, features, values[features], label)
+    return state - common
+
+
+def _sum_over_shards(examples: DataFrame, measure: Callable[[Batches], np.ndarray]) -> tuple[np.ndarray | int, int]:
+    """The sum of the two-column arrays that ``measure`` gives for the shards that have rows, and their number.
+
+    The arrays are cut into blocks, which Spark adds up side by side.
+    """
+
+    def measure_shard(batches: Batches) -> Iterator[dict]:
+        if first := next(batches, None):
+            cells = measure(chain([first], batches)).ravel()
+            blocks = binaries(cells, np.linspace(0, len(cells), _BLOCKS + 1, dtype=np.int64))
+            yield {"block": np.arange(_BLOCKS), "n_shards": [1] * _BLOCKS, "cells": blocks}
+
+    def add_up(block: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(cells.as_buffer(), np.float32).astype(float) for cells in block["cells"])
+        return pa.table([block["block"][:1], [len(block)], [total.astype(np.float32).tobytes()]], block.schema.names)
+
+    schema = "block bigint, n_shards bigint, cells binary"
+    sums = map_batches(examples, measure_shard, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
+    if not len(sums):
+        return 0, 0
+    cells, _ = bytes_of(sums.sort_by("block")["cells"].combine_chunks())
+    return cells.view(np.float32).reshape(-1, 2), sums["n_shards"][0].as_py()
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -27,13 +27,14 @@ def test_the_optimiser_equals_the_published_per_coordinate_algorithm():
         return 0.0 if abs(z[i]) <= ftrl.l1 else -shrunk / ((ftrl.beta + math.sqrt(n[i])) / ftrl.alpha + ftrl.l2)
 
     for _ in range(200):
-        features = rng.sample(range(10), 3)
-        label, weights = int(0 in features), {i: weight(i) for i in features}
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
-        for i in features:
+        x = {i: rng.random() * 2 for i in rng.sample(range(10), 3)}
+        label, weights = int(0 in x), {i: weight(i) for i in x}
+        error = 1 / (1 + math.exp(-sum(weights[i] * x[i] for i in x))) - label
+        for i in x:
+            gradient = error * x[i]
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha * weights[i]
             n[i] += gradient**2
-        ftrl.learn(state, np.array(features), label)
+        ftrl.learn(state, np.array(list(x)), np.array(list(x.values())), label)
     assert ftrl.weights(state) == pytest.approx([weight(i) for i in range(10)])
 
 
