@@ -5,14 +5,20 @@ from bisect import insort
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import binaries, offsets_of, ranges, slices_by_bytes
+from moodwire.llm.arrays import binaries, offsets_of, ranges, run_offsets, slices_by_bytes
 from moodwire.llm.encoding import BATCH_BYTES, encoder_for
+from moodwire.llm.frames import valid_text
 from moodwire.llm.tasks import Batches, map_batches
 
-PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+SEQUENCES = """
+    sequence_id bigint,
+    ids binary,
+    pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>
+"""
 
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 33
@@ -86,17 +92,17 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the documents into pieces that fill sequences of at most ``capacity`` tokens, with little padding.
 
-    A document is the ids of its text followed by ``end_id``. Each row is one piece: ``length`` ids from ``start``
-    on, of the ``doc_tokens`` of its document, placed at ``offset`` in the sequence ``sequence_id``. ``ids`` holds them
-    as little-endian unsigned 32-bit integers. Without ``trim``, a document that fits a sequence is never cut, at the
-    price of more padding.
+    A document is the ids of its text followed by ``end_id``. Each row is one sequence: its ``ids`` as little-endian
+    unsigned 32-bit integers, without the padding, and its ``pieces``. A piece is ``length`` ids from ``start`` on, of
+    the ``doc_tokens`` of one document, and lies at ``offset`` in the sequence. Without ``trim``, a document that fits a
+    sequence is never cut, at the price of more padding.
 
     Nothing is shuffled. Each task packs its own documents, in groups of ``group_bytes`` of text. It first sorts them
     by id, so that a repeated task gives the same sequences. Rows read straight from files come in a fixed order
     anyway, which ``keep_order`` preserves.
 
     A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one with a null id. Ties go
-    by order, other columns are ignored, and an empty table gives no pieces.
+    by order, other columns are ignored, and an empty table gives no sequences.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -109,17 +115,27 @@ def pack_documents(
                 ids, counts = encoder_for(tokenizer, BATCH_BYTES).encode(group["text"])
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 doc, start, length, sequence, offset = plan_sequences(counts.tolist(), capacity, trim).T
+                piece = {"start": start, "length": length, "doc_tokens": counts[doc], "offset": offset}
+                pieces = pa.record_batch({"doc_id": group["doc_id"].take(doc), **piece}).to_struct_array()
+                firsts = run_offsets(sequence)
+                first_id = (group["partition"][0].as_py() << _SEQUENCE_BITS) + n_sequences
                 yield {
-                    "doc_id": group["doc_id"].take(doc),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": counts[doc],
-                    "sequence_id": (group["partition"][0].as_py() << _SEQUENCE_BITS) + n_sequences + sequence,
-                    "offset": offset,
-                    "ids": binaries(ids[ranges(offsets_of(counts)[doc] + start, length)], offsets_of(length)),
+                    "sequence_id": first_id + sequence[firsts[:-1]],
+                    "ids": binaries(ids[ranges(offsets_of(counts)[doc] + start, length)], offsets_of(length)[firsts]),
+                    "pieces": pa.ListArray.from_arrays(firsts, pieces),
                 }
-                n_sequences += int(sequence[-1]) + 1
+                n_sequences += len(firsts) - 1
 
     place = F.monotonically_increasing_id() if keep_order else F.col("doc_id")
-    ordered = docs.select("doc_id", "text", place.alias("place")).sortWithinPartitions("place", "text")
-    return map_batches(ordered.select("doc_id", "text", F.spark_partition_id().alias("partition")), pack, PIECES)
+    ordered = docs.select("doc_id", valid_text("text").alias("text"), place.alias("place"))
+    ordered = ordered.sortWithinPartitions("place", "text").withColumn("partition", F.spark_partition_id())
+    return map_batches(ordered, pack, SEQUENCES)
+
+
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece, with its ``sequence_id``, and its ``ids`` and their ``ids_crc32`` as cut from the sequence."""
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids")
+    own_ids = F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
+    return pieces.withColumn("ids", own_ids).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )

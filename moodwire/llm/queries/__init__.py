@@ -33,9 +33,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
+    return packing.list_pieces(sequences).drop("ids")
 
 
 def find_pii(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """The named corpus queries and the pipeline on the sample tables."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from moodwire.llm import queries
 from moodwire.workspace import materialize
-from tests.llm.corpus import by_id, byte_bpe
+from tests.llm.corpus import ODD_TEXTS, by_id, byte_bpe, documents, prose
 from tests.llm.test_pii import plain_base_spans
 from tests.support import assert_matches_sql, read_rows
 
@@ -95,6 +97,21 @@ def test_each_pipeline_stage_takes_effect_on_what_the_last_one_kept(spark, sampl
     assert by_id(corpus_pipeline.pack_sequences(spark, docs, sample_dir)).keys() == kept["mixing"].keys()
 
 
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir):
+    rows = [(at, text, None, None) for at, text in enumerate([*ODD_TEXTS, prose(random.Random(1), 200_000)], 10_000)]
+    rows += [(None, "no id", "en", "src0"), *[(20_000, "the same row twice", "en", "src0")] * 2]
+    not_utf8 = spark.range(1).selectExpr("30000L AS doc_id", "CAST(X'6120FF20E2' AS string) AS text")
+    docs = queries.read_table(spark, small_dir, "documents")
+    for extra in (documents(spark, rows), not_utf8):
+        docs = docs.unionByName(extra, allowMissingColumns=True)
+    clashing = ["row", "score", "digest", "key", "block", "position", "place", "n_tokens", "toxic", "ids", "odd name"]
+    docs = source = docs.withColumns({name: F.lit("own") for name in clashing})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, small_dir), name)
+        assert docs.dtypes == source.dtypes and docs.select(*clashing).distinct().collect() == [("own",) * len(clashing)]
+    assert by_id(corpus_pipeline.pack_sequences(spark, docs, small_dir)).keys() == by_id(docs.select("doc_id")).keys()
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
