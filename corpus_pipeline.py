@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents, in the order in which they are stored, into sequences of 1,024 tokens."""
-    pieces = packing.pack_documents(docs, tokenizer_path(TOKENIZER), keep_order=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.list_pieces(packing.pack_documents(docs, tokenizer_path(TOKENIZER), keep_order=True))
 
 
 STAGES = [
