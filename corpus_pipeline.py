@@ -2,15 +2,21 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. Its result
 is written to the shared folder and read again, so a lost executor never repeats more than a part of one stage.
+
+    spark-submit corpus_pipeline.py --data tables/ --output packed/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm import mixing, near_duplicates, packing, pii, token_counts, toxicity
 from moodwire.llm.encoding import tokenizer_path
 from moodwire.llm.queries import TOKENIZER, read_table, training_labels
-from moodwire.workspace import materialize
+from moodwire.session import build_session
+from moodwire.sinks.exports import require_new, write_parquet
+from moodwire.workspace import materialize, scratch_scope
 
 # Copies have just been removed, so no document is repeated. Instead, a tenth of the tokens is given up, mostly by
 # the largest sources.
@@ -59,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    require_new(spark, args.output)
+    with scratch_scope(spark):
+        write_parquet(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
