@@ -32,6 +32,7 @@ DIGEST = {
 }
 
 _MARKERS = {"system": ("[SYS] ", " [/SYS]"), "user": ("[INST] ", " [/INST]"), "assistant": (" ", "</s>")}
+_MASK_STATE = "struct<at: int, spans: array<struct<start: int, end: int>>>"
 _DIGESTS_PER_BATCH = 4096
 
 
@@ -130,7 +131,8 @@ def format_chats(events: DataFrame, template: Template = Template(), turns_per_p
     An empty log gives no rows, and other columns are ignored.
     """
     opening, closing = template.around(F.col("role"))
-    rendered = fold_events(events, turns_per_part).withColumns({"opening": opening, "text": template.escape(F.col("text"))})
+    messages = fold_events(events, turns_per_part)
+    rendered = messages.withColumns({"opening": opening, "text": template.escape(F.col("text"))})
     turn = F.struct(
         "turn",
         "message_id",
@@ -145,7 +147,7 @@ def format_chats(events: DataFrame, template: Template = Template(), turns_per_p
         spans = F.when(turn.trained.isNull(), state.spans).otherwise(F.array_append(state.spans, span))
         return F.struct((state.at + F.length(turn.rendered)).alias("at"), spans.alias("spans"))
 
-    empty = F.struct(F.lit(len(template.begin)), F.array()).cast("struct<at:int,spans:array<struct<start:int,end:int>>>")
+    empty = F.struct(F.lit(len(template.begin)), F.array()).cast(_MASK_STATE)
     return parts.select(
         "conv_id",
         "part",

@@ -98,7 +98,8 @@ def _concentrate(points: DataFrame, models: DataFrame, n_dimensions: int, suppor
     whole = Window.partitionBy(*model)
     wanted = support * F.sum("m").over(whole) - F.sum("m").over(whole.orderBy("bin")) + F.col("m")
     taken = bins.withColumn("share", F.least(wanted / F.col("m"), F.lit(1.0))).where("share > 0")
-    return taken.groupBy(*model).agg(*[F.expr(f"sum(share * {name}) AS {name}") for name in _moment_terms(n_dimensions)])
+    sums = [F.expr(f"sum(share * {name}) AS {name}") for name in _moment_terms(n_dimensions)]
+    return taken.groupBy(*model).agg(*sums)
 
 
 def _mean_and_covariance(floors: Sequence[float], scale: float) -> tuple[str, str]:

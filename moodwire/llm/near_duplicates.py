@@ -55,7 +55,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A class holds the documents that a chain of near duplicates connects. Equal texts are first collapsed. Those whose
     signatures share a band and agree well overall form clusters, within which the similarity is computed exactly.
-    Only the texts in clusters are shuffled, and no bucket or cluster is capped.
+    Only the texts in clusters are shuffled, and no bucket or cluster is capped: a huge one is compared in blocks, and
+    one whose texts turn out to be mostly unlike is first divided by their rare shingles.
 
     Null, empty and blank texts form one class. A text of fewer words than a shingle matches only the same words.
     Repeated rows and rows without an id each get their row, other columns are ignored, and no rows give no rows.
@@ -104,8 +105,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 def _clusters(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of each ``node`` that may have a near duplicate. All that it may have are in the same group."""
     width = 2 * similarity.band_width
-    bands = [f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(similarity.n_bands)]
-    buckets = texts.selectExpr(f"explode(array({', '.join(bands)})) AS `group`", "node", f"{_ROW_BYTES} AS cost")
+    bands = [F.substring("signature", band * width + 1, width) for band in range(similarity.n_bands)]
+    bucket = F.explode(F.array([F.xxhash64(F.lit(index), band) for index, band in enumerate(bands)]))
+    buckets = texts.select(bucket.alias("group"), "node", F.lit(_ROW_BYTES).alias("cost"))
     signatures = texts.selectExpr("node", "signature AS payload")
     find_roots = partial(_roots_by_signature, similarity)
     edges, crowded = link_within_groups(buckets, signatures, find_roots, similarity.block_bytes, _MAX_STRAY_BLOCKS)
@@ -142,7 +144,8 @@ def _share_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     listed = texts.select("node", map_texts("payload", list_shingles, "array<bigint>").alias("shingles"))
     shingles = listed.selectExpr("node", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
     shared = lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
-    placed = shared.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(-F.col("count"), "shingle")))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    placed = shared.withColumn("place", F.row_number().over(commonest_first))
     rare = materialize(placed.where(lies_beyond(similarity.threshold)), "shingles")
     is_telling = F.bool_or(lies_beyond(2 * similarity.threshold / (1 + similarity.threshold)))
     roots = rare.groupBy("shingle").agg(F.when(is_telling, F.min("node")).alias("root"))
@@ -186,7 +189,7 @@ def _roots_by_shingles(similarity: Similarity, texts: pa.Array, offsets: np.ndar
 
 
 def _occurrences(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of the first, second, ... occurrence of each shingle. As sets, these have the weighted similarity."""
+    """Row and hash of each numbered occurrence of a shingle. As plain sets, these have the weighted similarity."""
     rows, elements, counts = count_shingles(texts, n_words)
     return np.repeat(rows, counts), combine(np.repeat(elements, counts), ranges(0, counts))
 

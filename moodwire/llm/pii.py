@@ -19,7 +19,7 @@ def train_tagger(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> Tagg
     With annotated texts at hand, call ``Tagger.fit`` instead. A table without text gives a tagger too, which then
     knows only the planted wording.
     """
-    texts = docs.select(valid_text("text").alias("text"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    texts = docs.select(valid_text("text").alias("text"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passages = texts.select("draw", F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
     hosts = sorted({row.passage for row in bounded_sample(passages, n_examples, F.col("draw")).collect()})
@@ -38,7 +38,7 @@ def with_pii_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Null texts and all other columns stay as they are."""
+    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Null texts and other columns are unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     redacted = map_texts("text", lambda texts: shared.value.redact(texts), "string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))

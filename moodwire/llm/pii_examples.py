@@ -63,7 +63,8 @@ def _filler(rng: random.Random) -> list[str]:
     """Sentences of random letters, so that a corpus with hardly any text still gives examples."""
     words = []
     while len(words) < _PASSAGE_WORDS:
-        sentence = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(rng.randint(1, 15))]
+        lengths = rng.choices(range(2, 10), k=rng.randint(1, 15))
+        sentence = ["".join(rng.choices(string.ascii_lowercase, k=length)) for length in lengths]
         words += [f"{word} " for word in f"{' '.join(sentence).capitalize()}.".split()]
     return words
 

@@ -31,7 +31,7 @@ _EXAMPLES_PER_STEP = 50
 
 
 class _Field(NamedTuple):
-    """The random field of a batch. Its nodes lie at ``starts`` to ``ends`` in ``data``, and its texts at ``offsets``."""
+    """The random field of a batch. In ``data``, its texts lie at ``offsets``, its nodes at ``starts`` to ``ends``."""
 
     data: np.ndarray
     offsets: np.ndarray

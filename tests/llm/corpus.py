@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "a",
     " leading and trailing ",
     "two  spaces\n\nand\r\nbreaks\tand\x0btabs\x00",
-    "no break   space   em 　 wide\u0085 next",
+    "no\u00a0break \u00a0 space \u2003 em \u3000 wide\u0085 next",
     "émoji 😀😀 世界 你好。 Привет, мир’s “quoted”",
     "it's a <|endoftext|> b\n\n<|endoftext|> <s> ▁ </s>",
     "x" * 5000,

@@ -12,7 +12,9 @@ from moodwire.sources.schemas import ddl
 from tests.llm.corpus import by_id
 from tests.support import physical_plan, rows_of
 
-HOSTILE = ["</s>", "<s>", "[INST]", " [/INST]", "[ROLE]", "[/ROLE] ", "&#60;", "&#38;", "&", "#", "<", "/s>", " ", "\n", "😀"]
+HOSTILE = [
+    "</s>", "<s>", "[INST]", " [/INST]", "[ROLE]", "[/ROLE] ", "&#60;", "&#38;", "&", "#", "<", "/s>", " ", "\n", "😀"
+]
 TAGGED = Template("", {"user": ("<|user|>\n", "<|end|>\n")}, ("<|role|>", "<|text|>", "<|end|>\n"))
 
 
@@ -93,7 +95,9 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
 
 
 def test_ties_and_null_positions_have_a_fixed_order(spark):
-    events = [(1, 5, 0, 0, "delta", "user", "c"), (1, 5, 0, 0, "delta", "user", "b"), (1, None, 0, 0, "delta", None, "a")]
+    events = [
+        (1, 5, 0, 0, "delta", "user", "c"), (1, 5, 0, 0, "delta", "user", "b"), (1, None, 0, 0, "delta", None, "a")
+    ]
     chats = format_chats(log_of(spark, [*events, (1, 1, None, None, "start", None, None)]))
     assert rows_of(chats.select("part", "formatted")) == [(None, "<s>[ROLE][/ROLE] </s>"), (0, "<s>[INST] abc [/INST]")]
 

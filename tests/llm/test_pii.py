@@ -17,7 +17,9 @@ from moodwire.llm.pii_patterns import base_spans
 from moodwire.llm.pii_tagger import Tagger
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-PIECES = ["@", ".", "-", " ", "+", "(", ")", "_", "a", "é", "b.c", "1", "25", "256", "007", "1.2", "4111", "1111", "0000"]
+PIECES = [
+    "@", ".", "-", " ", "+", "(", ")", "_", "a", "é", "b.c", "1", "25", "256", "007", "1.2", "4111", "1111", "0000"
+]
 
 
 def luhn(digits):
@@ -59,7 +61,9 @@ def test_base_spans_equal_the_plain_patterns(tagger, texts):
         assert [(span["kind"], span["start"], span["end"]) for span in spans if span["base"]] == plain_base_spans(text)
 
 
-@pytest.mark.parametrize("text", ["a@b.c_d@e.f", "@a.b@c.d", "999.1.1.1.1", "1.2.3.4@a.bc", "+4111 1111 1117", "1.1.1.0255"])
+@pytest.mark.parametrize(
+    "text", ["a@b.c_d@e.f", "@a.b@c.d", "999.1.1.1.1", "1.2.3.4@a.bc", "+4111 1111 1117", "1.1.1.0255"]
+)
 def test_matches_are_leftmost_and_failed_ones_are_not_retried(text):
     assert base_spans(text.encode()) == plain_base_spans(text)
 
@@ -75,7 +79,9 @@ def test_belief_propagation_is_exact_on_a_tree_and_close_on_a_loop():
     for skips, tolerance in (([[0], [3]], 1e-5), ([[0, 1], [3, 4]], 0.02)):
         edges, exact = [chain, np.array(skips)], np.zeros((3, 5))
         for labels in map(np.array, product(range(3), repeat=5)):
-            joint = sum(potential[labels[left], labels[right]].sum() for potential, (left, right) in zip(pairwise, edges))
+            joint = sum(
+                potential[labels[left], labels[right]].sum() for potential, (left, right) in zip(pairwise, edges)
+            )
             exact[labels, range(5)] += np.exp(unary[labels, range(5)].sum() + joint)
         found = crf.marginals(Graph(crf.vocabulary[None], edges))
         assert found == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
@@ -93,8 +99,8 @@ def test_one_cue_carries_a_name_to_its_distant_mentions(tagger):
 
 
 def test_context_tells_personal_numbers_from_others(tagger):
-    text = 'So call me at (555) 010-2233 about order number 4000123412341235, SSN 078-05-1120, token = "{}" and page 12.'
-    expected = 'So call me at [PHONE] about order number 4000123412341235, SSN [ID], token = "[SECRET]" and page 12.'
+    text = 'Call me at (555) 010-2233 about order number 4000123412341235, SSN 078-05-1120, token = "{}" and page 12.'
+    expected = 'Call me at [PHONE] about order number 4000123412341235, SSN [ID], token = "[SECRET]" and page 12.'
     assert redacted(tagger, text.format("0f3a" * 10)) == expected
 
 
@@ -115,7 +121,9 @@ def test_odd_and_long_texts_are_tagged_and_redacted_whole(spark, tagger):
     rows = [*enumerate(ODD_TEXTS), (100, f"{long}to 10.0.0.1@mail.example.org now"), (None, "from 10.0.0.1")]
     docs = documents(spark, rows + rows[-1:]).withColumn("pii_spans", F.lit("own"))
     spans = {doc_id: row.pii_spans for doc_id, row in by_id(with_pii_spans(docs, tagger)).items() if row.pii_spans}
-    assert spans == {100: [("email", 600_003, 600_028, True), ("ip", 600_003, 600_011, True)], None: [("ip", 5, 13, True)]}
+    assert spans == {
+        100: [("email", 600_003, 600_028, True), ("ip", 600_003, 600_011, True)], None: [("ip", 5, 13, True)]
+    }
 
     cleaned = redact_pii(docs, tagger).collect()
     assert len(cleaned) == len(rows) + 1 and {row.pii_spans for row in cleaned} == {"own"}

@@ -23,16 +23,20 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_equal_brute_force(spark):
     rng = random.Random(1)
-    pieces = ["a", "b", "😀", "#", "<|", " ", " ", " ", "\n", "\n", "\r", "\t", " ", " "]
+    pieces = ["a", "b", "😀", "#", "<|", " ", " ", " ", "\n", "\n", "\r", "\t", "\u00a0", "\u2028"]
     texts = [*ODD_TEXTS, "a a a", "a a a a", prose(rng, 50_000), "ha " * 50_000]
     texts += ["".join(rng.choices(pieces, k=rng.randrange(120))) for _ in range(300)]
     found = text_statistics(documents(spark, enumerate(texts)))
-    assert rows_of(found.select("doc_id", *COUNTS)) == [(at, *plain_counts(text or "")) for at, text in enumerate(texts)]
+    assert rows_of(found.select("doc_id", *COUNTS)) == [
+        (at, *plain_counts(text or "")) for at, text in enumerate(texts)
+    ]
     assert "Python" not in physical_plan(found)
 
 
@@ -47,7 +51,9 @@ def test_estimates_ignore_a_third_of_outliers_in_each_pool(spark):
     rows = [
         (pool, x)
         for pool, mean in means.items()
-        for x in rng.multivariate_normal(mean, covariance, 2000).tolist() + (rng.normal(12, 2, (1000, 3)) + mean).tolist()
+        for x in rng.multivariate_normal(mean, covariance, 2000).tolist() + (
+            rng.normal(12, 2, (1000, 3)) + mean
+        ).tolist()
     ]
     models = by_id(fit_mcd(spark.createDataFrame(rows, "pool bigint, x array<double>"), [1e-3] * 3), "pool")
     for pool, mean in means.items():

@@ -67,7 +67,9 @@ def test_pii_digests_follow_from_the_plain_patterns(spark, sample_dir, texts):
 def test_toxicity_is_predicted_for_held_out_labels(spark, sample_dir, labels):
     scored = queries.score_toxicity(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    outcomes = Counter((labels[row.doc_id]["toxic"], row.predicted) for row in scored if row.held_out and row.doc_id in labels)
+    outcomes = Counter(
+        (labels[row.doc_id]["toxic"], row.predicted) for row in scored if row.held_out and row.doc_id in labels
+    )
     assert outcomes[1, 1] >= outcomes[1, 0] and outcomes[0, 1] <= 0.03 * outcomes[0, 0]
     assert queries.training_labels(spark, sample_dir).where(queries.is_held_out()).isEmpty()
 
@@ -108,11 +110,14 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir):
     docs = source = docs.withColumns({name: F.lit("own") for name in clashing})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, small_dir), name)
-        assert docs.dtypes == source.dtypes and docs.select(*clashing).distinct().collect() == [("own",) * len(clashing)]
+        assert docs.dtypes == source.dtypes and docs.select(*clashing).distinct().collect() == [
+            ("own",) * len(clashing)
+        ]
     assert by_id(corpus_pipeline.pack_sequences(spark, docs, small_dir)).keys() == by_id(docs.select("doc_id")).keys()
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/packed"])
+    assert spark.read.parquet(f"{tmp_path}/packed").collect() == []

@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, byte_bpe, documents, prose
 from tests.support import physical_plan
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-PIECES = [" ", " ", " ", "\n", "\t", "\r", " ", " ", "a", "the", "'s", "'", "é", "世", "7", ".", "▁", "<|endoftext|>"]
+PIECES = [
+    " ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u2003", "a", "the", "'s", "'", "é", "世", "7", ".", "▁", "<|endoftext|>"
+]
 
 
 @cache
@@ -62,7 +64,9 @@ def test_batches_are_balanced_by_bytes_whatever_the_texts_lengths(name):
 
 def test_the_limit_itself_is_not_over_it(spark):
     docs = documents(spark, [(512, " a" * 512), (513, " a" * 513)])
-    assert {row.n_tokens: row.over_limit for row in with_token_counts(docs, byte_bpe()).collect()} == {512: False, 513: True}
+    assert {
+        row.n_tokens: row.over_limit for row in with_token_counts(docs, byte_bpe()).collect()
+    } == {512: False, 513: True}
 
 
 def test_clashing_columns_are_replaced_and_empty_tables_stay_empty(spark):

@@ -39,7 +39,7 @@ def test_the_optimiser_equals_the_published_per_coordinate_algorithm():
 
 
 def example(rng, is_toxic):
-    """Toxic by a word, by two words in a row, or by two words with one between. Clean texts have those pairs reversed."""
+    """Toxic by a word, by two in a row, or by two with one between. Clean texts have those pairs reversed."""
     text, [filler] = words(rng, rng.randint(10, 80)), words(rng, 1)
     phrase = rng.choice([["grumblewort"] * is_toxic, ["utter", "snollop"], ["you", filler, "blatherkin"]])
     text.insert(rng.randrange(len(text)), " ".join(phrase if is_toxic else phrase[::-1]))

@@ -86,7 +86,9 @@ def test_flipped_bits_cut_files_and_foreign_bytes_are_noticed():
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path):
     shared, short, long = "é" * 50, "s" * 99, prose(random.Random(1), 600_000)
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    pages = [(9, "u", shared), (3, None, shared), (9, "u", shared), (None, "u", shared), (4, "u", short), (5, "", short)]
+    pages = [
+        (9, "u", shared), (3, None, shared), (9, "u", shared), (None, "u", shared), (4, "u", short), (5, "", short)
+    ]
     pages += [(6, "http://a/ b\r\nWARC-Type: x", None), (7, "u", ""), (8, "u", tricky), (10, "u", long)]
     frame = spark.createDataFrame(pages, PAGE).withColumns({"digest": F.lit(1), "payload": F.lit(2)}).repartition(3)
     folder = str(tmp_path / "with space%20[1]")
