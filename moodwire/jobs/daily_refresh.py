@@ -82,7 +82,7 @@ class DailyRefresh:
 
         entering = self.report.read_batch(day)
         touched = F.col("id_range").isin(id_ranges(entering))
-        leaving = self.report.read(before=day, narrow=lambda rows: rows.where(touched).join(entering, "id", "left_semi"))
+        leaving = self.report.read(day, narrow=lambda rows: rows.where(touched).join(entering, "id", "left_semi"))
         moves = entering.withColumn("sign", F.lit(1)).union(leaving.withColumn("sign", F.lit(-1)))
         increments = moves.select(
             "tweet_day",

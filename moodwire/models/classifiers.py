@@ -50,7 +50,9 @@ def predict_retweets(tweets: DataFrame, model_path: str, min_retweets: int = 10)
     return _classify_binary(features.popularity_terms(tweets), labels, model_path)
 
 
-def _classify_binary(rows: DataFrame, labels: DataFrame, model_path: str, wanted: Column | bool = True) -> Classification:
+def _classify_binary(
+    rows: DataFrame, labels: DataFrame, model_path: str, wanted: Column | bool = True
+) -> Classification:
     applied = _fit_and_apply(rows, labels, [False, True], model_path, wanted)
     predictions = applied.selectExpr("id", "split", "label", "probabilities[1] AS probability")
     return _assess(predictions, lambda test: ranking_quality(test, "probability"), model_path)

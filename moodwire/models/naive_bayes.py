@@ -38,7 +38,8 @@ class NaiveBayes:
             .where(is_prior | (sum(map(F.col, classes)) >= MIN_EXAMPLES_PER_TERM))
         )
         counts = materialize(counts, "term-counts")
-        totals = counts.where(~is_prior).agg(F.struct(*[F.sum(F.col(name) + 1).alias(name) for name in classes])).scalar()
+        smoothed = F.struct(*[F.sum(F.col(name) + 1).alias(name) for name in classes])
+        totals = counts.where(~is_prior).agg(smoothed).scalar()
         weights = {name: F.log((F.col(name) + 1) / F.when(is_prior, 1).otherwise(totals[name])) for name in classes}
         return cls(write_parquet(counts.withColumns(weights), path))
 

@@ -5,7 +5,6 @@ import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwire.files import Location
 from moodwire.sources.schemas import BROKER_RECORD, MESSAGE, conform, ddl

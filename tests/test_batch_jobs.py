@@ -146,7 +146,9 @@ def test_a_merge_rewrites_only_the_ranges_of_ids_that_it_touches(spark, tmp_path
 
 
 def test_a_daily_run_reads_only_the_ranges_of_ids_that_it_touches(spark, lexicon, tmp_path):
-    deliveries = [message(1, tweet(1, "good")), message(2, tweet(1 << 60, "good")), message(3, tweet(1 << 60, "bad"), at(days=1))]
+    deliveries = [
+        message(1, tweet(1, "good")), message(2, tweet(1 << 60, "good")), message(3, tweet(1 << 60, "bad"), at(days=1))
+    ]
     job, messages = DailyRefresh(spark, str(tmp_path), lexicon), frame(spark, "tweet_messages", deliveries)
     job.run_next(messages)
     spoil(tmp_path, "report/*/id_range=0/part-*")

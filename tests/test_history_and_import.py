@@ -18,8 +18,11 @@ DATE = "Mon Mar 04 21:05:30 UTC 2024"
 
 
 def test_a_late_message_splits_the_version_that_it_falls_into(spark, tmp_path):
-    early = [message(1, {"id": 1, "text": "a"}), message(4, {"id": 1, "text": "a", "name": None}, at(days=2)), message(5, b"")]
-    late = [message(2, {"id": 1, "text": "b", "retweets": 1}, at(days=1)), message(3, {"id": 1, "text": "b"}, at(days=1))]
+    early = [message(1, {"id": 1, "text": "a"}), message(4, {"id": 1, "text": "a", "name": None}, at(days=2))]
+    early.append(message(5, b""))
+    late = [
+        message(2, {"id": 1, "text": "b", "retweets": 1}, at(days=1)), message(3, {"id": 1, "text": "b"}, at(days=1))
+    ]
     history = TweetHistory(spark, str(tmp_path))
     assert history.load(frame(spark, "tweet_messages", early)) == 3
     assert rows_of(history.table.read().select("version", "valid_from", "valid_to")) == [(1, at(), None)]
@@ -73,7 +76,9 @@ def test_records_may_straddle_tasks_and_batches(spark, tmp_path):
     hashtags = {n: "\n".join(["tag"] * (n % 9 + 300 * (n == 50))) for n in range(100)}
     lines = [f"{n},(((null, text, name, UK, {tags},NO,NO,0.0\n" for n, tags in hashtags.items()]
     (tmp_path / "in").write_text("".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "13"}
+    ):
         imported = import_report(spark, *[str(tmp_path / name) for name in ("in", "out", "bad")])
     assert rows_of(imported.table.select("id", "hashtags")) == list(hashtags.items())
     assert imported.quarantine.isEmpty()

@@ -87,7 +87,9 @@ def test_football_classifier_ranks_well_and_its_saved_model_applies_to_new_tweet
 def test_a_rare_telling_term_counts_among_very_many_commoner_ones(spark, tmp_path):
     common = "transform(sequence(1, 300000), n -> string(n))"
     rows = spark.range(6).selectExpr("id", f"IF(id < 3, {common}, array_append({common}, 'offside')) AS terms")
-    model = NaiveBayes.fit(terms_by_id(rows), rows.selectExpr("id", "int(id >= 3) AS target"), 2, str(tmp_path / "model"))
+    model = NaiveBayes.fit(
+        terms_by_id(rows), rows.selectExpr("id", "int(id >= 3) AS target"), 2, str(tmp_path / "model")
+    )
     assert model.weights.count() == 300_002
     [row] = model.probabilities(terms_by_id(spark.range(1).selectExpr("id", "array('offside') AS terms"))).collect()
     assert row.probabilities == pytest.approx([0.2, 0.8], abs=1e-4)
@@ -97,7 +99,9 @@ def test_all_rows_of_an_id_count_towards_its_probability(spark, tmp_path):
     rated = [tweet(n, "offside" if n % 2 else "lunch") for n in range(1, 30)]
     ratings = frame(spark, "tweet_labels", [{"id": row["id"], "football": row["text"] == "offside"} for row in rated])
     tweets = tweets_of(spark, *rated, tweet(31, "zzz"), tweet(31, None, hashtags="#Offside"), tweet(32, "zzz"))
-    found = dict(rows_of(classifiers.classify_football(tweets, ratings, f"{tmp_path}/m").predictions.select("id", "probability")))
+    found = dict(
+        rows_of(classifiers.classify_football(tweets, ratings, f"{tmp_path}/m").predictions.select("id", "probability"))
+    )
     assert found[31] > 0.9 > found[32]
 
 

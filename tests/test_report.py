@@ -135,7 +135,9 @@ def test_scores_equal_a_brute_force_count(spark, lexicon, texts):
 @pytest.mark.parametrize(("options", "is_joined"), [({}, False), ({"inline_bytes": 50_000}, True)])
 def test_a_long_entry_counts_and_only_the_total_size_decides_the_plan(spark, options, is_joined):
     long_word = "o" * 100_000
-    scored = sentiment.with_score(tweets_of(spark, tweet(1, f" {long_word}")), lexicon_of(spark, [long_word], **options))
+    scored = sentiment.with_score(
+        tweets_of(spark, tweet(1, f" {long_word}")), lexicon_of(spark, [long_word], **options)
+    )
     assert rows_of(scored.select("score")) == [(0.5,)]
     assert ("Join" in physical_plan(scored)) == is_joined
 

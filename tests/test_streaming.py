@@ -195,7 +195,9 @@ def test_retweets_wait_for_their_original_across_restarts(spark, feed, root):
     assert rows_of(recaptured) == [(1, 3, at(minutes=150))]
 
 
-@pytest.mark.parametrize(("job_type", "state"), [(KeywordAlerts, "_seen"), (AuthorSessions, "_posts"), (EarlyRetweets, "_seen")])
+@pytest.mark.parametrize(
+    ("job_type", "state"), [(KeywordAlerts, "_seen"), (AuthorSessions, "_posts"), (EarlyRetweets, "_seen")]
+)
 def test_a_small_batch_after_a_long_history_reads_only_the_hours_around_it(spark, feed, root, job_type, state):
     job = job_type(spark, root)
     job.catch_up(feed.deliver(*[tweet(n, "hi", date=at(hours=n)) for n in range(30)]))

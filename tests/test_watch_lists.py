@@ -3,7 +3,16 @@ import pytest
 from moodwire import DataFolder
 from tests import brute_force
 from tests.awkward import WATCH_LISTS
-from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, settings, tweet, tweets_of, watch_lists_of
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    read_rows,
+    rows_of,
+    settings,
+    tweet,
+    tweets_of,
+    watch_lists_of,
+)
 
 both_ways = pytest.mark.parametrize("options", [{}, {"automaton_bytes": 60}], ids=["inline", "sharded"])
 

@@ -29,7 +29,9 @@ def rating(tweet_id, sentiment=None, football=None, rater="r"):
 
 
 def test_token_polarity(run):
-    tweets = [tweet(1, " Good  bad envious "), *[tweet(2, "good\tgood")] * 2, tweet(3, ""), tweet(4, " "), tweet(5, None)]
+    tweets = [
+        tweet(1, " Good  bad envious "), *[tweet(2, "good\tgood")] * 2, tweet(3, ""), tweet(4, " "), tweet(5, None)
+    ]
     first = [(1, 1, "", 0), (1, 2, "Good", 0), (1, 3, "", 0), (1, 4, "bad", -1), (1, 5, "envious", 1)]
     assert_same_rows(run("token_polarity", tweets), [*first, *[(2, 1, "good\tgood", 0)] * 2, (3, 1, "", 0)])
 
@@ -58,7 +60,9 @@ def test_country_summary(run):
 
 
 def test_country_spellings(run):
-    pairs = [(" UK", "United Kingdom"), ("uk", "United Kingdom"), ("", "Nowhere"), ("Korea", "North"), ("korea", "South")]
+    pairs = [
+        (" UK", "United Kingdom"), ("uk", "United Kingdom"), ("", "Nowhere"), ("Korea", "North"), ("korea", "South")
+    ]
     countries = ["uk ", "UK", "UK", "united kingdom", "KOREA", "Perú", " ", None]
     tweets = [tweet(1, "good manchester" if country == "UK" else "x", country=country) for country in countries]
     found = run("country_spellings", tweets, country_aliases=[{"spelling": a, "country": b} for a, b in pairs])
@@ -86,15 +90,21 @@ def test_daily_extreme_tweets(run):
     negative = [tweet(n, f"manchester {word}", date=BEFORE_MIDNIGHT) for n in (5, 4) for word in ("sad", "bad")]
     others = [tweet(1, "good"), tweet(2, "manchester"), tweet(3, "manchester good", date=None)]
     found = run("daily_extreme_tweets", [*tied, *negative, *others, tweet(6, "manchester bad", date=MIDNIGHT)])
-    expected = [(MARCH_4, "positive", place, 8 + place, f"manchester good x{12 - place}", 1 / 3) for place in range(1, 11)]
-    expected += [(MARCH_4, "negative", 1, 4, "manchester bad", -0.5), (MARCH_4, "negative", 2, 4, "manchester sad", -0.5)]
+    expected = [
+        (MARCH_4, "positive", place, 8 + place, f"manchester good x{12 - place}", 1 / 3) for place in range(1, 11)
+    ]
+    expected += [
+        (MARCH_4, "negative", 1, 4, "manchester bad", -0.5), (MARCH_4, "negative", 2, 4, "manchester sad", -0.5)
+    ]
     assert_same_rows(found, [*expected, (MARCH_5, "negative", 1, 6, "manchester bad", -0.5)])
 
 
 def test_weighted_daily_sentiment(run):
     tweets = [tweet(1, "good", retweets=None), tweet(2, "good", retweets=-1), tweet(3, "bad x", name="bo", retweets=7)]
     tweets += [tweet(4, "bad", name=None, date=MIDNIGHT, retweets=2**31 - 1), tweet(5, "good", date=None)]
-    assert_same_rows(run("weighted_daily_sentiment", tweets), [(MARCH_4, 3, 0.5, -0.2, 0.25), (MARCH_5, 1, -1.0, -1.0, None)])
+    assert_same_rows(
+        run("weighted_daily_sentiment", tweets), [(MARCH_4, 3, 0.5, -0.2, 0.25), (MARCH_5, 1, -1.0, -1.0, None)]
+    )
 
 
 def test_rolling_country_sentiment_spans_seven_calendar_days(run):
@@ -139,26 +149,37 @@ def test_trending_hashtags_look_back_exactly_seven_days(run):
 
 
 def test_topic_daily_share(run):
-    tweets = [tweet(1, "good TRAIN tram x"), tweet(2, None, hashtags="tram"), tweet(3), tweet(4), tweet(5, date=MIDNIGHT)]
+    tweets = [
+        tweet(1, "good TRAIN tram x"), tweet(2, None, hashtags="tram"), tweet(3), tweet(4), tweet(5, date=MIDNIGHT)
+    ]
     quiet = [("unused", MARCH_4, 0, 0.0, None), *[(topic, MARCH_5, 0, 0.0, None) for topic in LISTS]]
     found = run("topic_daily_share", [*tweets, tweet(6, "rain", date=None)])
     assert_same_rows(found, [("rail", MARCH_4, 2, 0.5, 0.25), ("weather", MARCH_4, 1, 0.25, 0.25), *quiet])
 
 
 def test_topic_retention(run):
-    tweets = [tweet(1, "tram", date=BEFORE_MIDNIGHT), tweet(2, "tram", name="Ana"), *[tweet(3, "train", date=MIDNIGHT)] * 2]
+    tweets = [
+        tweet(1, "tram", date=BEFORE_MIDNIGHT), tweet(2, "tram", name="Ana"), *[tweet(3, "train", date=MIDNIGHT)] * 2
+    ]
     found = run("topic_retention", [*tweets, tweet(4, "tram", name=None), tweet(5, "tram", name="cy", date=None)])
-    assert_same_rows(found, [("rail", MARCH_4, 0, 2, 2, 1.0), ("rail", MARCH_4, 1, 2, 1, 0.5), ("weather", MARCH_5, 0, 1, 1, 1.0)])
+    assert_same_rows(
+        found, [("rail", MARCH_4, 0, 2, 2, 1.0), ("rail", MARCH_4, 1, 2, 1, 0.5), ("weather", MARCH_5, 0, 1, 1, 1.0)]
+    )
 
 
 def test_topic_overlap(run):
-    tweets = [tweet(1, "train"), tweet(1, "tram"), tweet(1, "rain"), tweet(2, "tram", hashtags="Rain"), tweet(3, "rain")]
+    tweets = [
+        tweet(1, "train"), tweet(1, "tram"), tweet(1, "rain"), tweet(2, "tram", hashtags="Rain"), tweet(3, "rain")
+    ]
     assert_same_rows(run("topic_overlap", tweets), [("rail", "weather", 3, 4, 2, 0.4)])
 
 
 def test_topic_term_audit(run):
-    tweets = [tweet(1, "Trains, tram_"), tweet(2, "train2 (train)"), tweet(3, "érain", hashtags=None), tweet(4, "ra", hashtags="in")]
-    expected = [("rail", "train", 2, 1, 1), ("rail", "tram", 1, 1, 0), ("weather", "rain", 3, 0, 3), ("unused", "c++", 0, 0, 0)]
+    tweets = [tweet(1, "Trains, tram_"), tweet(2, "train2 (train)")]
+    tweets += [tweet(3, "érain", hashtags=None), tweet(4, "ra", hashtags="in")]
+    expected = [
+        ("rail", "train", 2, 1, 1), ("rail", "tram", 1, 1, 0), ("weather", "rain", 3, 0, 3), ("unused", "c++", 0, 0, 0)
+    ]
     assert_same_rows(run("topic_term_audit", tweets), expected)
 
 
@@ -188,23 +209,33 @@ def test_lexicon_usage(run):
 
 def test_lexicon_vs_labels(run):
     tweets = [tweet(1, "good"), tweet(2, "good"), tweet(2, "bad x"), tweet(3, "x"), tweet(4, None), tweet(5, "bad")]
-    ratings = [rating(1, 1), rating(2, 1), rating(2, 0), rating(3, 1), rating(3, -1), rating(4, -1), rating(5), rating(6, 1)]
+    ratings = [
+        rating(1, 1), rating(2, 1), rating(2, 0), rating(3, 1), rating(3, -1), rating(4, -1), rating(5), rating(6, 1)
+    ]
     cells = run("lexicon_vs_labels", tweets, tweet_labels=ratings)
     assert_same_rows(cells.where("n_ids > 0"), [(1, 1, 1, 0.5, 1.0), (1, 0, 1, 0.5, 0.5), (0, 0, 1, 1.0, 0.5)])
     assert_same_rows(cells.where("label = -1"), [(-1, -1, 0, None, None), (-1, 0, 0, None, 0.0), (-1, 1, 0, None, 0.0)])
 
 
 def test_football_terms_vs_labels(run):
-    tweets = [tweet(1, "league"), tweet(1, "x", hashtags="FCB"), tweet(2, "colleague"), tweet(3, "offside"), tweet(4, "goal")]
-    ratings = [rating(tweet_id, football=verdict) for tweet_id, verdict in [(1, True), (2, True), (2, False), (3, True)]]
+    tweets = [
+        tweet(1, "league"), tweet(1, "x", hashtags="FCB"), tweet(2, "colleague"), tweet(3, "offside"), tweet(4, "goal")
+    ]
+    ratings = [
+        rating(tweet_id, football=verdict) for tweet_id, verdict in [(1, True), (2, True), (2, False), (3, True)]
+    ]
     terms = run("football_terms_vs_labels", tweets, tweet_labels=ratings).where("term IN ('league', 'fcb', 'goal')")
     assert_same_rows(terms, [("league", 2, 1, 0.5, 0.5), ("fcb", 1, 1, 1.0, 0.5), ("goal", 0, 0, None, 0.0)])
 
 
 def test_rater_agreement(run):
     given = [(1, 1, "a"), (1, 1, "b"), (1, -1, "c"), (1, None, "c"), (2, 0, "d"), (2, 1, "d")]
-    found = run("rater_agreement", tweet_labels=[rating(tweet_id, value, rater=rater) for tweet_id, value, rater in given])
-    assert_same_rows(found, [("a", 1, 2, 0.5, 1.0), ("b", 1, 2, 0.5, 1.0), ("c", 1, 2, 0.0, -2.0), ("d", 2, 0, None, None)])
+    found = run(
+        "rater_agreement", tweet_labels=[rating(tweet_id, value, rater=rater) for tweet_id, value, rater in given]
+    )
+    assert_same_rows(
+        found, [("a", 1, 2, 0.5, 1.0), ("b", 1, 2, 0.5, 1.0), ("c", 1, 2, 0.0, -2.0), ("d", 2, 0, None, None)]
+    )
 
 
 def test_store_coverage(run):
