@@ -13,20 +13,31 @@ _GAPS_PER_BLOCK = 10_000
 
 
 def summary(annotated: DataFrame) -> DataFrame:
-    """Per author: activity, keyword interest, most frequent country and mean score."""
-    named = annotated.where("name IS NOT NULL")
-    activity = named.groupBy("name").agg(
-        F.count("*").alias("n_tweets"),
-        F.count_distinct("id").alias("n_ids"),
-        F.count_if("keyword_hit").alias("n_keyword"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.avg("score").alias("mean_score"),
+    """Per author: activity, keyword interest, most frequent country and mean score.
+
+    One scan gives totals per author and id, which count the ids, and per author and country, which give the rest.
+    """
+    totals = (
+        annotated.where("name IS NOT NULL")
+        .groupingSets([["name", "id"], ["name", "country"]], "name", "id", "country")
+        .agg(
+            (F.grouping("id") == 1).alias("by_country"),
+            F.count("*").alias("n"),
+            F.count_if("keyword_hit").alias("n_keyword"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("score").alias("n_scored"),
+            F.sum("score").alias("score_sum"),
+        )
     )
-    countries = named.where(F.col("country") != "").groupBy("name", "country").count()
-    main = countries.groupBy("name").agg(F.min(F.struct(-F.col("count"), "country"))["country"].alias("main_country"))
-    return activity.join(main, "name", "left").select(
-        "name", "n_tweets", "n_ids", "n_keyword", "first_date", "last_date", "main_country", "mean_score"
+    return totals.groupBy("name").agg(
+        F.expr("sum(n) FILTER (WHERE by_country) AS n_tweets"),
+        F.expr("count_if(NOT by_country) AS n_ids"),
+        F.expr("sum(n_keyword) FILTER (WHERE by_country) AS n_keyword"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.expr("min(struct(-n, country)) FILTER (WHERE country != '')")["country"].alias("main_country"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("mean_score"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import contains_any
 from moodwire.operators.flags import SEARCHED_COLUMNS
 from moodwire.operators.lexicon import Lexicon
-from moodwire.operators.relational import lookup
+from moodwire.operators.relational import MAX_BROADCAST_ROWS, lookup
 from moodwire.operators.sentiment import score_by_id
 
 
@@ -24,9 +24,16 @@ def football_labels(ratings: DataFrame) -> DataFrame:
     return rated.groupBy("id").agg((2 * F.count_if("football") > F.count("*")).alias("label"))
 
 
+def _thin_to_rated(tweets: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Drop unrated tweets at the scan, if the rated ids are few enough to broadcast. A later join drops them anyway."""
+    if ratings.count() > MAX_BROADCAST_ROWS:
+        return tweets
+    return tweets.join(F.broadcast(ratings.select("id")), "id", "left_semi")
+
+
 def lexicon_confusion(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The nine cells of hand ``label`` against the ``predicted`` sign of the id's score."""
-    both = score_by_id(tweets, lexicon).join(sentiment_labels(ratings), "id")
+    both = score_by_id(_thin_to_rated(tweets, ratings), lexicon).join(sentiment_labels(ratings), "id")
     outcomes = both.selectExpr("label", "int(sign(score)) AS predicted", "1 AS n_ids")
     empty_cells = tweets.sparkSession.range(0, 9, 1, 1).selectExpr("int(id div 3 - 1)", "int(id % 3 - 1)", "0")
     cells = outcomes.union(empty_cells).groupBy("label", "predicted").agg(F.sum("n_ids").alias("n_ids"))
@@ -45,7 +52,8 @@ def term_precision(tweets: DataFrame, ratings: DataFrame, terms: Sequence[str])
     """
     folded = list(dict.fromkeys(term.lower() for term in terms))
     hits = [F.bool_or(contains_any(SEARCHED_COLUMNS, [term])) for term in folded]
-    per_id = tweets.groupBy("id").agg(F.array(*hits).alias("hits")).join(football_labels(ratings), "id")
+    rated = _thin_to_rated(tweets, ratings)
+    per_id = rated.groupBy("id").agg(F.array(*hits).alias("hits")).join(football_labels(ratings), "id")
     return (
         per_id.select("label", F.explode(F.map_from_arrays(F.lit(folded), "hits")).alias("term", "hit"))
         .groupBy("term")
