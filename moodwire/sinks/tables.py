@@ -54,6 +54,10 @@ class _CommittedTable:
     def has_batch(self, number: int) -> bool:
         return bool(Location(self.spark, self.root).glob(f"_commits/commit={number}_*"))
 
+    def complete(self, number: int) -> bool:
+        """Finish batch ``number`` if an earlier try has written all of it. Returns whether the table has it now."""
+        return self.has_batch(number)
+
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes, which may be deleted while nothing writes to the table.
 
@@ -169,7 +173,7 @@ class AppendTable(_BatchedTable):
 
     def append(self, frame: DataFrame, number: int) -> None:
         """Add the rows of batch ``number``, unless that batch is in the table already."""
-        if self.has_batch(number) or self.complete(number):
+        if self.complete(number):
             return
         commit = Commit.new(number, since=number)
         self._write(frame, commit, self._staging(commit))
@@ -177,9 +181,10 @@ class AppendTable(_BatchedTable):
         self._move_into_view(commit)
 
     def complete(self, number: int) -> bool:
-        """Finish batch ``number`` if an earlier try has written all of it. Returns whether one has."""
+        if self.has_batch(number):
+            return True
         whole = Location(self.spark, self.root).glob(f"_staging/commit={number}_*/_whole")
-        if whole and not self.has_batch(number):
+        if whole:
             self._move_into_view(Commit.of_path(whole[0].removesuffix("/_whole")))
         return bool(whole)
 

@@ -111,7 +111,7 @@ class FeedJob(ABC):
         return self.result()
 
     def _write_once(self, batch: DataFrame, number: int) -> None:
-        if self.table.has_batch(number):
+        if self.table.complete(number):
             # Spark's state store advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
