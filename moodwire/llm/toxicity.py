@@ -1,5 +1,6 @@
 """A sparse toxicity classifier over hashed word n-grams and skip-grams, trained by FTRL-proximal."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import alphanumeric, binaries, bytes_of, combine, hash_words, run_offsets, slices_by_bytes
+from moodwire.llm.arrays import alphanumeric, combine, hash_words, run_offsets, slices_by_bytes
 from moodwire.llm.frames import bounded_sample, stored_for_join, valid_text
 from moodwire.llm.ftrl import Ftrl, sigmoid
 from moodwire.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts
@@ -22,7 +23,7 @@ _DISTANCES = (1, 2, 3)
 _BIAS = 0
 # A log-count ratio is shrunk as if its feature had also been seen this often without any leaning.
 _PRIOR_EXAMPLES = 20
-_BLOCKS = 16
+_BLOCKS = 64
 
 
 def hashed_grams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,11 +102,11 @@ def train_toxicity(
     )
     state, context = np.zeros((1 << bits, 2), np.float32), docs.sparkSession.sparkContext
     with cached(examples.select("text", "toxic")) as examples:
-        counts, n_shards = _sum_over_shards(examples, partial(_count_by_label, bits))
-        values = _log_count_ratios(state + counts)
+        counts, n_shards = _sum_over_shards(examples, partial(_count_by_label, bits), state.shape)
+        values = _log_count_ratios(counts)
         for _ in range(epochs if n_shards else 0):
             shared = context.broadcast((state, values))
-            change, _ = _sum_over_shards(examples, partial(_run_epoch, bits, optimiser, shared))
+            change, _ = _sum_over_shards(examples, partial(_run_epoch, bits, optimiser, shared), state.shape)
             state += change / n_shards
             shared.unpersist()
     weights = optimiser.weights(state) * values
@@ -145,28 +146,41 @@ def _run_epoch(bits: int, optimiser: Ftrl, shared: Broadcast, batches: Batches)
     return state - common
 
 
-def _sum_over_shards(examples: DataFrame, measure: Callable[[Batches], np.ndarray]) -> tuple[np.ndarray | int, int]:
-    """The sum of the two-column arrays that ``measure`` gives for the shards that have rows, and their number.
+def _sum_over_shards(
+    examples: DataFrame, measure: Callable[[Batches], np.ndarray], shape: tuple[int, int]
+) -> tuple[np.ndarray, int]:
+    """The sum of the arrays that ``measure`` gives for the shards that have rows, and the number of those.
 
-    The arrays are cut into blocks, which Spark adds up side by side.
+    The arrays are cut into blocks, which Spark adds up side by side. Only non-zero cells travel, so the volume follows
+    the examples and not the number of shards.
     """
 
     def measure_shard(batches: Batches) -> Iterator[dict]:
         if first := next(batches, None):
-            cells = measure(chain([first], batches)).ravel()
-            blocks = binaries(cells, np.linspace(0, len(cells), _BLOCKS + 1, dtype=np.int64))
-            yield {"block": np.arange(_BLOCKS), "n_shards": [1] * _BLOCKS, "cells": blocks}
+            blocks = measure(chain([first], batches)).reshape(_BLOCKS, -1)
+            yield {"block": np.arange(_BLOCKS), "n_shards": [1] * _BLOCKS, "cells": list(map(_pack, blocks))}
 
     def add_up(block: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells.as_buffer(), np.float32).astype(float) for cells in block["cells"])
-        return pa.table([block["block"][:1], [len(block)], [total.astype(np.float32).tobytes()]], block.schema.names)
-
-    schema = "block bigint, n_shards bigint, cells binary"
-    sums = map_batches(examples, measure_shard, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
-    if not len(sums):
-        return 0, 0
-    cells, _ = bytes_of(sums.sort_by("block")["cells"].combine_chunks())
-    return cells.view(np.float32).reshape(-1, 2), sums["n_shards"][0].as_py()
+        total = sum(_unpack(cells.as_py(), size) for cells in block["cells"])
+        return pa.table([block["block"][:1], [len(block)], [_pack(total)]], block.schema.names)
+
+    schema, size = "block bigint, n_shards bigint, cells binary", math.prod(shape) // _BLOCKS
+    sums = map_batches(examples, measure_shard, schema).groupBy("block").applyInArrow(add_up, schema).collect()
+    totals = np.zeros((_BLOCKS, size), np.float32)
+    for row in sums:
+        totals[row.block] = _unpack(row.cells, size)
+    return totals.reshape(shape), sums[0].n_shards if sums else 0
+
+
+def _pack(cells: np.ndarray) -> bytes:
+    """A bit per cell that tells whether it is non-zero, followed by those that are."""
+    return np.packbits(cells != 0).tobytes() + cells[cells != 0].astype("<f4").tobytes()
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    cells, is_set = np.zeros(size), np.unpackbits(np.frombuffer(packed, np.uint8), count=size).view(bool)
+    cells[is_set] = np.frombuffer(packed, "<f4", offset=math.ceil(size / 8))
+    return cells
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
