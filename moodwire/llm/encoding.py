@@ -164,6 +164,8 @@ class Encoder:
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
         self._known = coded.dictionary
+        # The hash table behind that was the largest allocation of the batch, and Arrow would keep its pages.
+        pa.default_memory_pool().release_unused()
         starts = range(n_known, len(self._known), _SEGMENTS_PER_CALL)
         new = [self._encode_new(self._known[start : start + _SEGMENTS_PER_CALL]) for start in starts]
         self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *new))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.llm.frames import bounded_sample, valid_text
 from moodwire.llm.pii_examples import plant_examples
 from moodwire.llm.pii_tagger import Tagger
-from moodwire.llm.tasks import map_texts
+from moodwire.llm.tasks import map_texts, release_memory
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, base: boolean>>"
 
@@ -23,7 +23,9 @@ def train_tagger(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> Tagg
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passages = texts.select("draw", F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
     hosts = sorted({row.passage for row in bounded_sample(passages, n_examples, F.col("draw")).collect()})
-    return Tagger.fit(list(plant_examples(hosts, n_examples, seed)))
+    tagger = Tagger.fit(list(plant_examples(hosts, n_examples, seed)))
+    release_memory()
+    return tagger
 
 
 def with_pii_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -1,6 +1,8 @@
 """Running this package's Python code inside Spark tasks."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -24,6 +26,8 @@ Batches = Iterator[pa.RecordBatch]
 # Small enough for the arrays derived from a slice to stay in the processor's cache.
 SLICE_BYTES = 256 * 1024
 _ROW_BYTES = 512
+# Each running task holds its batch several times outside the heap, and Spark's own bound is ten times as high.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 1024 * 1024
 
 _shipping = Lock()
 _shipped_to: set[str] = set()
@@ -53,24 +57,50 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
+def map_text_batches(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """One value per text, computed on Spark's Arrow batches. Nulls arrive as empty texts."""
+    _prepare(SparkSession.active())
+
+    def on_texts(texts: pa.Array) -> pa.Array:
+        result = function(texts)
+        release_memory()
+        return result
+
+    return F.arrow_udf(on_texts, result_type)(valid_text(text))
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """One value per text, computed on slices of whole texts that are bounded in bytes. Nulls arrive as empty texts."""
-    ship_library(SparkSession.active())
+    """Like ``map_text_batches``, on slices of whole texts that are bounded in bytes."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices_by_bytes(texts, SLICE_BYTES, _ROW_BYTES)])
 
-    return F.arrow_udf(in_slices, result_type)(valid_text(text))
+    return map_text_batches(text, in_slices, result_type)
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Iterator[dict]], schema: str) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields columns by name. They are converted to ``schema``."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     large = frame.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
     def typed(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        release_memory()
 
     return frame.mapInArrow(typed, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Processes outlive their tasks, and allocators keep all they ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound Arrow batches unless the session has chosen a bound itself."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

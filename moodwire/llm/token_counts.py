@@ -1,12 +1,11 @@
 """Exact token counts, in one scan and without a shuffle."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.encoding import BATCH_BYTES, encoder_for
-from moodwire.llm.frames import valid_text
-from moodwire.llm.tasks import ship_library
+from moodwire.llm.tasks import map_text_batches
 
 
 def token_count(text: Column | str, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> Column:
@@ -16,12 +15,11 @@ def token_count(text: Column | str, tokenizer: str, batch_bytes: int = BATCH_BYT
     for sentencepiece. Texts are encoded in batches of ``batch_bytes``, over which a longer text is split at safe
     boundaries, and only the lengths return to Spark.
     """
-    ship_library(SparkSession.active())
 
     def count_tokens(texts: pa.Array) -> pa.Array:
         return pa.array(encoder_for(tokenizer, batch_bytes).count(texts))
 
-    return F.arrow_udf(count_tokens, "bigint")(valid_text(text))
+    return map_text_batches(text, count_tokens, "bigint")
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodwire.llm.arrays import alphanumeric, combine, hash_words, run_offsets, slices_by_bytes
 from moodwire.llm.frames import bounded_sample, stored_for_join, valid_text
 from moodwire.llm.ftrl import Ftrl, sigmoid
-from moodwire.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts
+from moodwire.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, release_memory
 from moodwire.workspace import cached
 
 # A pair of words this far apart is a feature: 1 gives the bigrams, more gives skip-grams.
@@ -100,17 +100,28 @@ def train_toxicity(
         .agg(F.max(valid_text("text")).alias("text"))
         .sortWithinPartitions(F.xxhash64("doc_id", "toxic"))
     )
-    state, context = np.zeros((1 << bits, 2), np.float32), docs.sparkSession.sparkContext
     with cached(examples.select("text", "toxic")) as examples:
-        counts, n_shards = _sum_over_shards(examples, partial(_count_by_label, bits), state.shape)
-        values = _log_count_ratios(counts)
-        for _ in range(epochs if n_shards else 0):
-            shared = context.broadcast((state, values))
-            change, _ = _sum_over_shards(examples, partial(_run_epoch, bits, optimiser, shared), state.shape)
-            state += change / n_shards
-            shared.unpersist()
-    weights = optimiser.weights(state) * values
-    return ToxicityModel(bits, np.flatnonzero(weights), weights[weights != 0])
+        model = _fit(examples, epochs, bits, optimiser)
+    release_memory()
+    return model
+
+
+def _fit(examples: DataFrame, epochs: int, bits: int, optimiser: Ftrl) -> ToxicityModel:
+    """Two arrays span all coordinates. They are worked on block by block, so no more of that size are needed."""
+    state, values = np.zeros((1 << bits, 2), np.float32), np.zeros(1 << bits, np.float32)
+    blocks = list(zip(np.split(state, _BLOCKS), np.split(values, _BLOCKS)))
+    if _add_from_shards(state, examples, partial(_count_by_label, bits)):
+        shares = (state[_BIAS] + 1) / (state[_BIAS] + 1).sum()
+        for counts, ratios in blocks:
+            ratios[:], counts[:] = _log_count_ratios(counts, shares), 0
+        values[_BIAS] = 1
+        for _ in range(epochs):
+            shared = examples.sparkSession.sparkContext.broadcast(blocks)
+            _add_from_shards(state, examples, partial(_run_epoch, bits, optimiser, shared), mean=True)
+            shared.destroy()
+    for block, factors in blocks:
+        factors *= optimiser.weights(block)
+    return ToxicityModel(bits, np.flatnonzero(values), values[values != 0])
 
 
 def _each_example(batches: Batches, bits: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -128,48 +139,45 @@ def _count_by_label(bits: int, batches: Batches) -> np.ndarray:
     return counts
 
 
-def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+def _log_count_ratios(counts: np.ndarray, label_shares: np.ndarray) -> np.ndarray:
     """How much likelier each feature is under one label than under the other, as an absolute logarithm."""
-    shares = (counts[_BIAS] + 1) / (counts[_BIAS] + 1).sum()
-    clean, toxic = (counts / shares + _PRIOR_EXAMPLES).T
-    ratios = np.abs(np.log(toxic / clean))
-    ratios[_BIAS] = 1
-    return ratios
+    clean, toxic = (counts / label_shares + _PRIOR_EXAMPLES).T
+    return np.abs(np.log(toxic / clean))
 
 
 def _run_epoch(bits: int, optimiser: Ftrl, shared: Broadcast, batches: Batches) -> np.ndarray:
     """How one pass over a shard changes the common state."""
-    common, values = shared.value
-    state = common.copy()
+    state, values = map(np.concatenate, zip(*shared.value))
     for features, label in _each_example(batches, bits):
         optimiser.learn(state, features, values[features], label)
-    return state - common
+    for block, (common, _) in zip(np.split(state, _BLOCKS), shared.value):
+        block -= common
+    return state
 
 
-def _sum_over_shards(
-    examples: DataFrame, measure: Callable[[Batches], np.ndarray], shape: tuple[int, int]
-) -> tuple[np.ndarray, int]:
-    """The sum of the arrays that ``measure`` gives for the shards that have rows, and the number of those.
+def _add_from_shards(
+    target: np.ndarray, examples: DataFrame, measure: Callable[[Batches], np.ndarray], mean: bool = False
+) -> bool:
+    """Add to ``target`` the sum or mean of what ``measure`` gives for each shard. Returns whether any has rows.
 
-    The arrays are cut into blocks, which Spark adds up side by side. Only non-zero cells travel, so the volume follows
+    The arrays are cut into blocks, which Spark reduces side by side. Only non-zero cells travel, so the volume follows
     the examples and not the number of shards.
     """
 
     def measure_shard(batches: Batches) -> Iterator[dict]:
         if first := next(batches, None):
             blocks = measure(chain([first], batches)).reshape(_BLOCKS, -1)
-            yield {"block": np.arange(_BLOCKS), "n_shards": [1] * _BLOCKS, "cells": list(map(_pack, blocks))}
+            yield {"block": np.arange(_BLOCKS), "cells": list(map(_pack, blocks))}
 
-    def add_up(block: pa.Table) -> pa.Table:
+    def reduce_block(block: pa.Table) -> pa.Table:
         total = sum(_unpack(cells.as_py(), size) for cells in block["cells"])
-        return pa.table([block["block"][:1], [len(block)], [_pack(total)]], block.schema.names)
-
-    schema, size = "block bigint, n_shards bigint, cells binary", math.prod(shape) // _BLOCKS
-    sums = map_batches(examples, measure_shard, schema).groupBy("block").applyInArrow(add_up, schema).collect()
-    totals = np.zeros((_BLOCKS, size), np.float32)
-    for row in sums:
-        totals[row.block] = _unpack(row.cells, size)
-    return totals.reshape(shape), sums[0].n_shards if sums else 0
+        return pa.table({"block": block["block"][:1], "cells": [_pack(total / len(block) if mean else total)]})
+
+    schema, size = "block bigint, cells binary", target.size // _BLOCKS
+    rows = map_batches(examples, measure_shard, schema).groupBy("block").applyInArrow(reduce_block, schema).collect()
+    for row in rows:
+        target.reshape(_BLOCKS, size)[row.block] += _unpack(row.cells, size)
+    return bool(rows)
 
 
 def _pack(cells: np.ndarray) -> bytes:

@@ -77,4 +77,4 @@ def test_clashing_columns_are_replaced_and_empty_tables_stay_empty(spark):
 
 def test_texts_are_encoded_once_and_not_shuffled(spark, small_dir):
     plan = physical_plan(with_token_counts(spark.read.parquet(f"{small_dir}/documents.parquet"), byte_bpe()))
-    assert "Exchange" not in plan and plan.count("count_tokens(") == 1
+    assert "Exchange" not in plan and plan.count("on_texts(") == 1
