@@ -22,7 +22,8 @@ from moodwire.workspace import materialize
 _DEVIATIONS = 4.75
 # What a document adds to a block besides its text. It bounds the number of documents in a block.
 _ROW_BYTES = 2048
-_MAX_STRAY_BLOCKS = 2
+# Each block of strays sends its group once more. From about this many on, counting shingles moves fewer bytes.
+_MAX_STRAY_BLOCKS = 8
 _CELLS_AT_ONCE = 1 << 22
 
 
