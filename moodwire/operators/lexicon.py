@@ -11,7 +11,7 @@ from moodwire.functions.text import fingerprint
 from moodwire.operators.relational import fetch_if_small, lookup
 
 MAX_INLINE_BYTES = 16 * 1024 * 1024
-_WORDS_PER_BUCKET = 3
+_WORDS_PER_BUCKET = 2
 
 
 class Lexicon:

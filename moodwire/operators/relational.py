@@ -13,6 +13,7 @@ from moodwire.functions.numbers import floor_divide
 MAX_BROADCAST_ROWS = 1_000_000
 # What an entry of a list costs in memory besides its text.
 ENTRY_BYTES = 64
+_SHORT_ENTRY_BYTES = 3 * ENTRY_BYTES
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,15 +43,17 @@ def entry_bytes(entries: DataFrame) -> Column:
 def fetch_if_small(entries: DataFrame, max_bytes: int) -> list[tuple] | None:
     """All rows of a list of settings, or None if together they are over ``max_bytes``. No entry may hold a null.
 
-    One task reads no more rows than could fit, and sends their text only if it does.
+    No more rows are read than could fit, and long entries are fetched only once it is known that all of them do.
     """
-    bounded = entries.coalesce(1).limit(max_bytes // ENTRY_BYTES + 1)
-    oversized = F.sum(entry_bytes(entries)).over(Window.partitionBy(F.spark_partition_id())) > max_bytes
-    strings = [name for name, kind in entries.dtypes if kind == "string"]
-    withheld = {name: F.when(F.col("oversized"), "").otherwise(F.col(name)) for name in strings}
-    columns = bounded.withColumn("oversized", oversized).withColumns(withheld).toArrow().to_pydict()
-    if any(columns.pop("oversized")):
+    strings, size = [name for name, kind in entries.dtypes if kind == "string"], entry_bytes(entries)
+    withheld = {name: F.when(size > _SHORT_ENTRY_BYTES, "").otherwise(F.col(name)) for name in strings}
+    bounded = entries.withColumns({**withheld, "size": size}).coalesce(1).limit(max_bytes // ENTRY_BYTES + 1)
+    columns = bounded.toArrow().to_pydict()
+    sizes = columns.pop("size")
+    if sum(sizes) > max_bytes:
         return None
+    if max(sizes, default=0) > _SHORT_ENTRY_BYTES:
+        columns = entries.toArrow().to_pydict()
     for name, values in columns.items():
         if None in values:
             raise SchemaError(f"Column {name} is missing or holds nulls")
