@@ -123,14 +123,24 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     offsets: np.ndarray
+    # The lower-cased bytes of all texts, and where each word lies in them.
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     def rows(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
+    def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have at least ``n_bytes``, and a hash of that many of their first bytes."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= n_bytes)
+        starts = self.starts[long_enough]
+        return long_enough, mix(hash_spans(self.data, starts, starts + n_bytes))
+
 
 def hash_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -> Words:
     """The lower-cased words of each text, a word being a run of the bytes that ``in_word`` marks."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     starts, ends = find_runs(in_word(data), offsets)
-    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets), data, starts, ends)

@@ -20,6 +20,8 @@ from moodwire.workspace import cached
 
 # A pair of words this far apart is a feature: 1 gives the bigrams, more gives skip-grams.
 _DISTANCES = (1, 2, 3)
+# A word also counts as cut to these lengths, so that what is learnt about it carries over to its other inflections.
+_STEM_BYTES = (4, 6, 8)
 _BIAS = 0
 # A log-count ratio is shrunk as if its feature had also been seen this often without any leaning.
 _PRIOR_EXAMPLES = 20
@@ -29,12 +31,14 @@ _BLOCKS = 64
 def hashed_grams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and the coordinate, below ``2 ** bits``, of every feature of the texts, one kind after the other.
 
-    Words have the lower half of the coordinates to themselves, so that the far more numerous pairs do not drown them.
+    Words and their stems have the lower half of the coordinates, so that the far more numerous pairs do not drown them.
     """
     words = hash_words(texts, alphanumeric)
     rows, shift = words.rows(), np.uint64(65 - bits)
     yield np.arange(len(texts)), np.full(len(texts), _BIAS)
     yield rows, (words.hashes >> shift).view(np.int64)
+    for stemmed, stems in map(words.stems, _STEM_BYTES):
+        yield rows[stemmed], (stems >> shift).view(np.int64)
     for distance in _DISTANCES:
         pairs = combine(words.hashes[:-distance] + np.uint64(distance), words.hashes[distance:])
         same_text = rows[:-distance] == rows[distance:]

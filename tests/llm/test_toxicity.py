@@ -63,6 +63,11 @@ def test_words_bigrams_and_skip_grams_are_learnt_for_held_out_texts(docs, model)
     assert sum(row.predicted == (row.doc_id % 4 == 0) for row in held_out) / len(held_out) > 0.99
 
 
+def test_an_insult_is_recognised_in_forms_that_no_example_has(model):
+    scores = model.predict(pa.array(["such grumbleworts", "so grumblewortish", "such gravel", "so gruff"]))
+    assert (scores >= 0.5).tolist() == [True, True, False, False]
+
+
 def test_the_model_is_sparse(model):
     assert 3 <= len(model.weights) < 200
 
