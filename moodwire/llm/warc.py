@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -19,7 +20,15 @@ from pyspark.sql import functions as F
 from moodwire.files import Location, escape_glob
 from moodwire.llm.frames import stored_for_join, text_digest
 from moodwire.llm.tasks import Batches, map_batches
-from moodwire.llm.warc_format import MAX_RECORD_BYTES, Record, WarcError, format_record, read_records, start_archive
+from moodwire.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    Record,
+    WarcError,
+    find_cuts,
+    format_record,
+    read_records,
+    start_archive,
+)
 from moodwire.operators.relational import lookup
 from moodwire.workspace import materialize
 
@@ -73,25 +82,50 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    folder: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """One row per record of the ``*.warc.zst`` files in a folder, with validated ``headers`` and ``payload``.
 
     Header names are lower-cased, and ``offset`` and ``frame_bytes`` locate the record in its file. A damaged record
-    fails the job or, without ``strict``, gives a row with an ``error``. Spark deals the files out by their sizes.
+    fails the job or, without ``strict``, gives a row with an ``error``. Empty files and folders give no rows.
+
+    Files are cut between frames into stretches of about ``split_bytes``, so that many tasks decode a huge archive.
     """
 
     def read(batches: Batches) -> Iterator[dict]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, name = _resolve(path)
-            with files.open_input_stream(name, compression=None) as stream:
-                for chunk in _chunks(read_records(io.BufferedReader(stream, _CHUNK_BYTES), max_record_bytes)):
+        for path, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+            with _open(path) as stream:
+                for chunk in _chunks(read_records(stream, max_record_bytes, start, end)):
                     if strict and (damaged := next((record for record in chunk if record.error), None)):
                         raise WarcError(f"{path} at byte {damaged.offset}: {damaged.error}")
                     yield {"path": [path] * len(chunk), **dict(zip(Record._fields, zip(*chunk)))}
 
+    return map_batches(_stretches(spark, folder, split_bytes, max_record_bytes), read, RECORDS)
+
+
+def _stretches(spark: SparkSession, folder: str, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """The ``path``, ``start`` and ``end`` of each stretch of the folder's archives, dealt evenly over partitions."""
+
+    def cuts_in(path: str, length: int) -> Iterator[int]:
+        if length > split_bytes:
+            with _open(path) as stream:
+                yield from find_cuts(stream, length, split_bytes, max_record_bytes)
+
+    def cut(batches: Batches) -> Iterator[dict]:
+        for path, length in (row.values() for batch in batches for row in batch.to_pylist()):
+            starts = [0, *cuts_in(path, length)]
+            yield {"path": [path] * len(starts), "start": starts, "end": [*starts[1:], length]}
+
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(escape_glob(folder))
-    return map_batches(listing.select("path"), read, RECORDS)
+    stretches = map_batches(listing.select("path", "length"), cut, "path string, start bigint, end bigint")
+    stretches = materialize(stretches, "stretches")
+    n_bytes = stretches.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    n_tasks = max(n_bytes // split_bytes + 1, spark.sparkContext.defaultParallelism)
+    return stretches.repartitionByRange(n_tasks, F.xxhash64("path", "start"))
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -166,6 +200,11 @@ def _chunks(records: Iterator[Record]) -> Iterator[list[Record]]:
         yield chunk
 
 
+def _open(path: str) -> BinaryIO:
+    files, name = _resolve(path)
+    return io.BufferedReader(files.open_input_file(name), _CHUNK_BYTES)
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """pyarrow's file system and name for a fully qualified Hadoop path."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), "/:@"))

@@ -5,9 +5,11 @@ See ISO 28500 (WARC 1.1), RFC 8878 (Zstandard) and the IIPC's "Zstandard Compres
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -60,30 +62,45 @@ def start_archive(stream: BinaryIO, samples: Sequence[bytes], level: int) -> zst
     return zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
 
-def read_records(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Each record of an archive, with one in memory at a time.
+def read_records(
+    stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, start: int = 0, end: float = math.inf
+) -> Iterator[Record]:
+    """Each record of an archive from the frame at ``start`` up to that at ``end``, with one in memory at a time.
 
     Reading goes on after a damaged record. It ends, with one last error, where frames can no longer be told apart.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    offset = start
     try:
-        while start := stream.read(4):
-            magic = int.from_bytes(start, "little")
-            if magic in _SKIPPABLE_FRAMES:
-                content = _read(stream, int.from_bytes(_read(stream, 4), "little"), max_bytes)
-                if magic == _DICTIONARY_FRAME and offset == 0:
-                    decompressor = zstandard.ZstdDecompressor(_load_dictionary(content, max_bytes))
-                offset += 8 + len(content)
-            elif magic == _FRAME:
-                frame = _read_frame(stream, start, max_bytes)
+        decompressor = _decompressor_for(stream, max_bytes)
+        stream.seek(start)
+        while offset < end and (frame := _read_frame(stream, max_bytes)):
+            if _magic(frame) == _FRAME:
                 yield _decode(frame, offset, decompressor, max_bytes)
-                offset += len(frame)
-            else:
-                raise WarcError("not a Zstandard frame")
+            offset += len(frame)
     except (WarcError, zstandard.ZstdError) as error:
         yield Record(offset, None, error=f"{error}; the rest of the file was not read")
 
 
+def find_cuts(stream: BinaryIO, length: int, split_bytes: int, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[int]:
+    """The offsets of frames that divide an archive of ``length`` bytes into stretches of about ``split_bytes``.
+
+    Frames are followed by their headers. Searching for their magic number would not do, as a record may itself hold an
+    archive. Nothing is cut beyond damage that ends the reading, so the stretches give what the whole file does.
+    """
+    offset = cut = 0
+    with suppress(WarcError, zstandard.ZstdError):
+        _decompressor_for(stream, max_bytes)
+        stream.seek(0)
+        while length - cut > split_bytes and (frame := _read_frame(stream, max_bytes)):
+            offset += len(frame)
+            if cut + split_bytes <= offset < length:
+                yield (cut := offset)
+
+
+def _magic(frame: bytes) -> int:
+    return int.from_bytes(frame[:4], "little")
+
+
 def _read(stream: BinaryIO, size: int, max_bytes: int = MAX_RECORD_BYTES) -> bytes:
     if size > max_bytes:
         raise WarcError("frame is over the size limit")
@@ -92,8 +109,15 @@ def _read(stream: BinaryIO, size: int, max_bytes: int = MAX_RECORD_BYTES) -> byt
     return data
 
 
-def _read_frame(stream: BinaryIO, magic: bytes, max_bytes: int) -> bytes:
-    """A whole frame. Its end is found from the block headers, without decompressing it."""
+def _read_frame(stream: BinaryIO, max_bytes: int) -> bytes:
+    """The next frame, or nothing after the last. Its end is found from the block headers, without decompressing it."""
+    if not (magic := stream.read(4)):
+        return b""
+    if _magic(magic) in _SKIPPABLE_FRAMES:
+        length = _read(stream, 4)
+        return magic + length + _read(stream, int.from_bytes(length, "little"), max_bytes)
+    if _magic(magic) != _FRAME:
+        raise WarcError("not a Zstandard frame")
     frame = bytearray(magic + _read(stream, 1))
     frame += _read(stream, zstandard.frame_header_size(frame) - len(frame))
     has_checksum, is_last = zstandard.get_frame_parameters(frame).has_checksum, False
@@ -111,10 +135,15 @@ def _decompress(frame: bytes, decompressor: zstandard.ZstdDecompressor, max_byte
     return decompressor.decompress(frame, max_output_size=max_bytes)
 
 
-def _load_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdCompressionDict:
-    if int.from_bytes(content[:4], "little") == _FRAME:
+def _decompressor_for(stream: BinaryIO, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """One with the dictionary, plain or compressed, of the archive's leading frame, if that holds one."""
+    stream.seek(0)
+    if _magic(stream.read(4)) != _DICTIONARY_FRAME:
+        return zstandard.ZstdDecompressor()
+    content = _read(stream, int.from_bytes(_read(stream, 4), "little"), max_bytes)
+    if _magic(content) == _FRAME:
         content = _decompress(content, zstandard.ZstdDecompressor(), max_bytes)
-    return zstandard.ZstdCompressionDict(content)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
 def _decode(frame: bytes, offset: int, decompressor: zstandard.ZstdDecompressor, max_bytes: int) -> Record:

@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 import struct
+from itertools import pairwise
 
 import pytest
 import zstandard
@@ -12,7 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from moodwire.llm.warc import index_pages, read_archives, write_archives
-from moodwire.llm.warc_format import format_record, read_records, start_archive
+from moodwire.llm.warc_format import find_cuts, format_record, read_records, start_archive
 from tests.llm.corpus import prose
 from tests.support import rows_of
 
@@ -83,6 +84,32 @@ def test_flipped_bits_cut_files_and_foreign_bytes_are_noticed():
     assert [record.error is None for record in read(archive)] == [True, False, True]
 
 
+@pytest.mark.parametrize(
+    ("damage", "is_cut"),
+    [
+        (lambda archive: archive, True),
+        (lambda archive: archive[:-5], True),
+        (lambda archive: archive[:20_000] + bytes(1000) + archive[21_000:], True),
+        (lambda archive: archive[:100] + bytes(100) + archive[200:], False),
+    ],
+    ids=["whole", "cut short", "lost frames", "bad dictionary"],
+)
+def test_the_stretches_of_an_archive_give_what_the_whole_does(damage, is_cut):
+    nested = format_record(HEADERS, archive_of(RECORDS))
+    archive = damage(archive_of([*RECORDS[:100], nested, *RECORDS[100:]]))
+    cuts = list(find_cuts(io.BytesIO(archive), len(archive), split_bytes=1000))
+    stretches = [read(archive, start=start, end=end) for start, end in pairwise([0, *cuts, len(archive)])]
+    assert sum(stretches, []) == read(archive) and (len(cuts) > 5) == is_cut
+
+
+def test_one_large_archive_is_decoded_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.zst").write_bytes(archive_of(RECORDS))
+    (tmp_path / "empty.warc.zst").write_bytes(b"")
+    records = read_archives(spark, str(tmp_path), split_bytes=8000).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.payload for row in sorted(records, key=lambda row: row.offset)] == BLOCKS
+    assert len({row.task for row in records}) >= 4
+
+
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path):
     shared, short, long = "é" * 50, "s" * 99, prose(random.Random(1), 600_000)
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
