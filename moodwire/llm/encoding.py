@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from moodwire.llm.arrays import binaries, bytes_of, offsets_of, ranges
+from moodwire.llm.arrays import binaries, bytes_of, offsets_of
 
 BATCH_BYTES = 3 * 1024 * 1024
 REMEMBERED_SEGMENTS = 400_000
@@ -88,23 +89,33 @@ def _safe_cuts(data: np.ndarray, low: int, high: int, separators: bytes) -> np.n
     return cuts[~(after_space | _MAY_START_SPACE[data[cuts + 1]])]
 
 
+def _segment_ends(data: np.ndarray, borders: np.ndarray, low: int, high: int, separators: bytes) -> np.ndarray:
+    """The positions above ``low``, up to ``high``, at which a text ends or can safely be cut."""
+    is_end = np.zeros(high - low + 2, bool)
+    is_end[borders[(borders > low) & (borders <= high + 1)] - low] = True
+    cuts = _safe_cuts(data, low, high, separators) - low
+    is_end[cuts[~is_end[cuts + 1]]] = True
+    return np.flatnonzero(is_end[:-1]) + low
+
+
 def segment_batches(texts: pa.Array, rule: CutRule, batch_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The segments of all texts in batches of about ``batch_bytes``, each with the offsets of every text in it."""
+    """The segments of all texts in batches of about ``batch_bytes``, each with the offsets of every text in it.
+
+    Unless the rule drops separators, the segments are views of the texts' own bytes.
+    """
     data, borders = bytes_of(texts)
     start = 0
     for low in range(0, len(data), batch_bytes):
-        high = min(low + batch_bytes, len(data))
-        is_border = np.zeros(high - low + 2, bool)
-        is_border[borders[(borders > low) & (borders <= high + 1)] - low] = True
-        cuts = _safe_cuts(data, low, high, rule.separators) - low
-        is_end = is_border[:-1].copy()
-        is_end[cuts[~is_border[cuts + 1]]] = True
-        ends = np.flatnonzero(is_end) + low
-        if len(ends):
-            following = ends + (rule.dropped & ~is_border[ends - low])
+        ends = _segment_ends(data, borders, low, min(low + batch_bytes, len(data)), rule.separators)
+        if not len(ends):
+            continue
+        if rule.dropped:
+            following = ends + ~np.isin(ends, borders)
             edges = np.column_stack([np.append(start, following[:-1]), ends]).ravel()
-            start = following[-1]
-            yield binaries(data, edges).take(np.arange(0, len(edges), 2)), np.searchsorted(ends, borders, "right")
+            segments, start = binaries(data, edges).take(np.arange(0, len(edges), 2)), following[-1]
+        else:
+            segments, start = binaries(data, np.append(start, ends)), ends[-1]
+        yield segments, np.searchsorted(ends, borders, "right")
 
 
 class Encoder:
@@ -136,9 +147,9 @@ class Encoder:
         ids, counts = [self._ids[:0]], np.zeros(len(texts), np.int64)
         for segments, offsets in segment_batches(texts, self.rule, self._batch_bytes):
             entries = self._look_up(segments)
-            lengths = self._lengths[entries]
-            ids.append(self._ids[ranges(offsets_of(self._lengths)[entries], lengths)])
-            counts += np.diff(offsets_of(lengths)[offsets])
+            encoded = pa.LargeListArray.from_arrays(offsets_of(self._lengths), self._ids).take(entries)
+            ids.append(encoded.values.to_numpy())
+            counts += np.diff(encoded.offsets.to_numpy()[offsets])
         return np.concatenate(ids), counts
 
     def _keeps_ids(self, rule: CutRule) -> bool:
@@ -161,28 +172,36 @@ class Encoder:
     def _look_up(self, segments: pa.Array) -> np.ndarray:
         """The entry of each segment in the memory, to which new ones are added."""
         self._forget_rare()
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        self._known = coded.dictionary
-        # The hash table behind that was the largest allocation of the batch, and Arrow would keep its pages.
+        coded = segments.dictionary_encode()
+        entries = self._enter(coded.dictionary)
+        self._uses[entries] += np.bincount(coded.indices.to_numpy())
+        # The hash tables behind that were the largest allocations of the batch, and Arrow would keep their pages.
         pa.default_memory_pool().release_unused()
-        starts = range(n_known, len(self._known), _SEGMENTS_PER_CALL)
-        new = [self._encode_new(self._known[start : start + _SEGMENTS_PER_CALL]) for start in starts]
+        return entries[coded.indices.to_numpy()]
+
+    def _enter(self, distinct: pa.Array) -> np.ndarray:
+        """The entries of distinct segments. They are hashed and the memory probes them, since it is far larger."""
+        places = pc.index_in(self._known, distinct)
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unknown = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(unknown))
+
+        starts = range(0, len(unknown), _SEGMENTS_PER_CALL)
+        new = [self._encode_new(unknown[start : start + _SEGMENTS_PER_CALL]) for start in starts]
         self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *new))
-        entries = coded.indices.to_numpy()[n_known:].astype(np.intp)
-        uses = np.bincount(entries, minlength=len(self._known))
-        uses[:n_known] += self._uses
-        self._uses = uses
+        self._known, self._uses = pa.concat_arrays([self._known, unknown]), np.pad(self._uses, (0, len(unknown)))
         return entries
 
     def _forget_rare(self) -> None:
-        sizes = np.diff(bytes_of(self._known)[1])
-        if len(sizes) <= self._remembered and sizes.sum() <= self._remembered * _MAX_REMEMBERED_BYTES:
+        n_bytes = self._known.total_values_length
+        if len(self._known) <= self._remembered and n_bytes <= self._remembered * _MAX_REMEMBERED_BYTES:
             return
-        short = np.flatnonzero(sizes <= _MAX_REMEMBERED_BYTES)
-        kept = short[np.argsort(-self._uses[short])[: self._remembered * 3 // 4]]
-        self._ids = self._ids[ranges(offsets_of(self._lengths)[kept], self._lengths[kept])]
-        self._known, self._lengths, self._uses = self._known.take(kept), self._lengths[kept], self._uses[kept]
+        short = np.flatnonzero(pc.binary_length(self._known).to_numpy() <= _MAX_REMEMBERED_BYTES)
+        kept = np.zeros(len(self._known), bool)
+        kept[short[np.argsort(-self._uses[short])[: self._remembered * 3 // 4]]] = True
+        self._ids = self._ids[np.repeat(kept, self._lengths)]
+        self._known, self._lengths, self._uses = self._known.filter(kept), self._lengths[kept], self._uses[kept]
 
 
 @lru_cache(maxsize=2)
