@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--tweets", help="path of the tweet table; leave out for a database source")
     report.add_argument("--output", required=True)
     report.add_argument("--format", choices=("text", "csv", "table"), default="text")
-    report.add_argument("--single-file", action="store_true", help="write text as one file, which takes one task")
+    report.add_argument("--single-file", action="store_true", help="write text as one file")
     report.set_defaults(run=_report)
 
     query = commands.add_parser("query", help="run a named query on a folder of tables")

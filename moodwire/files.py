@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,11 @@ class Location:
         """The absolute path, with its file system's scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path that ``open`` takes, if this lies on a local or mounted drive."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -44,6 +50,16 @@ class Location:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
 
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, others: Sequence["Location"]) -> None:
+        """Have the file system move the content of ``others``, non-empty files beside this one, to its end."""
+        paths = self._spark.sparkContext._gateway.new_array(self._hadoop("Path"), len(others))
+        for place, other in enumerate(others):
+            paths[place] = other._path
+        self._fs.concat(self._path, paths)
+
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 

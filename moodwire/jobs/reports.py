@@ -16,6 +16,7 @@ from moodwire.operators.flags import FOOTBALL_TERMS, KEYWORD, STANDARD_RULES, Fl
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.report import REPORT, annotate, build_report, clean_fields
 from moodwire.sinks.exports import read_csv, require_new, write_csv, write_text
+from moodwire.sinks.single_file import write_single_text
 from moodwire.sinks.tables import SnapshotTable
 from moodwire.sources.tweets import read_tweets
 from moodwire.sources.word_lists import read_lexicon
@@ -37,7 +38,7 @@ def export_text(
 ) -> TextExport:
     """Write the report in the line layout. The lines and the stage counts come from one scan of the tweets.
 
-    With ``single_file`` the lines are still computed in parallel, but one task has to copy them all into it.
+    With ``single_file`` the tasks' files are put together into one, as :func:`write_single_text` describes.
     """
     require_new(tweets.sparkSession, output)
     line = F.when(F.isnotnull("score"), report_line())
@@ -46,7 +47,8 @@ def export_text(
     counts = stage_counts(rows, is_scored=F.isnotnull("line")).first().asDict()
     log.info("Stage counts: %s", counts)
     lines = rows.select("line").dropna()
-    write_text(lines.coalesce(1) if single_file else lines, output)
+    write = write_single_text if single_file else write_text
+    write(lines, output)
     return TextExport(lines, counts)
 
 
