@@ -78,3 +78,12 @@ def test_a_report_that_many_tasks_wrote_is_imported_whole(spark, tmp_path, rows_
     imported = import_report(spark, str(file), f"{tmp_path}/table", f"{tmp_path}/misfits")
     assert rows_of(imported.table.select("id", "hashtags")) == [(n, f"a\nb{n}") for n in range(200)]
     assert imported.quarantine.isEmpty()
+
+
+def test_no_task_of_the_main_job_takes_the_whole_report(spark, tmp_path, rows_by_task):
+    tweets_of(spark, *[tweet(n, "good") for n in range(200)]).repartition(4).write.parquet(f"{tmp_path}/tweets")
+    (tmp_path / "positive.txt").write_text("good\n")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        export = run_text_report(spark, f"{tmp_path}/tweets", f"{tmp_path}/out", f"{tmp_path}/positive.txt")
+    assert sum(rows_by_task) == 200 and max(rows_by_task) <= 100
+    assert sorted(content_of(tmp_path / "out").decode().splitlines()) == [line for (line,) in rows_of(export.lines)]
