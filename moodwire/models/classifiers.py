@@ -64,11 +64,9 @@ def _fit_and_apply(
     """Fit to the training ids, save the model, and apply it to every id that has a ``wanted`` row."""
     require_new(rows.sparkSession, model_path)
     ids = rows.where(F.lit(wanted)).select("id").distinct().join(labels, "id", "left")
-    ids = materialize(ids.withColumn("split", split()), "ids")
-    terms = materialize(terms_by_id(rows), "terms")
-    target = F.array_position(F.lit(classes), F.col("label")) - 1
-    targets = ids.where("split = 'train'").select("id", target.alias("target"))
-    return ids.join(NaiveBayes.fit(terms, targets, len(classes), model_path).probabilities(terms), "id")
+    terms = materialize(terms_by_id(rows, materialize(ids, "ids")), "terms")
+    target = F.when(split() == "train", F.array_position(F.lit(classes), F.col("label")) - 1)
+    return NaiveBayes.fit(terms, target, len(classes), model_path).probabilities(terms).withColumn("split", split())
 
 
 def _assess(predictions: DataFrame, measure: Callable[[DataFrame], Quality], model_path: str) -> Classification:

@@ -2,22 +2,45 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.files import escape_glob
-from moodwire.operators.relational import lookup
+from moodwire.operators.relational import broadcast_if_small, lookup
 from moodwire.sinks.exports import write_parquet
 from moodwire.workspace import materialize
 
 MIN_EXAMPLES_PER_TERM = 3
+MAX_POOLED_ROWS = 200
 # Every id has this term, whose weights are the priors of the classes.
 _PRIOR = ""
 
 
-def terms_by_id(rows: DataFrame) -> DataFrame:
-    """Each ``id`` with each ``term`` that is among the ``terms`` of any of its rows. Repeats carry no extra weight."""
-    return rows.select("id", F.explode(F.array_append("terms", _PRIOR)).alias("term")).distinct()
+def terms_by_id(rows: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Each ``id`` with the ``terms`` of all its rows. Repeats carry no extra weight.
+
+    Given a table of distinct ``ids``, only those are kept, with that table's other columns. The terms are shuffled
+    once, as arrays. An id with too many rows to pool in one task is spread by term instead, and has a row for each.
+    """
+    rows = rows.select("id", F.array_append("terms", _PRIOR).alias("terms"))
+    hot = materialize(rows.groupBy("id").count().where(F.col("count") > MAX_POOLED_ROWS).select("id"), "hot-ids")
+    hot = broadcast_if_small(hot, hot.count())
+    pooled = (
+        lookup(rows, hot, ["id"], "left_anti")
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    )
+    spread = _each_term(lookup(rows, hot, ["id"], "left_semi")).distinct().select("id", F.array("term").alias("terms"))
+    if ids is not None:
+        # Hashing the narrow side saves sorting the terms.
+        ids = ids.dropna(subset="id").hint("shuffle_hash")
+        pooled, spread = pooled.join(ids, "id"), lookup(spread, lookup(ids, hot, ["id"], "left_semi"), ["id"])
+    return pooled.unionByName(spread)
+
+
+def _each_term(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("term", F.explode("terms")).drop("terms")
 
 
 @dataclass(frozen=True)
@@ -27,12 +50,19 @@ class NaiveBayes:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, terms: DataFrame, targets: DataFrame, n_classes: int, path: str) -> "NaiveBayes":
-        """Count the ``terms_by_id`` of the ids in ``targets`` by their ``target`` class, and save the model."""
+    def fit(cls, terms: DataFrame, targets: DataFrame | Column, n_classes: int, path: str) -> "NaiveBayes":
+        """Count the ``terms_by_id`` of the ids that have a target class, and save the model.
+
+        ``targets`` is a table of ``id`` and ``target`` or, which saves a join, an expression over ``terms``.
+        """
+        if isinstance(targets, Column):
+            examples = terms.withColumn("target", targets).where("target IS NOT NULL")
+        else:
+            examples = lookup(terms, targets, ["id"])
         classes = [f"class_{target}" for target in range(n_classes)]
         is_prior = F.col("term") == _PRIOR
         counts = (
-            lookup(terms, targets, ["id"])
+            _each_term(examples)
             .groupBy("term")
             .agg(*[F.count_if(F.col("target") == target).alias(name) for target, name in enumerate(classes)])
             .where(is_prior | (sum(map(F.col, classes)) >= MIN_EXAMPLES_PER_TERM))
@@ -48,13 +78,17 @@ class NaiveBayes:
         return cls(spark.read.parquet(escape_glob(path)))
 
     def probabilities(self, terms: DataFrame) -> DataFrame:
-        """Each ``id`` of ``terms_by_id`` with the ``probabilities`` of the classes. Unknown terms count for none."""
+        """Each ``id`` of ``terms_by_id`` with the ``probabilities`` of the classes in place of its terms.
+
+        Unknown terms count for none.
+        """
         # Summed as decimals, so that the order of the terms cannot decide a tie.
         sums = [F.expr(f"double(coalesce(sum({name}::decimal(18, 12)), 0))") for name in self.weights.columns[1:]]
         return (
-            lookup(terms, self.weights, ["term"], "left")
-            .groupBy("id")
+            lookup(_each_term(terms), self.weights, ["term"], "left")
+            .groupBy(terms.drop("terms").columns)
             .agg(F.array(sums).alias("scores"))
-            .selectExpr("id", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
-            .selectExpr("id", "transform(odds, own -> own / aggregate(odds, 0D, (a, b) -> a + b)) AS probabilities")
+            .selectExpr("*", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
+            .selectExpr("*", "transform(odds, own -> own / aggregate(odds, 0D, (a, b) -> a + b)) AS probabilities")
+            .drop("scores", "odds")
         )
