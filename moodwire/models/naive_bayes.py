@@ -1,17 +1,19 @@
 """Multinomial naive Bayes whose model is a table, so that it can have any number of terms."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.files import escape_glob
-from moodwire.operators.relational import broadcast_if_small, lookup
+from moodwire.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from moodwire.sinks.exports import write_parquet
 from moodwire.workspace import materialize
 
 MIN_EXAMPLES_PER_TERM = 3
 MAX_POOLED_ROWS = 200
+_MAX_COMMON_TERM_BYTES = 64
 # Every id has this term, whose weights are the priors of the classes.
 _PRIOR = ""
 
@@ -80,15 +82,25 @@ class NaiveBayes:
     def probabilities(self, terms: DataFrame) -> DataFrame:
         """Each ``id`` of ``terms_by_id`` with the ``probabilities`` of the classes in place of its terms.
 
-        Unknown terms count for none.
+        Unknown terms count for none. The weights of common terms are broadcast, so only rare terms are shuffled.
         """
+        uses, is_common = _each_term(terms), self._is_common()
+        common, rare = F.broadcast(self.weights.where(is_common)), self.weights.where(~is_common).hint("shuffle_hash")
+        rare_uses = lookup(uses, common, ["term"], "left_anti")
         # Summed as decimals, so that the order of the terms cannot decide a tie.
         sums = [F.expr(f"double(coalesce(sum({name}::decimal(18, 12)), 0))") for name in self.weights.columns[1:]]
         return (
-            lookup(_each_term(terms), self.weights, ["term"], "left")
+            lookup(uses, common, ["term"], "left")
+            .unionByName(lookup(rare_uses, rare, ["term"]))
             .groupBy(terms.drop("terms").columns)
             .agg(F.array(sums).alias("scores"))
             .selectExpr("*", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
             .selectExpr("*", "transform(odds, own -> own / aggregate(odds, 0D, (a, b) -> a + b)) AS probabilities")
             .drop("scores", "odds")
         )
+
+    def _is_common(self) -> Column:
+        """Short terms that are likely in some class. Each class's probabilities add up to 1, which bounds how many."""
+        classes = self.weights.columns[1:]
+        is_likely = F.array_max(F.array(classes)) >= math.log(len(classes) / MAX_BROADCAST_ROWS)
+        return F.coalesce(is_likely & (F.octet_length("term") <= _MAX_COMMON_TERM_BYTES), F.lit(False))

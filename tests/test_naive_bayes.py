@@ -1,7 +1,27 @@
 """What the classifiers shuffle, and that their results do not depend on the route that an id or a term takes."""
 
-from moodwire.models.naive_bayes import terms_by_id
-from tests.support import rows_of
+import math
+
+import pytest
+
+from moodwire.models import classifiers, naive_bayes
+from moodwire.models.naive_bayes import NaiveBayes, terms_by_id
+from moodwire.workspace import materialize
+from tests.support import frame, lexicon_of, rows_of, settings, tweet, tweets_of
+
+N_IDS = 200
+N_WORDS = 60
+
+
+def rows_shuffled(plan) -> int:
+    """By a plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(n)) for n in range(plan.children().size()))
 
 
 def test_the_terms_of_an_id_are_pooled_in_one_row(spark):
@@ -16,3 +36,45 @@ def test_an_id_with_very_many_rows_is_spread_and_counts_each_term_once(spark):
     expected += [(1000, None, term) for term in ["", "a", "100"]]
     assert rows_of(terms.selectExpr("id", "label", "explode(terms)")) == rows_of(expected)
     assert rows_of(terms.selectExpr("max(size(terms))")) == [(3,)]
+
+
+def test_common_rare_and_long_terms_all_count_once(spark):
+    long = "z" * 100
+    odds = {"": (1, 1), "common": (0.1, 0.2), "rare": (1e-9, 3e-9), long: (0.1, 0.5)}
+    weights = [(term, math.log(first), math.log(second)) for term, (first, second) in odds.items()]
+    model = NaiveBayes(spark.createDataFrame(weights, ["term", "class_0", "class_1"]))
+    rows = [(1, ["common", "rare", long, "new"]), (2, ["rare"]), (3, ["new"]), *[(4, ["common", "rare"])] * 1000]
+    applied = model.probabilities(terms_by_id(spark.createDataFrame(rows, ["id", "terms"])))
+    found = rows_of(applied.selectExpr("id", "probabilities[1]"))
+    assert found == [(key, pytest.approx(share)) for key, share in enumerate([30 / 31, 3 / 4, 1 / 2, 6 / 7], 1)]
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """The rows that each step of a classifier shuffles when no table is small enough to be broadcast unasked."""
+    counts = []
+
+    def counting(result, purpose):
+        result.collect()
+        counts.append(rows_shuffled(result._jdf.queryExecution().executedPlan()))
+        return materialize(result, purpose)
+
+    for module in (classifiers, naive_bayes):
+        monkeypatch.setattr(module, "materialize", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
+@pytest.fixture(scope="module")
+def wordy(spark):
+    """Made-up long tweets and their ratings, which the last word gives away."""
+    filler = " ".join("w" * length for length in range(1, N_WORDS))
+    tweets = tweets_of(spark, *[tweet(n, f"{filler} {'good' if n % 2 else 'bad'}") for n in range(N_IDS)])
+    ratings = [{"id": n, "sentiment": 1 if n % 2 else -1, "football": bool(n % 2)} for n in range(N_IDS)]
+    return tweets, frame(spark, "tweet_labels", ratings)
+
+
+def test_classifying_sentiment_shuffles_fewer_rows_than_there_are_words(spark, wordy, shuffled, tmp_path):
+    result = classifiers.classify_sentiment(*wordy, lexicon_of(spark), str(tmp_path / "model"))
+    assert result.predictions.where("predicted = label").count() == N_IDS
+    assert 0 < sum(shuffled) < N_IDS * N_WORDS / 2
