@@ -78,3 +78,9 @@ def test_classifying_sentiment_shuffles_fewer_rows_than_there_are_words(spark, w
     result = classifiers.classify_sentiment(*wordy, lexicon_of(spark), str(tmp_path / "model"))
     assert result.predictions.where("predicted = label").count() == N_IDS
     assert 0 < sum(shuffled) < N_IDS * N_WORDS / 2
+
+
+def test_classifying_football_shuffles_fewer_rows_than_there_are_words(wordy, shuffled, tmp_path):
+    result = classifiers.classify_football(*wordy, str(tmp_path / "model"))
+    assert result.predictions.where("(probability > 0.5) = label").count() == N_IDS
+    assert 0 < sum(shuffled) < N_IDS * N_WORDS / 2
