@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import posixpath
 import re
 from collections.abc import Sequence
 from contextlib import closing
@@ -27,6 +28,13 @@ class Location:
         """The absolute path, with its file system's scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """The absolute path on the file system that holds it, behind any mount table. It need not exist yet."""
+        known, new = self._fs.makeQualified(self._path), []
+        while not (known.isRoot() or self._fs.exists(known)):
+            known, new = known.getParent(), [known.getName(), *new]
+        return posixpath.join(self._fs.resolvePath(known).toString(), *new)
+
     def mounted_path(self) -> str | None:
         """The path that ``open`` takes, if this lies on a local or mounted drive."""
         uri = self._fs.makeQualified(self._path).toUri()

@@ -24,6 +24,8 @@ def write_single_text(lines: DataFrame, path: str, block_bytes: int = BLOCK_BYTE
     """
     spark = lines.sparkSession
     require_new(spark, path)
+    # A mount table such as ViewFS hides what the file system behind it can do.
+    path = Location(spark, path).resolved()
     folder = Location(spark, path)
     if not (folder.mounted_path() or folder.can_concatenate()):
         write_text(lines.coalesce(1), path)

@@ -1,5 +1,6 @@
 """One text file is written by many tasks."""
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -87,3 +88,15 @@ def test_no_task_of_the_main_job_takes_the_whole_report(spark, tmp_path, rows_by
         export = run_text_report(spark, f"{tmp_path}/tweets", f"{tmp_path}/out", f"{tmp_path}/positive.txt")
     assert sum(rows_by_task) == 200 and max(rows_by_task) <= 100
     assert sorted(content_of(tmp_path / "out").decode().splitlines()) == [line for (line,) in rows_of(export.lines)]
+
+
+def test_many_tasks_write_the_report_behind_a_mount_table(spark, tmp_path, rows_by_task):
+    drive, table = tmp_path / "drive", uuid.uuid4().hex
+    drive.mkdir()
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./reports", drive.as_uri())
+    tweets = tweets_of(spark, *[tweet(n, "good") for n in range(200)]).repartition(4)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        export = export_text(tweets, lexicon_of(spark), f"viewfs://{table}/reports/new/50% [of] it", single_file=True)
+    assert sum(rows_by_task) == 200 and max(rows_by_task) <= 100
+    written = content_of(drive / "new" / "50% [of] it").decode().splitlines()
+    assert sorted(written) == [line for (line,) in rows_of(export.lines)]
