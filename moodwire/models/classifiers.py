@@ -6,13 +6,14 @@ give the same model. Its probabilities rank well but lean towards 0 and 1.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.models import features
 from moodwire.models.evaluation import Quality, accuracy, ranking_quality, record_quality, split
-from moodwire.models.naive_bayes import NaiveBayes, terms_by_id
+from moodwire.models.naive_bayes import NaiveBayes, WithTerms, terms_by_id
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.ratings import football_labels, sentiment_labels
 from moodwire.sinks.exports import require_new
@@ -33,38 +34,44 @@ class Classification:
 
 def classify_sentiment(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon, model_path: str) -> Classification:
     """Give every id with a text a ``predicted`` sentiment of -1, 0 or 1, learned from hand ratings."""
-    rows = features.sentiment_terms(tweets.dropna(subset="text"), lexicon)
-    applied = _fit_and_apply(rows, sentiment_labels(ratings), [-1, 0, 1], model_path)
+    with_terms = partial(features.sentiment_terms, lexicon=lexicon)
+    rows = tweets.dropna(subset="text")
+    applied = _fit_and_apply(rows, with_terms, sentiment_labels(ratings), [-1, 0, 1], model_path)
     predicted = "int(array_position(probabilities, array_max(probabilities))) - 2 AS predicted"
     return _assess(applied.selectExpr("id", "split", "label", predicted), accuracy, model_path)
 
 
 def classify_football(tweets: DataFrame, ratings: DataFrame, model_path: str) -> Classification:
     """Give every id with a text the ``probability`` that it is about football, learned from hand ratings."""
-    return _classify_binary(features.topic_terms(tweets), football_labels(ratings), model_path, F.isnotnull("text"))
+    return _classify_binary(tweets, features.topic_terms, football_labels(ratings), model_path, F.isnotnull("text"))
 
 
 def predict_retweets(tweets: DataFrame, model_path: str, min_retweets: int = 10) -> Classification:
     """Give every id the ``probability`` of reaching ``min_retweets``. Retweet counts serve only as labels."""
     labels = tweets.where("retweets >= 0").groupBy("id").agg((F.max("retweets") >= min_retweets).alias("label"))
-    return _classify_binary(features.popularity_terms(tweets), labels, model_path)
+    return _classify_binary(tweets, features.popularity_terms, labels, model_path)
 
 
 def _classify_binary(
-    rows: DataFrame, labels: DataFrame, model_path: str, wanted: Column | bool = True
+    rows: DataFrame, with_terms: WithTerms, labels: DataFrame, model_path: str, wanted: Column | bool = True
 ) -> Classification:
-    applied = _fit_and_apply(rows, labels, [False, True], model_path, wanted)
+    applied = _fit_and_apply(rows, with_terms, labels, [False, True], model_path, wanted)
     predictions = applied.selectExpr("id", "split", "label", "probabilities[1] AS probability")
     return _assess(predictions, lambda test: ranking_quality(test, "probability"), model_path)
 
 
 def _fit_and_apply(
-    rows: DataFrame, labels: DataFrame, classes: list[int] | list[bool], model_path: str, wanted: Column | bool = True
+    rows: DataFrame,
+    with_terms: WithTerms,
+    labels: DataFrame,
+    classes: list[int] | list[bool],
+    model_path: str,
+    wanted: Column | bool = True,
 ) -> DataFrame:
     """Fit to the training ids, save the model, and apply it to every id that has a ``wanted`` row."""
     require_new(rows.sparkSession, model_path)
     ids = rows.where(F.lit(wanted)).select("id").distinct().join(labels, "id", "left")
-    terms = materialize(terms_by_id(rows, materialize(ids, "ids")), "terms")
+    terms = terms_by_id(rows, materialize(ids, "ids"), with_terms)
     target = F.when(split() == "train", F.array_position(F.lit(classes), F.col("label")) - 1)
     return NaiveBayes.fit(terms, target, len(classes), model_path).probabilities(terms).withColumn("split", split())
 

@@ -1,13 +1,14 @@
 """Multinomial naive Bayes whose model is a table, so that it can have any number of terms."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.files import escape_glob
-from moodwire.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
+from moodwire.operators.relational import MAX_BROADCAST_ROWS, lookup
 from moodwire.sinks.exports import write_parquet
 from moodwire.workspace import materialize
 
@@ -16,29 +17,37 @@ MAX_POOLED_ROWS = 200
 _MAX_COMMON_TERM_BYTES = 64
 # Every id has this term, whose weights are the priors of the classes.
 _PRIOR = ""
+# Parquet spells out every term once a row group's dictionary is full. Short groups with room for it prevent that.
+_TERM_STORAGE = {"parquet.block.size": 2 * 1024 * 1024, "parquet.dictionary.page.size": 8 * 1024 * 1024}
 
+WithTerms = Callable[[DataFrame], DataFrame]
 
-def terms_by_id(rows: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Each ``id`` with the ``terms`` of all its rows. Repeats carry no extra weight.
 
-    Given a table of distinct ``ids``, only those are kept, with that table's other columns. The terms are shuffled
-    once, as arrays. An id with too many rows to pool in one task is spread by term instead, and has a row for each.
+def terms_by_id(rows: DataFrame, ids: DataFrame | None = None, with_terms: WithTerms = lambda rows: rows) -> DataFrame:
+    """Each ``id`` with the ``terms`` of all its rows, materialised. Repeats carry no extra weight.
+
+    Given a table of distinct ``ids``, only those are kept, with that table's other columns. ``with_terms`` adds the
+    terms to rows that lack them. It is applied after the shuffle, since a text is far smaller than its terms.
+
+    Only the terms of ids with several rows are shuffled. An id with too many rows to pool in one task is spread by
+    term instead, and has a row for each.
     """
-    rows = rows.select("id", F.array_append("terms", _PRIOR).alias("terms"))
-    hot = materialize(rows.groupBy("id").count().where(F.col("count") > MAX_POOLED_ROWS).select("id"), "hot-ids")
-    hot = broadcast_if_small(hot, hot.count())
-    pooled = (
-        lookup(rows, hot, ["id"], "left_anti")
-        .repartition("id")
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
-    )
-    spread = _each_term(lookup(rows, hot, ["id"], "left_semi")).distinct().select("id", F.array("term").alias("terms"))
+    n_rows = F.col("_n_rows")
+    counts = rows.groupBy("id").agg(F.count("*").alias("_n_rows"))
     if ids is not None:
-        # Hashing the narrow side saves sorting the terms.
-        ids = ids.dropna(subset="id").hint("shuffle_hash")
-        pooled, spread = pooled.join(ids, "id"), lookup(spread, lookup(ids, hot, ["id"], "left_semi"), ["id"])
-    return pooled.unionByName(spread)
+        counts = counts.join(ids.hint("shuffle_hash"), "id")
+    keys = counts.drop("_n_rows").columns
+    # Hashing the narrow side saves sorting the rows.
+    counted = lookup(rows.drop(*keys[1:]), counts.hint("shuffle_hash"), ["id"])
+    terms = F.array_union("terms", F.array(F.lit(_PRIOR))).alias("terms")
+    stored = materialize(with_terms(counted).select(*counts.columns, terms), "terms", _TERM_STORAGE)
+
+    tiers = n_rows == 1, n_rows.between(2, MAX_POOLED_ROWS), n_rows > MAX_POOLED_ROWS
+    single, repeated, hot = [stored.where(tier).drop("_n_rows") for tier in tiers]
+    pooled = repeated.repartition("id").groupBy(keys)
+    pooled = pooled.agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    spread = _each_term(hot).distinct().select(*keys, F.array("term").alias("terms"))
+    return single.unionByName(materialize(pooled.unionByName(spread), "pooled-terms", _TERM_STORAGE))
 
 
 def _each_term(terms: DataFrame) -> DataFrame:
@@ -84,15 +93,18 @@ class NaiveBayes:
 
         Unknown terms count for none. The weights of common terms are broadcast, so only rare terms are shuffled.
         """
-        uses, is_common = _each_term(terms), self._is_common()
-        common, rare = F.broadcast(self.weights.where(is_common)), self.weights.where(~is_common).hint("shuffle_hash")
-        rare_uses = lookup(uses, common, ["term"], "left_anti")
+        classes = self.weights.columns[1:]
         # Summed as decimals, so that the order of the terms cannot decide a tie.
-        sums = [F.expr(f"double(coalesce(sum({name}::decimal(18, 12)), 0))") for name in self.weights.columns[1:]]
+        decimals = {name: F.col(name).cast("decimal(18, 12)") for name in classes}
+        sums = [F.expr(f"double(coalesce(sum({name}), 0))") for name in classes]
+        uses, is_common = _each_term(terms), self._is_common()
+        common, rare = [self.weights.where(kind).withColumns(decimals) for kind in (is_common, ~is_common)]
+        weighted = lookup(uses, F.broadcast(common), ["term"], "left")
+        if not rare.isEmpty():
+            rare_uses = lookup(uses, F.broadcast(common), ["term"], "left_anti")
+            weighted = weighted.unionByName(lookup(rare_uses, rare.hint("shuffle_hash"), ["term"]))
         return (
-            lookup(uses, common, ["term"], "left")
-            .unionByName(lookup(rare_uses, rare, ["term"]))
-            .groupBy(terms.drop("terms").columns)
+            weighted.groupBy(terms.drop("terms").columns)
             .agg(F.array(sums).alias("scores"))
             .selectExpr("*", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
             .selectExpr("*", "transform(odds, own -> own / aggregate(odds, 0D, (a, b) -> a + b)) AS probabilities")
@@ -100,7 +112,11 @@ class NaiveBayes:
         )
 
     def _is_common(self) -> Column:
-        """Short terms that are likely in some class. Each class's probabilities add up to 1, which bounds how many."""
+        """The short terms or, in a model too large to broadcast, those of them that are likely in some class.
+
+        Each class's probabilities add up to 1, which bounds how many are likely.
+        """
         classes = self.weights.columns[1:]
         is_likely = F.array_max(F.array(classes)) >= math.log(len(classes) / MAX_BROADCAST_ROWS)
-        return F.coalesce(is_likely & (F.octet_length("term") <= _MAX_COMMON_TERM_BYTES), F.lit(False))
+        has_room = is_likely | F.lit(self.weights.count() <= MAX_BROADCAST_ROWS)
+        return F.coalesce(has_room & (F.octet_length("term") <= _MAX_COMMON_TERM_BYTES), F.lit(False))

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -45,14 +45,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/moodwire-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back.
+def materialize(frame: DataFrame, purpose: str, options: Mapping[str, int | str] | None = None) -> DataFrame:
+    """Write ``frame`` to the shared folder, with any Parquet ``options``, and read it back.
 
     Later steps then neither recompute it nor lose it with an executor, and the planner knows its size.
     """
     path = new_folder(frame.sparkSession, purpose)
     _made_in_scope.get([]).append(path)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = frame.write.options(**(options or {}))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 

@@ -54,10 +54,10 @@ def shuffled(spark, monkeypatch):
     """The rows that each step of a classifier shuffles when no table is small enough to be broadcast unasked."""
     counts = []
 
-    def counting(result, purpose):
+    def counting(result, *arguments):
         result.collect()
         counts.append(rows_shuffled(result._jdf.queryExecution().executedPlan()))
-        return materialize(result, purpose)
+        return materialize(result, *arguments)
 
     for module in (classifiers, naive_bayes):
         monkeypatch.setattr(module, "materialize", counting)
@@ -84,3 +84,42 @@ def test_classifying_football_shuffles_fewer_rows_than_there_are_words(wordy, sh
     result = classifiers.classify_football(*wordy, str(tmp_path / "model"))
     assert result.predictions.where("(probability > 0.5) = label").count() == N_IDS
     assert 0 < sum(shuffled) < N_IDS * N_WORDS / 2
+
+
+def rows_shuffled_with(plan, column: str) -> int:
+    """By those shuffles of a plan that has run which carry ``column``."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return rows_shuffled_with(plan.executedPlan(), column)
+    if name.endswith("QueryStage"):
+        return rows_shuffled_with(plan.plan(), column)
+    carries = name == "Exchange" and column in plan.schema().fieldNames()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+    return own + sum(rows_shuffled_with(plan.children().apply(n), column) for n in range(plan.children().size()))
+
+
+def test_only_the_terms_of_repeated_ids_are_shuffled(spark, wordy, monkeypatch, tmp_path):
+    counts = []
+
+    def counting(result, *arguments):
+        result.collect()
+        counts.append(rows_shuffled_with(result._jdf.queryExecution().executedPlan(), "terms"))
+        return materialize(result, *arguments)
+
+    for module in (classifiers, naive_bayes):
+        monkeypatch.setattr(module, "materialize", counting)
+    tweets, ratings = wordy
+    result = classifiers.classify_football(tweets.union(tweets_of(spark, tweet(1, "again"))), ratings, f"{tmp_path}/m")
+    assert result.predictions.where("(probability > 0.5) = label").count() == N_IDS
+    assert sum(counts) == 2
+
+
+@pytest.mark.parametrize(("room", "n_shuffled"), [(4, 0), (3, 4)])
+def test_terms_meet_their_weights_in_a_shuffle_only_if_the_model_is_large(spark, monkeypatch, room, n_shuffled):
+    monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_ROWS", room)
+    weights = [("", 0.0, 0.0), *[(term, math.log(1e-9), math.log(3e-9)) for term in "abc"]]
+    model = NaiveBayes(spark.createDataFrame(weights, ["term", "class_0", "class_1"]))
+    rows = spark.createDataFrame([(1, ["a", "a", "new"]), (2, ["b", "c"])], ["id", "terms"])
+    applied = model.probabilities(terms_by_id(rows))
+    assert {row.id: row.probabilities[1] for row in applied.collect()} == pytest.approx({1: 3 / 4, 2: 9 / 10})
+    assert rows_shuffled_with(applied._jdf.queryExecution().executedPlan(), "term") == n_shuffled
