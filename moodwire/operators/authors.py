Shuffle most authors' tweets only once in author_cadence

Symptom: author_cadence shuffled 7.5 times the size of its input.
Evidence: On 1 million tweets (76 MB), 462 of 571 shuffled MB came after the posts were picked, mostly from running totals in blocks, which only a very large author needs but every author went through.
Fix: Shuffle by name once and measure each author in place. Authors above a tenth of an average partition still go through the blocks; only their names are broadcast, at most ten per shuffle partition.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 440 s, shuffle 5.98 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 3395 -> 1046 s, shuffle 36.49 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 9.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1007 -> 252 MB; with hot keys, at 1 GB of input CPU 665 -> 444 s, shuffle 5.32 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.66 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -1,15 +1,17 @@
 """Authors and the accounts that they mention."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import fingerprint, mentions
 from moodwire.functions.times import HOUR, MINUTE, SECOND
 from moodwire.operators.graphs import pagerank
-from moodwire.operators.relational import accumulate, lookup
+from moodwire.operators.relational import accumulate, broadcast_if_small, lookup
 from moodwire.workspace import materialize
 
 _GAPS_PER_BLOCK = 10_000
+# An author is prolific if fewer than this many like them would fill an average shuffle partition.
+_MIN_AUTHORS_PER_PARTITION = 10
 
 
 def summary(annotated: DataFrame) -> DataFrame:
@@ -73,21 +75,60 @@ def influence(tweets: DataFrame, iterations: int = 20) -> DataFrame:
 def cadence(tweets: DataFrame) -> DataFrame:
     """How repetitively and how fast each author with at least two posts writes.
 
-    A post is the earliest row of an author's id. No step sorts all posts of one author: posts at the same
-    instant are counted together, and running totals are taken in blocks of a minute.
+    A post is the earliest row of an author's id. An author's rows are shuffled once, by name, and measured where they
+    land. Only the few authors who would overload a task that way are measured in blocks, with the same results.
     """
-    earliest = (
-        tweets.dropna(subset=["name", "date", "text"])
-        .groupBy("name", "id")
+    prolific = _prolific_authors(tweets)
+    rows = tweets.dropna(subset=["name", "date", "text"])
+    in_place = _cadence_in_place(_posts(rows.join(prolific, "name", "left_anti").repartition("name")))
+    in_blocks = _cadence_in_blocks(_posts(rows.join(prolific, "name", "left_semi")))
+    return in_place.unionByName(in_blocks).where("n_posts >= 2")
+
+
+def _prolific_authors(tweets: DataFrame) -> DataFrame:
+    """The names with too large a share of the rows for one task. That share bounds how many there can be."""
+    most = _MIN_AUTHORS_PER_PARTITION * int(tweets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = tweets.groupBy("name").agg(F.count("*").alias("n"))
+    names = counts.where(F.col("n") > tweets.count() // most).select("name")
+    return broadcast_if_small(materialize(names, "prolific-authors"), most)
+
+
+def _posts(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("name", "id")
         .agg(F.min(F.struct("date", "text")).alias("post"))
         .select("name", F.unix_micros("post.date").alias("at"), fingerprint("post.text").alias("text_key"))
     )
-    posts = materialize(earliest, "posts")
+
+
+def _cadence_in_place(posts: DataFrame) -> DataFrame:
+    """The cadence from posts that are partitioned by name, without another shuffle."""
+    by_text, by_time = (Window.partitionBy("name").orderBy(column) for column in ("text_key", "at"))
+    # A difference of running counts, since Spark would count a sliding frame anew for each row.
+    older = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -HOUR))
+    numbered = posts.select("name", "at", F.dense_rank().over(by_text).alias("text_no"))
+    spaced = numbered.withColumns(
+        {"gap": F.col("at") - F.lag("at").over(by_time), "in_span": F.row_number().over(by_time) - older}
+    )
+    return spaced.groupBy("name").agg(
+        F.count("*").alias("n_posts"),
+        (1 - F.max("text_no") / F.count("*")).alias("repeat_share"),
+        (F.median("gap") / SECOND).alias("median_gap_s"),
+        F.max("in_span").alias("max_per_hour"),
+    )
+
+
+def _cadence_in_blocks(posts: DataFrame) -> DataFrame:
+    """The cadence without any step that sorts all posts of one author.
+
+    Posts at the same instant are counted together, and running totals are taken in blocks of a minute.
+    """
+    posts = materialize(posts, "posts")
     volume = posts.groupBy("name").agg(
         F.count("*").alias("n_posts"), (1 - F.count_distinct("text_key") / F.count("*")).alias("repeat_share")
     )
     instants = posts.groupBy("name", "at").agg(F.count("*").alias("n"))
-    return volume.where("n_posts >= 2").join(_median_gap(instants), "name").join(_busiest_hour(instants), "name")
+    return volume.join(_median_gap(instants), "name").join(_busiest_hour(instants), "name")
 
 
 def _median_gap(instants: DataFrame) -> DataFrame:

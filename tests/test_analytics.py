@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from moodwire.functions.times import HOUR
 from moodwire.operators import authors, hashtags, retweets, summaries, timelines
 from moodwire.operators.flags import with_flags
 from moodwire.operators.relational import accumulate
-from tests.support import START, assert_same_rows, at, lexicon_of, rows_of, tweet, tweets_of
+from tests.support import START, assert_same_rows, at, lexicon_of, rows_of, settings, tweet, tweets_of
 
 FIRST_HOUR = START.replace(minute=0, second=0)
 
@@ -71,6 +72,22 @@ def test_cadence_counts_spans_across_clock_hours_and_excludes_their_end(spark):
     assert_same_rows(authors.cadence(tweets_of(spark, *posts, *others)), [("ana", 7, 5 / 7, 29.5 * 60, 4)])
 
 
+@pytest.mark.parametrize("n_others", [0, 2000], ids=["prolific", "among many"])
+def test_cadence_treats_odd_rows_alike_whatever_the_authors_share(spark, n_others):
+    rows = [
+        *[tweet(1, "b"), tweet(1, "b"), tweet(1, "B"), tweet(1, "A", date=at(seconds=1))],
+        *[tweet(2, "B"), tweet(2, None, date=at(days=-1)), tweet(2, "undated", date=None)],
+        *[tweet(3, "", date=at(hours=1, microseconds=-1)), tweet(4, "B", date=at(hours=1))],
+        *[tweet(1, "x", name=""), tweet(None, "x", name="", date=at(hours=1))],
+        *[tweet(None, "y", name="", date=at(hours=2)), tweet(5, "y", name="", date=at(hours=3, microseconds=1))],
+        *[tweet(6, name="Ana"), tweet(6, name="Ana"), tweet(7, name=None), tweet(8, name=None)],
+    ]
+    others = [tweet(n, name=f"other {n}") for n in range(n_others)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        found = rows_of(authors.cadence(tweets_of(spark, *rows, *others)))
+    assert found == [("", 3, 1 - 2 / 3, 5400.0000005, 1), ("ana", 4, 0.5, 0.000001, 3)]
+
+
 def test_running_totals_in_blocks_equal_those_of_one_window(spark):
     rows = spark.range(400).selectExpr(
         "id % 3 AS key", "pmod(hash(id), 90) - 45 AS place", "nullif(id % 7, 0) AS added", "nullif(id % 101, 1) AS low"

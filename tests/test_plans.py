@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodwire import DataFolder
+from moodwire.operators import authors
 from moodwire.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from moodwire.plans.catalog import all_queries
 from moodwire.sources.messages import accepted, decode
@@ -116,6 +118,18 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     assert "skew=true" in physical_plan(result)
 
 
+def test_cadence_cuts_only_a_prolific_author_into_blocks_and_shuffles_the_others_once(spark):
+    tweets = spark.range(2000).selectExpr(
+        "id", "IF(id % 5 = 0, 'bot', string(id % 500)) AS name", "timestamp_seconds(id) AS date", "'hi' AS text"
+    )
+    with patch.object(authors, "accumulate", wraps=authors.accumulate) as in_blocks:
+        result = authors.cadence(tweets)
+    assert {row.name for call in in_blocks.call_args_list for row in call.args[0].collect()} == {"bot"}
+    assert sorted(row[1:] for row in result.collect()) == [*[(4, 0.75, 500.0, 4)] * 400, (400, 1 - 1 / 400, 5.0, 400)]
+    others = result._jdf.queryExecution().executedPlan().initialPlan().children().head()
+    assert others.toString().count("Exchange hashpartitioning") == 1
+
+
 def test_only_frames_within_the_bound_are_marked_for_broadcast(spark):
     small, large = (broadcast_if_small(spark.range(5), n) for n in (MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
