@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.sinks.exports import require_new, write_parquet
-from moodwire.sources.report_files import parse_records, read_records
-from moodwire.workspace import materialize
+from moodwire.sources.report_files import read_records
 
 
 class Imported(NamedTuple):
@@ -20,9 +19,8 @@ def import_report(spark: SparkSession, report: str, output: str, quarantine: str
     Records that do not fit the layout, and lines before a file's first record, go to ``quarantine`` with their file.
     """
     require_new(spark, output, quarantine)
-    parsed = parse_records(read_records(spark, report))
-    parsed = materialize(parsed.selectExpr("fields", "IF(fields IS NULL, (file, record), NULL) AS misfit"), "parsed")
+    records = read_records(spark, report)
     return Imported(
-        write_parquet(parsed.where("fields IS NOT NULL").select("fields.*"), output),
-        write_parquet(parsed.where("misfit IS NOT NULL").select("misfit.*"), quarantine),
+        write_parquet(records.where("fields IS NOT NULL").select("fields.*"), output),
+        write_parquet(records.where("misfit IS NOT NULL").selectExpr("file", "misfit AS record"), quarantine),
     )

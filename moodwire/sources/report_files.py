@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from moodwire.files import escape_glob
 from moodwire.functions.layout import format_date
 from moodwire.operators.flags import MATCH, NO_MATCH
-from moodwire.workspace import materialize
+from moodwire.workspace import materialize, read_together
 
 _START = r"\A-?[0-9]+,\(\(\("
 _NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _RECORD = rf"(?s){_START}(?:[^,\n]*, ){{3}}.*(?:,(?:{MATCH}|{NO_MATCH})){{2}},{_NUMBER}\z"
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# Parquet skips whole pages, so with small ones the rare edges and misfits are found without reading all records.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and text of each ``record``: a line that starts with an id, and the lines up to the next such.
+    """Each record's ``file`` and either its typed ``fields`` or, if it does not fit the layout, its text as ``misfit``.
 
-    Whatever precedes a file's first record is one more row. Even a single huge file is read by many tasks. Each joins
-    the lines within its batches, and only the pieces at the batches' edges are shuffled to be put together.
+    A record is a line that starts with an id, and the lines up to the next such. Whatever precedes a file's first
+    record is one more misfit. Even a single huge file is read by many tasks. Each joins and parses the lines within its
+    batches, and only the pieces at the batches' edges are shuffled to be put together.
     """
     lines = spark.read.text(escape_glob(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -32,15 +35,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").rlike(_START).alias("is_start"),
         F.col("value").alias("record"),
     )
-    pieces = materialize(_join_lines(lines), "report-records")
+    # A piece at an edge is set aside unparsed, so its row has neither fields nor a misfit.
+    pieces = _join_lines(lines).withColumns(
+        {"piece": F.expr("IF(at_edge, record, NULL)"), "record": F.expr("IF(at_edge, NULL, record)")}
+    )
+    pieces = materialize(_fields_or_misfit(pieces), "report-records", _SMALL_PAGES)
     at_edges = (
         pieces.where("at_edge")
         .withColumn("number", F.count_if("is_start").over(Window.partitionBy("file").orderBy("block", "line")))
         .groupBy("file", "number")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "line", "record"))).alias("pieces"))
-        .select("file", F.array_join("pieces.record", "\n"))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line", "piece"))).alias("pieces"))
+        .select("file", F.array_join("pieces.piece", "\n").alias("record"))
     )
-    return pieces.where("NOT at_edge").select("file", "record").union(at_edges)
+    at_edges = materialize(_fields_or_misfit(at_edges), "report-edges")
+    return read_together(at_edges, pieces).where("fields IS NOT NULL OR misfit IS NOT NULL")
+
+
+def _fields_or_misfit(records: DataFrame) -> DataFrame:
+    return parse_records(records).withColumn("misfit", F.expr("IF(fields IS NULL, record, NULL)")).drop("record")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

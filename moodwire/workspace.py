@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,12 @@ def materialize(frame: DataFrame, purpose: str, options: Mapping[str, int | str]
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 
+def read_together(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of several frames just as :func:`materialize` returned them, in one scan of the first one's columns."""
+    folders = {unquote(file).rpartition("/")[0] for frame in (first, *others) for file in frame.inputFiles()}
+    return first.sparkSession.read.schema(first.schema).parquet(*map(escape_glob, sorted(folders)))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that the block materialises once it ends. Results must be used within it."""

@@ -1,4 +1,8 @@
 import random
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
+import pytest
 
 from moodwire.jobs.history import TweetHistory
 from moodwire.jobs.report_import import import_report
@@ -82,3 +86,44 @@ def test_records_may_straddle_tasks_and_batches(spark, tmp_path):
         imported = import_report(spark, *[str(tmp_path / name) for name in ("in", "out", "bad")])
     assert rows_of(imported.table.select("id", "hashtags")) == list(hashtags.items())
     assert imported.quarantine.isEmpty()
+
+
+def test_an_import_stores_its_records_once_and_skips_them_when_it_looks_for_misfits(spark, tmp_path):
+    n_records = 30_000
+    lines = [f"{n},(((null, text, name, UK, tag,NO,NO,0.0\n" for n in range(n_records)]
+    # A deliberately corrupted record, made up for the test.
+    (tmp_path / "in").write_text("".join(["0,(((cut short\n", *lines]))
+    with (
+        patch("moodwire.workspace.shared_folder", return_value=f"{tmp_path}/shared"),
+        patch("moodwire.jobs.report_import.write_parquet", side_effect=lambda rows, path: rows),
+    ):
+        table, quarantine = import_report(spark, *[str(tmp_path / name) for name in ("in", "out", "bad")])
+    assert (table.count(), len(quarantine.collect())) == (n_records, 1)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("shared/**/*.parquet")) < 1.01 * n_records
+    scan = quarantine._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < n_records / 10
+
+
+@pytest.mark.parametrize("batch_size", ["1", "3", "10000"])
+def test_repeated_and_odd_records_are_kept_wherever_a_batch_ends(spark, tmp_path, batch_size):
+    # Deliberately corrupted records, made up for the test. The first line of the last one would fit on its own.
+    fitting = "1,(((null, , null, null, a,NO,NO,1.0\nb,SI,SI,0.5"
+    misfits = ["2,(((", "2,(((", "3,(((null, a, b, c, d,NO,NO,0.0\n"]
+    files = {"a": "\n".join([fitting, *misfits, fitting, ""]), "blank": "\n", "empty": ""}
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_text(content)
+    with (
+        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}),
+        patch("moodwire.workspace.shared_folder", return_value=f"{tmp_path}/50%25 [of] it"),
+    ):
+        imported = import_report(spark, *[str(tmp_path / name) for name in ("in", "out", "bad")])
+    assert rows_of(imported.table) == [(1, None, "", None, None, "a,NO,NO,1.0\nb", None, "SI", "SI", 0.5)] * 2
+    found = [(row.file.rpartition("/")[2], row.record) for row in imported.quarantine.collect()]
+    assert sorted(found) == [*[("a", misfit) for misfit in misfits], ("blank", "")]
+
+
+def test_an_empty_report_gives_empty_tables(spark, tmp_path):
+    (tmp_path / "in").write_text("")
+    imported = import_report(spark, *[str(tmp_path / name) for name in ("in", "out", "bad")])
+    assert rows_of(imported.table) == rows_of(imported.quarantine) == []
