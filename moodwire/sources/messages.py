@@ -77,6 +77,17 @@ def decode(messages: DataFrame) -> DataFrame:
     return checked.selectExpr(*messages.columns, f"inline(array(struct(reason IS NULL AS valid, reason, {kept})))")
 
 
+def may_have_hashtags() -> Column:
+    """True for every valid message with non-empty hashtags, and for few others.
+
+    It looks only at the raw value, so Spark applies it as a filter before :func:`decode`, which costs far more.
+    """
+    raw = F.col("value").cast("string")
+    # JSON may spell any letter of the key as an escape. Those of a to z all start in one of two ways.
+    has_escaped_letter = raw.contains(r"\u006") | raw.contains(r"\u007")
+    return raw.rlike(r'"hashtags"\s*:\s*"(?!")') | has_escaped_letter
+
+
 def drop_valid_values(decoded: DataFrame) -> DataFrame:
     """Keep the raw value only where it is still needed, so that cached or stored messages take half the room."""
     return decoded.withColumn("value", F.expr("IF(valid, NULL, value)"))

@@ -13,7 +13,7 @@ from moodwire.operators.report import annotate
 from moodwire.operators.sentiment import scorable
 from moodwire.operators.store import DELIVERY_ORDER
 from moodwire.sinks.tables import AppendTable, KeyedTable
-from moodwire.sources.messages import accepted
+from moodwire.sources.messages import accepted, may_have_hashtags
 from moodwire.sources.schemas import TWEET
 from moodwire.streaming.base import STATE_ON_DISK, FeedJob, is_on_time, thin_repeats
 from moodwire.workspace import cached
@@ -113,7 +113,7 @@ class TopHashtags(RunningAggregate):
         self._k = k
 
     def transform(self, decoded: DataFrame) -> DataFrame:
-        uses = explode_tags(accepted(decoded).where("date IS NOT NULL"))
+        uses = explode_tags(accepted(decoded.where(may_have_hashtags())).where("date IS NOT NULL"))
         distinct_uses = thin_repeats(uses.select(utc_day("date").alias("tweet_day"), "tag", "id")).dropDuplicates()
         return distinct_uses.groupBy("tweet_day", "tag").agg(F.count("*").alias("n_tweets"))
 

@@ -158,6 +158,43 @@ def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     assert thinned.count((None, None)) == 3
 
 
+def test_messages_without_hashtags_are_dropped_before_they_are_parsed(spark, feed, root):
+    untagged = [tweet(1), tweet(2, hashtags=None), {"id": 3}, tweet(4, '"hashtags": "café"'), b"", None]
+    query = TopHashtags(spark, root).start(feed.deliver(*untagged, tweet(5, hashtags="a")), availableNow=True)
+    query.awaitTermination()
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while "from_json" in step.toString() or not step.metrics().contains("numOutputRows"):
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 1
+
+
+def test_hashtags_count_once_per_id_however_a_valid_message_spells_them(spark, feed, root):
+    # Oddly spelled and deliberately corrupted messages, made up for the test.
+    counted = [
+        b'"hashtags":"a"',
+        b'"hashtags" \t\r\n: \n"A a"',
+        rb'"\u0068ashtags":"a"',
+        rb'"hashtag\u0073":"a"',
+        rb'"hashtags":"\u0041"',
+        rb'"hashtags":"\"a"',
+        b'"hashtags":"","hashtags":"a"',
+        b'"extra":{"hashtags":""},"hashtags":"a"',
+    ]
+    ignored = [
+        b'"hashtags":null',
+        b'"hashtags":["a"]',
+        b'"Hashtags":"a"',
+        b'"hashtags":"a","hashtags":""',
+        b'"extra":{"hashtags":"a"}',
+        b'"hashtags":"a","text":5',
+        b'"hashtags":"a","text":"\xff"',
+    ]
+    values = [b'{"id":%d,"date":"2024-03-04T12:00Z",%s}' % pair for pair in enumerate([*counted, *ignored])]
+    others = [tweet(None, hashtags="a"), tweet(99, hashtags="a", date=None), b"", None]
+    board = TopHashtags(spark, root).catch_up(feed.deliver(*values, *values, *others))
+    assert rows_of(board) == [(at().date(), 1, "a", len(counted))]
+
+
 def test_an_alert_is_withdrawn_when_later_messages_dilute_it(spark, feed, root):
     job = KeywordAlerts(spark, root)
     a_third = [tweet(n, "manchester" if n < 5 else "other") for n in range(15)]
