Find prolific authors without shuffling every name in author_cadence

Symptom: author_cadence shuffled 128 MB for 76 MB of tweets.
Evidence: On 1 million tweets, counting rows by name shuffled 475,958 rows (8.4 MB) only to find the few authors too large for one task.
Fix: Count rows in hash buckets first, then by name only in buckets large enough to hold such an author. At most ten buckets per shuffle partition are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 440 s, shuffle 5.98 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 3395 -> 1046 s, shuffle 36.49 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 9.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1007 -> 252 MB; with hot keys, at 1 GB of input CPU 665 -> 444 s, shuffle 5.32 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.66 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -12,6 +12,8 @@ from moodwire.workspace import materialize
 _GAPS_PER_BLOCK = 10_000
 # An author is prolific if fewer than this many like them would fill an average shuffle partition.
 _MIN_AUTHORS_PER_PARTITION = 10
+# A prolific author has more rows than this many average buckets of names, so few other buckets look as large.
+_BUCKETS_PER_PROLIFIC_AUTHOR = 4
 
 
 def summary(annotated: DataFrame) -> DataFrame:
@@ -86,10 +88,18 @@ def cadence(tweets: DataFrame) -> DataFrame:
 
 
 def _prolific_authors(tweets: DataFrame) -> DataFrame:
-    """The names with too large a share of the rows for one task. That share bounds how many there can be."""
+    """The names with too large a share of the rows for one task. That share bounds how many there can be.
+
+    Counting by name would shuffle every name from every task. Rows are first counted in hash buckets, and then by
+    name only in the buckets that are large enough to hold such an author.
+    """
     most = _MIN_AUTHORS_PER_PARTITION * int(tweets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = tweets.groupBy("name").agg(F.count("*").alias("n"))
-    names = counts.where(F.col("n") > tweets.count() // most).select("name")
+    bucketed = tweets.select("name", F.pmod(F.hash("name"), most * _BUCKETS_PER_PROLIFIC_AUTHOR).alias("bucket"))
+    buckets = materialize(bucketed.groupBy("bucket").count(), "name-buckets")
+    n_rows = buckets.agg(F.sum("count")).first()[0] or 0
+    is_large = F.col("count") > n_rows // most
+    candidates = bucketed.join(broadcast_if_small(buckets.where(is_large), most), "bucket", "left_semi")
+    names = candidates.groupBy("name").count().where(is_large).select("name")
     return broadcast_if_small(materialize(names, "prolific-authors"), most)
 
 

@@ -130,6 +130,21 @@ def test_cadence_cuts_only_a_prolific_author_into_blocks_and_shuffles_the_others
     assert others.toString().count("Exchange hashpartitioning") == 1
 
 
+def test_prolific_authors_are_found_without_shuffling_every_name(spark):
+    name = "CASE id % 10 WHEN 0 THEN 'bot' WHEN 1 THEN '' WHEN 2 THEN NULL ELSE string(id) END AS name"
+    tweets = spark.range(0, 20_000, 1, 2).selectExpr(name)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with patch.object(authors, "materialize", wraps=authors.materialize) as stored:
+            assert {row.name for row in authors._prolific_authors(tweets).collect()} == {"bot", "", None}
+        for call in stored.call_args_list:
+            call.args[0].collect()
+            step = call.args[0]._jdf.queryExecution().executedPlan()
+            while not step.metrics().contains("shuffleRecordsWritten"):
+                step = step.children().head()
+            assert step.metrics().apply("shuffleRecordsWritten").value() < 1000
+    assert authors._prolific_authors(tweets.limit(0)).isEmpty()
+
+
 def test_only_frames_within_the_bound_are_marked_for_broadcast(spark):
     small, large = (broadcast_if_small(spark.range(5), n) for n in (MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
