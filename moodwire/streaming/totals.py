@@ -119,12 +119,15 @@ class TopHashtags(RunningAggregate):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         board = self.table.read().selectExpr("tweet_day", "tag", "n_tweets", "struct(place, n_tweets) AS stored")
+        most_used = [F.desc("n_tweets"), "tag"]
+        # A tag has at most an old and a new row, so a day's first 2k rows hold its best k tags. Only those are
+        # shuffled, by day, and they are merged and ranked where they land.
         contenders = (
-            batch.unionByName(board, allowMissingColumns=True)
+            top_k(batch.unionByName(board, allowMissingColumns=True), ["tweet_day"], most_used, 2 * self._k)
             .groupBy("tweet_day", "tag")
             .agg(F.max("n_tweets").alias("n_tweets"), F.max("stored").alias("stored"))
         )
-        ranked = top_k(contenders, ["tweet_day"], [F.desc("n_tweets"), "tag"], self._k)
+        ranked = top_k(contenders, ["tweet_day"], most_used, self._k)
         self.table.upsert(ranked.where("stored IS DISTINCT FROM struct(place, n_tweets)"), number)
 
 

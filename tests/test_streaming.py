@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -195,6 +196,23 @@ def test_hashtags_count_once_per_id_however_a_valid_message_spells_them(spark, f
     assert rows_of(board) == [(at().date(), 1, "a", len(counted))]
 
 
+def test_the_board_is_merged_in_one_shuffle_and_its_old_rows_crowd_out_no_tag(spark, root):
+    day, job = at().date(), TopHashtags(spark, root, k=3)
+
+    def counts(**n_tweets):
+        rows = [(day, tag, n) for tag, n in n_tweets.items()]
+        return spark.createDataFrame(rows, "tweet_day date, tag string, n_tweets bigint")
+
+    job.write_batch(counts(a=9, b=7, d=2, e=2, c=1), 0)
+    with patch.object(job.table, "upsert", wraps=job.table.upsert) as upsert:
+        job.write_batch(counts(a=9, b=8, c=2, f=1), 1)
+    plan = upsert.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert rows_of(job.table.read_batch(1)) == [(day, 2, "b", 8), (day, 3, "c", 2)]
+    job.write_batch(counts(), 2)
+    assert rows_of(job.result()) == [(day, 1, "a", 9), (day, 2, "b", 8), (day, 3, "c", 2)]
+
+
 def test_an_alert_is_withdrawn_when_later_messages_dilute_it(spark, feed, root):
     job = KeywordAlerts(spark, root)
     a_third = [tweet(n, "manchester" if n < 5 else "other") for n in range(15)]
